@@ -1,0 +1,40 @@
+"""What each query must return, stated in plain DuckDB SQL with no regard for scale.
+
+A query's specification is `sql/<query name>.sql` in its package, and the tests compare the two. Shared definitions lie
+in `sql/views`. The input tables are expected as views under their own names.
+"""
+
+import re
+from pathlib import Path
+
+_PACKAGE = Path(__file__).parent
+
+
+def _by_name(pattern: str) -> dict[str, Path]:
+    return {path.stem: path for path in sorted(_PACKAGE.glob(pattern))}
+
+
+def specification_names() -> list[str]:
+    """The queries that have a specification."""
+    return list(_by_name("*/sql/*.sql"))
+
+
+def specification_sql(name: str) -> str:
+    """A query's specification as one statement."""
+    return with_views(_by_name("*/sql/*.sql")[name].read_text(encoding="utf-8"))
+
+
+def with_views(query: str) -> str:
+    """`query`, preceded by the definitions of the shared views that it uses."""
+    views, needed = _by_name("*/sql/views/*.sql"), {}
+
+    def include_used_by(text: str) -> None:
+        for name in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", text):
+            if name in views and name not in needed:
+                definition = views[name].read_text(encoding="utf-8")
+                include_used_by(definition)
+                needed[name] = definition
+
+    include_used_by(query)
+    definitions = ",\n".join(f"{name} AS MATERIALIZED (\n{definition})" for name, definition in needed.items())
+    return f"WITH {definitions}\nSELECT * FROM (\n{query}\n)" if needed else query
