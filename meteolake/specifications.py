@@ -1,13 +1,15 @@
 """What each query must return, stated in plain DuckDB SQL with no regard for scale.
 
 A query's specification is `sql/<query name>.sql` in its package, and the tests compare the two. Shared definitions lie
-in `sql/views`. The input tables are expected as views under their own names.
+in `sql/views`; one that reads `$input` is applied to another view by writing `name(other)`. The input tables are
+expected as views under their own names.
 """
 
 import re
 from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
+_USE = re.compile(r"\b(FROM|JOIN) (\w+)(?:\((\w+)\))?")
 
 
 def _by_name(pattern: str) -> dict[str, Path]:
@@ -28,13 +30,15 @@ def with_views(query: str) -> str:
     """`query`, preceded by the definitions of the shared views that it uses."""
     views, needed = _by_name("*/sql/views/*.sql"), {}
 
-    def include_used_by(text: str) -> None:
-        for name in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", text):
-            if name in views and name not in needed:
-                definition = views[name].read_text(encoding="utf-8")
-                include_used_by(definition)
-                needed[name] = definition
-
-    include_used_by(query)
-    definitions = ",\n".join(f"{name} AS MATERIALIZED (\n{definition})" for name, definition in needed.items())
-    return f"WITH {definitions}\nSELECT * FROM (\n{query}\n)" if needed else query
+    def define(use: re.Match) -> str:
+        keyword, name, argument = use.groups()
+        if name not in views:
+            return use[0]
+        alias = f"{name}_of_{argument}" if argument else name
+        if alias not in needed:
+            needed[alias] = _USE.sub(define, views[name].read_text(encoding="utf-8").replace("$input", argument or ""))
+        return f"{keyword} {alias}"
+
+    body = _USE.sub(define, query)
+    definitions = ",\n".join(f"{alias} AS MATERIALIZED (\n{definition})" for alias, definition in needed.items())
+    return f"WITH {definitions}\nSELECT * FROM (\n{body}\n)" if needed else body
