@@ -20,7 +20,8 @@ def refresh_dashboard(star: Star, folder: str, thresholds: Thresholds = DEFAULT_
         return {}
     spark, readings = star.facts.sparkSession, star.readings()
     newest, trend = run_together(
-        spark, [lambda: materialise(newest_known(star, panels.CURRENT_COLUMNS), "newest"), lambda: series.trend(readings)]
+        spark,
+        [lambda: materialise(newest_known(readings, panels.CURRENT_COLUMNS), "newest"), lambda: series.trend(readings)],
     )
     current = values_only(newest)
     open_alerts = alerts.open_alerts(newest.select("city_name", *ALERT_MEASURES), thresholds)

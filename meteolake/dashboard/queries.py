@@ -8,7 +8,7 @@ from meteolake.rules import ALERT_MEASURES, DEFAULT_THRESHOLDS, STATUS_MEASURES,
 from meteolake.sources.scratch import materialise, scratch_folder
 from meteolake.sources.tables import empty_frame
 from meteolake.warehouse.newest import current_values, newest_known
-from meteolake.warehouse.star import Star
+from meteolake.warehouse.star import Star, read_readings
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,40 +16,41 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     star = Star.find(spark, data_dir)
     published = refresh_dashboard(star, scratch_folder(spark, "dashboard"))
     if not published:
-        return empty_frame(spark, panels.cards(current_values(star, panels.CURRENT_COLUMNS)).schema)
+        return empty_frame(spark, panels.cards(current_values(star.readings(), panels.CURRENT_COLUMNS)).schema)
     return published["cards"]
 
 
 def current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each city's newest known value of every feed column."""
-    return current_values(Star.read(spark, data_dir), panels.CURRENT_COLUMNS).select(panels.FEED_COLUMNS)
+    return current_values(read_readings(spark, data_dir), panels.CURRENT_COLUMNS).select(panels.FEED_COLUMNS)
 
 
 def city_status(spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Mark each city red if it is now too hot or too windy, and green otherwise."""
-    return current_values(Star.read(spark, data_dir), STATUS_MEASURES).select("city_name", panels.status(thresholds))
+    current = current_values(read_readings(spark, data_dir), STATUS_MEASURES)
+    return current.select("city_name", panels.status(thresholds))
 
 
 def kpi_cards(spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Give each city's status card without refreshing the other panels."""
-    return panels.cards(current_values(Star.read(spark, data_dir), panels.CURRENT_COLUMNS), thresholds)
+    return panels.cards(current_values(read_readings(spark, data_dir), panels.CURRENT_COLUMNS), thresholds)
 
 
 def current_comparison(spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Compare cities by current temperature against the heat limit, and by humidity and wind."""
-    current = current_values(Star.read(spark, data_dir), ["temperature", "humidity", "wind_speed"])
+    current = current_values(read_readings(spark, data_dir), ["temperature", "humidity", "wind_speed"])
     return panels.comparison(current, thresholds)
 
 
 def temperature_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each city's share of the summed current temperatures, with its current weather."""
-    current = current_values(Star.read(spark, data_dir), ["temperature", "condition_desc"])
+    current = current_values(read_readings(spark, data_dir), ["temperature", "condition_desc"])
     return panels.shares(materialise(current, "current"))
 
 
 def operational_alerts(spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Raise heat, wind, visibility and humidity alerts from each city's current conditions."""
-    newest = newest_known(Star.read(spark, data_dir), ALERT_MEASURES)
+    newest = newest_known(read_readings(spark, data_dir), ALERT_MEASURES)
     return alerts.open_alerts(newest, thresholds).select(alerts.PANEL_COLUMNS)
 
 
@@ -60,20 +61,20 @@ def alert_summary(spark: SparkSession, data_dir: str, thresholds: Thresholds = D
 
 def dashboard_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all readings with place and condition details, numbered newest first within each city."""
-    return series.feed(Star.read(spark, data_dir).readings())
+    return series.feed(read_readings(spark, data_dir))
 
 
 def temperature_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each city's temperatures numbered in time order, for the trend chart."""
-    return series.trend(Star.read(spark, data_dir).readings())
+    return series.trend(read_readings(spark, data_dir))
 
 
 def series_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thin each city's temperature series to every day's ends and extremes."""
-    return series.thinned_trend(Star.read(spark, data_dir).readings())
+    return series.thinned_trend(read_readings(spark, data_dir))
 
 
 def readings_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all readings newest first under their display names, and return the stored rows with their positions."""
-    exported = materialise(series.display_table(Star.read(spark, data_dir).readings()), "readings-table")
+    exported = materialise(series.display_table(read_readings(spark, data_dir)), "readings-table")
     return series.numbered_table(exported)

@@ -11,12 +11,15 @@ from pyspark.sql import types as T
 from meteolake.functions.conversions import epoch_to_time, iso_to_time, to_bigint, to_double, to_int
 from meteolake.functions.strict_json import parse_struct
 from meteolake.operators.balance import spread
-from meteolake.operators.rows import evaluate_once
+from meteolake.operators.rows import fence
 from meteolake.schemas import STRING, schema_of
 
 # The top-level key that carries the fetch time.
 STAMP_KEY = "updatedAt"
 
+# More than this in one step generate a method of over 8000 bytes, which the JVM only interprets, at half the speed.
+_CONVERSIONS_PER_STEP = 10
+
 Path = tuple[str | int, ...]
 
 
@@ -60,28 +63,34 @@ def with_fields(frame: DataFrame, document: str, columns: Iterable[str] = FIELDS
     """Parse the JSON text in `document` once, and add the typed `columns`. No text can make this fail.
 
     Missing, null and unconvertible values give null. Two more columns say what went wrong: `is_object` is false unless
-    the text is one strict JSON object, and `unconvertible` lists the affected columns alphabetically, or is null.
+    the text is one strict JSON object, and `unconvertible` names the affected columns, sorted and comma-separated.
     """
-    parse, typed, verdicts = _expressions(document, tuple(columns))
-    # Kept apart, each step generates a method small enough for the JVM to compile, which halves the run time.
-    parsed = evaluate_once(spread(frame), _document=parse)
-    return evaluate_once(parsed, **typed).withColumns(verdicts).drop("_document")
+    frame = spread(frame)
+    for step in _steps(document, tuple(columns)):
+        frame = fence(frame.withColumns(step))
+    return frame.drop("_document")
 
 
 @cache
-def _expressions(document: str, columns: tuple[str, ...]) -> tuple[Column, dict[str, Column], dict[str, Column]]:
-    typed, faults = {}, []
+def _steps(document: str, columns: tuple[str, ...]) -> list[dict[str, Column]]:
+    """The columns to add, in turn: the parsed document, the conversions, and then the texts and the verdicts."""
+    texts, conversions, faults = {}, [], []
     for name in sorted(columns):
         path, convert = FIELDS[name]
         text = _text_at(F.col("_document"), path)
-        typed[name] = convert(text) if convert else text
-        if convert:
-            # Sensors send "NaN" for a measurement they did not take; that is a missing value, not a fault.
-            given = text != "NaN" if convert is to_double else text.isNotNull()
-            faults.append(F.when(F.col(name).isNull() & given, F.lit(name)))
-    faulty = F.concat_ws(",", *faults)
-    verdicts = {"is_object": F.col("_document").isNotNull(), "unconvertible": F.when(faulty != "", F.split(faulty, ","))}
-    return parse_struct(F.col(document), _text_schema([FIELDS[name].path for name in columns])), typed, verdicts
+        if not convert:
+            texts[name] = text
+            continue
+        conversions.append((name, convert(text)))
+        # Sensors send "NaN" for a measurement they did not take; that is a missing value, not a fault.
+        given = text != "NaN" if convert is to_double else text.isNotNull()
+        faults.append(F.when(F.col(name).isNull() & given, F.lit(name)))
+    starts = range(0, len(conversions), _CONVERSIONS_PER_STEP)
+    return [
+        {"_document": parse_struct(F.col(document), _text_schema([FIELDS[name].path for name in columns]))},
+        *(dict(conversions[start : start + _CONVERSIONS_PER_STEP]) for start in starts),
+        {**texts, "is_object": F.col("_document").isNotNull(), "unconvertible": F.concat_ws(",", *faults)},
+    ]
 
 
 def _text_at(value: Column, path: Path) -> Column:

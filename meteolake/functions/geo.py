@@ -14,7 +14,7 @@ def great_circle_km(one: Column, other: Column) -> Column:
 
 
 def position_km(point: Column) -> list[Column]:
-    """The three coordinates from the Earth's centre. Unlike degrees, they have no seam at longitude 180 or the poles."""
+    """Three coordinates from the Earth's centre. Unlike degrees, they have no seam at longitude 180 or the poles."""
     latitude, longitude = F.radians(point["latitude"]), F.radians(point["longitude"])
     unit = (F.cos(latitude) * F.cos(longitude), F.cos(latitude) * F.sin(longitude), F.sin(latitude))
     return [EARTH_RADIUS_KM * axis for axis in unit]

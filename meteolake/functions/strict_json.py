@@ -11,7 +11,11 @@ from pyspark.sql import types as T
 
 from meteolake.schemas import BIGINT, STRING, schema_of
 
-_STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+_STRICT_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "fault",
+}
 
 
 def _sealed(text: Column) -> Column:

@@ -7,7 +7,7 @@ from meteolake.functions.conversions import to_double
 from meteolake.functions.strict_json import json_number, parse_value
 from meteolake.ingest.responses import ANSWERED, RESPONSE_ORDER
 from meteolake.operators.keyed import greatest_per_key
-from meteolake.operators.rows import evaluate_once
+from meteolake.operators.rows import fence
 
 DEFAULT_LIST = "Lagos"
 
@@ -25,7 +25,7 @@ def list_entries(location_lists: DataFrame, default: str = DEFAULT_LIST) -> Data
 def first_matches(geocode_responses: DataFrame) -> DataFrame:
     """Per name, the coordinates of the first candidate in its newest response, or an `outcome` saying why not."""
     newest = greatest_per_key(geocode_responses, ["city"], RESPONSE_ORDER)
-    parsed = evaluate_once(newest, candidates=parse_value(F.col("body")).try_cast("array<variant>"))
+    parsed = fence(newest.withColumn("candidates", parse_value(F.col("body")).try_cast("array<variant>")))
     first = F.get("candidates", 0)
     lat, lon = (to_double(json_number(F.try_variant_get(first, f"$.{axis}", "variant"))) for axis in ("lat", "lon"))
     outcome = (

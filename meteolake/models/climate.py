@@ -13,7 +13,12 @@ from meteolake.session import run_together
 CLIMATE_TYPES = 5
 
 # The means that make up a city's profile, by the measure each is taken of.
-PROFILE = {"temperature": "avg_temp", "humidity": "avg_humidity", "wind_speed": "avg_wind", "cloud_coverage": "avg_cloud"}
+PROFILE = {
+    "temperature": "avg_temp",
+    "humidity": "avg_humidity",
+    "wind_speed": "avg_wind",
+    "cloud_coverage": "avg_cloud",
+}
 
 
 def profiles(facts: DataFrame) -> DataFrame:
@@ -32,8 +37,9 @@ def train(city_profiles: DataFrame, model_path: str, types: int = CLIMATE_TYPES,
     ]
     scaling = Pipeline(stages=standardise).fit(city_profiles)
     points = scaling.transform(city_profiles)
-    searches = [KMeans(k=types, seed=seed, tol=0, maxIter=300, predictionCol="cluster") for seed in range(starts)]
-    found = run_together(points.sparkSession, [partial(search.fit, points) for search in searches])
+    # The block solver fails when there are fewer distinct profiles than types.
+    search = partial(KMeans, k=types, tol=0, maxIter=300, solver="row", predictionCol="cluster")
+    found = run_together(points.sparkSession, [partial(search(seed=seed).fit, points) for seed in range(starts)])
     best = min(found, key=lambda model: model.summary.trainingCost)
     PipelineModel([*scaling.stages, best]).save(model_path)
 

@@ -7,7 +7,8 @@ WITH usable AS (
 ), chosen AS (
     SELECT reading_id, usable.city_id, wind_speed, CASE WHEN own.city_id IS NULL THEN 'global' ELSE 'city' END AS model,
         coalesce(own.intercept, overall.intercept) AS intercept, coalesce(own.slope, overall.slope) AS slope
-    FROM usable LEFT JOIN lines AS own ON own.city_id = usable.city_id LEFT JOIN lines AS overall ON overall.city_id IS NULL
+    FROM usable LEFT JOIN lines AS own ON own.city_id = usable.city_id
+        LEFT JOIN lines AS overall ON overall.city_id IS NULL
     WHERE wind_gust IS NULL
 )
 SELECT *, intercept + slope * wind_speed AS imputed_gust FROM chosen

@@ -56,7 +56,8 @@ def examples(facts: DataFrame, cities: DataFrame, thresholds: Thresholds = DEFAU
     causes += [_scaled(measure) for measure in ("wind_speed", "cloud_coverage", "pressure")]
     context = [_scaled(measure) for measure in ("humidity", "log_visibility")]
     context += [_scaled(measure, "day") for measure in _ORDINARY if measure != "humidity"]
-    context += [_scaled(measure, mean) for measure in ("humidity", "wind_speed", "low") for mean in ("week", "usual_ahead")]
+    for mean in ("week", "usual_ahead"):
+        context += [_scaled(measure, mean) for measure in ("humidity", "wind_speed", "low")]
     products = [one * other for one, other in combinations_with_replacement(causes, 2)]
     return known.select("city_id", "hour_start", "actual", features.feature_array([*causes, *products, *context]))
 
@@ -64,7 +65,7 @@ def examples(facts: DataFrame, cities: DataFrame, thresholds: Thresholds = DEFAU
 def train(training: DataFrame, model_path: str) -> None:
     """Fit the model to examples and save it to a new folder. With so few features, Newton steps need fewest passes."""
     regression = GeneralizedLinearRegression(family="binomial", predictionCol="probability", regParam=1e-2, tol=1e-2)
-    labelled = training.select(F.col("actual").cast("double").alias("label"), array_to_vector("features").alias("features"))
+    labelled = training.withColumns({"label": F.col("actual").cast("double"), "features": array_to_vector("features")})
     regression.fit(labelled).save(model_path)
 
 

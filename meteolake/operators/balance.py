@@ -20,9 +20,14 @@ def stored_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def is_small(frame: DataFrame) -> bool:
+    """Whether a frame is known to be small enough to broadcast."""
+    return stored_bytes(frame) <= BROADCAST_BYTES
+
+
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Ask for a broadcast if the size allows it. Otherwise the join is left to shuffle."""
-    return F.broadcast(frame) if stored_bytes(frame) <= BROADCAST_BYTES else frame
+    return F.broadcast(frame) if is_small(frame) else frame
 
 
 def spread(frame: DataFrame) -> DataFrame:
@@ -46,7 +51,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     A small table is broadcast. Beyond that size the join shuffles, and any key with more rows than suit one task is
     salted: its rows are dealt out over as many tasks as they need, each of which gets a copy of the key's table rows.
     """
-    if stored_bytes(table) <= BROADCAST_BYTES:
+    if is_small(table):
         return rows.join(F.broadcast(table), list(keys), how)
 
     with_tasks = _task_counter(rows, keys)

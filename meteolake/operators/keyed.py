@@ -36,11 +36,6 @@ def least_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str], *
     return _pick(frame, keys, order, F.min, totals)
 
 
-def dated_value(value: Column, source: Column) -> Column:
-    """A struct of `source` and `value`, or null without a value. Its `max` is the known value of the greatest source."""
-    return F.when(value.isNotNull(), F.struct(source.alias("source"), value.alias("value")))
-
-
 def combine(parts: DataFrame, keys: Sequence[str], combiners: Mapping[str, Combiner]) -> DataFrame:
     """Merge partial results into one row per key, each column by its own function and under its own name."""
     return parts.groupBy(*keys).agg(*[combiner(name).alias(name) for name, combiner in combiners.items()])

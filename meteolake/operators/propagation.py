@@ -29,7 +29,7 @@ LAYERS_PER_TASK = 16
 # A tile never leaves a cube of the first size. Within one, links are ordered by ever finer cubes and then cut up.
 _CUBE_SIDES_KM = (4096, 1024, 256, 64, 16)
 
-_PASSES_BETWEEN_MERGES = 8
+PASSES_BETWEEN_MERGES = 8
 
 
 def propagate(links: DataFrame, labels: DataFrame, *, labelled_only: bool = False) -> DataFrame:
@@ -54,7 +54,7 @@ def propagate(links: DataFrame, labels: DataFrame, *, labelled_only: bool = Fals
         known = lookup(lookup(labels, members, ["node"]), active, ["tile", "layer"], "left_semi")
         news = materialise(_settle_tiles(known, tiled, active, labelled_only), "labels")
         labels = labels.unionByName(news.drop("origin"))
-        if passes % _PASSES_BETWEEN_MERGES == 0:
+        if passes % PASSES_BETWEEN_MERGES == 0:
             labels = materialise(_least(labels), "labels")
 
 
@@ -90,7 +90,8 @@ def _settle_tiles(known: DataFrame, tiled: DataFrame, active: DataFrame, labelle
         columns = [*labels.select(["layer", "node", "label"]).schema, pa.field("origin", pa.int64())]
         return pa.Table.from_pylist(lowered, pa.schema(columns))
 
-    return task_labels.groupBy("tile", "batch").cogroup(task_links.groupBy("tile", "batch")).applyInArrow(settle, result)
+    tasks = task_labels.groupBy("tile", "batch").cogroup(task_links.groupBy("tile", "batch"))
+    return tasks.applyInArrow(settle, result)
 
 
 def _rows(table: pa.Table, *columns: str):

@@ -33,7 +33,7 @@ def pairs_within(points: DataFrame, radius_km: float) -> DataFrame:
 
     corner = F.array([F.floor(axis / side - 0.5) for axis in position_km(F.col("point"))])
     steps = F.lit([list(step) for step in product((0, 1), repeat=3)])
-    visits = points.select(F.col("node").alias("source"), "point", corner.alias("corner"), F.explode(steps).alias("step"))
+    visits = points.withColumnRenamed("node", "source").withColumns({"corner": corner, "step": F.explode(steps)})
     visitors = lookup(visits.withColumn("cube", F.zip_with("corner", "step", lambda a, b: a + b)), occupied, ["cube"])
     in_each_bucket = visitors.withColumn("bucket", F.explode(F.sequence(F.lit(0), F.col("buckets") - 1)))
 

@@ -15,14 +15,13 @@ def one_row_each(variants: Iterable[Mapping[str, Column]]) -> Column:
     return F.inline(F.array([_struct(columns) for columns in variants]))
 
 
-def evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns so that each is computed once per row.
+def fence(frame: DataFrame) -> DataFrame:
+    """The same rows, with every column computed exactly once.
 
-    Catalyst copies a projected expression into every filter that mentions it, which can parse one document a dozen
-    times. It does not move them through a generator, so the columns are projected and then handed through one.
+    Catalyst copies a projected expression into each filter that mentions it, which can parse one document a dozen
+    times, and fuses adjacent steps into methods too long for the JVM to compile. It does neither across a generator.
     """
-    handed_through = one_row_each([{name: F.col(name) for name in columns}])
-    return frame.withColumns(columns).select(*[name for name in frame.columns if name not in columns], handed_through)
+    return frame.select(F.inline(F.array(F.struct("*"))))
 
 
 def nan_to_null(frame: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Operators on time series that never put a whole series into one task.
 
-A series is cut into blocks of time that are worked on apart. Only a row or two per block goes through a window over
-the whole series, to mend the cuts. Keys must not be null, and times must be distinct within a series.
+A series is cut into blocks of time that are worked on apart, and each operator has its own way to mend the cuts.
+Times must not be null, and must be distinct within a series.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,18 +14,21 @@ from meteolake.functions.times import DAY, period_number
 from meteolake.operators.keyed import Combiner, combine
 from meteolake.operators.rows import one_row_each
 
+_LOOKAHEADS_PER_BLOCK = 4
 
-def with_next(
-    series: DataFrame, keys: Sequence[str], time: str, values: Sequence[str], block: timedelta = DAY
-) -> DataFrame:
-    """`keys`, `time` and `values` with `next`: a struct of the following row's time and values, null for the last."""
-    point = F.struct(time, *values)
-    rows = series.select(*keys, time, *values, period_number(F.col(time), block).alias("_block"))
-    heads = rows.groupBy(*keys, "_block").agg(F.min(point).alias("_head"))
-    across_cut = heads.withColumn("_head", F.lead("_head").over(Window.partitionBy(*keys).orderBy("_block")))
-    within_block = F.lead(point).over(Window.partitionBy(*keys, "_block").orderBy(time))
-    linked = rows.join(across_cut, [*keys, "_block"]).withColumn("next", F.coalesce(within_block, "_head"))
-    return linked.drop("_block", "_head")
+
+def with_next(series: DataFrame, keys: Sequence[str], time: str, values: Sequence[str], within: timedelta) -> DataFrame:
+    """`keys`, `time` and `values` with `next`: the following row's time and values, if it comes `within` this time.
+
+    The rows at the very start of a block are also lent to the block before it, whose last row may need them.
+    """
+    block = _LOOKAHEADS_PER_BLOCK * within
+    own_block, borrower = period_number(F.col(time), block), period_number(F.col(time) - within, block)
+    placed = series.select(*keys, time, *values, F.explode(F.sequence(borrower, own_block)).alias("_block"))
+    in_order = Window.partitionBy(*keys, "_block").orderBy(time)
+    linked = placed.withColumn("next", F.lead(F.struct(time, *values)).over(in_order))
+    close = F.col("next")[time] - F.col(time) <= within
+    return linked.where(F.col("_block") == own_block).withColumn("next", F.when(close, F.col("next"))).drop("_block")
 
 
 def runs(
@@ -40,6 +43,7 @@ def runs(
 
     The result has `keys`, `state`, `first_time`, `last_time`, `next_time` (where the next run starts, if any), `rows`,
     and each column of `totals` reduced by its function, which must be able to combine its own results, like `F.max`.
+    Only the first and last run of each block go through a window over the whole series.
     """
     totals = totals or {}
     pieces = series.select(

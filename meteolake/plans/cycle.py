@@ -42,7 +42,7 @@ def load_stage(spark: SparkSession, root: str) -> None:
 
 def alert_stage(spark: SparkSession, root: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Store the alerts that the warehouse now gives, and return them as written."""
-    newest = newest_known(Warehouse(spark, root).star(), ALERT_MEASURES)
+    newest = newest_known(Warehouse(spark, root).star().readings(), ALERT_MEASURES)
     return alert_table(spark, root).replace(open_alerts(newest, thresholds))
 
 

@@ -61,10 +61,11 @@ def daily_sketches(facts: DataFrame) -> DataFrame:
 def coverage(sketches: DataFrame) -> DataFrame:
     """Readings and estimated distinct cities and observations per day, week and overall, from daily sketches alone."""
     periods = {"day": F.col("day"), "week": F.date_sub("day", F.weekday("day")), "all": F.lit(None).cast("date")}
-    placed = sketches.select("*", one_row_each({"level": F.lit(level), "period": start} for level, start in periods.items()))
+    per_level = one_row_each({"level": F.lit(level), "period": start} for level, start in periods.items())
     estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("cities", "observations")]
     return (
-        placed.groupBy("level", "period")
+        sketches.select("*", per_level)
+        .groupBy("level", "period")
         .agg(F.coalesce("period", F.min("day")).alias("period_start"), F.sum("readings").alias("readings"), *estimates)
         .drop("period")
     )

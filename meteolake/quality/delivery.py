@@ -21,9 +21,11 @@ def poll_fates(responses: DataFrame, raw: DataFrame) -> DataFrame:
 
     Staging keeps only a city's current document, so a poll is lost once a later one has been replicated without it.
     """
-    polled = accepted(screen(responses)).select("city_id", F.col("fetched_at").alias("updated_at"), F.lit(True).alias("polled"))
+    polled = accepted(screen(responses)).select("response_id", "city_id", F.col("fetched_at").alias("updated_at"))
     sightings = polled.unionByName(replicated_keys(raw), allowMissingColumns=True)
-    per_key = sightings.groupBy(FACT_KEY).agg(F.max("polled").alias("polled"), (F.count(EMITTED_AT) > 0).alias("in_raw"))
+    per_key = sightings.groupBy(FACT_KEY).agg(
+        (F.count("response_id") > 0).alias("polled"), (F.count(EMITTED_AT) > 0).alias("in_raw")
+    )
     keys = materialise(per_key, "keys")
 
     cursors = keys.where("in_raw").groupBy("city_id").agg(F.max("updated_at").alias("cursor"))

@@ -9,7 +9,8 @@ WITH RECURSIVE objects AS (
     FROM nodes, json_each(nodes.value) AS member WHERE nodes.type IN ('OBJECT', 'ARRAY')
 )
 SELECT path,
-    CASE WHEN type = 'VARCHAR' THEN 'string' WHEN type IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN 'number' ELSE lower(type) END
+    CASE WHEN type = 'VARCHAR' THEN 'string' WHEN type IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN 'number'
+        ELSE lower(type) END
         AS json_type,
     count(DISTINCT document) AS documents, min(emitted_at) AS first_seen, max(emitted_at) AS last_seen
 FROM nodes GROUP BY ALL

@@ -1,6 +1,7 @@
 WITH sides AS (
     SELECT *, 'raw' AS side FROM valid_envelopes
-    QUALIFY row_number() OVER (PARTITION BY city_id, updated_at ORDER BY _airbyte_emitted_at DESC, _airbyte_ab_id DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY city_id, updated_at ORDER BY _airbyte_emitted_at DESC,
+        _airbyte_ab_id DESC) = 1
     UNION ALL BY NAME
     SELECT *, 'fact' AS side FROM facts WHERE city_id IS NOT NULL AND updated_at IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY city_id, updated_at ORDER BY reading_id) = 1

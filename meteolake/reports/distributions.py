@@ -30,10 +30,11 @@ def measure_percentiles(readings: DataFrame, rank_error: float = 0.001) -> DataF
 
     Each estimate is an observed value whose rank is off by at most `rank_error` times the number of values.
     """
+    quantiles, accuracy = list(QUANTILES.values()), round(1 / rank_error)
     sketches = [
         F.struct(
             F.count(measure).alias("value_count"),
-            F.percentile_approx(F.col(measure).cast("double"), list(QUANTILES.values()), round(1 / rank_error)).alias("at"),
+            F.percentile_approx(F.col(measure).cast("double"), quantiles, accuracy).alias("at"),
         ).alias(measure)
         for measure in ALERT_MEASURES
     ]

@@ -10,7 +10,7 @@ from meteolake.rules import DEFAULT_THRESHOLDS, Thresholds
 from meteolake.sources.dataset import read_table
 from meteolake.sources.scratch import scratch_folder
 from meteolake.sources.tables import empty_frame
-from meteolake.warehouse.star import Star, read_facts
+from meteolake.warehouse.star import Star, read_facts, read_readings
 
 
 def analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,9 @@ def extreme_events(spark: SparkSession, data_dir: str, thresholds: Thresholds =
     return standard.extremes(Star.read(spark, data_dir), thresholds)
 
 
-def high_temperature_events(spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+def high_temperature_events(
+    spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
     """List where and when the heat limit was exceeded."""
     return standard.extremes_of(Star.read(spark, data_dir), "temperature", thresholds)
 
@@ -79,17 +81,17 @@ def extreme_counts(spark: SparkSession, data_dir: str, thresholds: Thresholds =
 
 def local_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each city's weather by its own calendar day, with the prevailing condition."""
-    return daily.local_days(Star.read(spark, data_dir).readings())
+    return daily.local_days(read_readings(spark, data_dir))
 
 
 def country_day_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the extreme weather by country and day, with subtotals for each and a grand total."""
-    return daily.country_days(Star.read(spark, data_dir).readings())
+    return daily.country_days(read_readings(spark, data_dir))
 
 
 def worst_cities_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each day's ten hottest, windiest and foggiest cities."""
-    return daily.worst_cities(Star.read(spark, data_dir).readings())
+    return daily.worst_cities(read_readings(spark, data_dir))
 
 
 def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,4 +101,4 @@ def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_measure_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each city's typical and extreme values of the alert measures, to judge the fixed limits against."""
-    return distributions.measure_percentiles(Star.read(spark, data_dir).readings())
+    return distributions.measure_percentiles(read_readings(spark, data_dir))

@@ -65,7 +65,7 @@ def breakdown(star: Star) -> DataFrame:
 def latest(star: Star) -> DataFrame:
     """Each city's most recent known temperature, humidity, description and wind."""
     columns = ["temperature", "feels_like", "humidity", "condition_desc", "wind_speed", "reading_time"]
-    return current_values(star, columns).withColumnRenamed("condition_desc", "weather_desc")
+    return current_values(star.readings(), columns).withColumnRenamed("condition_desc", "weather_desc")
 
 
 def _extreme_candidates(star: Star, thresholds: Thresholds, measures: Sequence[str] = EXTREME_MEASURES) -> DataFrame:

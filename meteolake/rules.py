@@ -43,7 +43,7 @@ class Thresholds:
         return reduce(or_, (self.breached(measure) for measure in measures))
 
     def breaches(self, frame: DataFrame, measures: Sequence[str], *kept: str) -> DataFrame:
-        """One row per row and limit that it breaches, with the measure as `rule`, its `value` and the `kept` columns."""
+        """One row per breach of a limit, with the measure as `rule`, its `value` and the `kept` columns."""
         checks = one_row_each(
             {"rule": F.lit(measure), "value": F.when(self.breached(measure), F.col(measure).cast("double"))}
             for measure in measures

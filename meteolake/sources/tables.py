@@ -18,7 +18,7 @@ from datetime import date
 from functools import partial
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -88,6 +88,10 @@ class DayLayout:
     name: str
     column: str
 
+    def day(self) -> Column:
+        """The day under which a row is kept."""
+        return F.col(self.column).cast("date")
+
 
 class Table(_Committed):
     """A stored table with a fixed schema. It reads as empty until its first write creates it."""
@@ -112,15 +116,13 @@ class Table(_Committed):
         head = self.head()
         return self.read(head) if head.version else None
 
-    def days(self) -> list[date]:
-        """The days that have folders."""
-        return sorted({date.fromisoformat(label) for label in self.head().paths.values() if label})
-
     def read_days(self, days: Collection[date]) -> DataFrame:
         """The rows of some days. The folders of other days are not even listed."""
-        labels = {None, *map(date.isoformat, days)}
-        paths = [path for path, label in self.head().paths.items() if label in labels]
-        return self._scan(paths).where(F.col(self.layout.column).cast("date").isin(list(days)))
+        return self._scan_days(set(days).__contains__).where(self.layout.day().isin(list(days)))
+
+    def read_from(self, first_day: date) -> DataFrame:
+        """The rows of a day and of all later ones."""
+        return self._scan_days(lambda day: day >= first_day).where(self.layout.day() >= first_day)
 
     def read_appended(self, since: Commit, until: Commit) -> DataFrame | None:
         """The rows added between two states, or None if rows were also rewritten."""
@@ -170,6 +172,10 @@ class Table(_Committed):
             return empty_frame(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths).select(self.schema.names)
 
+    def _scan_days(self, wanted: Callable[[date], bool]) -> DataFrame:
+        paths = self.head().paths
+        return self._scan([path for path, label in paths.items() if not label or wanted(date.fromisoformat(label))])
+
     def _write(self, rows: DataFrame) -> dict[str, str | None]:
         folder = self._new_folder()
         rows = rows.select(self.schema.names)
@@ -180,7 +186,7 @@ class Table(_Committed):
             return {folder: None}
         day = self.layout.name
         # Rebalancing gathers each day into few files, yet splits a day that is too large for one task.
-        dated = rows.withColumn(day, F.col(self.layout.column).cast("date")).hint("rebalance", day)
+        dated = rows.withColumn(day, self.layout.day()).hint("rebalance", day)
         dated.write.partitionBy(day).parquet(folder)
         return {f"{folder}/{name}": name.partition("=")[2] for name in files.list_names(self.spark, folder)}
 

@@ -12,7 +12,8 @@ from meteolake.timeseries.observations import OBSERVATION_KEY
 
 
 def _worst_by_day(facts: DataFrame, network: Network) -> DataFrame:
-    days = facts.dropna(subset=OBSERVATION_KEY).groupBy("city_id", F.col("reading_time").cast("date").alias("reading_date"))
+    reading_date = F.col("reading_time").cast("date").alias("reading_date")
+    days = facts.dropna(subset=OBSERVATION_KEY).groupBy("city_id", reading_date)
     worst = days.agg(
         F.max("temperature").alias("temperature"),
         F.max("wind_speed").alias("wind_speed"),
@@ -29,14 +30,15 @@ def connected_regions(facts: DataFrame, network: Network, thresholds: Thresholds
     hits = thresholds.breaches(_worst_by_day(facts, network), EXTREME_MEASURES, "reading_date", "city_id", "site")
     rule_number = F.array_position(F.lit(list(EXTREME_MEASURES)), F.col("rule"))
     layer = F.unix_date("reading_date") * len(EXTREME_MEASURES) + rule_number
-    hits = materialise(hits.select("reading_date", "rule", "city_id", layer.alias("layer"), F.col("site").alias("node")), "hits")
+    hits = materialise(hits.withColumn("layer", layer).withColumnRenamed("site", "node").drop("value"), "hits")
 
     # Along links of length 0, the least id spreads unchanged through its whole region.
     own_ids = hits.groupBy("layer", "node").agg(F.min("city_id").alias("label"))
     least_ids = propagate(network.links.withColumn("length", F.lit(0)), own_ids, labelled_only=True)
     placed = materialise(lookup(hits, least_ids.withColumnRenamed("label", "region_id"), ["layer", "node"]), "regions")
     sizes = placed.groupBy("layer", "region_id").agg(F.count("*").alias("region_size"))
-    return lookup(placed, sizes, ["layer", "region_id"]).select("reading_date", "rule", "city_id", "region_id", "region_size")
+    sized = lookup(placed, sizes, ["layer", "region_id"])
+    return sized.select("reading_date", "rule", "city_id", "region_id", "region_size")
 
 
 def ways_to_green(facts: DataFrame, network: Network, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:

@@ -68,4 +68,5 @@ def _middles_by_sort(pools: DataFrame) -> DataFrame:
     ranked = number_rows(pools.select(*_POOL, "temperature", "city_id"), _POOL, ["temperature", "city_id"])
     pooled = F.col("group_size")
     central = ranked.where((pooled >= 3) & (F.col("position") - F.floor(pooled / 2)).between(0, 2))
-    return central.groupBy(*_POOL, pooled.alias("pooled")).agg(F.sort_array(F.collect_list("temperature")).alias("middle"))
+    middle = F.sort_array(F.collect_list("temperature"))
+    return central.groupBy(*_POOL, pooled.alias("pooled")).agg(middle.alias("middle"))

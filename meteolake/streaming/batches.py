@@ -10,9 +10,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from meteolake.sources import files
 from meteolake.sources.tables import Table
@@ -22,6 +23,14 @@ ARRIVAL = "arrived_at"
 _POLL_SECONDS = 2
 
 
+def read_inbox(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """The Parquet files that arrive in a folder, as a stream. By default a batch takes all that are waiting."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
+
+
 def with_arrival(stream: DataFrame) -> DataFrame:
     """Add the start time of each row's micro-batch, and make it the watermark.
 
@@ -52,8 +61,11 @@ def start_parquet_sink(
     rows: DataFrame, folder: str, checkpoint: str, every: timedelta | None, *partition_by: str
 ) -> StreamingQuery:
     """Append a stream to a folder exactly once: `every` so often until stopped, or else until the input runs out."""
-    trigger = {"processingTime": f"{every // timedelta(milliseconds=1)} milliseconds"} if every else {"availableNow": True}
-    writer = rows.writeStream.trigger(**trigger).option("checkpointLocation", checkpoint)
+    writer = rows.writeStream.option("checkpointLocation", checkpoint)
+    if every:
+        writer = writer.trigger(processingTime=f"{every // timedelta(milliseconds=1)} milliseconds")
+    else:
+        writer = writer.trigger(availableNow=True)
     return writer.start(folder, format="parquet", partitionBy=partition_by or None)
 
 

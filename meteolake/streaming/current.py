@@ -12,7 +12,7 @@ from meteolake.rules import ALERT_MEASURES, DEFAULT_THRESHOLDS, Thresholds
 from meteolake.schemas import FACTS
 from meteolake.sources.tables import Table, empty_frame
 from meteolake.streaming.batches import ARRIVAL, Batch, run_stream, with_arrival
-from meteolake.warehouse.newest import newest_by_ids, newest_by_name, newest_known, values_only
+from meteolake.warehouse.newest import newest_among, possible_sources, values_only
 from meteolake.warehouse.star import Star
 
 
@@ -26,13 +26,15 @@ class CurrentConditions:
     def __init__(self, root: str, cities: DataFrame, conditions: DataFrame):
         spark = cities.sparkSession
         self.root = root
-        self.star = Star(empty_frame(spark, FACTS), cities, conditions)
-        self.table = Table(spark, f"{root}/current_conditions", newest_known(self.star, CURRENT_COLUMNS).schema)
+        self.dimensions = (cities, conditions)
+        no_readings = Star(empty_frame(spark, FACTS), *self.dimensions).readings()
+        self.table = Table(spark, f"{root}/current_conditions", newest_among(no_readings, CURRENT_COLUMNS).schema)
 
-    def follow(self, readings: DataFrame, every: timedelta | None = None) -> None:
+    def follow(self, facts: DataFrame, every: timedelta | None = None) -> None:
         """Refresh the table after each batch of a stream of facts."""
-        reduced = newest_by_ids(with_arrival(readings), CURRENT_COLUMNS, ARRIVAL)
-        run_stream(reduced, f"{self.root}/streams/current", self._fold, every)
+        readings = with_arrival(Star(facts, *self.dimensions).readings())
+        sources = possible_sources(readings, CURRENT_COLUMNS, ARRIVAL)
+        run_stream(sources, f"{self.root}/streams/current", self._fold, every)
 
     def read(self) -> DataFrame:
         """The current values."""
@@ -43,5 +45,5 @@ class CurrentConditions:
         return open_alerts(self.table.read().select("city_name", *ALERT_MEASURES), thresholds)
 
     def _fold(self, batch: Batch) -> None:
-        candidates = self.table.read().unionByName(newest_by_name(self.star, batch.rows, CURRENT_COLUMNS))
+        candidates = self.table.read().unionByName(newest_among(batch.rows, CURRENT_COLUMNS))
         self.table.replace(combine(candidates, ["city_name"], dict.fromkeys(CURRENT_COLUMNS, F.max)))

@@ -56,7 +56,7 @@ class Incidents:
         if batch.is_in(self.table):
             return
         (first_day,) = batch.rows.select((F.min("started_at") - self.gap).cast("date")).first()
-        in_reach = self.table.read_days([day for day in self.table.days() if day >= first_day])
+        in_reach = self.table.read_from(first_day)
         spans = in_reach.withColumn("new", F.lit(False)).unionByName(batch.rows.withColumn("new", F.lit(True)))
         with cached(self._number_sessions(spans)) as numbered:
             changed = F.max("new").over(Window.partitionBy("city_id", "session"))

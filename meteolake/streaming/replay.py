@@ -4,23 +4,18 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from meteolake.functions.times import epoch_seconds
 from meteolake.operators.balance import spread
 from meteolake.session import run_together
 from meteolake.sources.scratch import scratch_folder
+from meteolake.streaming.batches import read_inbox
 
 DELIVERIES = 3
 
 
-def read_inbox(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream."""
-    return spark.readStream.load(folder, "parquet", schema, **({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}))
-
-
 @dataclass(frozen=True)
 class Feed:
     """A table, and the number from 0 of the delivery in which each of its rows arrives."""

@@ -1,6 +1,7 @@
 """The three ways to replicate staging to the raw table: overwrite, append, and append with deduplication."""
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from meteolake.functions.strict_json import parse_struct
 from meteolake.functions.times import time_literal
 from meteolake.operators.balance import spread
 from meteolake.operators.keyed import greatest_per_key
-from meteolake.operators.rows import evaluate_once
+from meteolake.operators.rows import fence
 from meteolake.schemas import EMITTED_AT, ENVELOPE_ID, FACT_KEY, PAYLOAD, RAW_ENVELOPES, STRING, schema_of
 from meteolake.session import cached, run_together
 from meteolake.sources.scratch import materialise
@@ -75,7 +76,8 @@ def append_deduped(
     as `updated_at`, and the number of `versions` (distinct cursor values) they were chosen from.
     """
     envelopes = spread(raw.read()).unionByName(wrap(staged, synced_at))
-    parsed = evaluate_once(envelopes, _document=parse_struct(F.col(PAYLOAD), schema_of(**{key: STRING, cursor: STRING})))
+    wanted = schema_of(**{key: STRING, cursor: STRING})
+    parsed = fence(envelopes.withColumn("_document", parse_struct(F.col(PAYLOAD), wanted)))
     document = F.col("_document")
     keyed = parsed.withColumns({"document_id": document[key], "updated_at": iso_to_time(document[cursor])})
     usable = F.col("document_id").isNotNull() & F.col("updated_at").isNotNull()
@@ -83,9 +85,7 @@ def append_deduped(
     with cached(keyed.drop("_document")) as candidates:
         versions = greatest_per_key(candidates.where(usable), ["document_id", "updated_at"], [EMITTED_AT, PAYLOAD])
         newest = greatest_per_key(versions, ["document_id"], ["updated_at"], versions=F.count("*"))
-        kept, _ = run_together(
-            raw.spark,
-            [lambda: materialise(newest, "kept"), lambda: unkeyed.append_unseen(candidates.where(~usable), ENVELOPE_ID)],
-        )
+        set_aside = partial(unkeyed.append_unseen, candidates.where(~usable), ENVELOPE_ID)
+        kept, _ = run_together(raw.spark, [partial(materialise, newest, "kept"), set_aside])
     raw.replace(kept)
     return kept

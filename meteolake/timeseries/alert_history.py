@@ -11,8 +11,7 @@ from meteolake.operators.sequences import runs
 from meteolake.rules import ALERT_MEASURES, DEFAULT_THRESHOLDS, LOWER_IS_WORSE, Thresholds, severity
 from meteolake.sources.scratch import materialise
 from meteolake.timeseries.observations import OBSERVATION_KEY, observations
-from meteolake.warehouse.newest import newest_by_ids, newest_by_name
-from meteolake.warehouse.star import Star
+from meteolake.warehouse.newest import newest_among, possible_sources
 
 _BREACH_COUNTS = {"temperature": "hot", "wind_speed": "windy", "visibility": "low_visibility", "humidity": "humid"}
 
@@ -50,22 +49,22 @@ def episodes(facts: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> D
     )
 
 
-def alerts_at_midnights(star: Star, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+def alerts_at_midnights(readings: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """The alerts that stood at the midnight after each day of polling, going by the readings fetched until then.
 
     Readings are reduced to one row per name and fetch date. A running maximum over those gives what was known at each
     day's end, and that is repeated for the midnights until the name's next row.
     """
-    dated = star.facts.withColumn("day", F.col("updated_at").cast("date")).dropna(subset="day")
-    reduced = materialise(newest_by_ids(dated, ALERT_MEASURES, "day"), "newest-by-day")
+    dated = readings.withColumn("day", F.col("updated_at").cast("date")).dropna(subset="day")
+    sources = materialise(possible_sources(dated, ALERT_MEASURES, "day"), "sources-by-day")
 
     # One row per date, so the calendar bounds both the list and the broadcast.
-    polled_days = star.with_condition(star.with_city(reduced)).agg(F.sort_array(F.collect_set("day")).alias("days"))
+    polled_days = sources.agg(F.sort_array(F.collect_set("day")).alias("days"))
     calendar = F.broadcast(polled_days.select(F.posexplode("days").alias("number", "day"), F.size("days").alias("end")))
 
     by_day = Window.partitionBy("city_name").orderBy("number")
     known = (
-        newest_by_name(star, reduced, ALERT_MEASURES, "day")
+        newest_among(sources, ALERT_MEASURES, "day")
         .join(calendar, "day")
         .select(
             "city_name",

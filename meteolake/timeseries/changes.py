@@ -20,9 +20,9 @@ def transitions(star: Star, longest_step: timedelta = LONGEST_STEP) -> DataFrame
     """Per country, how often one kind of weather follows another between a city's consecutive observations."""
     described = star.with_condition(star.with_city(observations(star.facts, ["condition_id"])))
     usable = described.dropna(subset=["country", "condition_main"])
-    linked = with_next(usable, ["city_id", "country"], "reading_time", ["condition_main"])
+    linked = with_next(usable, ["city_id", "country"], "reading_time", ["condition_main"], longest_step)
     counts = (
-        linked.where(F.col("next.reading_time") - F.col("reading_time") <= longest_step)
+        linked.where(F.col("next").isNotNull())
         .groupBy("country", F.col("condition_main").alias("from_main"), F.col("next.condition_main").alias("to_main"))
         .agg(F.count("*").alias("transitions"))
     )

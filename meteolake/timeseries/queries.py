@@ -6,7 +6,7 @@ from meteolake.rules import DEFAULT_THRESHOLDS, Thresholds
 from meteolake.sources.dataset import read_table
 from meteolake.timeseries import alert_history, changes, temperature
 from meteolake.warehouse.envelopes import read_valid_envelopes
-from meteolake.warehouse.star import Star, read_facts
+from meteolake.warehouse.star import Star, read_facts, read_readings
 
 
 def repeat_poll_bias(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def alert_episodes(spark: SparkSession, data_dir: str, thresholds: Thresholds =
 
 def alerts_at_day_end(spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Replay history: list the alerts that stood at each midnight, using only what had been fetched by then."""
-    return alert_history.alerts_at_midnights(Star.read(spark, data_dir), thresholds)
+    return alert_history.alerts_at_midnights(read_readings(spark, data_dir), thresholds)
 
 
 def condition_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 WITH checks AS (
     SELECT *,
-        min(reading_time) FILTER (NOT breached) OVER (PARTITION BY city_id, rule ORDER BY reading_time DESC) AS cleared_at
+        min(reading_time) FILTER (NOT breached)
+            OVER (PARTITION BY city_id, rule ORDER BY reading_time DESC) AS cleared_at
     FROM rule_checks(observations)
 )
 SELECT city_id, rule, min(reading_time) AS started_at, max(reading_time) AS last_breach_at, cleared_at,

@@ -21,15 +21,21 @@ def polling_bias(facts: DataFrame, longest_step: timedelta = LONGEST_STEP) -> Da
     """Each city's mean temperature per poll, per observation, and weighted by how long each observation stood."""
     measured = facts.dropna(subset="temperature")
     observed = observations(measured, ["temperature"], polls=F.count("*"), poll_sum=F.sum("temperature"))
-    linked = with_next(observed, ["city_id"], "reading_time", ["temperature", "polls", "poll_sum"])
-    step, cap = seconds_between(F.col("reading_time"), F.col("next.reading_time")), longest_step.total_seconds()
-    weighted = linked.withColumn("weight", F.when(step > cap, cap).otherwise(step))
-    return weighted.groupBy("city_id").agg(
+    linked = with_next(observed, ["city_id"], "reading_time", ["temperature", "polls", "poll_sum"], longest_step)
+    step = seconds_between(F.col("reading_time"), F.col("next.reading_time"))
+
+    # An observation with no other close behind it stood for the longest step, unless it is the city's last.
+    cap, temperature = longest_step.total_seconds(), F.col("temperature")
+    capped = F.count_if(step.isNull()) - 1
+    capped_sum = F.sum(F.when(step.isNull(), temperature)) - F.max_by(temperature, "reading_time")
+    weight = F.coalesce(step, F.lit(0.0))
+    weighted_mean = F.try_divide(F.sum(weight * temperature) + cap * capped_sum, F.sum(weight) + cap * capped)
+    return linked.groupBy("city_id").agg(
         F.sum("polls").alias("polls"),
         F.count("*").alias("observations"),
         (F.sum("poll_sum") / F.sum("polls")).alias("poll_mean"),
-        F.avg("temperature").alias("observation_mean"),
-        (F.sum(F.col("weight") * F.col("temperature")) / F.sum("weight")).alias("time_weighted_mean"),
+        F.avg(temperature).alias("observation_mean"),
+        weighted_mean.alias("time_weighted_mean"),
     )
 
 
@@ -43,11 +49,12 @@ def anomalies(facts: DataFrame, window: timedelta = DAY, deviations: float = 3,
 
 def hourly_grid(facts: DataFrame, longest_step: timedelta = LONGEST_STEP) -> DataFrame:
     """Each city's temperature on the hour: observed, or `interpolated` between observations that are close enough."""
-    linked = with_next(_observed(facts), ["city_id"], "reading_time", ["temperature"])
+    linked = with_next(_observed(facts), ["city_id"], "reading_time", ["temperature"], longest_step)
     start, end, hour = F.col("reading_time"), F.col("next.reading_time"), F.col("hour_start")
-    bridged_until = F.when(end - start <= longest_step, end).otherwise(start)
+    bridged_until = F.coalesce(end, start)
     touched_hours = F.sequence(period_number(start, HOUR), period_number(bridged_until, HOUR))
-    hours = linked.withColumn("hour", F.explode(touched_hours)).withColumn("hour_start", from_epoch(F.col("hour"), "HOUR"))
+    hours = linked.withColumn("hour", F.explode(touched_hours))
+    hours = hours.withColumn("hour_start", from_epoch(F.col("hour"), "HOUR"))
 
     rise = F.col("next.temperature") - F.col("temperature")
     between = F.col("temperature") + rise * seconds_between(start, hour) / seconds_between(start, end)

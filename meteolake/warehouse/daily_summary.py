@@ -52,7 +52,8 @@ class DailySummary:
 
     def __init__(self, warehouse: Warehouse):
         self.facts = warehouse.facts
-        self.table = Table(warehouse.spark, f"{warehouse.root}/daily_summary", _SCHEMA, DayLayout("day", "reading_date"))
+        layout = DayLayout("day", "reading_date")
+        self.table = Table(warehouse.spark, f"{warehouse.root}/daily_summary", _SCHEMA, layout)
 
     def refresh(self) -> None:
         """Add the facts appended since the last refresh, rewriting only the days they were observed on.

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from meteolake.documents import FIELDS, with_fields
 from meteolake.functions.identifiers import stable_id
-from meteolake.operators.balance import lookup
+from meteolake.operators.balance import is_small, lookup
 from meteolake.operators.keyed import greatest_per_key, least_per_key
 from meteolake.schemas import EMITTED_AT, ENVELOPE_ID, FACT_KEY, PAYLOAD, READING_COLUMNS, STRING, TIME, schema_of
 from meteolake.sources.dataset import read_table
@@ -21,15 +21,15 @@ def parse_envelopes(raw: DataFrame) -> DataFrame:
     """Add all typed document columns and, if an envelope cannot be loaded, the `reason` and the first `bad_column`."""
 
     def absent(column: str) -> Column:
-        return F.col(column).isNull() & ~F.array_contains("unconvertible", column).eqNullSafe(True)
+        return F.col(column).isNull() & (F.find_in_set(F.lit(column), "unconvertible") == 0)
 
     reason = (
         F.when(~F.col("is_object"), "bad_json")
         .when(absent("city_id"), "missing_id")
         .when(absent("updated_at"), "missing_updated_at")
-        .when(F.col("unconvertible").isNotNull(), "bad_value")
+        .when(F.col("unconvertible") != "", "bad_value")
     )
-    bad_column = F.when(reason == "bad_value", F.get("unconvertible", 0))
+    bad_column = F.when(reason == "bad_value", F.substring_index("unconvertible", ",", 1))
     parsed = with_fields(raw, PAYLOAD)
     return parsed.select(*raw.columns, *FIELDS, reason.alias("reason"), bad_column.alias("bad_column"))
 
@@ -57,7 +57,7 @@ def read_valid_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 def convertible_readings(raw: DataFrame) -> DataFrame:
     """The reading in every envelope whose values all convert, even if it lacks a city or a fetch time."""
     parsed = with_fields(raw, PAYLOAD)
-    return parsed.where(F.col("is_object") & F.col("unconvertible").isNull()).select(ENVELOPE_ID, *READING_COLUMNS)
+    return parsed.where(F.col("is_object") & (F.col("unconvertible") == "")).select(ENVELOPE_ID, *READING_COLUMNS)
 
 
 def dimension_versions(envelopes: DataFrame, dimension: StructType) -> DataFrame:
@@ -82,7 +82,10 @@ def first_deliveries(envelopes: DataFrame, columns: list[str]) -> DataFrame:
 
 def unseen_facts(envelopes: DataFrame, stored_facts: DataFrame) -> DataFrame:
     """One fact row for each reading in valid envelopes whose key is not stored."""
+    stored_keys, incoming_keys = stored_facts.select(FACT_KEY), envelopes.select(FACT_KEY).distinct()
+    if is_small(incoming_keys):
+        # The usual case of a small batch and a large table: only the stored keys that match are shuffled.
+        stored_keys = lookup(stored_keys, incoming_keys, FACT_KEY, "left_semi")
     # Both sides have one row per key by the time they meet, however many copies either began with.
-    stored_keys = stored_facts.select(FACT_KEY).distinct()
-    unseen = first_deliveries(envelopes, READING_COLUMNS).join(stored_keys, FACT_KEY, "left_anti")
+    unseen = first_deliveries(envelopes, READING_COLUMNS).join(stored_keys.distinct(), FACT_KEY, "left_anti")
     return unseen.select(stable_id(*map(F.col, FACT_KEY)).alias("reading_id"), *READING_COLUMNS)

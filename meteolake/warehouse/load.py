@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from meteolake.functions.times import time_literal
 from meteolake.schemas import EMITTED_AT, ENVELOPE_ID
 from meteolake.session import cached, run_together
+from meteolake.sources.scratch import materialise
 from meteolake.sources.tables import Publication, Table, distinct_days
 from meteolake.warehouse.dimensions import changed_rows, upsert
 from meteolake.warehouse.envelopes import (
@@ -47,7 +48,7 @@ def prepare_for_facts(warehouse: Warehouse, parsed: DataFrame) -> None:
 
 
 def load_parsed(warehouse: Warehouse, parsed: DataFrame) -> None:
-    """Load one batch of parsed envelopes, which is read several times and so should be cached or stored."""
+    """Load one batch of parsed envelopes, which is read several times and so should be stored."""
     prepare_for_facts(warehouse, parsed)
     append_facts(warehouse.facts, valid(parsed))
 
@@ -57,8 +58,7 @@ def load(warehouse: Warehouse, raw: DataFrame | None) -> None:
     if raw is None:
         log.warning("There is no raw table to load. Run a sync first.")
         return
-    with cached(parse_for_loading(raw)) as parsed:
-        load_parsed(warehouse, parsed)
+    load_parsed(warehouse, materialise(parse_for_loading(raw), "parsed"))
 
 
 def catch_up(warehouse: Warehouse, raw: DataFrame, before_facts: Callable[[date], None] | None = None) -> None:
@@ -72,18 +72,20 @@ def catch_up(warehouse: Warehouse, raw: DataFrame, before_facts: Callable[[date]
         raw = raw.where(F.col(EMITTED_AT) > time_literal(datetime.fromisoformat(caught_up_to)))
     sync_day = F.col(EMITTED_AT).cast("date")
     batches = sorted(raw.groupBy(sync_day).agg(F.max(EMITTED_AT)).collect())
-    with cached(parse_for_loading(raw)) as parsed:
-        for day, last_emitted in batches:
-            batch = parsed.where(sync_day == day)
-            prepare_for_facts(warehouse, batch)
-            if before_facts:
-                before_facts(day)
-            append_facts(warehouse.facts, valid(batch), {_CAUGHT_UP_TO: last_emitted.isoformat()})
+    parsed = materialise(parse_for_loading(raw).withColumn("sync_day", sync_day), "parsed", partition_by="sync_day")
+    for day, last_emitted in batches:
+        batch = parsed.where(F.col("sync_day") == day)
+        prepare_for_facts(warehouse, batch)
+        if before_facts:
+            before_facts(day)
+        append_facts(warehouse.facts, valid(batch), {_CAUGHT_UP_TO: last_emitted.isoformat()})
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The `row_count` of each table, by `table_name`."""
-    counts = [rows.select(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name, rows in tables.items()]
+    counts = [
+        rows.select(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name, rows in tables.items()
+    ]
     return reduce(DataFrame.unionByName, counts)
 
 

@@ -1,40 +1,57 @@
 """The newest known value of each column for each city name.
 
 This is not the newest row. If the newest reading lacks a value, an older one supplies it, so one result can mix
-several readings, and several cities of one name. Each column of these functions' results is a struct of the `value`
-and of its `source`, the reading's place in `READING_ORDER`; of two such structs the greater is the newer.
+several readings, and several cities of one name.
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteolake.operators.keyed import combine, dated_value
-from meteolake.operators.rows import nan_to_null
-from meteolake.warehouse.star import READING_ORDER, Star
+from meteolake.functions.times import time_literal
+from meteolake.operators.balance import lookup
+from meteolake.operators.keyed import greatest_per_key
+from meteolake.sources.scratch import materialise
+from meteolake.warehouse.star import READING_ORDER
 
 
-def newest_by_ids(facts: DataFrame, columns: Sequence[str], *within: str) -> DataFrame:
-    """Reduce facts to one row per city and condition id, for those of `columns` that facts have.
+def possible_sources(readings: DataFrame, columns: Sequence[str], *within: str) -> DataFrame:
+    """The readings that can supply one of `columns`: of those with one name and the same nulls, only the newest.
 
-    Doing this first means that only the reduced rows ever meet the dimensions.
+    This reduces readings in one pass, as a stream needs, and to plain rows that are cheap to shuffle and to store.
     """
-    source = F.struct(*READING_ORDER)
-    own = [F.max(dated_value(F.col(name), source)).alias(name) for name in columns if name in facts.columns]
-    return nan_to_null(facts).groupBy(*within, "city_id", "condition_id").agg(F.max(source).alias("newest"), *own)
+    keys = [*within, "city_name"]
+    nulls = F.concat(*[F.when(F.col(name).isNull(), "-").otherwise("+") for name in columns]).alias("_nulls")
+    marked = readings.select(*dict.fromkeys([*keys, *READING_ORDER, *columns]), nulls)
+    return greatest_per_key(marked, [*keys, "_nulls"], READING_ORDER).drop("_nulls")
 
 
-def newest_by_name(star: Star, reduced: DataFrame, columns: Sequence[str], *within: str) -> DataFrame:
-    """From the result of `newest_by_ids` to one row per name, leaving out ids that the dimensions lack."""
-    named = star.with_condition(star.with_city(reduced)).where(F.col("city_name").isNotNull())
-    described = {name: dated_value(F.col(name), F.col("newest")) for name in columns if name not in reduced.columns}
-    return combine(named.withColumns(described), [*within, "city_name"], dict.fromkeys(columns, F.max))
+def newest_among(sources: DataFrame, columns: Sequence[str], *within: str) -> DataFrame:
+    """Per name, each column as a struct of its newest known `value` and its `source`, the reading's `READING_ORDER`.
+
+    Of two such structs the greater is the newer, so results over parts of the data combine with `max`.
+    """
+    source = F.struct(*READING_ORDER).alias("source")
+    newest = [
+        F.max(F.when(F.col(name).isNotNull(), F.struct(source, F.col(name).alias("value")))).alias(name)
+        for name in columns
+    ]
+    return sources.where(F.col("city_name").isNotNull()).groupBy(*within, "city_name").agg(*newest)
 
 
-def newest_known(star: Star, columns: Sequence[str]) -> DataFrame:
-    """One row per name with the newest known value of some fact or dimension columns, and its source."""
-    return newest_by_name(star, newest_by_ids(star.facts, columns), columns)
+def newest_known(readings: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """`newest_among` a whole history of readings.
+
+    Comparing structs means sorting. So a first pass, which needs none, finds how far back each city's readings must
+    be read for every column to have its value, and only those few are sorted.
+    """
+    time = F.coalesce("reading_time", time_literal(datetime.min))
+    last_seen = [F.max(F.when(F.col(name).isNotNull(), time)) for name in columns]
+    horizons = readings.groupBy("city_id").agg(F.least(F.max(time), *last_seen).alias("_horizon"))
+    recent = lookup(readings, materialise(horizons, "horizons"), ["city_id"]).where(time >= F.col("_horizon"))
+    return newest_among(recent, columns)
 
 
 def values_only(newest: DataFrame) -> DataFrame:
@@ -42,6 +59,6 @@ def values_only(newest: DataFrame) -> DataFrame:
     return newest.withColumns({name: F.col(name)["value"] for name in newest.columns if name != "city_name"})
 
 
-def current_values(star: Star, columns: Sequence[str]) -> DataFrame:
-    """One row per name with the newest known value of some fact or dimension columns."""
-    return values_only(newest_known(star, columns))
+def current_values(readings: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per name with the newest known value of each column."""
+    return values_only(newest_known(readings, columns))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from meteolake.operators.balance import lookup
 from meteolake.operators.rows import nan_to_null
 from meteolake.schemas import DIM_CITY, DIM_CONDITION, EMITTED_AT, FACT_KEY, FACTS, READING_COLUMNS
-from meteolake.session import cached
 from meteolake.sources.dataset import find_table, read_table
 from meteolake.sources.envelope_files import read_envelope_files, write_envelope_files
 from meteolake.sources.scratch import materialise, scratch_folder
@@ -20,7 +19,7 @@ from meteolake.warehouse.daily_summary import DailySummary
 from meteolake.warehouse.dimensions import upserted
 from meteolake.warehouse.envelopes import read_valid_envelopes
 from meteolake.warehouse.load import append_facts, catch_up, load, load_and_count, quarantine, row_counts
-from meteolake.warehouse.star import STAR_TABLES, Star
+from meteolake.warehouse.star import STAR_TABLES, Star, read_readings
 from meteolake.warehouse.store import Warehouse
 
 
@@ -81,8 +80,7 @@ def new_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _append_raw_readings(warehouse: Warehouse, data_dir: str) -> DataFrame:
     readings = read_valid_envelopes(warehouse.spark, data_dir).select(*READING_COLUMNS, *envelopes.EMIT_ORDER)
-    with cached(readings):
-        return append_facts(warehouse.facts, readings)
+    return append_facts(warehouse.facts, materialise(readings, "readings"))
 
 
 def fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +130,8 @@ def warehouse_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     catch_up(restarted, raw)
 
     facts = restarted.facts
-    totals = facts.read().groupBy("city_id").agg(F.count("*").alias("facts"), F.max("updated_at").alias("newest_update"))
+    per_city = facts.read().groupBy("city_id")
+    totals = per_city.agg(F.count("*").alias("facts"), F.max("updated_at").alias("newest_update"))
     added = facts.read_appended(start, facts.head()).groupBy("city_id").agg(F.count("*").alias("appended"))
     cities = restarted.cities.read().join(totals, "city_id", "left").join(added, "city_id", "left")
     return cities.fillna(0, ["facts", "appended"]).select(
@@ -168,4 +167,4 @@ def warehouse_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
 def enriched_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join every stored reading to its city and weather condition. Readings that lack either drop out."""
     weather = F.col("condition_main").alias("weather_main"), F.col("condition_desc").alias("weather_desc")
-    return Star.read(spark, data_dir).readings().select(*FACTS.names, "city_name", "country", *weather)
+    return read_readings(spark, data_dir).select(*FACTS.names, "city_name", "country", *weather)

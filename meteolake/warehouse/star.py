@@ -97,3 +97,8 @@ class Star:
         frames = (self.facts, self.cities, self.conditions, self.readings())
         for name, frame in zip((*STAR_TABLES, "readings"), frames):
             frame.createOrReplaceTempView(name)
+
+
+def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts of a data folder joined to both dimensions."""
+    return Star.read(spark, data_dir).readings()
