@@ -1,8 +1,10 @@
 """Comparing DataFrames with expected rows and with their SQL specifications."""
 
+import io
 import json
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -41,6 +43,13 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return _ordered(tuple(row) for row in (frame.select(*columns) if columns else frame).collect())
 
 
+def plan(frame: DataFrame, mode: str = "formatted") -> str:
+    """What `explain` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()
+
+
 def _ordered(tuples: Iterable[tuple]) -> list[tuple]:
     def key(row: tuple) -> tuple:
         exact = [(0,) if value is None else (1,) if isinstance(value, float) else (1, value) for value in row]
@@ -49,22 +58,20 @@ def _ordered(tuples: Iterable[tuple]) -> list[tuple]:
     return sorted(tuples, key=key)
 
 
-def _same(one: tuple, other: tuple) -> bool:
-    return len(one) == len(other) and all(
-        a == b or (isinstance(a, float) and isinstance(b, float) and math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-7))
-        for a, b in zip(one, other)
-    )
+def _close(one, other) -> bool:
+    if isinstance(one, float) and isinstance(other, float):
+        return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-7)
+    return one == other
+
+
+def _matches(row: tuple, options: list[tuple]) -> bool:
+    return all(any(_close(value, option) for option in cell) for value, *cell in zip(row, *options, strict=True))
 
 
 def assert_same_rows(actual: Iterable[tuple], *expected: Iterable[tuple]) -> None:
     """Equal in any order, with doubles equal up to rounding noise. Each value may match any of the `expected`."""
     actual, variants = _ordered(actual), [_ordered(variant) for variant in expected]
-    wrong = [
-        (row, options[0])
-        for row, *options in zip(actual, *variants)
-        if not _same(row, options[0])
-        and not all(any(_same((value,), (option,)) for option in cell) for value, *cell in zip(row, *options, strict=True))
-    ]
+    wrong = [(row, options[0]) for row, *options in zip(actual, *variants) if not _matches(row, options)]
     assert not wrong[:3]
     assert len(actual) == len(variants[0])
 

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from meteolake.session import build_session
+from tests.samples import awkward_tables, write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -11,7 +12,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "meteolake-tests",
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
@@ -31,6 +32,18 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    """A data folder full of ties, nulls, repeats and broken documents."""
+    return write_dataset(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    """A data folder whose tables have no rows."""
+    return write_dataset(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def root(tmp_path) -> str:
     """A folder for stored tables that does not exist yet."""
@@ -49,3 +62,10 @@ def settings(spark):
     yield change
     for name, value in previous.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def many_tasks(settings):
+    """Keep even tiny shuffles spread over several tasks, as large ones would be."""
+    settings("spark.sql.shuffle.partitions", 7)
+    settings("spark.sql.adaptive.coalescePartitions.enabled", False)
