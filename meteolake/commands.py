@@ -14,6 +14,7 @@ from meteolake.ingest.jobs import run_ingest
 from meteolake.ingest.polling import WeatherService, landed_geocodes, landed_weather, poll_locations
 from meteolake.ingest.staging import staging_table
 from meteolake.plans.cycle import alert_stage, run_cycle
+from meteolake.quality.coverage import Coverage
 from meteolake.reports.job import run_analysis
 from meteolake.rules import ALERT_MEASURES, DEFAULT_THRESHOLDS, Thresholds
 from meteolake.schemas import FACTS, LOCATION_LISTS, RAW_ENVELOPES, WEATHER_RESPONSES
@@ -103,8 +104,10 @@ def compact(spark: SparkSession, options: Options) -> None:
 
 
 def summarise(spark: SparkSession, options: Options) -> None:
-    """Bring the daily summary up to date with the fact table."""
-    DailySummary(Warehouse(spark, options.lake)).refresh()
+    """Bring the daily summary and the coverage sketches up to date with the fact table."""
+    warehouse = Warehouse(spark, options.lake)
+    DailySummary(warehouse).refresh()
+    Coverage(warehouse).refresh()
 
 
 def analyse(spark: SparkSession, options: Options) -> None:

@@ -55,7 +55,13 @@ def json_number(value: Column) -> Column:
     return F.when(text.rlike(r"\A-?\d"), text)
 
 
-def with_member(members: Column, key: str, text: Column) -> Column:
-    """`members` with `key` set to a JSON string, replacing any value it had."""
-    others = F.map_filter(members, lambda name, _: name != key)
-    return F.map_concat(others, F.create_map(F.lit(key), text.cast("variant")))
+def with_member(document: Column, key: str, text: Column) -> Column:
+    """A valid, non-empty JSON object with a top-level key set to a string, replacing any value it had.
+
+    If the key cannot be in the document, not even behind escapes, it is put in front without parsing anything.
+    """
+    member = F.create_map(F.lit(key), text.cast("variant"))
+    others = F.map_filter(parse_members(document), lambda name, _: name != key)
+    opening, rest = F.rtrim(F.to_json(member), F.lit("}")), F.substr(document, F.instr(document, "{") + 1)
+    absent = ~document.contains(key) & ~document.contains("\\")
+    return F.when(absent, F.concat(opening, F.lit(","), rest)).otherwise(F.to_json(F.map_concat(others, member)))

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from meteolake.documents import with_fields
 from meteolake.ingest.locations import first_matches, list_entries
 from meteolake.ingest.responses import ANSWERED, RESPONSE_ORDER
-from meteolake.operators.balance import lookup
+from meteolake.operators.balance import lookup, measured
 from meteolake.operators.keyed import greatest_per_key
-from meteolake.sources.scratch import materialise_all
 
 
 def current_documents(weather_responses: DataFrame) -> DataFrame:
@@ -22,10 +21,8 @@ def current_documents(weather_responses: DataFrame) -> DataFrame:
 
 def fetch_outcomes(location_lists: DataFrame, geocode_responses: DataFrame, weather_responses: DataFrame) -> DataFrame:
     """One row per list entry with its coordinates and current document, or the step at which it failed."""
-    places, documents = materialise_all(
-        places=first_matches(geocode_responses).select("city", "lat", "lon"),
-        documents=current_documents(weather_responses),
-    )
+    places = measured(first_matches(geocode_responses).select("city", "lat", "lon"), "places")
+    documents = measured(current_documents(weather_responses), "documents")
     located = lookup(list_entries(location_lists), places, ["city"], "left")
     outcome = (
         F.when(F.col("lat").isNull(), "geocode_failed")

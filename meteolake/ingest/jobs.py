@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meteolake.ingest.locations import resolve_names, resolved_coordinates
 from meteolake.ingest.responses import accepted, failed, screen, stamp
 from meteolake.ingest.staging import contenders, merge_responses, staging_table
-from meteolake.operators.balance import lookup, spread
+from meteolake.operators.balance import lookup, measured, spread
 from meteolake.schemas import BIGINT, DOUBLE, INT, STRING, TIME, schema_of
 from meteolake.session import cached, run_together
 from meteolake.sources.scratch import materialise
@@ -34,9 +34,9 @@ def failure_log(spark: SparkSession, root: str) -> Table:
 
 def route_responses(responses: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Publish the stamped `documents` of usable responses apart from the `failures`, each response once."""
-    with cached(screen(responses).distinct()) as screened:
-        tables = {"documents": stamp(accepted(screened)), "failures": failed(screened)}
-        return Publication(responses.sparkSession, folder).publish(tables)
+    screened = materialise(screen(responses).distinct(), "screened")
+    tables = {"documents": stamp(accepted(screened)), "failures": failed(screened)}
+    return Publication(responses.sparkSession, folder).publish(tables)
 
 
 def upsert_staging(staging: Table, accepted_responses: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def run_ingest(
     """
     spark = location_lists.sparkSession
     names = materialise(resolve_names(location_lists, geocode_responses), "names")
-    places = materialise(resolved_coordinates(names), "places")
+    places = measured(resolved_coordinates(names), "places")
     failed_names = names.where(F.col("outcome") != "ok").select(
         F.lit("geocode").alias("stage"), F.col("outcome").alias("reason"), "city", "response_id", "status_code"
     )

@@ -1,10 +1,10 @@
 """Deciding which weather responses are usable, and stamping those with their fetch time."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteolake.documents import STAMP_KEY, with_fields
-from meteolake.functions.strict_json import parse_members, with_member
+from meteolake.functions.strict_json import with_member
 from meteolake.functions.times import iso_text
 
 # The one HTTP status under which a body is used.
@@ -39,13 +39,7 @@ def failed(screened: DataFrame) -> DataFrame:
     return screened.where(F.col("reason").isNotNull()).drop("city_id")
 
 
-def stamped_members() -> Column:
-    """An accepted response's top-level keys and values, with its fetch time in place of any earlier stamp."""
-    return with_member(parse_members(F.col("body")), STAMP_KEY, iso_text(F.col("fetched_at")))
-
-
 def stamp(accepted_responses: DataFrame) -> DataFrame:
-    """The document of each accepted response, with the fetch time written into it."""
-    return accepted_responses.select(
-        "response_id", "city_id", F.col("fetched_at").alias("updated_at"), F.to_json(stamped_members()).alias("doc")
-    )
+    """The document of each accepted response, with the fetch time written into it in place of any earlier stamp."""
+    doc = with_member(F.col("body"), STAMP_KEY, iso_text(F.col("fetched_at"))).alias("doc")
+    return accepted_responses.select("response_id", "city_id", F.col("fetched_at").alias("updated_at"), doc)

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meteolake.functions.strict_json import parse_members
-from meteolake.ingest.responses import RESPONSE_ORDER, stamped_members
+from meteolake.ingest.responses import RESPONSE_ORDER, stamp
 from meteolake.operators.keyed import greatest_per_key
+from meteolake.operators.rows import fence
 from meteolake.schemas import BIGINT, STAGED_DOCUMENTS, STRING, TIME, schema_of
 from meteolake.sources.tables import Table
 
@@ -28,26 +29,26 @@ def staging_table(spark: SparkSession, root: str) -> Table:
     return Table(spark, f"{root}/staged_documents", STAGING)
 
 
+def _fields(documents: DataFrame) -> DataFrame:
+    """One row per top-level key of `doc`: its name as `field`, and its `value` as JSON text."""
+    parsed = fence(documents.withColumn("doc", parse_members(F.col("doc"))))
+    return parsed.select("*", F.explode("doc").alias("field", "value")).withColumn("value", F.to_json("value"))
+
+
 def response_fields(accepted_responses: DataFrame) -> DataFrame:
-    """One row per response and top-level key of its stamped document, with the value as JSON text."""
-    return accepted_responses.select(
-        F.col("city_id").alias("id"),
-        F.explode(stamped_members()).alias("field", "value"),
-        F.col("fetched_at").alias("supplied_at"),
-        "response_id",
-    ).withColumn("value", F.to_json("value"))
+    """Each `field` and `value` of each response's stamped document, by city `id`, with its supplier."""
+    return _fields(stamp(accepted_responses)).select(
+        F.col("city_id").alias("id"), "field", "value", F.col("updated_at").alias("supplied_at"), "response_id"
+    )
 
 
 def staged_fields(staged: DataFrame) -> DataFrame:
     """Like `response_fields` for staged documents. `carried` marks the keys that the newest version did not have."""
-    fields = staged.withColumn("newest", F.array_max(F.map_values("suppliers"))).select(
-        "*", F.explode(parse_members(F.col("doc"))).alias("field", "value")
-    )
     supplier = F.try_element_at("suppliers", "field")
-    return fields.select(
+    return _fields(staged.withColumn("newest", F.array_max(F.map_values("suppliers")))).select(
         "id",
         "field",
-        F.to_json("value").alias("value"),
+        "value",
         F.coalesce(supplier["supplied_at"], "updated_at").alias("supplied_at"),
         supplier["response_id"].alias("response_id"),
         (~supplier.eqNullSafe(F.col("newest"))).alias("carried"),

@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meteolake.operators.balance import lookup
-from meteolake.sources.scratch import materialise
+from meteolake.operators.balance import lookup, measured
 
 LEAST_PAIRS_PER_CITY = 10
 
@@ -20,7 +19,7 @@ def impute_gusts(facts: DataFrame, least_pairs: int = LEAST_PAIRS_PER_CITY) -> D
     """Estimate each missing gust from its city's own line, or from that of all cities if the city has too few pairs."""
     usable = facts.where(F.col("city_id").isNotNull() & (F.col("wind_speed") >= 0))
     pairs = usable.dropna(subset="wind_gust")
-    city_lines = materialise(pairs.groupBy("city_id").agg(_line(least_pairs).alias("city_line")), "gust-lines")
+    city_lines = measured(pairs.groupBy("city_id").agg(_line(least_pairs).alias("city_line")), "gust-lines")
 
     gaps = usable.where(F.col("wind_gust").isNull()).select("reading_id", "city_id", "wind_speed")
     fitted = lookup(gaps, city_lines, ["city_id"], "left").select(

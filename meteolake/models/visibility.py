@@ -8,9 +8,9 @@ import logging
 from datetime import datetime
 from itertools import combinations_with_replacement
 
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,16 +63,17 @@ def examples(facts: DataFrame, cities: DataFrame, thresholds: Thresholds = DEFAU
 
 
 def train(training: DataFrame, model_path: str) -> None:
-    """Fit the model to examples and save it to a new folder. With so few features, Newton steps need fewest passes."""
-    regression = GeneralizedLinearRegression(family="binomial", predictionCol="probability", regParam=1e-2, tol=1e-2)
+    """Fit the model to examples and save it to a new folder."""
+    regression = LogisticRegression(family="binomial", probabilityCol="chances", regParam=1e-3, maxIter=20)
     labelled = training.withColumns({"label": F.col("actual").cast("double"), "features": array_to_vector("features")})
     regression.fit(labelled).save(model_path)
 
 
 def score(rows: DataFrame, model_path: str) -> DataFrame:
     """Add to examples the `probability` that a saved model gives."""
-    model = GeneralizedLinearRegressionModel.load(model_path)
-    return model.transform(rows.withColumn("features", array_to_vector("features")))
+    model = LogisticRegressionModel.load(model_path)
+    scored = model.transform(rows.withColumn("features", array_to_vector("features")))
+    return scored.withColumn("probability", vector_to_array("chances")[1])
 
 
 def evaluate(forecasts: DataFrame) -> dict:

@@ -25,6 +25,11 @@ def is_small(frame: DataFrame) -> bool:
     return stored_bytes(frame) <= BROADCAST_BYTES
 
 
+def measured(frame: DataFrame, label: str) -> DataFrame:
+    """A derived frame ready for a size check. Unless even its estimate is small, it is stored to learn its size."""
+    return frame if is_small(frame) else materialise(frame, label)
+
+
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Ask for a broadcast if the size allows it. Otherwise the join is left to shuffle."""
     return F.broadcast(frame) if is_small(frame) else frame

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meteolake.operators.balance import broadcast_if_small
+from meteolake.operators.balance import broadcast_if_small, measured
 from meteolake.sources.scratch import materialise
 
 # Spark names an output file after its task and its place among that task's files.
@@ -41,5 +41,5 @@ def number_sorted_files(stored: DataFrame, groups: Sequence[str] = ()) -> DataFr
         (F.sum("rows").over(group.orderBy(*file_order)) - F.col("last_index")).alias("_offset"),
         F.sum("rows").over(group).alias("group_size"),
     )
-    numbered = rows.join(broadcast_if_small(materialise(offsets, "offsets")), "_slice")
+    numbered = rows.join(broadcast_if_small(measured(offsets, "offsets")), "_slice")
     return numbered.withColumn("position", F.col("_index") + F.col("_offset")).drop("_slice", "_index", "_offset")

@@ -1,55 +1,23 @@
-"""Whether cities are being polled: outages, and the number of cities and observations per period."""
+"""How many cities and observations the polling covers, estimated from small daily sketches."""
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from meteolake.functions.times import period_number, seconds_between
+from meteolake.operators.keyed import combine
 from meteolake.operators.rows import one_row_each
 from meteolake.schemas import BIGINT, DATE, schema_of
 from meteolake.sources.tables import Table
+from meteolake.warehouse.store import Warehouse
 
-GAP_LIMIT = timedelta(hours=6)
-
-# A sketch has 2^15 buckets: about 16 KB, with a standard error of 0.6 %.
+# A sketch has 2^15 buckets: at most 32 KB, with a standard error of 0.6 %.
 _SKETCH_BITS = 15
 
-_DAILY_SKETCHES = schema_of(day=DATE, readings=BIGINT, cities=BinaryType(), observations=BinaryType())
-
+_SCHEMA = schema_of(day=DATE, readings=BIGINT, cities=BinaryType(), observations=BinaryType())
+_COMBINE = {"readings": F.sum, "cities": F.hll_union_agg, "observations": F.hll_union_agg}
 
-def gaps(facts: DataFrame, cities: DataFrame, limit: timedelta = GAP_LIMIT) -> DataFrame:
-    """The silences longer than `limit` of each known city, by `kind`.
 
-    An `outage` lies between two polls. A `stale` city has been silent from its last poll until the newest poll of any
-    city. A city that was `never` polled has no times.
-    """
-    polls = facts.where(F.col("updated_at").isNotNull())
-    now = polls.agg(F.max("updated_at")).scalar()
-    # No gap fits inside a period as long as the limit, so only each period's ends need to be put in order.
-    periods = polls.groupBy("city_id", period_number(F.col("updated_at"), limit)).agg(
-        F.min("updated_at").alias("first_poll"), F.max("updated_at").alias("gap_start")
-    )
-    next_poll = F.lead("first_poll").over(Window.partitionBy("city_id").orderBy("first_poll"))
-    silences = cities.select("city_id").join(periods.withColumn("next_poll", next_poll), "city_id", "left")
-
-    start = F.col("gap_start")
-    end = F.when(start.isNotNull(), F.coalesce("next_poll", now))
-    kind = F.when(start.isNull(), "never").when(F.col("next_poll").isNull(), "stale").otherwise("outage")
-    measured = silences.select("city_id", kind.alias("kind"), start, end.alias("gap_end")).withColumn(
-        "gap_seconds", seconds_between(start, F.col("gap_end"))
-    )
-    return measured.where(start.isNull() | (F.col("gap_end") - start > limit))
-
-
-def sketch_table(spark: SparkSession, root: str) -> Table:
-    """The stored daily sketches under a root folder."""
-    return Table(spark, f"{root}/coverage_sketches", _DAILY_SKETCHES)
-
-
-def daily_sketches(facts: DataFrame) -> DataFrame:
-    """Per fetch date, the number of readings and HyperLogLog sketches of its cities and its observations."""
+def _sketch(facts: DataFrame) -> DataFrame:
     usable = facts.dropna(subset=["city_id", "reading_time", "updated_at"])
     return usable.groupBy(F.col("updated_at").cast("date").alias("day")).agg(
         F.count("*").alias("readings"),
@@ -58,14 +26,25 @@ def daily_sketches(facts: DataFrame) -> DataFrame:
     )
 
 
-def coverage(sketches: DataFrame) -> DataFrame:
-    """Readings and estimated distinct cities and observations per day, week and overall, from daily sketches alone."""
-    periods = {"day": F.col("day"), "week": F.date_sub("day", F.weekday("day")), "all": F.lit(None).cast("date")}
-    per_level = one_row_each({"level": F.lit(level), "period": start} for level, start in periods.items())
-    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("cities", "observations")]
-    return (
-        sketches.select("*", per_level)
-        .groupBy("level", "period")
-        .agg(F.coalesce("period", F.min("day")).alias("period_start"), F.sum("readings").alias("readings"), *estimates)
-        .drop("period")
-    )
+class Coverage:
+    """A stored table with one row per fetch date: its readings, and HyperLogLog sketches of what they cover."""
+
+    def __init__(self, warehouse: Warehouse):
+        self.facts = warehouse.facts
+        self.table = Table(warehouse.spark, f"{warehouse.root}/coverage_sketches", _SCHEMA)
+
+    def refresh(self) -> None:
+        """Add the facts appended since the last refresh."""
+        if news := self.facts.news_for(self.table):
+            days = _sketch(news.rows)
+            if not news.whole:
+                days = combine(days.unionByName(self.table.read()), ["day"], _COMBINE)
+            self.table.replace(days, news.progress)
+
+    def read(self) -> DataFrame:
+        """Readings, and estimated distinct cities and observations, per day, week and overall. No fact is read."""
+        periods = {"day": F.col("day"), "week": F.date_sub("day", F.weekday("day")), "all": F.lit(None).cast("date")}
+        per_level = one_row_each({"level": F.lit(level), "period": start} for level, start in periods.items())
+        merged = combine(self.table.read().select("*", per_level), ["level", "period"], {"day": F.min, **_COMBINE})
+        estimates = [F.hll_sketch_estimate(name).alias(name) for name in ("cities", "observations")]
+        return merged.select("level", F.coalesce("period", "day").alias("period_start"), "readings", *estimates)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meteolake.functions.times import hour_start, seconds_between
 from meteolake.ingest.responses import accepted, screen
-from meteolake.operators.balance import lookup
+from meteolake.operators.balance import lookup, measured
 from meteolake.operators.numbering import number_rows
 from meteolake.operators.rows import one_row_each
 from meteolake.schemas import EMITTED_AT, FACT_KEY
@@ -29,7 +29,7 @@ def poll_fates(responses: DataFrame, raw: DataFrame) -> DataFrame:
     keys = materialise(per_key, "keys")
 
     cursors = keys.where("in_raw").groupBy("city_id").agg(F.max("updated_at").alias("cursor"))
-    polls = lookup(keys.where("polled"), materialise(cursors, "cursors"), ["city_id"], "left")
+    polls = lookup(keys.where("polled"), measured(cursors, "cursors"), ["city_id"], "left")
     fates = polls.groupBy("city_id").agg(
         F.count("*").alias("polls"),
         F.count_if("in_raw").alias("replicated"),

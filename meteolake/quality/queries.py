@@ -4,12 +4,14 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meteolake.quality import coverage, delivery, integrity
+from meteolake.quality import delivery, integrity
+from meteolake.quality.coverage import Coverage
+from meteolake.quality.gaps import GAP_LIMIT, silences
 from meteolake.quality.profile import field_profile
 from meteolake.sources.dataset import read_table, read_tables
-from meteolake.sources.scratch import scratch_folder
 from meteolake.warehouse.envelopes import read_valid_envelopes
 from meteolake.warehouse.star import Star
+from meteolake.warehouse.store import Warehouse
 
 
 def warehouse_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,12 +40,13 @@ def replication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.lag_by_sync_hour(read_valid_envelopes(spark, data_dir))
 
 
-def polling_gaps(spark: SparkSession, data_dir: str, limit: timedelta = coverage.GAP_LIMIT) -> DataFrame:
+def polling_gaps(spark: SparkSession, data_dir: str, limit: timedelta = GAP_LIMIT) -> DataFrame:
     """Find polling outages, and cities whose current conditions are stale or missing."""
-    return coverage.gaps(*read_tables(spark, data_dir, "fact_weather_readings", "dim_city"), limit)
+    return silences(*read_tables(spark, data_dir, "fact_weather_readings", "dim_city"), limit)
 
 
 def approx_distinct_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a small sketch per day, and estimate from those the cities and observations per day, week and overall."""
-    sketches = coverage.daily_sketches(read_table(spark, data_dir, "fact_weather_readings"))
-    return coverage.coverage(coverage.sketch_table(spark, scratch_folder(spark, "lake")).replace(sketches))
+    coverage = Coverage(Warehouse.copy_of(spark, data_dir))
+    coverage.refresh()
+    return coverage.read()

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 
 from meteolake.reports import standard
 from meteolake.rules import DEFAULT_THRESHOLDS, Thresholds
-from meteolake.session import cached
+from meteolake.session import run_together
+from meteolake.sources.scratch import materialise
 from meteolake.sources.tables import Publication
 from meteolake.warehouse.star import Star
 
@@ -16,13 +17,16 @@ def run_analysis(star: Star, folder: str, thresholds: Thresholds = DEFAULT_THRES
     """
     if not star.check_ready():
         return {}
-    with cached(standard.city_statistics(star)) as statistics:
-        reports = {
-            "city_overview": standard.overview(star.cities),
-            **{name: standard.statistics_report(statistics, name) for name in standard.STATISTICS_REPORTS},
-            "conditions_breakdown": standard.breakdown(star),
-            "latest_readings": standard.latest(star),
-            "extreme_counts": standard.extreme_totals(star, thresholds),
-            "extreme_events": standard.extremes(star, thresholds),
-        }
-        return Publication(star.facts.sparkSession, folder).publish(reports)
+    spark = star.facts.sparkSession
+    statistics, latest = run_together(
+        spark, [lambda: materialise(standard.city_statistics(star), "statistics"), lambda: standard.latest(star)]
+    )
+    reports = {
+        "city_overview": standard.overview(star.cities),
+        **{name: standard.statistics_report(statistics, name) for name in standard.STATISTICS_REPORTS},
+        "conditions_breakdown": standard.breakdown(star),
+        "latest_readings": latest,
+        "extreme_counts": standard.extreme_totals(star, thresholds),
+        "extreme_events": standard.extremes(star, thresholds),
+    }
+    return Publication(spark, folder).publish(reports)

@@ -12,7 +12,8 @@ stops midway leaves the previous state. A table has one writer at a time.
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Mapping
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from functools import partial
@@ -23,9 +24,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meteolake.operators.balance import lookup
+from meteolake.operators.keyed import Combiner, combine
 from meteolake.session import run_together
 from meteolake.sources import files
 
+_OWN_DATA = "data/"
+
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A DataFrame that the optimiser knows to have no rows."""
@@ -43,13 +47,14 @@ class Commit:
     """One state of a table. Version 0 stands for a table that does not exist."""
 
     version: int = 0
-    # Each live Parquet path with its label: the day or the name of what it holds, if known.
+    # Each live Parquet path with its label: the day or the name of what it holds, if known. A table's own folders
+    # are given relative to it, so that it can be moved.
     paths: dict[str, str | None] = field(default_factory=dict)
     # How far each job had got. Stored with the rows, so that the two can never disagree.
     progress: dict[str, str | int] = field(default_factory=dict)
 
 
-class _Committed:
+class CommitLog:
     """A folder whose content is whatever its newest commit file lists."""
 
     def __init__(self, spark: SparkSession, path: str):
@@ -65,15 +70,29 @@ class _Committed:
         return Commit(**json.loads(files.read_text(self.spark, self._commit_file(version)))) if version else Commit()
 
     def head(self) -> Commit:
-        """The current state."""
-        names = files.list_names(self.spark, f"{self.path}/commits")
-        return self.commit_at(int(names[-1].removesuffix(".json")) if names else 0)
+        """The current state. Versions have no gaps, so bisection finds it without listing a long history."""
+
+        def missing(version: int) -> bool:
+            return not files.exists(self.spark, self._commit_file(version))
+
+        beyond = 1
+        while not missing(beyond):
+            beyond *= 2
+        return self.commit_at(bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=missing) - 1)
+
+    def note(self, progress: Mapping) -> None:
+        """Commit progress alone."""
+        head = self.head()
+        self._commit(head, head.paths, progress)
 
     def _commit_file(self, version: int) -> str:
         return f"{self.path}/commits/{version:010}.json"
 
     def _new_folder(self) -> str:
-        return f"{self.path}/data/{uuid.uuid4().hex}"
+        return f"{_OWN_DATA}{uuid.uuid4().hex}"
+
+    def _resolve(self, path: str) -> str:
+        return f"{self.path}/{path}" if path.startswith(_OWN_DATA) else path
 
     def _commit(self, parent: Commit, paths: dict[str, str | None], progress: Mapping | None = None) -> None:
         commit = Commit(parent.version + 1, paths, {**parent.progress, **(progress or {})})
@@ -93,7 +112,18 @@ class DayLayout:
         return F.col(self.column).cast("date")
 
 
-class Table(_Committed):
+@dataclass(frozen=True)
+class News:
+    """The rows of one table that another, derived from it, has yet to take in."""
+
+    rows: DataFrame
+    # Whether these are all the rows there are, so that the derived table must start afresh.
+    whole: bool
+    # What the derived table commits along with its change.
+    progress: dict[str, int]
+
+
+class Table(CommitLog):
     """A stored table with a fixed schema. It reads as empty until its first write creates it."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, layout: DayLayout | None = None):
@@ -104,7 +134,7 @@ class Table(_Committed):
     def start_from(self, source: str) -> Self:
         """Make a new table a copy of the Parquet data at `source`, if there is any, without moving a byte."""
         if files.exists(self.spark, source):
-            self._commit(Commit(), {source: None})
+            self._commit(Commit(), {files.qualified(self.spark, source): None})
         return self
 
     def read(self, at: Commit | None = None) -> DataFrame:
@@ -130,6 +160,15 @@ class Table(_Committed):
             return None
         return self._scan(until.paths.keys() - since.paths.keys())
 
+    def news_for(self, derived: CommitLog) -> News | None:
+        """What has happened here since a derived table last took in the news; None if nothing has."""
+        head, seen = self.head(), derived.head().progress.get("source_version")
+        if seen == head.version:
+            return None
+        appended = None if seen is None else self.read_appended(self.commit_at(seen), head)
+        whole = appended is None
+        return News(self.read(head) if whole else appended, whole, {"source_version": head.version})
+
     def append(self, rows: DataFrame, progress: Mapping | None = None) -> DataFrame:
         """Add rows without touching the stored ones, and return them as written."""
         head = self.head()
@@ -141,20 +180,15 @@ class Table(_Committed):
 
     def append_unseen(self, rows: DataFrame, key: str) -> DataFrame:
         """Append the rows whose key is not stored yet, so that appending them again changes nothing."""
-        seen = self.read().select(key).distinct()
-        return self.append(lookup(rows, seen, [key], "left_anti") if self.head().paths else rows)
-
-    def replace(
-        self, rows: DataFrame, progress: Mapping | None = None, before_commit: Callable[[DataFrame], None] | None = None
-    ) -> DataFrame:
-        """Make `rows`, which may be derived from this table, its whole content, and return them as written.
+        if not self.head().paths:
+            return self.append(rows)
+        stored = self.read_days(distinct_days(rows, self.layout.column)) if self.layout else self.read()
+        return self.append(lookup(rows, stored.select(key).distinct(), [key], "left_anti"))
 
-        `before_commit` is given the written rows while readers still see the old ones.
-        """
+    def replace(self, rows: DataFrame, progress: Mapping | None = None) -> DataFrame:
+        """Make `rows`, which may be derived from this table, its whole content, and return them as written."""
         head = self.head()
         written = self._write(rows)
-        if before_commit:
-            before_commit(self._scan(written))
         self._commit(head, written, progress)
         return self._scan(written)
 
@@ -167,10 +201,17 @@ class Table(_Committed):
         kept = {path: label for path, label in head.paths.items() if label not in labels}
         self._commit(head, kept | self._write(rows), progress)
 
+    def accumulate(
+        self, parts: DataFrame, keys: Sequence[str], combiners: Mapping[str, Combiner], progress: Mapping
+    ) -> None:
+        """Combine partial aggregates with the stored ones, rewriting only the days they touch."""
+        days = distinct_days(parts, self.layout.column)
+        self.replace_days(combine(self.read_days(days).unionByName(parts), keys, combiners), days, progress)
+
     def _scan(self, paths: Collection[str]) -> DataFrame:
         if not paths:
             return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths).select(self.schema.names)
+        return self.spark.read.schema(self.schema).parquet(*map(self._resolve, paths)).select(self.schema.names)
 
     def _scan_days(self, wanted: Callable[[date], bool]) -> DataFrame:
         paths = self.head().paths
@@ -182,26 +223,27 @@ class Table(_Committed):
         if rows.schema.simpleString() != self.schema.simpleString():
             raise TypeError(f"{self.path} holds {self.schema.simpleString()}, not {rows.schema.simpleString()}")
         if not self.layout:
-            rows.write.parquet(folder)
+            rows.write.parquet(self._resolve(folder))
             return {folder: None}
         day = self.layout.name
         # Rebalancing gathers each day into few files, yet splits a day that is too large for one task.
         dated = rows.withColumn(day, self.layout.day()).hint("rebalance", day)
-        dated.write.partitionBy(day).parquet(folder)
-        return {f"{folder}/{name}": name.partition("=")[2] for name in files.list_names(self.spark, folder)}
+        dated.write.partitionBy(day).parquet(self._resolve(folder))
+        day_folders = files.list_names(self.spark, self._resolve(folder))
+        return {f"{folder}/{name}": name.partition("=")[2] for name in day_folders}
 
 
-class Publication(_Committed):
+class Publication(CommitLog):
     """A set of named tables that is replaced as a whole, so that readers never mix two editions."""
 
     def publish(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Write a new edition, switch readers to it, and return its tables as written."""
         head, folder = self.head(), self._new_folder()
-        paths = {f"{folder}/{name}": name for name in tables}
-        run_together(self.spark, [partial(tables[name].write.parquet, path) for path, name in paths.items()])
-        self._commit(head, paths)
-        return {name: self.spark.read.schema(tables[name].schema).parquet(path) for path, name in paths.items()}
+        places = {name: self._resolve(f"{folder}/{name}") for name in tables}
+        run_together(self.spark, [partial(tables[name].write.parquet, place) for name, place in places.items()])
+        self._commit(head, {f"{folder}/{name}": name for name in tables})
+        return {name: self.spark.read.schema(tables[name].schema).parquet(place) for name, place in places.items()}
 
     def read(self) -> dict[str, DataFrame]:
         """The tables of the current edition."""
-        return {name: self.spark.read.parquet(path) for path, name in self.head().paths.items()}
+        return {name: self.spark.read.parquet(self._resolve(path)) for path, name in self.head().paths.items()}

@@ -5,8 +5,10 @@ store. It lives in stored tables instead. The streaming query parses and pre-agg
 result, exactly once, to a journal. Each committed batch is then folded into the tables by an ordinary batch job.
 """
 
-import re
-from collections.abc import Callable
+import threading
+import time
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -16,11 +18,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from meteolake.sources import files
-from meteolake.sources.tables import Table
+from meteolake.sources.tables import CommitLog, Table
 
 ARRIVAL = "arrived_at"
 
+_LAST_BATCH = "last_batch"
 _POLL_SECONDS = 2
+_STARTING = threading.Lock()
 
 
 def read_inbox(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -50,7 +54,7 @@ class Batch:
     @property
     def receipt(self) -> dict[str, int]:
         """The progress to commit with this batch's rows."""
-        return {"last_batch": self.id}
+        return {_LAST_BATCH: self.id}
 
     def is_in(self, table: Table) -> bool:
         """Whether a table took this batch, with its receipt, just before a stop."""
@@ -66,7 +70,22 @@ def start_parquet_sink(
         writer = writer.trigger(processingTime=f"{every // timedelta(milliseconds=1)} milliseconds")
     else:
         writer = writer.trigger(availableNow=True)
-    return writer.start(folder, format="parquet", partitionBy=partition_by or None)
+    with _state_sized_for_machine(rows.sparkSession):
+        return writer.start(folder, format="parquet", partitionBy=partition_by or None)
+
+
+@contextmanager
+def _state_sized_for_machine(spark: SparkSession) -> Iterator[None]:
+    """On a single machine, start with no more state partitions than cores. Spark never coalesces them."""
+    setting, context = "spark.sql.shuffle.partitions", spark.sparkContext
+    with _STARTING:
+        configured = spark.conf.get(setting)
+        if context.master.startswith("local"):
+            spark.conf.set(setting, min(int(configured), context.defaultParallelism))
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, configured)
 
 
 def run_stream(stream: DataFrame, folder: str, fold: Callable[[Batch], None], every: timedelta | None = None) -> None:
@@ -74,42 +93,49 @@ def run_stream(stream: DataFrame, folder: str, fold: Callable[[Batch], None], ev
 
     After a stop, the last batch may be handed over again. A fold that is not repeatable must check for its receipt.
     """
-    journal = _Journal(stream, folder)
-    journal.fold_pending(fold)
     numbered = stream.withColumn("batch", F.unix_millis(ARRIVAL)).drop(ARRIVAL)
+    journal = _Journal(stream.sparkSession, folder, numbered.schema)
+    journal.fold_pending(fold)
+    _require_rising([journal.folded_up_to(), time.time() * 1000])
+
     query = start_parquet_sink(numbered, journal.batches, f"{folder}/checkpoint", every, "batch")
     try:
-        finished = False
+        finished, seen = False, []
         while not finished:
             finished = query.awaitTermination(_POLL_SECONDS)
-            _fail_if_rows_were_dropped(query)
-            journal.fold_pending(fold)
+            starts = [report.timestamp for report in query.recentProgress]
+            _require_rising(starts)
+            if finished or starts != seen:
+                journal.fold_pending(fold)
+            seen = starts
     finally:
         query.stop()
 
 
-def _fail_if_rows_were_dropped(query: StreamingQuery) -> None:
-    if any(state.numRowsDroppedByWatermark for report in query.recentProgress for state in report.stateOperators):
-        raise RuntimeError("The clock ran backwards and a micro-batch was lost; rebuild from a new checkpoint")
+def _require_rising(times: list) -> None:
+    if times != sorted(times):
+        raise RuntimeError("The clock has been set back, and micro-batches are told apart by their start times")
 
 
 class _Journal:
-    """The batches that a stream has committed, and a marker for each one that has been folded."""
+    """The batches that a stream has committed, and a bookmark at the last one that has been folded."""
 
-    def __init__(self, stream: DataFrame, folder: str):
-        self.spark = stream.sparkSession
-        self.schema = stream.drop(ARRIVAL).schema
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType):
+        self.spark = spark
+        self.schema = schema
         self.batches = f"{folder}/journal"
-        self.markers = f"{folder}/folded"
+        self.bookmark = CommitLog(spark, f"{folder}/folded")
+
+    def folded_up_to(self) -> int:
+        return self.bookmark.head().progress.get(_LAST_BATCH, 0)
 
     def fold_pending(self, fold: Callable[[Batch], None]) -> None:
         if not files.exists(self.spark, self.batches):
             return
-        # Reading the sink's folder lists committed files only, never those of a failed attempt.
-        committed: dict[int, list[str]] = {}
-        for path in self.spark.read.schema(self.schema).parquet(self.batches).inputFiles():
-            batch_id, name = re.search(r"/batch=(\d+)/([^/]+)$", path).groups()
-            committed.setdefault(int(batch_id), []).append(f"{self.batches}/batch={batch_id}/{name}")
-        for batch_id in sorted(committed.keys() - set(map(int, files.list_names(self.spark, self.markers)))):
-            fold(Batch(batch_id, self.spark.read.schema(self.schema).parquet(*committed[batch_id])))
-            files.create_text(self.spark, f"{self.markers}/{batch_id}", "")
+        # Reading a sink's folder gives its committed files only, never those of a failed attempt.
+        committed = self.spark.read.schema(self.schema).parquet(self.batches)
+        pending = committed.where(F.col("batch") > self.folded_up_to()).select("batch").distinct()
+        for (batch_id,) in sorted(pending.collect()):
+            batch = Batch(batch_id, committed.where(F.col("batch") == batch_id).drop("batch"))
+            fold(batch)
+            self.bookmark.note(batch.receipt)

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from meteolake.functions.times import hour_start
 from meteolake.operators.balance import lookup
-from meteolake.operators.keyed import combine
 from meteolake.operators.rows import nan_to_null
 from meteolake.rules import DEFAULT_THRESHOLDS, EXTREME_MEASURES, Thresholds
 from meteolake.schemas import BIGINT, DOUBLE, INT, STRING, TIME, schema_of
-from meteolake.sources.tables import DayLayout, Table, distinct_days
+from meteolake.sources.tables import DayLayout, Table
 from meteolake.streaming.batches import ARRIVAL, Batch, run_stream, with_arrival
 
 _KEY = ["country", "hour_start"]
@@ -65,8 +64,5 @@ class HourlyWeather:
         return self.table.read().select(*_KEY, "readings", "extreme_readings", avg_temp, "max_wind", "min_visibility")
 
     def _fold(self, batch: Batch) -> None:
-        if batch.is_in(self.table):
-            return
-        days = distinct_days(batch.rows, "hour_start")
-        parts = self.table.read_days(days).unionByName(batch.rows)
-        self.table.replace_days(combine(parts, _KEY, _COMBINE), days, batch.receipt)
+        if not batch.is_in(self.table):
+            self.table.accumulate(batch.rows, _KEY, _COMBINE, batch.receipt)

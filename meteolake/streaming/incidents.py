@@ -10,7 +10,7 @@ from meteolake.operators.keyed import combine
 from meteolake.operators.rows import nan_to_null
 from meteolake.rules import DEFAULT_THRESHOLDS, EXTREME_COUNTS, EXTREME_MEASURES, Thresholds
 from meteolake.schemas import BIGINT, TIME, schema_of
-from meteolake.session import cached
+from meteolake.sources.scratch import materialise
 from meteolake.sources.tables import DayLayout, Table, distinct_days
 from meteolake.streaming.batches import ARRIVAL, Batch, run_stream, with_arrival
 
@@ -58,11 +58,13 @@ class Incidents:
         (first_day,) = batch.rows.select((F.min("started_at") - self.gap).cast("date")).first()
         in_reach = self.table.read_from(first_day)
         spans = in_reach.withColumn("new", F.lit(False)).unionByName(batch.rows.withColumn("new", F.lit(True)))
-        with cached(self._number_sessions(spans)) as numbered:
-            changed = F.max("new").over(Window.partitionBy("city_id", "session"))
-            days = distinct_days(numbered.withColumn("changed", changed).where("changed"), "ended_at")
-            sessions = combine(numbered, ["city_id", "session"], _COMBINE)
-            self.table.replace_days(sessions.where(F.col("ended_at").cast("date").isin(days)), days, batch.receipt)
+        # A session that takes in a new span changes the day of each stored session that it is made of.
+        end_day = F.col("ended_at").cast("date")
+        numbered = self._number_sessions(spans).withColumn("days", end_day)
+        combiners = {**_COMBINE, "new": F.max, "days": F.collect_set}
+        sessions = materialise(combine(numbered, ["city_id", "session"], combiners), "sessions")
+        days = distinct_days(sessions.where("new").select(F.explode("days").alias("day")), "day")
+        self.table.replace_days(sessions.where(end_day.isin(days)), days, batch.receipt)
 
     def _number_sessions(self, spans: DataFrame) -> DataFrame:
         # However many readings a city has, it brings at most one stored and one new span per gap of time.

@@ -12,9 +12,9 @@ from meteolake.functions.identifiers import stable_id
 from meteolake.functions.strict_json import parse_struct
 from meteolake.functions.times import time_literal
 from meteolake.operators.balance import spread
-from meteolake.operators.keyed import greatest_per_key
+from meteolake.operators.keyed import combine, greatest_per_key
 from meteolake.operators.rows import fence
-from meteolake.schemas import EMITTED_AT, ENVELOPE_ID, FACT_KEY, PAYLOAD, RAW_ENVELOPES, STRING, schema_of
+from meteolake.schemas import BIGINT, EMITTED_AT, ENVELOPE_ID, FACT_KEY, PAYLOAD, RAW_ENVELOPES, STRING, TIME, schema_of
 from meteolake.session import cached, run_together
 from meteolake.sources.scratch import materialise
 from meteolake.sources.tables import Table
@@ -54,13 +54,26 @@ def full_refresh(raw: Table, staged: DataFrame, synced_at: datetime) -> DataFram
     return raw.replace(wrap(staged, synced_at))
 
 
+def current_cursors(raw: Table) -> DataFrame:
+    """Each city `id` with its `previous_cursor`: the newest fetch time that it has in the raw table.
+
+    The cursors are stored, so a sync parses only the envelopes that were added since the last one. They lie inside
+    the raw table's folder, so if that is lost they go with it and the next sync copies everything.
+    """
+    cursors = Table(raw.spark, f"{raw.path}/cursors", schema_of(id=BIGINT, previous_cursor=TIME))
+    if news := raw.news_for(cursors):
+        seen = replicated_keys(news.rows).select(FACT_KEY).toDF(*cursors.schema.names)
+        known = seen if news.whole else seen.unionByName(cursors.read())
+        cursors.replace(combine(known, ["id"], {"previous_cursor": F.max}), news.progress)
+    return cursors.read()
+
+
 def incremental_append(raw: Table, staged: DataFrame, synced_at: datetime) -> DataFrame:
-    """Append the documents that are newer than their city's cursor: the newest fetch time it has in the raw table.
+    """Append the documents whose city has no cursor, or an older one. Existing envelopes stay as they are.
 
     Returns the appended envelopes with the city `id`, its `updated_at` and its `previous_cursor`.
     """
-    per_city = replicated_keys(raw.read()).groupBy(F.col("city_id").alias("id"))
-    compared = staged.join(per_city.agg(F.max("updated_at").alias("previous_cursor")), "id", "left")
+    compared = staged.join(current_cursors(raw), "id", "left")
     moved = compared.where(F.col("previous_cursor").isNull() | (F.col("updated_at") > F.col("previous_cursor")))
     changes = materialise(wrap(moved, synced_at, "id", "updated_at", "previous_cursor"), "changes")
     raw.append(changes)

@@ -1,8 +1,9 @@
 """Repairing a fact table whose earlier loads left repeats or rows without a key."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from meteolake.operators.keyed import least_per_key
+from meteolake.operators.balance import lookup, measured
 from meteolake.operators.rows import nan_to_null
 from meteolake.schemas import FACT_KEY, FACTS
 from meteolake.sources.tables import Table
@@ -21,10 +22,12 @@ def compact(warehouse: Warehouse) -> DataFrame:
     also leaves each day in a single folder.
     """
     stored = warehouse.facts.read()
-
-    def set_aside_the_rest(kept: DataFrame) -> None:
-        rest = stored.join(kept.select("reading_id"), "reading_id", "left_anti")
-        removed_facts(warehouse).append_unseen(rest, "reading_id")
-
-    kept = least_per_key(stored.dropna(subset=FACT_KEY), FACT_KEY, ["reading_id"])
-    return warehouse.facts.replace(nan_to_null(kept), before_commit=set_aside_the_rest)
+    # Repeats are rare, so finding them among the keys alone spares the whole rows a sort.
+    per_key = stored.dropna(subset=FACT_KEY).groupBy(FACT_KEY)
+    repeated = per_key.agg(F.min("reading_id").alias("kept_id"), F.count("*").alias("copies")).where("copies > 1")
+    marked = lookup(stored, measured(repeated, "repeated-keys"), FACT_KEY, "left")
+
+    has_key = F.col("city_id").isNotNull() & F.col("updated_at").isNotNull()
+    stays = has_key & (F.col("reading_id") == F.coalesce("kept_id", "reading_id"))
+    removed_facts(warehouse).append_unseen(marked.where(~stays), "reading_id")
+    return warehouse.facts.replace(nan_to_null(marked.where(stays)))

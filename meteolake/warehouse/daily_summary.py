@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteolake.operators.keyed import combine
 from meteolake.operators.rows import nan_to_null
 from meteolake.schemas import BIGINT, DATE, DOUBLE, schema_of
-from meteolake.sources.tables import DayLayout, Table, distinct_days
+from meteolake.sources.tables import DayLayout, Table
 from meteolake.warehouse.store import Warehouse
 
 _KEY = ["city_id", "reading_date"]
@@ -60,18 +59,11 @@ class DailySummary:
 
         The first refresh, and the first after a compaction, summarises the whole fact table.
         """
-        current = self.facts.head()
-        covered = self.table.head().progress.get("fact_version")
-        if covered == current.version:
-            return
-        progress = {"fact_version": current.version}
-        appended = None if covered is None else self.facts.read_appended(self.facts.commit_at(covered), current)
-        if appended is None:
-            self.table.replace(_summarise(self.facts.read(current), new=False), progress)
-            return
-        days = distinct_days(appended, "reading_time")
-        parts = self.table.read_days(days).unionByName(_summarise(appended, new=True))
-        self.table.replace_days(combine(parts, _KEY, _COMBINE), days, progress)
+        news = self.facts.news_for(self.table)
+        if news and news.whole:
+            self.table.replace(_summarise(news.rows, new=False), news.progress)
+        elif news:
+            self.table.accumulate(_summarise(news.rows, new=True), _KEY, _COMBINE, news.progress)
 
     def read(self) -> DataFrame:
         """The figures. `new_readings` counts those added by refreshes since the summary was last built whole."""

@@ -4,7 +4,7 @@ from typing import Self
 
 from pyspark.sql import SparkSession
 
-from meteolake.schemas import DIM_CITY, DIM_CONDITION, FACTS
+from meteolake.schemas import DIM_CITY, DIM_CONDITION, EMITTED_AT, FACTS
 from meteolake.sources.dataset import table_path
 from meteolake.sources.scratch import scratch_folder
 from meteolake.sources.tables import DayLayout, Table
@@ -22,7 +22,7 @@ class Warehouse:
         self.facts = Table(spark, f"{root}/fact_weather_readings", FACTS, DayLayout("update_date", "updated_at"))
         self.cities = Table(spark, f"{root}/dim_city", DIM_CITY)
         self.conditions = Table(spark, f"{root}/dim_weather_condition", DIM_CONDITION)
-        self.rejects = Table(spark, f"{root}/rejects", REJECTS)
+        self.rejects = Table(spark, f"{root}/rejects", REJECTS, DayLayout("sync_date", EMITTED_AT))
         self.tables = {**dict(zip(STAR_TABLES, (self.facts, self.cities, self.conditions))), "rejects": self.rejects}
 
     @classmethod

@@ -5,7 +5,8 @@ from datetime import timedelta
 
 import pytest
 
-from meteolake.quality import coverage
+from meteolake.quality.coverage import Coverage
+from meteolake.quality.gaps import silences
 from meteolake.quality.profile import field_profile
 from meteolake.quality.queries import approx_distinct_coverage
 from meteolake.spatial import sensors
@@ -13,6 +14,7 @@ from meteolake.spatial.network import Network
 from meteolake.spatial.queries import alert_regions, distance_to_green_city, neighbour_temperature_check
 from meteolake.timeseries.alert_history import alerts_at_midnights, episodes
 from meteolake.timeseries.temperature import hourly_grid, polling_bias
+from meteolake.warehouse.store import Warehouse
 from tests.comparing import assert_meets_specification, assert_same_rows, rows, sql_rows
 from tests.samples import at, city, envelope, fact, frame, star, write_dataset
 
@@ -40,7 +42,7 @@ def test_the_profile_reaches_any_depth_and_is_not_misled_by_text(spark):
 
 def test_only_silences_strictly_beyond_the_limit_are_gaps(spark):
     warehouse = star(spark, [fact(1, at(hour)) for hour in (0, 2, 4.5)] + [fact(9, at(7))], [city(1), city(2)])
-    assert rows(coverage.gaps(warehouse.facts, warehouse.cities, timedelta(hours=2))) == [
+    assert rows(silences(warehouse.facts, warehouse.cities, timedelta(hours=2))) == [
         (1, "outage", at(2), at(4.5), 9000.0),
         (1, "stale", at(4.5), at(7), 9000.0),
         (2, "never", None, None, None),
@@ -66,6 +68,18 @@ def test_coverage_estimates_are_close_to_the_exact_counts(spark, data_root, awkw
             assert found[3:] == pytest.approx(expected[3:], rel=0.03)
 
 
+def test_coverage_follows_appends_without_counting_a_city_twice(spark, root):
+    warehouse = Warehouse(spark, root)
+    for batch in ([fact(1), fact(2)], [fact(1), fact(3, updated_at=at(24))], []):
+        warehouse.facts.append(frame(spark, "fact_weather_readings", batch))
+        Coverage(warehouse).refresh()
+    assert rows(Coverage(warehouse).read().where("level <> 'week'").drop("period_start")) == [
+        ("all", 4, 3, 3),
+        ("day", 1, 1, 1),
+        ("day", 3, 2, 2),
+    ]
+
+
 def test_frequent_polls_weigh_in_the_plain_mean_only(spark):
     facts = temperatures(spark, {0: 10.0, 2: 30.0, 50: 0.0}).union(temperatures(spark, {0: 10.0}))
     assert_same_rows(rows(polling_bias(facts)), [(1, 4, 3, 12.5, 40 / 3, (2 * 10 + 6 * 30) / 8)])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from meteolake.functions import conversions, labels, times
 from meteolake.functions.geo import great_circle_km
 from meteolake.functions.identifiers import stable_id
-from meteolake.functions.strict_json import parse_members, parse_struct, parse_value, with_member
+from meteolake.functions.strict_json import parse_struct, parse_value, with_member
 from meteolake.schemas import STRING, schema_of
 from tests.samples import at
 
@@ -112,11 +112,12 @@ def test_a_misshapen_member_does_not_spoil_the_rest_of_an_object(spark):
 
 
 def test_setting_a_member_keeps_all_other_values(spark):
-    original = {"stamp": "old", "Stamp": 1, "none": None, "big": 2**70, "text": 'é"\n', "deep": [{"x": None}, 0.1]}
-    (changed,) = apply(
-        spark, lambda text: F.to_json(with_member(parse_members(text), "stamp", F.lit("new"))), [json.dumps(original)]
-    )
-    assert json.loads(changed) == {**original, "stamp": "new"}
+    varied = {"stamp": "old", "Stamp": 1, "none": None, "big": 2**70, "text": 'é"\n', "deep": [{"x": None}, 0.1]}
+    documents = [json.dumps(varied), ' \n{ "a": {"b": 1.50} } ', '{"st\\u0061mp": null}', '{"a": {"stamp": 1}}']
+    changed = apply(spark, lambda text: with_member(text, "stamp", F.lit('"new"}')), documents)
+    for before, after in zip(documents, changed):
+        assert json.loads(after) == {**json.loads(before), "stamp": '"new"}'}
+        assert len(json.loads(after, object_pairs_hook=list)) == len(json.loads(after))
 
 
 def test_distance_wraps_around_longitude_180(spark):

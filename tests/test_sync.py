@@ -31,6 +31,13 @@ def test_an_incremental_sync_copies_everything_once(raw, staging):
     assert raw.head().version == 1
 
 
+def test_cursors_follow_the_raw_table_when_it_is_emptied(raw, staging):
+    appended = [incremental_append(raw, staging.where(f"id <= {last}"), at(6)).count() for last in (1, 2, 3)]
+    full_refresh(raw, staging.where("id = 2"), at(7))
+    assert appended == [1, 1, 1]
+    assert rows(incremental_append(raw, staging, at(8)), "id") == [(1,), (3,)]
+
+
 def test_an_incremental_sync_leaves_existing_envelopes_as_they_are(spark, raw, staging):
     # The cut document is deliberately corrupted for the test.
     existing = [envelope('{"id": 3, "upd'), envelope(document(1, at(5))), *[envelope(document(2, at(4)))] * 2]

@@ -83,9 +83,18 @@ def test_a_copy_never_changes_its_source(spark, table, tmp_path):
     assert {path: path.read_bytes() for path in source.iterdir()} == contents
 
 
-def test_the_second_of_two_rival_writers_fails(spark, table):
+def test_a_table_can_be_moved(spark, table, tmp_path):
+    table.append(at_hours(spark, 1))
+    moved = Path(table.path).rename(tmp_path / "moved")
+    assert ids(Table(spark, str(moved), SCHEMA).read()) == [1]
+
+
+def test_the_second_of_two_rival_writers_fails(spark, table, monkeypatch):
+    slow_writer, start = Table(spark, table.path, SCHEMA), table.head()
+    monkeypatch.setattr(slow_writer, "head", lambda: start)
+    table.append(at_hours(spark, 2))
     with pytest.raises(FileExistsError):
-        table.replace(at_hours(spark, 1), before_commit=lambda _: table.append(at_hours(spark, 2)))
+        slow_writer.replace(at_hours(spark, 1))
     assert ids(table.read()) == [2]
 
 
