@@ -1,5 +1,7 @@
 """Geometry on a spherical Earth. A point is a struct with `latitude` and `longitude` in degrees."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,11 @@ def great_circle_km(one: Column, other: Column) -> Column:
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))
 
 
+def chord_km(surface_km: float) -> float:
+    """The straight distance between two points that are this far apart along the surface."""
+    return 2 * EARTH_RADIUS_KM * math.sin(surface_km / EARTH_RADIUS_KM / 2)
+
+
 def position_km(point: Column) -> list[Column]:
     """Three coordinates from the Earth's centre. Unlike degrees, they have no seam at longitude 180 or the poles."""
     latitude, longitude = F.radians(point["latitude"]), F.radians(point["longitude"])

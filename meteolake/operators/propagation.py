@@ -8,6 +8,7 @@ The tiling affects only speed: passes go on until no label changes.
 
 import heapq
 from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from itertools import count
 
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteolake.functions.geo import cube
-from meteolake.operators.balance import lookup
+from meteolake.operators.balance import lookup, measured
 from meteolake.operators.numbering import number_rows
 from meteolake.session import ship_with_tasks
 from meteolake.sources.scratch import materialise
@@ -32,17 +33,18 @@ _CUBE_SIDES_KM = (4096, 1024, 256, 64, 16)
 PASSES_BETWEEN_MERGES = 8
 
 
-def propagate(links: DataFrame, labels: DataFrame, *, labelled_only: bool = False) -> DataFrame:
+def propagate(links: DataFrame, labels: DataFrame, kept_apart: Sequence[str] = ()) -> DataFrame:
     """Give each node the least sum of some node's label and the length of a chain of links from there.
 
     `links` has `source`, `target`, a `length` that is not negative, and the source's `point`. `labels` has `layer`,
-    `node` and `label`; each layer, a whole number, is a problem of its own on the same links. With `labelled_only`,
-    chains keep to the nodes that have a label in the layer. The result has the columns of `labels`.
+    `node` and `label`; each layer, a whole number, is a problem of its own on the same links. The result has the
+    columns of `labels`. If some columns of `links` divide them into unconnected graphs, naming those in `kept_apart`
+    gives better tiles. Both frames are read several times, so they should be cheap to compute.
     """
-    tiled = _cut_into_tiles(links)
+    tiled = _cut_into_tiles(links, kept_apart)
     ends = tiled.select("tile", F.explode(F.array("source", "target")).alias("node"), "source")
     members = ends.groupBy("node", "tile").agg(F.max(F.col("node") == F.col("source")).alias("sends"))
-    members = materialise(members, "tile-members")
+    members = measured(members, "tile-members")
 
     news = labels.withColumn("origin", F.lit(None).cast("long"))
     for passes in count(1):
@@ -52,7 +54,7 @@ def propagate(links: DataFrame, labels: DataFrame, *, labelled_only: bool = Fals
         if active.isEmpty():
             return _least(labels)
         known = lookup(lookup(labels, members, ["node"]), active, ["tile", "layer"], "left_semi")
-        news = materialise(_settle_tiles(known, tiled, active, labelled_only), "labels")
+        news = materialise(_settle_tiles(known, tiled, active), "labels")
         labels = labels.unionByName(news.drop("origin"))
         if passes % PASSES_BETWEEN_MERGES == 0:
             labels = materialise(_least(labels), "labels")
@@ -62,14 +64,16 @@ def _least(labels: DataFrame) -> DataFrame:
     return labels.groupBy("layer", "node").agg(F.min("label").alias("label"))
 
 
-def _cut_into_tiles(links: DataFrame) -> DataFrame:
+def _cut_into_tiles(links: DataFrame, kept_apart: Sequence[str]) -> DataFrame:
     area, *finer = (cube(F.col("point"), side) for side in _CUBE_SIDES_KM)
-    ordered = number_rows(links.withColumn("area", area), ["area"], [*finer, "source", "target"])
+    if links.count() <= LINKS_PER_TILE:
+        return links.select(F.xxhash64(area).alias("tile"), "source", "target", "length")
+    ordered = number_rows(links.withColumn("area", area), ["area"], [*kept_apart, *finer, "source", "target"])
     tile = F.xxhash64("area", F.floor((F.col("position") - 1) / LINKS_PER_TILE))
     return materialise(ordered.select(tile.alias("tile"), "source", "target", "length"), "tiles")
 
 
-def _settle_tiles(known: DataFrame, tiled: DataFrame, active: DataFrame, labelled_only: bool) -> DataFrame:
+def _settle_tiles(known: DataFrame, tiled: DataFrame, active: DataFrame) -> DataFrame:
     """The labels that each active tile can lower on its own, with that tile as their `origin`."""
     batch = F.floor(F.col("layer") / LAYERS_PER_TASK).alias("batch")
     task_links = active.select("tile", batch).distinct().join(tiled, "tile")
@@ -85,7 +89,7 @@ def _settle_tiles(known: DataFrame, tiled: DataFrame, active: DataFrame, labelle
         lowered = [
             {"layer": layer, "node": node, "label": label, "origin": key[0].as_py()}
             for layer, best in layers.items()
-            for node, label in _lower_labels(best, outgoing, labelled_only).items()
+            for node, label in _lower_labels(best, outgoing).items()
         ]
         columns = [*labels.select(["layer", "node", "label"]).schema, pa.field("origin", pa.int64())]
         return pa.Table.from_pylist(lowered, pa.schema(columns))
@@ -94,11 +98,11 @@ def _settle_tiles(known: DataFrame, tiled: DataFrame, active: DataFrame, labelle
     return tasks.applyInArrow(settle, result)
 
 
-def _rows(table: pa.Table, *columns: str):
+def _rows(table: pa.Table, *columns: str) -> Iterator[tuple]:
     return zip(*(table[name].to_numpy().tolist() for name in columns))
 
 
-def _lower_labels(best: dict, outgoing: dict, labelled_only: bool) -> dict:
+def _lower_labels(best: dict, outgoing: dict) -> dict:
     """Dijkstra's algorithm from all labelled nodes at once. Returns the labels that it set or lowered."""
     queue = sorted((label, node) for node, label in best.items())
     lowered = {}
@@ -108,7 +112,7 @@ def _lower_labels(best: dict, outgoing: dict, labelled_only: bool) -> dict:
             continue
         for target, length in outgoing.get(node, ()):
             offer = label + length
-            if offer < best[target] if target in best else not labelled_only:
+            if target not in best or offer < best[target]:
                 best[target] = lowered[target] = offer
                 heapq.heappush(queue, (offer, target))
     return lowered

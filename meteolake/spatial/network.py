@@ -13,6 +13,12 @@ from meteolake.sources.scratch import materialise, materialise_all
 NEIGHBOUR_KM = 25
 
 
+def locate(cities: DataFrame) -> DataFrame:
+    """The `city_id` and `point` of each city whose coordinates are on the globe."""
+    usable = cities.where(F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180))
+    return usable.select("city_id", F.struct("latitude", "longitude").alias("point"))
+
+
 @dataclass(frozen=True)
 class Network:
     """Cities with usable coordinates, and the links between those that are close.
@@ -29,8 +35,7 @@ class Network:
     @classmethod
     def of(cls, cities: DataFrame, radius_km: float = NEIGHBOUR_KM) -> Self:
         """Link the rows of a city dimension that are at most `radius_km` apart."""
-        usable = cities.where(F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180))
-        located = usable.select("city_id", F.struct("latitude", "longitude").alias("point"))
+        located = locate(cities)
         sites = materialise(located.groupBy("point").agg(F.min("city_id").alias("node")), "sites")
         city_sites = lookup(located, sites, ["point"]).select("city_id", F.col("node").alias("site"))
         return cls(*materialise_all(city_sites=city_sites, links=pairs_within(sites, radius_km)))

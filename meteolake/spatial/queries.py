@@ -22,7 +22,7 @@ def neighbour_temperature_check(
 
 def alert_regions(spark: SparkSession, data_dir: str, radius_km: float = NEIGHBOUR_KM) -> DataFrame:
     """Join nearby cities hit by the same extreme weather on one day into connected regions."""
-    return connected_regions(read_facts(spark, data_dir), _network(spark, data_dir, radius_km))
+    return connected_regions(read_facts(spark, data_dir), read_table(spark, data_dir, "dim_city"), radius_km)
 
 
 def distance_to_green_city(spark: SparkSession, data_dir: str, radius_km: float = NEIGHBOUR_KM) -> DataFrame:

@@ -4,41 +4,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteolake.operators.balance import lookup
+from meteolake.operators.components import close_groups
 from meteolake.operators.propagation import propagate
 from meteolake.rules import DEFAULT_THRESHOLDS, EXTREME_MEASURES, STATUS_MEASURES, Thresholds
 from meteolake.sources.scratch import materialise
-from meteolake.spatial.network import Network
+from meteolake.spatial.network import NEIGHBOUR_KM, Network, locate
 from meteolake.timeseries.observations import OBSERVATION_KEY
 
 
-def _worst_by_day(facts: DataFrame, network: Network) -> DataFrame:
+def _worst_by_day(facts: DataFrame) -> DataFrame:
     reading_date = F.col("reading_time").cast("date").alias("reading_date")
     days = facts.dropna(subset=OBSERVATION_KEY).groupBy("city_id", reading_date)
-    worst = days.agg(
+    return days.agg(
         F.max("temperature").alias("temperature"),
         F.max("wind_speed").alias("wind_speed"),
         F.min("visibility").alias("visibility"),
     )
-    return network.with_site(worst)
 
 
-def connected_regions(facts: DataFrame, network: Network, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """For each UTC day and rule, join the cities that breach it into regions, by chains of links between such cities.
+def connected_regions(
+    facts: DataFrame, cities: DataFrame, radius_km: float = NEIGHBOUR_KM, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
+    """For each UTC day and rule, join the cities that breach it into regions, by chains of neighbours among them.
 
     One row per city with its `region_id`, the region's least city id, and the `region_size`.
     """
-    hits = thresholds.breaches(_worst_by_day(facts, network), EXTREME_MEASURES, "reading_date", "city_id", "site")
+    located = lookup(_worst_by_day(facts), locate(cities), ["city_id"]).withColumnRenamed("city_id", "id")
+    hits = thresholds.breaches(located, EXTREME_MEASURES, "reading_date", "id", "point").drop("value")
     rule_number = F.array_position(F.lit(list(EXTREME_MEASURES)), F.col("rule"))
-    layer = F.unix_date("reading_date") * len(EXTREME_MEASURES) + rule_number
-    hits = materialise(hits.withColumn("layer", layer).withColumnRenamed("site", "node").drop("value"), "hits")
+    layered = hits.withColumn("layer", F.unix_date("reading_date") * len(EXTREME_MEASURES) + rule_number)
 
-    # Along links of length 0, the least id spreads unchanged through its whole region.
-    own_ids = hits.groupBy("layer", "node").agg(F.min("city_id").alias("label"))
-    least_ids = propagate(network.links.withColumn("length", F.lit(0)), own_ids, labelled_only=True)
-    placed = materialise(lookup(hits, least_ids.withColumnRenamed("label", "region_id"), ["layer", "node"]), "regions")
-    sizes = placed.groupBy("layer", "region_id").agg(F.count("*").alias("region_size"))
-    sized = lookup(placed, sizes, ["layer", "region_id"])
-    return sized.select("reading_date", "rule", "city_id", "region_id", "region_size")
+    grouped = materialise(close_groups(materialise(layered, "hits"), radius_km), "regions")
+    sizes = grouped.groupBy("layer", "group").agg(F.count("*").alias("region_size"))
+    return lookup(grouped, sizes, ["layer", "group"]).select(
+        "reading_date", "rule", F.col("id").alias("city_id"), F.col("group").alias("region_id"), "region_size"
+    )
 
 
 def ways_to_green(facts: DataFrame, network: Network, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
@@ -46,7 +46,7 @@ def ways_to_green(facts: DataFrame, network: Network, thresholds: Thresholds = D
 
     A chain may pass through any city, also one that reported nothing that day.
     """
-    statuses = _worst_by_day(facts, network).select(
+    statuses = network.with_site(_worst_by_day(facts)).select(
         "reading_date",
         "city_id",
         F.unix_date("reading_date").cast("long").alias("layer"),

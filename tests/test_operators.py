@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from meteolake.operators import balance, propagation, proximity
+from meteolake.operators import balance, components, propagation, proximity
 from meteolake.operators.keyed import greatest_per_key, least_per_key
 from meteolake.operators.numbering import number_rows
 from meteolake.operators.sequences import runs, trailing_moments, with_next
@@ -141,8 +141,26 @@ def test_near_pairs_equal_all_pairs_filtered(spark, monkeypatch):
     assert_same_rows(rows(found, "source", "target", "length"), [pair for pair in distances if pair[2] <= 25])
 
 
-@pytest.mark.parametrize("labelled_only", [False, True])
-def test_propagation_across_many_tiles_equals_relaxing_every_link(spark, monkeypatch, labelled_only):
+def test_close_groups_equal_those_of_all_pairs_even_in_crowded_cells(spark, monkeypatch):
+    monkeypatch.setattr(components, "POINTS_PER_BUCKET", 3)
+    chance = random.Random(11)
+    # A row of dense clumps whose edges are only just in reach of each other, or only just not.
+    places = [
+        (chance.uniform(0, 0.05), clump * 0.265 + chance.uniform(0, 0.05)) for clump in range(12) for _ in range(30)
+    ]
+    points = [(key % 2, key, place) for key, place in enumerate(places)]
+    least = list(range(len(places)))
+    for a, b in permutations(range(len(places)), 2):
+        if a % 2 == b % 2 and least[a] != least[b] and chord_distance_km(places[a], places[b]) <= 25:
+            kept, absorbed = sorted([least[a], least[b]])
+            least = [kept if group == absorbed else group for group in least]
+    assert 4 < len(set(least)) < 20
+
+    stored = materialise(spark.createDataFrame(points, f"layer long, id long, {POINT}"), "points")
+    assert rows(components.close_groups(stored, 25), "id", "group") == list(enumerate(least))
+
+
+def test_propagation_across_many_tiles_equals_relaxing_every_link(spark, monkeypatch):
     monkeypatch.setattr(propagation, "LINKS_PER_TILE", 30)
     monkeypatch.setattr(propagation, "PASSES_BETWEEN_MERGES", 2)
     chance = random.Random(7)
@@ -157,11 +175,11 @@ def test_propagation_across_many_tiles_equals_relaxing_every_link(spark, monkeyp
     frame = spark.createDataFrame(
         [(*link, (10.0, 10 + link[0] / 10)) for link in links], f"source long, target long, length double, {POINT}"
     )
-    found = propagation.propagate(frame, materialise(labels, "labels"), labelled_only=labelled_only)
+    found = propagation.propagate(frame, materialise(labels, "labels"))
 
     for _ in range(62):
         for layer in (0, 40):
             for source, target, length in links:
-                if (layer, source) in best and ((layer, target) in best or not labelled_only):
+                if (layer, source) in best:
                     best[layer, target] = min(best.get((layer, target), math.inf), best[layer, source] + length)
     assert_same_rows(rows(found), [(*key, label) for key, label in best.items()])
