@@ -1,6 +1,7 @@
 """The observation document: which JSON path fills which warehouse column, and how its value converts."""
 
-from collections.abc import Callable, Iterable, Sequence
+import math
+from collections.abc import Callable, Iterable, Mapping
 from functools import cache
 from typing import NamedTuple
 
@@ -9,16 +10,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meteolake.functions.conversions import epoch_to_time, iso_to_time, to_bigint, to_double, to_int
-from meteolake.functions.strict_json import parse_struct
+from meteolake.functions.strict_json import parse_conforming, parse_texts
 from meteolake.operators.balance import spread
-from meteolake.operators.rows import fence
-from meteolake.schemas import STRING, schema_of
+from meteolake.operators.rows import fence, named_struct
+from meteolake.schemas import BIGINT, DOUBLE, INT, STRING, schema_of
 
 # The top-level key that carries the fetch time.
 STAMP_KEY = "updatedAt"
 
-# More than this in one step generate a method of over 8000 bytes, which the JVM only interprets, at half the speed.
-_CONVERSIONS_PER_STEP = 10
+# The conversions that the JSON parser does by itself for plain numbers, and the type that makes it do so.
+_PARSED_AS = {to_bigint: BIGINT, to_int: INT, to_double: DOUBLE}
 
 Path = tuple[str | int, ...]
 
@@ -65,45 +66,63 @@ def with_fields(frame: DataFrame, document: str, columns: Iterable[str] = FIELDS
     Missing, null and unconvertible values give null. Two more columns say what went wrong: `is_object` is false unless
     the text is one strict JSON object, and `unconvertible` names the affected columns, sorted and comma-separated.
     """
-    frame = spread(frame)
-    for step in _steps(document, tuple(columns)):
-        frame = fence(frame.withColumns(step))
-    return frame.drop("_document")
+    conforming, fields = _expressions(document, tuple(columns))
+    parsed = fence(spread(frame).withColumn("_parsed", conforming))
+    return fence(parsed.withColumn("_parsed", fields)).select(*frame.columns, "_parsed.*")
 
 
 @cache
-def _steps(document: str, columns: tuple[str, ...]) -> list[dict[str, Column]]:
-    """The columns to add, in turn: the parsed document, the conversions, and then the texts and the verdicts."""
-    texts, conversions, faults = {}, [], []
-    for name in sorted(columns):
-        path, convert = FIELDS[name]
-        text = _text_at(F.col("_document"), path)
-        if not convert:
-            texts[name] = text
-            continue
-        conversions.append((name, convert(text)))
-        # Sensors send "NaN" for a measurement they did not take; that is a missing value, not a fault.
-        given = text != "NaN" if convert is to_double else text.isNotNull()
-        faults.append(F.when(F.col(name).isNull() & given, F.lit(name)))
-    starts = range(0, len(conversions), _CONVERSIONS_PER_STEP)
-    return [
-        {"_document": parse_struct(F.col(document), _text_schema([FIELDS[name].path for name in columns]))},
-        *(dict(conversions[start : start + _CONVERSIONS_PER_STEP]) for start in starts),
-        {**texts, "is_object": F.col("_document").isNotNull(), "unconvertible": F.concat_ws(",", *faults)},
-    ]
-
-
-def _text_at(value: Column, path: Path) -> Column:
+def _expressions(document: str, columns: tuple[str, ...]) -> tuple[Column, Column]:
+    """Nearly all documents parse straight into the right types. Only the others are converted value by value."""
+    text, fields = F.col(document), {name: FIELDS[name] for name in sorted(columns)}
+    typed = _nested({path: _PARSED_AS.get(convert, STRING) for path, convert in fields.values()})
+    texts = _nested({path: STRING for path, _ in fields.values()})
+    # The one-element array gives the parsed texts a name, so that the conversions share them.
+    value_by_value = F.transform(F.array(parse_texts(text, texts)), lambda parsed: _converted(parsed, fields))[0]
+    return parse_conforming(text, typed), F.coalesce(_faultless(F.col("_parsed"), fields), value_by_value)
+
+
+def _faultless(parsed: Column, fields: Mapping[str, Field]) -> Column:
+    """The result for a conforming document; null if it has an infinite number or a time that does not convert."""
+    values, sound = {}, parsed.isNotNull()
+    for name, (path, convert) in fields.items():
+        values[name] = found = _value_at(parsed, path)
+        if convert is to_double:
+            sound &= ~F.abs(found).eqNullSafe(math.inf)
+        elif convert and convert not in _PARSED_AS:
+            values[name] = convert(found)
+            sound &= values[name].isNull() == found.isNull()
+    return F.when(sound, _result(values, F.lit(True), F.lit("")))
+
+
+def _converted(parsed: Column, fields: Mapping[str, Field]) -> Column:
+    """The result for any text, from the texts of its values."""
+    values, faults = {}, []
+    for name, (path, convert) in fields.items():
+        values[name] = text = _value_at(parsed, path)
+        if convert:
+            values[name] = convert(text)
+            # Sensors send "NaN" for a measurement they did not take; that is a missing value, not a fault.
+            given = text != "NaN" if convert is to_double else text.isNotNull()
+            faults.append(F.when(given & values[name].isNull(), F.lit(name)))
+    return _result(values, parsed.isNotNull(), F.concat_ws(",", *faults))
+
+
+def _result(values: Mapping[str, Column], is_object: Column, unconvertible: Column) -> Column:
+    return named_struct({**values, "is_object": is_object, "unconvertible": unconvertible})
+
+
+def _value_at(value: Column, path: Path) -> Column:
     for step in path:
         value = F.get(value, step) if isinstance(step, int) else value[step]
     return value
 
 
-def _text_schema(paths: Sequence[Path]) -> T.DataType:
-    """The nested type that has a string at the end of each path."""
-    if not any(paths):
-        return STRING
-    if isinstance(paths[0][0], int):
-        return T.ArrayType(_text_schema([path[1:] for path in paths]))
-    keys = dict.fromkeys(path[0] for path in paths)
-    return schema_of(**{key: _text_schema([path[1:] for path in paths if path[0] == key]) for key in keys})
+def _nested(leaves: Mapping[Path, T.DataType]) -> T.DataType:
+    """The nested type that has the given type at the end of each path."""
+    if () in leaves:
+        return leaves[()]
+    branches = {
+        step: _nested({path[1:]: leaf for path, leaf in leaves.items() if path[0] == step}) for step, *_ in leaves
+    }
+    return T.ArrayType(branches[0]) if 0 in branches else schema_of(**branches)

@@ -37,16 +37,24 @@ def parse_members(text: Column) -> Column:
     return F.try_variant_get(parse_value(text), "$", "map<string, variant>")
 
 
-def parse_struct(text: Column, schema: T.StructType) -> Column:
-    """The parts of a JSON object that `schema` names, whose leaves must be strings; null for any other text.
+def parse_conforming(text: Column, schema: T.StructType) -> Column:
+    """The parts of a JSON object that `schema` names, if each has the declared type; null in every other case.
 
-    `from_json` skips unwanted keys and is much the faster parser, but it cannot tell broken JSON from a sound
-    document with, say, a number where an object is expected. The few texts it faults are parsed again as variants.
+    This skips unwanted keys and is much the fastest parser, but it cannot tell broken JSON from a sound document
+    that has, say, a quoted number.
     """
     element = T.StructType([*schema, T.StructField("_seal", BIGINT)])
-    quick = F.from_json(_sealed(text), schema_of(pair=T.ArrayType(element), fault=STRING), _STRICT_OPTIONS)
-    intact = quick["fault"].isNull() & (F.get(quick["pair"], 1)["_seal"] == F.xxhash64(text))
-    return F.when(intact, F.get(quick["pair"], 0)).otherwise(parse_value(text).try_cast(element))
+    parsed = F.from_json(_sealed(text), schema_of(pair=T.ArrayType(element), fault=STRING), _STRICT_OPTIONS)
+    intact = parsed["fault"].isNull() & (F.get(parsed["pair"], 1)["_seal"] == F.xxhash64(text))
+    return F.when(intact, F.get(parsed["pair"], 0))
+
+
+def parse_texts(text: Column, schema: T.StructType) -> Column:
+    """The parts of any JSON object that `schema` names, with strings as leaves; null for any other text.
+
+    A part of the wrong shape, such as a number in place of an object, is null and does not affect the others.
+    """
+    return parse_value(text).try_cast(schema)
 
 
 def json_number(value: Column) -> Column:

@@ -1,14 +1,31 @@
-"""The record of how well a model did, kept beside the model."""
+"""Testing a forecast on days that it has not learnt from."""
 
 import json
 import logging
+from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from meteolake.functions.times import HOUR, time_literal
+from meteolake.models.features import HORIZON_HOURS
 from meteolake.sources import files
+from meteolake.sources.scratch import materialise
 
 log = logging.getLogger(__name__)
 
+# By default, models learn from the readings before this time and are tested on those from then on.
+TEST_START = datetime(2024, 3, 8)
+
+
+def split(examples: DataFrame, test_start: datetime) -> tuple[DataFrame, DataFrame]:
+    """Store city-hours as a training and a test set. Those whose target hour reaches into the test are in neither."""
+    start = F.col("hour_start")
+    learnable = start <= time_literal(test_start - (HORIZON_HOURS + 1) * HOUR)
+    role = F.when(learnable, "training").when(start >= time_literal(test_start), "test")
+    stored = materialise(examples.withColumn("role", role).dropna(subset="role"), "examples", partition_by="role")
+    return stored.where(F.col("role") == "training"), stored.where(F.col("role") == "test")
+
 
 def report(spark: SparkSession, folder: str, figures: dict) -> None:
     """Log a model's test figures and save them in its folder."""

@@ -6,19 +6,15 @@ The windows here run over one row per city and hour, so a city's poll rate does
 
 import math
 from collections.abc import Sequence
-from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from meteolake.functions.times import HOUR, time_literal
+from meteolake.functions.times import HOUR
 from meteolake.operators.balance import broadcast_if_small
 
 HORIZON_HOURS = 6
 
-# Models learn from the readings before this time by default, and are tested on those from then on.
-TEST_START = datetime(2024, 3, 8)
-
 _DAY_HOURS = 24
 _WEEK_HOURS = 7 * _DAY_HOURS
 
@@ -38,7 +34,7 @@ def plausible(measure: str) -> Column:
     return F.when(F.col(measure).between(*_PLAUSIBLE[measure]), F.col(measure))
 
 
-def _hours(first: int, last: int, *same: Column):
+def _hours(first: int, last: int, *same: Column) -> WindowSpec:
     return Window.partitionBy("city_id", *same).orderBy("hour").rangeBetween(first, last)
 
 
@@ -77,13 +73,3 @@ def with_sun(hours: DataFrame, cities: DataFrame) -> DataFrame:
 def feature_array(features: Sequence[Column]) -> Column:
     """Features as one column. Each must be built so that 0, which stands in for a missing value, is neutral."""
     return F.array([F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features]).alias("features")
-
-
-def for_training(test_start: datetime) -> Column:
-    """Whether a city-hour's target hour, too, is over before the test period starts."""
-    return F.col("hour_start") <= time_literal(test_start - (HORIZON_HOURS + 1) * HOUR)
-
-
-def for_testing(test_start: datetime) -> Column:
-    """Whether a city-hour lies in the test period."""
-    return F.col("hour_start") >= time_literal(test_start)

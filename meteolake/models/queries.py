@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteolake.models import climate, temperature, visibility
-from meteolake.models.features import TEST_START
+from meteolake.models.evaluation import TEST_START
 from meteolake.models.gusts import impute_gusts
 from meteolake.sources.dataset import read_table
 from meteolake.sources.scratch import materialise, scratch_folder

@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteolake.models import features
-from meteolake.models.evaluation import report
-from meteolake.sources.scratch import materialise
+from meteolake.models.evaluation import TEST_START, report, split
 from meteolake.timeseries.observations import city_hours
 
 log = logging.getLogger(__name__)
@@ -62,11 +61,10 @@ def evaluate(forecasts: DataFrame) -> dict:
     return errors.first().asDict()
 
 
-def backtest(facts: DataFrame, cities: DataFrame, folder: str, test_start: datetime = features.TEST_START) -> DataFrame:
+def backtest(facts: DataFrame, cities: DataFrame, folder: str, test_start: datetime = TEST_START) -> DataFrame:
     """Learn from the hours before `test_start` and forecast all later ones. Saves `model` and `evaluation.json`."""
-    rows = materialise(examples(facts, cities), "temperature-examples")
-    training = rows.where(features.for_training(test_start)).dropna(subset="change")
-    testing = rows.where(features.for_testing(test_start))
+    training, testing = split(examples(facts, cities), test_start)
+    training = training.dropna(subset="change")
     if training.isEmpty():
         log.warning("There is nothing to learn from before %s, so no change is forecast.", test_start)
         forecasts = testing.withColumn("predicted", F.col("start"))

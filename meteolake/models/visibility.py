@@ -15,9 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteolake.models import features
-from meteolake.models.evaluation import report
+from meteolake.models.evaluation import TEST_START, report, split
 from meteolake.rules import DEFAULT_THRESHOLDS, Thresholds
-from meteolake.sources.scratch import materialise
 from meteolake.timeseries.observations import city_hours
 
 log = logging.getLogger(__name__)
@@ -88,13 +87,12 @@ def backtest(
     facts: DataFrame,
     cities: DataFrame,
     folder: str,
-    test_start: datetime = features.TEST_START,
+    test_start: datetime = TEST_START,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
     """Learn from the hours before `test_start` and forecast all later ones. Saves `model` and `evaluation.json`."""
-    rows = materialise(examples(facts, cities, thresholds), "visibility-examples")
-    training = rows.where(features.for_training(test_start)).dropna(subset="actual")
-    testing = rows.where(features.for_testing(test_start))
+    training, testing = split(examples(facts, cities, thresholds), test_start)
+    training = training.dropna(subset="actual")
     if training.isEmpty():
         log.warning("There is nothing to learn from before %s, so even odds are forecast.", test_start)
         forecasts = testing.withColumn("probability", F.lit(0.5))

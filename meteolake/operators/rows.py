@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _struct(columns: Mapping[str, Column]) -> Column:
+def named_struct(columns: Mapping[str, Column]) -> Column:
+    """A struct with a field for each name."""
     return F.struct([column.alias(name) for name, column in columns.items()])
 
 
 def one_row_each(variants: Iterable[Mapping[str, Column]]) -> Column:
     """A generator that turns a row into one row per variant. All variants name the same columns."""
-    return F.inline(F.array([_struct(columns) for columns in variants]))
+    return F.inline(F.array([named_struct(columns) for columns in variants]))
 
 
 def fence(frame: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meteolake.operators.balance import broadcast_if_small, lookup
+from meteolake.functions.times import from_epoch
+from meteolake.operators.balance import lookup
 from meteolake.operators.numbering import number_rows
 from meteolake.sources.scratch import materialise_all
 from meteolake.spatial.network import Network
@@ -13,6 +14,7 @@ from meteolake.timeseries.observations import city_hours
 CITIES_SORTED_IN_MEMORY = 10_000
 
 _POOL = ["site", "hour"]
+_HOURS = 24
 
 
 def neighbour_check(facts: DataFrame, network: Network, tolerance: float = 5) -> DataFrame:
@@ -22,10 +24,10 @@ def neighbour_check(facts: DataFrame, network: Network, tolerance: float = 5) ->
     that pool without itself, and removing one value moves the median by at most one place.
     """
     hourly = city_hours(facts.dropna(subset="temperature"), temperature=F.avg("temperature"))
-    hours, reach = materialise_all(city_hours=network.with_site(hourly), reach=_reach(network))
+    days, reach = materialise_all(city_days=network.with_site(_pack_days(hourly)), reach=_reach(network))
 
     def pools(sites: DataFrame) -> DataFrame:
-        return hours.withColumnRenamed("site", "source").join(broadcast_if_small(sites), "source")
+        return lookup(days.withColumnRenamed("site", "source"), sites, ["source"])
 
     middles = _middles_in_memory(pools(reach.where(~F.col("crowded"))))
     if not reach.where("crowded").isEmpty():
@@ -37,9 +39,9 @@ def neighbour_check(facts: DataFrame, network: Network, tolerance: float = 5) ->
 
     neighbours = F.col("pooled") - 1
     median = (neighbour_at(F.lit(0)) + neighbour_at((1 - neighbours % 2).cast("int"))) / 2
-    return hours.join(middles, _POOL).select(
+    return _unpack_days(days).join(middles, _POOL).select(
         "city_id",
-        "hour_start",
+        from_epoch(F.col("hour"), "HOUR").alias("hour_start"),
         "temperature",
         neighbours.alias("neighbours"),
         median.alias("neighbour_median"),
@@ -47,6 +49,23 @@ def neighbour_check(facts: DataFrame, network: Network, tolerance: float = 5) ->
     )
 
 
+def _pack_days(hourly: DataFrame) -> DataFrame:
+    """One row per city and `day` with its 24 `temperatures`, so that each neighbour is sent one row instead of 24."""
+    hour_of_day = F.pmod("hour", F.lit(_HOURS))
+    slots = [F.max(F.when(hour_of_day == slot, F.col("temperature"))) for slot in range(_HOURS)]
+    day = F.floor(F.col("hour") / _HOURS).alias("day")
+    return hourly.groupBy("city_id", day).agg(F.array(slots).alias("temperatures"))
+
+
+def _hour_of_slot() -> Column:
+    return (F.col("day") * _HOURS + F.col("slot")).alias("hour")
+
+
+def _unpack_days(days: DataFrame) -> DataFrame:
+    slots = days.select("city_id", "site", "day", F.posexplode("temperatures").alias("slot", "temperature"))
+    return slots.select("city_id", "site", _hour_of_slot(), "temperature").dropna(subset="temperature")
+
+
 def _reach(network: Network) -> DataFrame:
     """Each `site` with every `source` site in its reach, itself included, and whether that reach is `crowded`."""
     population = network.cities.groupBy(F.col("site").alias("source")).count()
@@ -58,14 +77,21 @@ def _reach(network: Network) -> DataFrame:
 
 def _middles_in_memory(pools: DataFrame) -> DataFrame:
     """For pools of three or more, the number `pooled` and the `middle` three values, from rank `pooled // 2` on."""
-    gathered = pools.groupBy(_POOL).agg(F.count("*").alias("pooled"), F.collect_list("temperature").alias("values"))
-    middle = F.slice(F.sort_array("values"), F.floor(F.col("pooled") / 2).cast("int"), 3)
-    return gathered.where(F.col("pooled") >= 3).select(*_POOL, "pooled", middle.alias("middle"))
+    gathered = pools.groupBy("site", "day").agg(F.collect_list("temperatures").alias("cities"))
+
+    def sorted_values(slot: Column) -> Column:
+        return F.sort_array(F.array_compact(F.transform("cities", lambda temperatures: temperatures[slot])))
+
+    by_slot = F.transform(F.sequence(F.lit(0), F.lit(_HOURS - 1)), sorted_values)
+    slots = gathered.select("site", "day", F.posexplode(by_slot).alias("slot", "values"))
+    pooled = F.size("values").cast("long")
+    middle = F.slice("values", F.floor(pooled / 2).cast("int"), 3)
+    return slots.where(pooled >= 3).select("site", _hour_of_slot(), pooled.alias("pooled"), middle.alias("middle"))
 
 
 def _middles_by_sort(pools: DataFrame) -> DataFrame:
     """The same for pools of any size."""
-    ranked = number_rows(pools.select(*_POOL, "temperature", "city_id"), _POOL, ["temperature", "city_id"])
+    ranked = number_rows(_unpack_days(pools), _POOL, ["temperature", "city_id"])
     pooled = F.col("group_size")
     central = ranked.where((pooled >= 3) & (F.col("position") - F.floor(pooled / 2)).between(0, 2))
     middle = F.sort_array(F.collect_list("temperature"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from meteolake.documents import STAMP_KEY, with_fields
 from meteolake.functions.conversions import iso_to_time
 from meteolake.functions.identifiers import stable_id
-from meteolake.functions.strict_json import parse_struct
+from meteolake.functions.strict_json import parse_conforming
 from meteolake.functions.times import time_literal
 from meteolake.operators.balance import spread
 from meteolake.operators.keyed import combine, greatest_per_key
@@ -90,7 +90,7 @@ def append_deduped(
     """
     envelopes = spread(raw.read()).unionByName(wrap(staged, synced_at))
     wanted = schema_of(**{key: STRING, cursor: STRING})
-    parsed = fence(envelopes.withColumn("_document", parse_struct(F.col(PAYLOAD), wanted)))
+    parsed = fence(envelopes.withColumn("_document", parse_conforming(F.col(PAYLOAD), wanted)))
     document = F.col("_document")
     keyed = parsed.withColumns({"document_id": document[key], "updated_at": iso_to_time(document[cursor])})
     usable = F.col("document_id").isNotNull() & F.col("updated_at").isNotNull()

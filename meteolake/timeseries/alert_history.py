@@ -1,6 +1,6 @@
 """The alert rules applied to the past: when they were breached, for how long, and what operators knew of it."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteolake.dashboard.alerts import open_alerts
@@ -32,11 +32,22 @@ def episodes(facts: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> D
 
     An observation that lacks the measure neither extends nor ends an episode.
     """
+    city_day = Window.partitionBy("city_id", "day").orderBy("reading_time")
+    earlier_today = city_day.rowsBetween(Window.unboundedPreceding, -1)
+
+    def if_telling(measure: str) -> Column:
+        # Most values are calm ones after a calm one. They neither belong to an episode nor end one.
+        previous = F.last(measure, ignorenulls=True).over(earlier_today)
+        after_calm = thresholds.breached(measure, previous).eqNullSafe(False)
+        return F.when(thresholds.breached(measure) | ~after_calm, F.col(measure)).alias(measure)
+
+    observed = observations(facts, ALERT_MEASURES).withColumn("day", F.col("reading_time").cast("date"))
+    telling = observed.select(*OBSERVATION_KEY, *map(if_telling, ALERT_MEASURES))
     per_rule = one_row_each(
         {"rule": F.lit(measure), "severity": severity(measure, F.col(measure)), "breach": thresholds.breached(measure)}
         for measure in ALERT_MEASURES
     )
-    series = observations(facts, ALERT_MEASURES).select(*OBSERVATION_KEY, per_rule).dropna(subset="severity")
+    series = telling.select(*OBSERVATION_KEY, per_rule).dropna(subset="severity")
     spells = runs(series, ["city_id", "rule"], "reading_time", F.col("breach"), {"severity": F.max})
     return spells.where("state").select(
         "city_id",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from meteolake.functions import conversions, labels, times
 from meteolake.functions.geo import great_circle_km
 from meteolake.functions.identifiers import stable_id
-from meteolake.functions.strict_json import parse_struct, parse_value, with_member
+from meteolake.functions.strict_json import parse_conforming, parse_texts, parse_value, with_member
 from meteolake.schemas import STRING, schema_of
 from tests.samples import at
 
@@ -108,7 +108,8 @@ def test_a_misshapen_member_does_not_spoil_the_rest_of_an_object(spark):
         '{"inner": 5, "a": 1}': "1",
         '{"a": "x"}': "x",
     }
-    assert_maps(spark, lambda text: parse_struct(text, schema)["a"], cases)
+    assert_maps(spark, lambda text: parse_texts(text, schema)["a"], cases)
+    assert_maps(spark, lambda text: parse_conforming(text, schema)["a"], {**cases, '{"inner": 5, "a": 1}': None})
 
 
 def test_setting_a_member_keeps_all_other_values(spark):
