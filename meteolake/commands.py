@@ -21,6 +21,7 @@ from meteolake.schemas import FACTS, LOCATION_LISTS, RAW_ENVELOPES, WEATHER_RESP
 from meteolake.session import build_session
 from meteolake.sources.dataset import table_path
 from meteolake.sources.envelope_files import read_envelope_files
+from meteolake.sources.scratch import tidy
 from meteolake.sources.web import Client, key_from_environment
 from meteolake.streaming import loading
 from meteolake.streaming.batches import read_inbox
@@ -234,4 +235,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("meteolake").setLevel(logging.INFO)
-    options.run(build_session(f"meteolake-{options.run.__name__}"), options)
+    with tidy():
+        options.run(build_session(f"meteolake-{options.run.__name__}"), options)

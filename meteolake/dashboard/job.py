@@ -5,18 +5,19 @@ from pyspark.sql import DataFrame
 from meteolake.dashboard import alerts, panels, series
 from meteolake.rules import ALERT_MEASURES, DEFAULT_THRESHOLDS, Thresholds
 from meteolake.session import run_together
-from meteolake.sources.scratch import materialise
+from meteolake.sources.scratch import materialise, tidy
 from meteolake.sources.tables import Publication
 from meteolake.warehouse.newest import newest_known, values_only
 from meteolake.warehouse.star import Star
 
 
+@tidy()
 def refresh_dashboard(star: Star, folder: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> dict[str, DataFrame]:
     """Replace all panels at once by those of one warehouse state, and return them as written.
 
     If a table is missing or no reading joins, warn, leave the previous panels in place and return none.
     """
-    if not star.check_ready():
+    if star.check_readiness() is None:
         return {}
     spark, readings = star.facts.sparkSession, star.readings()
     newest, trend = run_together(

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meteolake.dashboard import alerts, panels, series
 from meteolake.dashboard.job import refresh_dashboard
+from meteolake.operators.frames import empty_frame
 from meteolake.rules import ALERT_MEASURES, DEFAULT_THRESHOLDS, STATUS_MEASURES, Thresholds
 from meteolake.sources.scratch import materialise, scratch_folder
-from meteolake.sources.tables import empty_frame
 from meteolake.warehouse.newest import current_values, newest_known
 from meteolake.warehouse.star import Star, read_readings
 
@@ -74,7 +74,9 @@ def series_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.thinned_trend(read_readings(spark, data_dir))
 
 
-def readings_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def readings_table(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Export all readings newest first under their display names, and return the stored rows with their positions."""
-    exported = materialise(series.display_table(read_readings(spark, data_dir)), "readings-table")
-    return series.numbered_table(exported)
+    folder = folder or scratch_folder(spark, "readings-table")
+    table = series.display_table(read_readings(spark, data_dir))
+    table.write.parquet(folder)
+    return series.numbered_table(spark.read.schema(table.schema).parquet(folder))

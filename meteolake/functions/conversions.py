@@ -1,9 +1,11 @@
 """Conversions from the text of a JSON value to typed columns. Text that does not convert gives null."""
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from meteolake.functions.times import from_epoch
+from meteolake.functions.times import from_epoch, time_literal
 
 # Spark's casts also take "12d", "0x1p3", "Infinity" or "2024", so text is matched against these patterns first.
 _NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,3})?\z"
@@ -35,9 +37,10 @@ def epoch_to_time(text: Column) -> Column:
 
 
 def iso_to_time(text: Column) -> Column:
-    """A UTC time from an ISO date and time that ends in `Z`, an offset, or nothing (which means UTC)."""
+    """A UTC time in the years 1 to 9999 from an ISO date and time with `Z`, an offset, or no zone (meaning UTC)."""
     local = F.regexp_extract(text, _ISO_TIME, 1)
     zone = F.replace(F.substr(text, F.length(local) + 1), F.lit(":"))
     minutes = zone.substr(2, 2).try_cast("int") * 60 + F.rpad(zone.substr(4, 2), 2, "0").try_cast("int")
     behind_utc = F.when(zone.startswith("-"), minutes).when(zone.startswith("+"), -minutes).otherwise(0)
-    return F.timestamp_add("MINUTE", behind_utc, local.try_cast("timestamp_ntz"))
+    time = F.timestamp_add("MINUTE", behind_utc, local.try_cast("timestamp_ntz"))
+    return F.when(time.between(time_literal(datetime.min), time_literal(datetime.max)), time)

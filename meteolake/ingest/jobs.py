@@ -1,15 +1,17 @@
 """The ingest jobs, which store what the other modules of this package compute."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteolake.ingest.locations import resolve_names, resolved_coordinates
 from meteolake.ingest.responses import accepted, failed, screen, stamp
 from meteolake.ingest.staging import contenders, merge_responses, staging_table
-from meteolake.operators.balance import lookup, measured, spread
+from meteolake.operators.balance import lookup, measured
 from meteolake.schemas import BIGINT, DOUBLE, INT, STRING, TIME, schema_of
-from meteolake.session import cached, run_together
-from meteolake.sources.scratch import materialise
+from meteolake.session import run_together
+from meteolake.sources.scratch import materialise, tidy
 from meteolake.sources.tables import Publication, Table
 
 INGEST_INPUTS = ("location_lists", "geocode_responses", "weather_responses")
@@ -32,6 +34,7 @@ def failure_log(spark: SparkSession, root: str) -> Table:
     return Table(spark, f"{root}/ingest_failures", FAILURES)
 
 
+@tidy()
 def route_responses(responses: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Publish the stamped `documents` of usable responses apart from the `failures`, each response once."""
     screened = materialise(screen(responses).distinct(), "screened")
@@ -39,6 +42,7 @@ def route_responses(responses: DataFrame, folder: str) -> dict[str, DataFrame]:
     return Publication(responses.sparkSession, folder).publish(tables)
 
 
+@tidy()
 def upsert_staging(staging: Table, accepted_responses: DataFrame) -> DataFrame:
     """Merge responses into the staging table, creating it if absent, and return it as written."""
     return staging.replace(merge_responses(staging.read(), materialise(contenders(accepted_responses), "contenders")))
@@ -57,15 +61,16 @@ def run_ingest(
     failed_names = names.where(F.col("outcome") != "ok").select(
         F.lit("geocode").alias("stage"), F.col("outcome").alias("reason"), "city", "response_id", "status_code"
     )
-    with cached(screen(lookup(spread(weather_responses), places, ["lat", "lon"], "left_semi"))) as screened:
-        failures = failed(screened).distinct().unionByName(failed_names, allowMissingColumns=True)
-        per_city = accepted(screened).groupBy(F.col("city_id").alias("id"))
-        taken, *_ = run_together(
-            spark,
-            [
-                lambda: materialise(per_city.agg(F.count_distinct("response_id").alias("responses")), "taken"),
-                lambda: upsert_staging(staging_table(spark, root), accepted(screened)),
-                lambda: failure_log(spark, root).replace(failures),
-            ],
-        )
-    return taken
+    listed = lookup(weather_responses, places, ["lat", "lon"], "left_semi")
+    screened = materialise(screen(listed), "screened")
+
+    failures = failed(screened).distinct().unionByName(failed_names, allowMissingColumns=True)
+    per_city = accepted(screened).groupBy(F.col("city_id").alias("id"))
+    run_together(
+        spark,
+        [
+            partial(upsert_staging, staging_table(spark, root), accepted(screened)),
+            partial(failure_log(spark, root).replace, failures),
+        ],
+    )
+    return per_city.agg(F.count_distinct("response_id").alias("responses"))

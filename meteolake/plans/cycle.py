@@ -14,6 +14,7 @@ from meteolake.ingest.jobs import run_ingest
 from meteolake.ingest.staging import staging_table
 from meteolake.rules import ALERT_MEASURES, DEFAULT_THRESHOLDS, Thresholds
 from meteolake.schemas import DOUBLE, INT, STRING, TIME, schema_of
+from meteolake.sources.scratch import tidy
 from meteolake.sources.tables import Table
 from meteolake.sync.replication import full_refresh, raw_table
 from meteolake.warehouse.load import load
@@ -40,12 +41,14 @@ def load_stage(spark: SparkSession, root: str) -> None:
     load(Warehouse(spark, root), raw_table(spark, root).find())
 
 
+@tidy()
 def alert_stage(spark: SparkSession, root: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Store the alerts that the warehouse now gives, and return them as written."""
     newest = newest_known(Warehouse(spark, root).star().readings(), ALERT_MEASURES)
     return alert_table(spark, root).replace(open_alerts(newest, thresholds))
 
 
+@tidy()
 def run_cycle(
     root: str,
     location_lists: DataFrame,

@@ -5,23 +5,26 @@ from pyspark.sql import DataFrame
 from meteolake.reports import standard
 from meteolake.rules import DEFAULT_THRESHOLDS, Thresholds
 from meteolake.session import run_together
-from meteolake.sources.scratch import materialise
+from meteolake.sources.scratch import materialise, tidy
 from meteolake.sources.tables import Publication
 from meteolake.warehouse.star import Star
 
 
+@tidy()
 def run_analysis(star: Star, folder: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> dict[str, DataFrame]:
-    """Publish the standard reports as one edition and return them as written.
+    """Publish the standard reports, and the size of the warehouse they cover, and return them as written.
 
     If a table is missing or no reading joins, warn, write nothing and return no reports.
     """
-    if not star.check_ready():
+    readiness = star.check_readiness()
+    if readiness is None:
         return {}
     spark = star.facts.sparkSession
     statistics, latest = run_together(
         spark, [lambda: materialise(standard.city_statistics(star), "statistics"), lambda: standard.latest(star)]
     )
     reports = {
+        "warehouse_readiness": readiness,
         "city_overview": standard.overview(star.cities),
         **{name: standard.statistics_report(statistics, name) for name in standard.STATISTICS_REPORTS},
         "conditions_breakdown": standard.breakdown(star),

@@ -4,12 +4,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meteolake.operators.frames import empty_frame
 from meteolake.reports import daily, distributions, standard
 from meteolake.reports.job import run_analysis
 from meteolake.rules import DEFAULT_THRESHOLDS, Thresholds
 from meteolake.sources.dataset import read_table
 from meteolake.sources.scratch import scratch_folder
-from meteolake.sources.tables import empty_frame
 from meteolake.warehouse.star import Star, read_facts, read_readings
 
 

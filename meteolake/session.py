@@ -1,13 +1,13 @@
 """Spark session settings, and helpers for submitting work to a session."""
 
 import sys
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
@@ -35,19 +35,10 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     All actions end before the first failure, if any, is raised.
     """
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
 
 
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame that several actions read. Its lineage stays, so a lost executor's share is computed again."""
-    try:
-        yield frame.persist()
-    finally:
-        frame.unpersist()
-
-
 def ship_with_tasks(module_name: str) -> None:
     """Serialise a module's functions into the tasks that call them, so executors need not install this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -2,11 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meteolake.session import run_together
+from meteolake.sources import files
+
+_clean_up: ContextVar[ExitStack | None] = ContextVar("clean_up", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -32,6 +38,8 @@ def materialise(frame: DataFrame, label: str, partition_by: str | None = None) -
     """
     folder = scratch_folder(frame.sparkSession, label)
     frame.write.parquet(folder, partitionBy=partition_by)
+    if clean_up := _clean_up.get():
+        clean_up.callback(files.remove, frame.sparkSession, folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
@@ -39,3 +47,11 @@ def materialise_all(**frames: DataFrame) -> list[DataFrame]:
     """Materialise independent frames side by side, each labelled by its keyword."""
     spark = next(iter(frames.values())).sparkSession
     return run_together(spark, [partial(materialise, frame, label) for label, frame in frames.items()])
+
+
+@contextmanager
+def tidy() -> Iterator[None]:
+    """Remove on exit what was materialised inside, and nothing else. For jobs whose results lie in stored tables."""
+    with ExitStack() as clean_up:
+        clean_up.callback(_clean_up.reset, _clean_up.set(clean_up))
+        yield

@@ -16,7 +16,7 @@ from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meteolake.operators.balance import lookup
+from meteolake.operators.frames import distinct_days, empty_frame
 from meteolake.operators.keyed import Combiner, combine
 from meteolake.session import run_together
 from meteolake.sources import files
@@ -31,17 +32,6 @@ from meteolake.sources import files
 _OWN_DATA = "data/"
 
 
-def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A DataFrame that the optimiser knows to have no rows."""
-    return spark.range(0).select([F.lit(None).cast(column.dataType).alias(column.name) for column in schema]).limit(0)
-
-
-def distinct_days(frame: DataFrame, time: str) -> list[date]:
-    """The sorted dates on which a column has values. The calendar bounds their number, whatever the row count."""
-    days = frame.select(F.col(time).cast("date")).dropna().distinct()
-    return sorted(day for (day,) in days.collect())
-
-
 @dataclass(frozen=True)
 class Commit:
     """One state of a table. Version 0 stands for a table that does not exist."""
@@ -132,7 +122,10 @@ class Table(CommitLog):
         self.layout = layout
 
     def start_from(self, source: str) -> Self:
-        """Make a new table a copy of the Parquet data at `source`, if there is any, without moving a byte."""
+        """Make a new table a copy of the Parquet data at `source`, if there is any.
+
+        No byte is moved: the table refers to the source, which it never changes and which must stay as it is.
+        """
         if files.exists(self.spark, source):
             self._commit(Commit(), {files.qualified(self.spark, source): None})
         return self
@@ -209,9 +202,13 @@ class Table(CommitLog):
         self.replace_days(combine(self.read_days(days).unionByName(parts), keys, combiners), days, progress)
 
     def _scan(self, paths: Collection[str]) -> DataFrame:
-        if not paths:
+        # An adopted source may have partition folders of its own, which Spark cannot read together with others.
+        own = [path for path in paths if path.startswith(_OWN_DATA)]
+        groups = filter(None, [own, *([path] for path in paths if not path.startswith(_OWN_DATA))])
+        scans = [self.spark.read.schema(self.schema).parquet(*map(self._resolve, group)) for group in groups]
+        if not scans:
             return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*map(self._resolve, paths)).select(self.schema.names)
+        return reduce(DataFrame.union, [scan.select(self.schema.names) for scan in scans])
 
     def _scan_days(self, wanted: Callable[[date], bool]) -> DataFrame:
         paths = self.head().paths

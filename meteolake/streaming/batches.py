@@ -7,6 +7,7 @@ result, exactly once, to a journal. Each committed batch is then folded into the
 
 import threading
 import time
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -18,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from meteolake.sources import files
+from meteolake.sources.scratch import tidy
 from meteolake.sources.tables import CommitLog, Table
 
 ARRIVAL = "arrived_at"
@@ -98,7 +100,8 @@ def run_stream(stream: DataFrame, folder: str, fold: Callable[[Batch], None], ev
     journal.fold_pending(fold)
     _require_rising([journal.folded_up_to(), time.time() * 1000])
 
-    query = start_parquet_sink(numbered, journal.batches, f"{folder}/checkpoint", every, "batch")
+    prodded = _with_first_batch(numbered, f"{folder}/starts")
+    query = start_parquet_sink(prodded, journal.batches, f"{folder}/checkpoint", every, "batch")
     try:
         finished, seen = False, []
         while not finished:
@@ -112,6 +115,16 @@ def run_stream(stream: DataFrame, folder: str, fold: Callable[[Batch], None], ev
         query.stop()
 
 
+def _with_first_batch(stream: DataFrame, folder: str) -> DataFrame:
+    """The same rows, from a stream that runs a micro-batch as soon as it starts, because of a new empty file.
+
+    Spark would otherwise wait for input, and go on holding back any aggregates that a stop kept it from emitting.
+    """
+    spark = stream.sparkSession
+    files.create_text(spark, f"{folder}/{uuid.uuid4().hex}.json", "")
+    return stream.unionByName(spark.readStream.schema(stream.schema).json(folder))
+
+
 def _require_rising(times: list) -> None:
     if times != sorted(times):
         raise RuntimeError("The clock has been set back, and micro-batches are told apart by their start times")
@@ -137,5 +150,6 @@ class _Journal:
         pending = committed.where(F.col("batch") > self.folded_up_to()).select("batch").distinct()
         for (batch_id,) in sorted(pending.collect()):
             batch = Batch(batch_id, committed.where(F.col("batch") == batch_id).drop("batch"))
-            fold(batch)
+            with tidy():
+                fold(batch)
             self.bookmark.note(batch.receipt)

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from meteolake.dashboard.alerts import open_alerts
 from meteolake.dashboard.panels import CURRENT_COLUMNS
+from meteolake.operators.frames import empty_frame
 from meteolake.operators.keyed import combine
 from meteolake.rules import ALERT_MEASURES, DEFAULT_THRESHOLDS, Thresholds
 from meteolake.schemas import FACTS
-from meteolake.sources.tables import Table, empty_frame
+from meteolake.sources.tables import Table
 from meteolake.streaming.batches import ARRIVAL, Batch, run_stream, with_arrival
 from meteolake.warehouse.newest import newest_among, possible_sources, values_only
 from meteolake.warehouse.star import Star

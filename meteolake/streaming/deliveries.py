@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from meteolake.ingest.responses import accepted, screen
 from meteolake.operators.balance import lookup
+from meteolake.operators.frames import distinct_days
 from meteolake.operators.keyed import combine
 from meteolake.schemas import BIGINT, EMITTED_AT, TIME, schema_of
-from meteolake.sources.tables import DayLayout, Table, distinct_days
+from meteolake.sources.tables import DayLayout, Table
 from meteolake.streaming.batches import ARRIVAL, Batch, run_stream, with_arrival
 from meteolake.sync.replication import SYNC_INTERVAL, replicated_keys
 

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meteolake.functions.times import period_number
+from meteolake.operators.frames import distinct_days
 from meteolake.operators.keyed import combine
 from meteolake.operators.rows import nan_to_null
 from meteolake.rules import DEFAULT_THRESHOLDS, EXTREME_COUNTS, EXTREME_MEASURES, Thresholds
 from meteolake.schemas import BIGINT, TIME, schema_of
 from meteolake.sources.scratch import materialise
-from meteolake.sources.tables import DayLayout, Table, distinct_days
+from meteolake.sources.tables import DayLayout, Table
 from meteolake.streaming.batches import ARRIVAL, Batch, run_stream, with_arrival
 
 SESSION_GAP = timedelta(hours=2)

@@ -15,7 +15,7 @@ from meteolake.operators.balance import spread
 from meteolake.operators.keyed import combine, greatest_per_key
 from meteolake.operators.rows import fence
 from meteolake.schemas import BIGINT, EMITTED_AT, ENVELOPE_ID, FACT_KEY, PAYLOAD, RAW_ENVELOPES, STRING, TIME, schema_of
-from meteolake.session import cached, run_together
+from meteolake.session import run_together
 from meteolake.sources.scratch import materialise
 from meteolake.sources.tables import Table
 
@@ -95,10 +95,10 @@ def append_deduped(
     keyed = parsed.withColumns({"document_id": document[key], "updated_at": iso_to_time(document[cursor])})
     usable = F.col("document_id").isNotNull() & F.col("updated_at").isNotNull()
 
-    with cached(keyed.drop("_document")) as candidates:
-        versions = greatest_per_key(candidates.where(usable), ["document_id", "updated_at"], [EMITTED_AT, PAYLOAD])
-        newest = greatest_per_key(versions, ["document_id"], ["updated_at"], versions=F.count("*"))
-        set_aside = partial(unkeyed.append_unseen, candidates.where(~usable), ENVELOPE_ID)
-        kept, _ = run_together(raw.spark, [partial(materialise, newest, "kept"), set_aside])
+    candidates = materialise(keyed.drop("_document"), "keyed")
+    versions = greatest_per_key(candidates.where(usable), ["document_id", "updated_at"], [EMITTED_AT, PAYLOAD])
+    newest = greatest_per_key(versions, ["document_id"], ["updated_at"], versions=F.count("*"))
+    set_aside = partial(unkeyed.append_unseen, candidates.where(~usable), ENVELOPE_ID)
+    kept, _ = run_together(raw.spark, [partial(materialise, newest, "kept"), set_aside])
     raw.replace(kept)
     return kept

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from meteolake.operators.balance import lookup, measured
 from meteolake.operators.rows import nan_to_null
 from meteolake.schemas import FACT_KEY, FACTS
+from meteolake.sources.scratch import tidy
 from meteolake.sources.tables import Table
 from meteolake.warehouse.store import Warehouse
 
@@ -15,6 +16,7 @@ def removed_facts(warehouse: Warehouse) -> Table:
     return Table(warehouse.spark, f"{warehouse.root}/removed_facts", FACTS)
 
 
+@tidy()
 def compact(warehouse: Warehouse) -> DataFrame:
     """Rewrite the facts with one row per key, that with the least `reading_id`, and return them as written.
 

@@ -9,16 +9,18 @@ from collections.abc import Callable, Mapping
 from datetime import date, datetime
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteolake.functions.times import time_literal
+from meteolake.operators.frames import distinct_days, one_row, row_count
 from meteolake.schemas import EMITTED_AT, ENVELOPE_ID
-from meteolake.session import cached, run_together
-from meteolake.sources.scratch import materialise
-from meteolake.sources.tables import Publication, Table, distinct_days
+from meteolake.session import run_together
+from meteolake.sources.scratch import materialise, tidy
+from meteolake.sources.tables import Publication, Table
 from meteolake.warehouse.dimensions import changed_rows, upsert
 from meteolake.warehouse.envelopes import (
+    REJECTS,
     newest_versions,
     parse_envelopes,
     parse_for_loading,
@@ -53,6 +55,7 @@ def load_parsed(warehouse: Warehouse, parsed: DataFrame) -> None:
     append_facts(warehouse.facts, valid(parsed))
 
 
+@tidy()
 def load(warehouse: Warehouse, raw: DataFrame | None) -> None:
     """Load raw envelopes, creating whichever tables are absent. Without a raw table, warn and write nothing."""
     if raw is None:
@@ -61,6 +64,7 @@ def load(warehouse: Warehouse, raw: DataFrame | None) -> None:
     load_parsed(warehouse, materialise(parse_for_loading(raw), "parsed"))
 
 
+@tidy()
 def catch_up(warehouse: Warehouse, raw: DataFrame, before_facts: Callable[[date], None] | None = None) -> None:
     """Load the envelopes emitted since the last catch-up, in one batch per day of syncing, oldest first.
 
@@ -84,7 +88,7 @@ def catch_up(warehouse: Warehouse, raw: DataFrame, before_facts: Callable[[date]
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The `row_count` of each table, by `table_name`."""
     counts = [
-        rows.select(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name, rows in tables.items()
+        one_row(rows.sparkSession, table_name=F.lit(name), row_count=row_count(rows)) for name, rows in tables.items()
     ]
     return reduce(DataFrame.unionByName, counts)
 
@@ -96,25 +100,23 @@ def load_and_count(warehouse: Warehouse, raw: DataFrame | None) -> DataFrame:
     after = {name: table.read() for name, table in warehouse.tables.items()}
     before["raw"] = after["raw"] = raw
     changed = {name: changed_rows(before[name], after[name]) for name in ("dim_city", "dim_weather_condition")}
-
-    def count(rows: DataFrame | None) -> Column:
-        return F.lit(0).cast("long") if rows is None else rows.agg(F.count("*")).scalar()
-
     lines = [
-        warehouse.spark.range(1, numPartitions=1).select(
-            F.lit(name).alias("table_name"),
-            count(before[name]).alias("rows_before"),
-            count(after[name]).alias("rows_after"),
-            count(changed.get(name)).alias("rows_changed"),
+        one_row(
+            warehouse.spark,
+            table_name=F.lit(name),
+            rows_before=row_count(before[name]),
+            rows_after=row_count(after[name]),
+            rows_changed=row_count(changed.get(name)),
         )
         for name in after
     ]
     return reduce(DataFrame.unionByName, lines)
 
 
+@tidy()
 def quarantine(raw: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Publish the `valid` envelopes apart from the `rejects`, each of which appears once with its `copies`."""
-    with cached(parse_envelopes(raw).select(*raw.columns, "reason", "bad_column")) as parsed:
-        rejects = rejected(parsed).groupBy(*parsed.columns).agg(F.count("*").alias("copies"))
-        tables = {"valid": valid(parsed).select(raw.columns), "rejects": rejects}
-        return Publication(raw.sparkSession, folder).publish(tables)
+    judged = materialise(parse_envelopes(raw).select(REJECTS.names), "judged")
+    rejects = rejected(judged).groupBy(REJECTS.names).agg(F.count("*").alias("copies"))
+    tables = {"valid": valid(judged).select(raw.columns), "rejects": rejects}
+    return Publication(raw.sparkSession, folder).publish(tables)

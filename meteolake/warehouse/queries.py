@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteolake.operators.balance import lookup
+from meteolake.operators.frames import distinct_days
 from meteolake.operators.rows import nan_to_null
 from meteolake.schemas import DIM_CITY, DIM_CONDITION, EMITTED_AT, FACT_KEY, FACTS, READING_COLUMNS
 from meteolake.sources.dataset import find_table, read_table
 from meteolake.sources.envelope_files import read_envelope_files, write_envelope_files
 from meteolake.sources.scratch import materialise, scratch_folder
-from meteolake.sources.tables import Table, distinct_days
+from meteolake.sources.tables import Table
 from meteolake.warehouse import envelopes
 from meteolake.warehouse.compaction import compact
 from meteolake.warehouse.daily_summary import DailySummary

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteolake.operators.balance import lookup
+from meteolake.operators.frames import empty_frame, one_row, row_count
 from meteolake.operators.rows import nan_to_null
 from meteolake.sources.dataset import TABLES, find_table, read_table, read_tables
-from meteolake.sources.tables import empty_frame
+from meteolake.sources.scratch import materialise
 
 log = logging.getLogger(__name__)
 
@@ -72,25 +73,24 @@ class Star:
 
     def readiness(self) -> DataFrame:
         """One row: how many tables are missing, how much the warehouse holds, and whether it can serve reports."""
-
-        def rows_in(frame: DataFrame) -> Column:
-            return F.lit(0).cast("long") if self.missing else frame.agg(F.count("*")).scalar()
-
-        counts = self.facts.sparkSession.range(1, numPartitions=1).select(
-            F.lit(len(self.missing)).alias("missing_tables"),
-            rows_in(self.readings()).alias("readings"),
-            rows_in(self.cities).alias("cities"),
+        counts = one_row(
+            self.facts.sparkSession,
+            missing_tables=F.lit(len(self.missing)),
+            readings=row_count(None if self.missing else self.readings()),
+            cities=row_count(None if self.missing else self.cities),
         )
         return counts.withColumn("ready", F.col("readings") > 0)
 
-    def check_ready(self) -> bool:
-        """Whether there is anything to report on. Logs the size of the warehouse, or a warning."""
-        status = self.readiness().first()
+    def check_readiness(self) -> DataFrame | None:
+        """Log the size of the warehouse and give its stored `readiness`; or warn and give None if it is not ready."""
+        readiness = materialise(self.readiness(), "readiness")
+        status = readiness.first()
         if status.ready:
             log.info("Reporting on %d readings and %d cities.", status.readings, status.cities)
-        elif not self.missing:
+            return readiness
+        if not self.missing:
             log.warning("No reading matches both dimensions. Run the ingest, a sync and the load first.")
-        return status.ready
+        return None
 
     def create_views(self) -> None:
         """Offer the three tables under their names, and their join as `readings`, to `spark.sql`."""

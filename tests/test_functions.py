@@ -47,6 +47,7 @@ def test_all_spellings_of_an_instant_give_one_time(spark):
         "2024-03-09T23:30-0300",
     ]
     junk = ["2024", "2024-03-10", "2024-02-30T00:00:00Z", "2024-03-10T02:30:00 CET", "now", ""]
+    junk += ["0000-01-01T00:00:00Z", "9999-12-31T23:00:00-05:00"]
     assert_maps(spark, conversions.iso_to_time, {**dict.fromkeys(spellings, at(2.5)), **dict.fromkeys(junk)})
 
 

@@ -78,7 +78,7 @@ def test_every_published_report_meets_its_specification(spark, root, awkward_dir
         run_analysis(Star.read(spark, awkward_dir), root)
     assert "13 cities" in caplog.text
     reports = Publication(spark, root).read()
-    assert len(reports) == 8
+    assert len(reports) == 9
     for name, report in reports.items():
         assert_meets_specification(name, report, awkward_dir)
 

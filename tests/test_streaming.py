@@ -111,6 +111,15 @@ def test_late_readings_correct_their_hour_exactly_once(spark, root, readings, mo
     assert rows(hourly.read(), "hour_start", "readings", "avg_temp") == [(at(2), 2, 25.0), (at(5000), 1, 40.0)]
 
 
+def test_aggregates_held_back_by_a_stop_come_out_on_restart(spark, root, readings, settings):
+    # Without the empty batch that closes a run, the job is in the state of one stopped just before that batch.
+    settings("spark.sql.streaming.noDataMicroBatches.enabled", False)
+    Incidents(spark, root).follow(readings.deliver(hot(0)))
+    settings("spark.sql.streaming.noDataMicroBatches.enabled", True)
+    Incidents(spark, root).follow(readings.deliver())
+    assert Incidents(spark, root).read().count() == 1
+
+
 def test_an_alert_is_cleared_by_a_newer_reading_only(spark, root, readings):
     dimensions = star(spark, [])
     current = CurrentConditions(root, dimensions.cities, dimensions.conditions)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meteolake.schemas import BIGINT, TIME, schema_of
 from meteolake.sources import files
 from meteolake.sources.envelope_files import read_envelope_files, write_envelope_files
-from meteolake.sources.scratch import scratch_folder
+from meteolake.sources.scratch import materialise, materialise_all, scratch_folder, tidy
 from meteolake.sources.tables import DayLayout, Publication, Table
 from tests.comparing import rows
 from tests.samples import at, envelope, frame
@@ -75,12 +75,12 @@ def test_appended_rows_can_be_told_apart_until_a_rewrite(spark, table):
 
 def test_a_copy_never_changes_its_source(spark, table, tmp_path):
     source = tmp_path / "source"
-    at_hours(spark, 1, 25).write.parquet(str(source))
-    contents = {path: path.read_bytes() for path in source.iterdir()}
+    at_hours(spark, 1, 25).write.partitionBy("id").parquet(str(source))
+    contents = {path: path.read_bytes() for path in source.rglob("*.parquet")}
     table.start_from(str(source)).append(at_hours(spark, 2))
     assert ids(table.read_days([at(0).date()])) == [1, 2]
     table.replace(at_hours(spark))
-    assert {path: path.read_bytes() for path in source.iterdir()} == contents
+    assert {path: path.read_bytes() for path in source.rglob("*.parquet")} == contents
 
 
 def test_a_table_can_be_moved(spark, table, tmp_path):
@@ -127,6 +127,17 @@ def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     assert Path(scratch_folder(spark, "label")).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_tidying_removes_only_what_was_materialised_inside(spark):
+    def exists(stored) -> bool:
+        return all(files.exists(spark, path) for path in stored.inputFiles())
+
+    before = materialise(spark.range(1), "before")
+    with tidy():
+        inside = materialise_all(one=before, other=before)
+        assert all(map(exists, inside))
+    assert [exists(stored) for stored in (before, *inside, materialise(before, "after"))] == [True, False, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_gets_no_local_one():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
