@@ -31,6 +31,7 @@ class Field(NamedTuple):
     convert: Callable[[Column], Column] | None = None
 
 
+# The warehouse columns, with their paths in the weather service's documents.
 FIELDS = {
     "city_id": Field(("id",), to_bigint),
     "city_name": Field(("name",)),

@@ -9,6 +9,7 @@ from meteolake.ingest.responses import ANSWERED, RESPONSE_ORDER
 from meteolake.operators.keyed import greatest_per_key
 from meteolake.operators.rows import fence
 
+# The place that is polled when a deployment has set no list.
 DEFAULT_LIST = "Lagos"
 
 # Unicode white space at either end; `trim` only removes plain spaces.

@@ -34,10 +34,7 @@ def landed_weather(spark: SparkSession, root: str) -> Table:
 
 
 def poll_locations(root: str, location_lists: DataFrame, service: WeatherService) -> DataFrame:
-    """Poll each distinct name and place once, land all answers, and return this poll's outcome per list entry.
-
-    Answers are landed before anything is derived from them, so that a recomputed task never polls again.
-    """
+    """Poll each distinct name and place once, land all answers, and return this poll's outcome per list entry."""
     spark = location_lists.sparkSession
     names = list_entries(location_lists).select("city").distinct()
     by_name = {"q": F.col("city"), "limit": F.lit(1)}

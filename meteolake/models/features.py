@@ -18,21 +18,6 @@ HORIZON_HOURS = 6
 _DAY_HOURS = 24
 _WEEK_HOURS = 7 * _DAY_HOURS
 
-# Values outside these ranges are sensor faults, such as kelvins, humidity 255 or wind -1.
-_PLAUSIBLE = {
-    "temperature": (-90, 60),
-    "humidity": (0, 100),
-    "pressure": (850, 1100),
-    "wind_speed": (0, 120),
-    "visibility": (0, 100_000),
-    "cloud_coverage": (0, 100),
-}
-
-
-def plausible(measure: str) -> Column:
-    """A measure without its impossible values, which would dominate any fit."""
-    return F.when(F.col(measure).between(*_PLAUSIBLE[measure]), F.col(measure))
-
 
 def _hours(first: int, last: int, *same: Column) -> WindowSpec:
     return Window.partitionBy("city_id", *same).orderBy("hour").rangeBetween(first, last)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from meteolake.models import features
 from meteolake.models.evaluation import TEST_START, report, split
+from meteolake.quality.faults import plausible
 from meteolake.timeseries.observations import city_hours
 
 log = logging.getLogger(__name__)
@@ -24,7 +25,7 @@ def examples(facts: DataFrame, cities: DataFrame) -> DataFrame:
     hours = city_hours(
         facts.dropna(subset="temperature"),
         temperature=F.avg("temperature"),
-        sound=F.avg(features.plausible("temperature")),
+        sound=F.avg(plausible("temperature")),
     )
     outcomes = {"actual": features.at_target("temperature"), "change": features.at_target("sound") - F.col("sound")}
     known = features.with_sun(features.with_history(hours.withColumns(outcomes), ["sound"]), cities)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from meteolake.models import features
 from meteolake.models.evaluation import TEST_START, report, split
+from meteolake.quality.faults import plausible
 from meteolake.rules import DEFAULT_THRESHOLDS, Thresholds
 from meteolake.timeseries.observations import city_hours
 
@@ -44,8 +45,8 @@ def examples(facts: DataFrame, cities: DataFrame, thresholds: Thresholds = DEFAU
     """One row per city-hour with its `features`, and whether visibility was `actual`ly low at the target."""
     hours = city_hours(
         facts,
-        **{measure: F.avg(features.plausible(measure)) for measure in _AVERAGED},
-        log_visibility=F.log1p(F.min(features.plausible("visibility"))),
+        **{measure: F.avg(plausible(measure)) for measure in _AVERAGED},
+        log_visibility=F.log1p(F.min(plausible("visibility"))),
         low=thresholds.breached("visibility", F.min("visibility")).cast("double"),
     )
     with_outcome = hours.withColumn("actual", features.at_target("low") == 1)

@@ -15,7 +15,7 @@ def load_to_temperature_summary(spark: SparkSession, data_dir: str) -> DataFrame
     """Load the raw table into the warehouse, then report each city's temperatures over all stored history."""
     warehouse = Warehouse.copy_of(spark, data_dir)
     load(warehouse, find_table(spark, data_dir, "raw_envelopes"))
-    return statistics_report(city_statistics(warehouse.star()), "temperature_summary")
+    return statistics_report(city_statistics(warehouse.star().readings()), "temperature_summary")
 
 
 def poll_to_alerts_cycle(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,13 +4,13 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meteolake.quality import delivery, integrity
+from meteolake.quality import delivery, faults, integrity
 from meteolake.quality.coverage import Coverage
 from meteolake.quality.gaps import GAP_LIMIT, silences
 from meteolake.quality.profile import field_profile
 from meteolake.sources.dataset import read_table, read_tables
 from meteolake.warehouse.envelopes import read_valid_envelopes
-from meteolake.warehouse.star import Star
+from meteolake.warehouse.star import Star, read_facts
 from meteolake.warehouse.store import Warehouse
 
 
@@ -25,6 +25,16 @@ def raw_fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.reconcile(read_valid_envelopes(spark, data_dir), facts)
 
 
+def implausible_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which cities send impossible values, and how many of those breach a limit and so raise false alarms."""
+    return faults.out_of_range(read_facts(spark, data_dir))
+
+
+def stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the spells in which a city's thermometer kept giving exactly the same value."""
+    return faults.stuck_spells(read_facts(spark, data_dir))
+
+
 def document_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover which fields the raw documents have, with which types and since when."""
     return field_profile(read_table(spark, data_dir, "raw_envelopes"))

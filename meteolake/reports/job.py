@@ -19,15 +19,16 @@ def run_analysis(star: Star, folder: str, thresholds: Thresholds = DEFAULT_THRES
     readiness = star.check_readiness()
     if readiness is None:
         return {}
-    spark = star.facts.sparkSession
+    spark, readings = star.facts.sparkSession, star.readings()
     statistics, latest = run_together(
-        spark, [lambda: materialise(standard.city_statistics(star), "statistics"), lambda: standard.latest(star)]
+        spark,
+        [lambda: materialise(standard.city_statistics(readings), "statistics"), lambda: standard.latest(readings)],
     )
     reports = {
         "warehouse_readiness": readiness,
         "city_overview": standard.overview(star.cities),
         **{name: standard.statistics_report(statistics, name) for name in standard.STATISTICS_REPORTS},
-        "conditions_breakdown": standard.breakdown(star),
+        "conditions_breakdown": standard.breakdown(readings),
         "latest_readings": latest,
         "extreme_counts": standard.extreme_totals(star, thresholds),
         "extreme_events": standard.extremes(star, thresholds),

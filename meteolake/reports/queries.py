@@ -18,7 +18,7 @@ def analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
     star = Star.find(spark, data_dir)
     reports = run_analysis(star, scratch_folder(spark, "reports"))
     if not reports:
-        return empty_frame(spark, standard.city_statistics(star).schema)
+        return empty_frame(spark, standard.city_statistics(star.readings()).schema)
     return reduce(lambda left, right: left.join(right, "city_name"), map(reports.get, standard.STATISTICS_REPORTS))
 
 
@@ -29,27 +29,27 @@ def city_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def temperature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the count, mean, range and sample standard deviation of each city's temperatures."""
-    return standard.statistics_report(standard.city_statistics(Star.read(spark, data_dir)), "temperature_summary")
+    return standard.statistics_report(standard.city_statistics(read_readings(spark, data_dir)), "temperature_summary")
 
 
 def wind_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each city's mean and greatest wind speed, and its mean gust."""
-    return standard.statistics_report(standard.city_statistics(Star.read(spark, data_dir)), "wind_analysis")
+    return standard.statistics_report(standard.city_statistics(read_readings(spark, data_dir)), "wind_analysis")
 
 
 def humidity_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each city's mean humidity, pressure and visibility."""
-    return standard.statistics_report(standard.city_statistics(Star.read(spark, data_dir)), "humidity_pressure")
+    return standard.statistics_report(standard.city_statistics(read_readings(spark, data_dir)), "humidity_pressure")
 
 
 def conditions_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and rank how often each weather description occurs in each city."""
-    return standard.breakdown(Star.read(spark, data_dir))
+    return standard.breakdown(read_readings(spark, data_dir))
 
 
 def latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each city's most recent known temperature, humidity, description and wind."""
-    return standard.latest(Star.read(spark, data_dir))
+    return standard.latest(read_readings(spark, data_dir))
 
 
 def extreme_events(spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:

@@ -38,10 +38,10 @@ def _statistics() -> dict[str, Column]:
     }
 
 
-def city_statistics(star: Star, by: Sequence[str] = ("city_name",)) -> DataFrame:
+def city_statistics(readings: DataFrame, by: Sequence[str] = ("city_name",)) -> DataFrame:
     """Temperature, wind, humidity and pressure statistics in one pass. Group `by` city_id to keep namesakes apart."""
     figures = [figure.alias(name) for name, figure in _statistics().items()]
-    return star.readings().dropna(subset=list(by)).groupBy(*by).agg(*figures)
+    return readings.dropna(subset=list(by)).groupBy(*by).agg(*figures)
 
 
 def statistics_report(statistics: DataFrame, report: str) -> DataFrame:
@@ -54,18 +54,18 @@ def overview(cities: DataFrame) -> DataFrame:
     return cities.select("city_name", "country", "latitude", "longitude")
 
 
-def breakdown(star: Star) -> DataFrame:
+def breakdown(readings: DataFrame) -> DataFrame:
     """How often each description occurs in each city, with its `position` from the most frequent down."""
-    described = star.readings().select("city_name", F.col("condition_desc").alias("weather_desc")).dropna()
+    described = readings.select("city_name", F.col("condition_desc").alias("weather_desc")).dropna()
     # The window sees a city's counts, at most one per condition.
     ranking = Window.partitionBy("city_name").orderBy(F.desc("count"), "weather_desc")
     return described.groupBy("city_name", "weather_desc").count().withColumn("position", F.row_number().over(ranking))
 
 
-def latest(star: Star) -> DataFrame:
+def latest(readings: DataFrame) -> DataFrame:
     """Each city's most recent known temperature, humidity, description and wind."""
     columns = ["temperature", "feels_like", "humidity", "condition_desc", "wind_speed", "reading_time"]
-    return current_values(star.readings(), columns).withColumnRenamed("condition_desc", "weather_desc")
+    return current_values(readings, columns).withColumnRenamed("condition_desc", "weather_desc")
 
 
 def _extreme_candidates(star: Star, thresholds: Thresholds, measures: Sequence[str] = EXTREME_MEASURES) -> DataFrame:

@@ -26,6 +26,7 @@ WEATHER_RESPONSES = schema_of(response_id=BIGINT, lat=DOUBLE, lon=DOUBLE, fetche
 
 STAGED_DOCUMENTS = schema_of(id=BIGINT, updated_at=TIME, doc=STRING)
 
+# The column names of a raw envelope, as replication tools write them.
 ENVELOPE_ID = "_airbyte_ab_id"
 EMITTED_AT = "_airbyte_emitted_at"
 PAYLOAD = "_airbyte_data"

@@ -96,11 +96,18 @@ class DayLayout:
 
     name: str
     column: str
+    # Columns, together close to unique, by which each write sorts a day's rows across its files.
+    sorted_by: tuple[str, ...] = ()
 
     def day(self) -> Column:
         """The day under which a row is kept."""
         return F.col(self.column).cast("date")
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Add the day column, and gather each day into few tasks, yet split a day that is too large for one."""
+        dated = rows.withColumn(self.name, self.day())
+        return dated.orderBy(self.name, *self.sorted_by) if self.sorted_by else dated.hint("rebalance", self.name)
+
 
 @dataclass(frozen=True)
 class News:
@@ -222,10 +229,7 @@ class Table(CommitLog):
         if not self.layout:
             rows.write.parquet(self._resolve(folder))
             return {folder: None}
-        day = self.layout.name
-        # Rebalancing gathers each day into few files, yet splits a day that is too large for one task.
-        dated = rows.withColumn(day, self.layout.day()).hint("rebalance", day)
-        dated.write.partitionBy(day).parquet(self._resolve(folder))
+        self.layout.arrange(rows).write.partitionBy(self.layout.name).parquet(self._resolve(folder))
         day_folders = files.list_names(self.spark, self._resolve(folder))
         return {f"{folder}/{name}": name.partition("=")[2] for name in day_folders}
 

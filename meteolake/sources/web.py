@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from meteolake.schemas import BIGINT, INT, STRING, TIME, schema_of
 from meteolake.session import ship_with_tasks
+from meteolake.sources.scratch import materialise
 
 ship_with_tasks(__name__)
 
@@ -74,7 +75,8 @@ class Client:
 def call_for_each(requests: DataFrame, client: Client, url: str, parameters: Mapping[str, Column]) -> DataFrame:
     """Add `response_id`, `fetched_at`, `status_code` and `body` to each row. A failed call affects no other.
 
-    Every evaluation of the result calls the service anew, so write it once and go on from what was written.
+    The calling tasks store their answers at once, so nothing that is computed from them, or computed again after a
+    failure, calls the service anew.
     """
     answer_columns = _ANSWER.names
 
@@ -87,4 +89,4 @@ def call_for_each(requests: DataFrame, client: Client, url: str, parameters: Map
 
     values = F.struct([value.alias(name) for name, value in parameters.items()])
     dealt = requests.repartition(client.tasks, *requests.columns).withColumn("_parameters", values)
-    return dealt.mapInArrow(call, T.StructType([*requests.schema, *_ANSWER]))
+    return materialise(dealt.mapInArrow(call, T.StructType([*requests.schema, *_ANSWER])), "answers")

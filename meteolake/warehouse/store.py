@@ -4,13 +4,17 @@ from typing import Self
 
 from pyspark.sql import SparkSession
 
-from meteolake.schemas import DIM_CITY, DIM_CONDITION, EMITTED_AT, FACTS
+from meteolake.schemas import DIM_CITY, DIM_CONDITION, EMITTED_AT, FACT_KEY, FACTS
 from meteolake.sources.dataset import table_path
 from meteolake.sources.scratch import scratch_folder
 from meteolake.sources.tables import DayLayout, Table
 from meteolake.warehouse.envelopes import REJECTS
 from meteolake.warehouse.star import STAR_TABLES, Star
 
+# The fetch time is part of the key, so a load need only look at the days that its batch touches. Within a day a
+# city's rows lie together, so the tasks of a report reduce them before the shuffle even if cities are many.
+_FACT_LAYOUT = DayLayout("update_date", "updated_at", sorted_by=tuple(FACT_KEY))
+
 
 class Warehouse:
     """The fact table, both dimensions and the rejects table under a root folder."""
@@ -18,8 +22,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        # The fetch time is part of the key, so a load need only look at the days that its batch touches.
-        self.facts = Table(spark, f"{root}/fact_weather_readings", FACTS, DayLayout("update_date", "updated_at"))
+        self.facts = Table(spark, f"{root}/fact_weather_readings", FACTS, _FACT_LAYOUT)
         self.cities = Table(spark, f"{root}/dim_city", DIM_CITY)
         self.conditions = Table(spark, f"{root}/dim_weather_condition", DIM_CONDITION)
         self.rejects = Table(spark, f"{root}/rejects", REJECTS, DayLayout("sync_date", EMITTED_AT))

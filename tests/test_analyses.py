@@ -6,6 +6,7 @@ from datetime import timedelta
 import pytest
 
 from meteolake.quality.coverage import Coverage
+from meteolake.quality.faults import stuck_spells
 from meteolake.quality.gaps import silences
 from meteolake.quality.profile import field_profile
 from meteolake.quality.queries import approx_distinct_coverage
@@ -40,6 +41,13 @@ def test_the_profile_reaches_any_depth_and_is_not_misled_by_text(spark):
     ]
 
 
+def test_a_thermometer_is_stuck_only_if_it_repeats_itself_often_and_for_long(spark):
+    often = {minute / 60: 1.0 for minute in range(30)}
+    long = {10: 2.0, 30: 2.0}
+    both = dict.fromkeys(range(40, 53), 3.0)
+    assert rows(stuck_spells(temperatures(spark, often | long | both))) == [(1, 3.0, at(40), at(52), None, 13)]
+
+
 def test_only_silences_strictly_beyond_the_limit_are_gaps(spark):
     warehouse = star(spark, [fact(1, at(hour)) for hour in (0, 2, 4.5)] + [fact(9, at(7))], [city(1), city(2)])
     assert rows(silences(warehouse.facts, warehouse.cities, timedelta(hours=2))) == [

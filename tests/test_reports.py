@@ -23,12 +23,12 @@ from tests.samples import NAN, at, city, fact, star, write_dataset
 def test_statistics_skip_nulls_merge_namesakes_and_drop_nameless_cities(spark):
     cities = [city(1), city(2), city(3, "Lone"), city(4, None)]
     temperatures = [(1, 10.0), (2, 20.0), (2, None), (2, NAN), (3, 0.125), (4, 5.0)]
-    warehouse = star(spark, [fact(key, temperature=value) for key, value in temperatures], cities)
-    assert rows(standard.statistics_report(standard.city_statistics(warehouse), "temperature_summary")) == [
+    readings = star(spark, [fact(key, temperature=value) for key, value in temperatures], cities).readings()
+    assert rows(standard.statistics_report(standard.city_statistics(readings), "temperature_summary")) == [
         ("Arvo", 2, 15.0, 10.0, 20.0, 7.07),
         ("Lone", 1, 0.12, 0.12, 0.12, None),
     ]
-    assert standard.city_statistics(warehouse, by=["city_id"]).count() == 4
+    assert standard.city_statistics(readings, by=["city_id"]).count() == 4
 
 
 def test_current_values_come_from_the_newest_reading_that_has_each(spark):

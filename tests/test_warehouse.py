@@ -1,5 +1,6 @@
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from meteolake.schemas import PAYLOAD
@@ -39,6 +40,12 @@ def test_a_load_creates_all_tables_and_a_second_changes_none(spark, warehouse):
     assert contents(warehouse) == loaded
 
 
+def test_fact_files_are_sorted_by_city(spark, warehouse):
+    warehouse.facts.append(frame(spark, "fact_weather_readings", [fact(key * 7 % 20) for key in range(20)]))
+    (stored,) = warehouse.facts.read().inputFiles()
+    assert pq.read_table(stored)["city_id"].to_pylist() == list(range(20))
+
+
 def test_without_a_raw_table_a_load_warns_and_writes_nothing(warehouse, caplog):
     load(warehouse, None)
     assert "no raw table" in caplog.text
