@@ -9,14 +9,19 @@ def rounded(value: Column, decimals: int) -> Column:
     return F.rint(value * 10**decimals) / 10**decimals
 
 
+def _formatted(value: Column, pattern: str, unit: str) -> Column:
+    number = F.call_function("format_number", value.cast("double"), F.lit(pattern))
+    return F.concat(F.replace(number, F.lit("∞"), F.lit("inf")), F.lit(unit))
+
+
 def one_decimal(value: Column, unit: str) -> Column:
     """Text like `21.5°C`: the double's exact value rounded half to even, as by Python's `.1f`."""
-    return F.concat(F.call_function("format_number", value.cast("double"), F.lit("0.0")), F.lit(unit))
+    return _formatted(value, "0.0", unit)
 
 
 def all_decimals(value: Column, unit: str) -> Column:
     """Text like `10.25 m/s`: the shortest form that has at least one decimal."""
-    return F.concat(F.call_function("format_number", value.cast("double"), F.lit("0.0" + "#" * 20)), F.lit(unit))
+    return _formatted(value, "0.0" + "#" * 20, unit)
 
 
 def celsius(temperature: Column) -> Column:

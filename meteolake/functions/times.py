@@ -44,8 +44,10 @@ def epoch_seconds(time: Column) -> Column:
 
 
 def period_number(time: Column, length: timedelta) -> Column:
-    """The number of the period of this length, in whole seconds, that contains `time`."""
-    return F.floor(epoch_seconds(time) / int(length.total_seconds()))
+    """The number of the period of this length that contains `time`, counted from the start of 1970."""
+    if length.microseconds or length <= timedelta(0):
+        raise ValueError(f"A period must be a positive number of whole seconds, not {length}")
+    return F.floor(epoch_seconds(time) / length.total_seconds())
 
 
 def hour_start(time: Column) -> Column:

@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from meteolake.sources.scratch import materialise
 
+# The largest table that is broadcast, as compressed Parquet. In memory it takes several times as much.
 BROADCAST_BYTES = 32 * 2**20
+# A join key with more rows than this is salted, for at most this many keys.
 ROWS_PER_TASK = 2_000_000
 SALTED_KEYS = 10_000
 STREAM_SALTS = 16
 
-_SPREAD_BYTES_PER_TASK = range(64 * 2**10, 16 * 2**20)
+# Less than the first is not worth a task. With more than the second for every core, Spark splits the input itself.
+_LEAST_BYTES_PER_TASK = 64 * 2**10
+_AMPLE_BYTES_PER_CORE = 16 * 2**20
 
 
 def stored_bytes(frame: DataFrame) -> int:
@@ -44,8 +48,8 @@ def spread(frame: DataFrame) -> DataFrame:
         return frame
     cores = frame.sparkSession.sparkContext.defaultParallelism
     size = stored_bytes(frame)
-    tasks = min(cores, size // _SPREAD_BYTES_PER_TASK.start)
-    if size < cores * _SPREAD_BYTES_PER_TASK.stop and len(frame.inputFiles()) < tasks:
+    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
+    if size < cores * _AMPLE_BYTES_PER_CORE and len(frame.inputFiles()) < tasks:
         return frame.repartition(tasks)
     return frame
 

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,14 +12,11 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select([F.lit(None).cast(column.dataType).alias(column.name) for column in schema]).limit(0)
 
 
-def one_row(spark: SparkSession, **columns: Column) -> DataFrame:
-    """A DataFrame of one row, made of literals and scalar subqueries."""
-    return spark.range(1, numPartitions=1).select([value.alias(name) for name, value in columns.items()])
-
-
-def row_count(frame: DataFrame | None) -> Column:
-    """The number of rows in a frame, as a scalar subquery; 0 without a frame."""
-    return F.lit(0).cast("long") if frame is None else frame.agg(F.count("*")).scalar()
+def row_counts(**frames: DataFrame) -> DataFrame:
+    """One row with the number of rows in each frame, under its keyword."""
+    counts = {name: frame.agg(F.count("*").alias(name)) for name, frame in frames.items()}
+    first, *others = counts
+    return counts[first].select("*", *[counts[name].scalar().alias(name) for name in others])
 
 
 def distinct_days(frame: DataFrame, time: str) -> list[date]:

@@ -70,6 +70,12 @@ class CommitLog:
             beyond *= 2
         return self.commit_at(bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=missing) - 1)
 
+    def superseded(self) -> list[str]:
+        """The data folders that the current state does not use, which may expire once their readers are done."""
+        live = {path.split("/")[1] for path in self.head().paths if path.startswith(_OWN_DATA)}
+        writes = files.list_names(self.spark, self._resolve(_OWN_DATA))
+        return [self._resolve(_OWN_DATA + name) for name in writes if name not in live]
+
     def note(self, progress: Mapping) -> None:
         """Commit progress alone."""
         head = self.head()

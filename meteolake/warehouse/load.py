@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteolake.functions.times import time_literal
-from meteolake.operators.frames import distinct_days, one_row, row_count
-from meteolake.schemas import EMITTED_AT, ENVELOPE_ID
+from meteolake.operators.frames import distinct_days, empty_frame, row_counts
+from meteolake.schemas import EMITTED_AT, ENVELOPE_ID, RAW_ENVELOPES
 from meteolake.session import run_together
 from meteolake.sources.scratch import materialise, tidy
 from meteolake.sources.tables import Publication, Table
@@ -85,32 +85,29 @@ def catch_up(warehouse: Warehouse, raw: DataFrame, before_facts: Callable[[date]
         append_facts(warehouse.facts, valid(batch), {_CAUGHT_UP_TO: last_emitted.isoformat()})
 
 
-def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The `row_count` of each table, by `table_name`."""
-    counts = [
-        one_row(rows.sparkSession, table_name=F.lit(name), row_count=row_count(rows)) for name, rows in tables.items()
-    ]
-    return reduce(DataFrame.unionByName, counts)
+def by_table(lines: Mapping[str, DataFrame]) -> DataFrame:
+    """One report from a line for each table, headed by its `table_name`."""
+    named = [line.select(F.lit(name).alias("table_name"), "*") for name, line in lines.items()]
+    return reduce(DataFrame.unionByName, named)
 
 
 def load_and_count(warehouse: Warehouse, raw: DataFrame | None) -> DataFrame:
     """Load, and give for the raw table and each stored table its rows before and after, and how many changed."""
-    before = {name: table.read() for name, table in warehouse.tables.items()}
+    nothing = empty_frame(warehouse.spark, RAW_ENVELOPES)
+
+    def state() -> dict[str, DataFrame]:
+        stored = {name: table.read() for name, table in warehouse.tables.items()}
+        return {"raw": nothing if raw is None else raw, **stored}
+
+    before = state()
     load(warehouse, raw)
-    after = {name: table.read() for name, table in warehouse.tables.items()}
-    before["raw"] = after["raw"] = raw
+    after = state()
     changed = {name: changed_rows(before[name], after[name]) for name in ("dim_city", "dim_weather_condition")}
-    lines = [
-        one_row(
-            warehouse.spark,
-            table_name=F.lit(name),
-            rows_before=row_count(before[name]),
-            rows_after=row_count(after[name]),
-            rows_changed=row_count(changed.get(name)),
-        )
+    lines = {
+        name: row_counts(rows_before=before[name], rows_after=after[name], rows_changed=changed.get(name, nothing))
         for name in after
-    ]
-    return reduce(DataFrame.unionByName, lines)
+    }
+    return by_table(lines)
 
 
 @tidy()

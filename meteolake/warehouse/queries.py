@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteolake.operators.balance import lookup
-from meteolake.operators.frames import distinct_days
+from meteolake.operators.frames import distinct_days, row_counts
 from meteolake.operators.rows import nan_to_null
 from meteolake.schemas import DIM_CITY, DIM_CONDITION, EMITTED_AT, FACT_KEY, FACTS, READING_COLUMNS
 from meteolake.sources.dataset import find_table, read_table
@@ -19,7 +19,7 @@ from meteolake.warehouse.compaction import compact
 from meteolake.warehouse.daily_summary import DailySummary
 from meteolake.warehouse.dimensions import upserted
 from meteolake.warehouse.envelopes import read_valid_envelopes
-from meteolake.warehouse.load import append_facts, catch_up, load, load_and_count, quarantine, row_counts
+from meteolake.warehouse.load import append_facts, by_table, catch_up, load, load_and_count, quarantine
 from meteolake.warehouse.star import STAR_TABLES, Star, read_readings
 from meteolake.warehouse.store import Warehouse
 
@@ -157,7 +157,8 @@ def daily_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows of the raw table and of each warehouse table as they stand."""
-    return row_counts({name: read_table(spark, data_dir, name) for name in ("raw_envelopes", *STAR_TABLES)})
+    names = ("raw_envelopes", *STAR_TABLES)
+    return by_table({name: row_counts(row_count=read_table(spark, data_dir, name)) for name in names})
 
 
 def warehouse_readiness(spark: SparkSession, data_dir: str) -> DataFrame:

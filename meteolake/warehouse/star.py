@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteolake.operators.balance import lookup
-from meteolake.operators.frames import empty_frame, one_row, row_count
+from meteolake.operators.frames import empty_frame, row_counts
 from meteolake.operators.rows import nan_to_null
 from meteolake.sources.dataset import TABLES, find_table, read_table, read_tables
 from meteolake.sources.scratch import materialise
@@ -69,17 +69,14 @@ class Star:
 
     def readings(self) -> DataFrame:
         """The facts that match both dimensions, with the columns of both and NaN as null."""
-        return self.with_condition(self.with_city(nan_to_null(self.facts)))
+        return nan_to_null(self.with_condition(self.with_city(self.facts)))
 
     def readiness(self) -> DataFrame:
         """One row: how many tables are missing, how much the warehouse holds, and whether it can serve reports."""
-        counts = one_row(
-            self.facts.sparkSession,
-            missing_tables=F.lit(len(self.missing)),
-            readings=row_count(None if self.missing else self.readings()),
-            cities=row_count(None if self.missing else self.cities),
-        )
-        return counts.withColumn("ready", F.col("readings") > 0)
+        served = {"readings": self.readings(), "cities": self.cities}
+        counts = row_counts(**{name: rows.where(F.lit(not self.missing)) for name, rows in served.items()})
+        missing_tables = F.lit(len(self.missing)).alias("missing_tables")
+        return counts.select(missing_tables, *served, (F.col("readings") > 0).alias("ready"))
 
     def check_readiness(self) -> DataFrame | None:
         """Log the size of the warehouse and give its stored `readiness`; or warn and give None if it is not ready."""

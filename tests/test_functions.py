@@ -69,7 +69,8 @@ def test_literals_and_the_clock_are_utc(spark):
 
 def test_labels_and_rounding_agree_with_python_and_numpy(spark):
     chance = random.Random(0)
-    values = [0.25, 0.35, -0.04, 0.125, 1.015, 12345.65, *(chance.randrange(-9999, 99999) / 1000 for _ in range(3000))]
+    values = [0.25, 0.35, -0.04, 0.125, 1.015, 12345678.65, float("inf")]
+    values += [chance.randrange(-9999, 99999) / 1000 for _ in range(3000)]
     assert apply(spark, labels.celsius, values, "double") == [f"{value:.1f}°C" for value in values]
     assert apply(spark, lambda value: labels.all_decimals(value, ""), values, "double") == list(map(str, values))
     assert apply(spark, lambda value: labels.rounded(value, 2), values, "double") == np.round(values, 2).tolist()

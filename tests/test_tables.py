@@ -83,6 +83,14 @@ def test_a_copy_never_changes_its_source(spark, table, tmp_path):
     assert {path: path.read_bytes() for path in source.rglob("*.parquet")} == contents
 
 
+def test_superseded_folders_are_listed_but_kept(spark, table):
+    (old_file,) = table.append(at_hours(spark, 1)).inputFiles()
+    assert table.superseded() == []
+    table.replace(at_hours(spark, 2))
+    (folder,) = table.superseded()
+    assert folder in old_file and files.exists(spark, old_file)
+
+
 def test_a_table_can_be_moved(spark, table, tmp_path):
     table.append(at_hours(spark, 1))
     moved = Path(table.path).rename(tmp_path / "moved")

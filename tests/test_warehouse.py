@@ -52,6 +52,13 @@ def test_without_a_raw_table_a_load_warns_and_writes_nothing(warehouse, caplog):
     assert not Path(warehouse.root).exists()
 
 
+@pytest.mark.parametrize("query", [queries.warehouse_load, queries.warehouse_first_load])
+def test_the_load_queries_survive_a_missing_raw_table(spark, tmp_path, caplog, query):
+    result = query(spark, write_dataset(tmp_path, raw_envelopes=None))
+    assert "no raw table" in caplog.text
+    assert all(row[1:] == (0, 0, 0) for row in rows(result))
+
+
 def test_a_stored_reading_is_never_updated_and_a_late_one_never_refused(spark, warehouse):
     load(warehouse, frame(spark, "raw_envelopes", [poll(1, 1, main={"temp": 1})]))
     load(warehouse, frame(spark, "raw_envelopes", [poll(1, 1, main={"temp": 2}), poll(1, -9000, main={"temp": 3})]))
