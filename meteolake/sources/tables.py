@@ -177,12 +177,20 @@ class Table(CommitLog):
 
     def append(self, rows: DataFrame, progress: Mapping | None = None) -> DataFrame:
         """Add rows without touching the stored ones, and return them as written."""
+        return self.prepare_append(rows, progress)()
+
+    def prepare_append(self, rows: DataFrame, progress: Mapping | None = None) -> Callable[[], DataFrame]:
+        """Write rows out of readers' sight, and return the function that completes their `append`."""
         head = self.head()
         written = self._write(rows)
         if not self.layout and self._scan(written).isEmpty():
             written = {}
-        self._commit(head, head.paths | written, progress)
-        return self._scan(written)
+
+        def commit() -> DataFrame:
+            self._commit(head, head.paths | written, progress)
+            return self._scan(written)
+
+        return commit
 
     def append_unseen(self, rows: DataFrame, key: str) -> DataFrame:
         """Append the rows whose key is not stored yet, so that appending them again changes nothing."""

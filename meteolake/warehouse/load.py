@@ -35,14 +35,13 @@ log = logging.getLogger(__name__)
 _CAUGHT_UP_TO = "caught_up_to"
 
 
-def append_facts(facts: Table, envelopes: DataFrame, progress: Mapping | None = None) -> DataFrame:
-    """Append each unseen reading in valid envelopes once, however late it is, and return the appended rows."""
-    stored = facts.read_days(distinct_days(envelopes, "updated_at"))
-    return facts.append(unseen_facts(envelopes, stored), progress)
+def facts_to_append(facts: Table, envelopes: DataFrame) -> DataFrame:
+    """Each reading in valid envelopes that a fact table lacks, once, however late it is."""
+    return unseen_facts(envelopes, facts.read_days(distinct_days(envelopes, "updated_at")))
 
 
-def prepare_for_facts(warehouse: Warehouse, parsed: DataFrame) -> None:
-    """The first half of a load: upsert both dimensions and set the invalid envelopes aside."""
+def load_dimensions_and_rejects(warehouse: Warehouse, parsed: DataFrame) -> None:
+    """Upsert both dimensions and set the invalid envelopes aside."""
     dimensions = (warehouse.cities, warehouse.conditions)
     upserts = [partial(upsert, table, newest_versions(valid(parsed), table.schema)) for table in dimensions]
     set_aside = partial(warehouse.rejects.append_unseen, rejected(parsed), ENVELOPE_ID)
@@ -51,8 +50,14 @@ def prepare_for_facts(warehouse: Warehouse, parsed: DataFrame) -> None:
 
 def load_parsed(warehouse: Warehouse, parsed: DataFrame) -> None:
     """Load one batch of parsed envelopes, which is read several times and so should be stored."""
-    prepare_for_facts(warehouse, parsed)
-    append_facts(warehouse.facts, valid(parsed))
+    commit_facts, _ = run_together(
+        warehouse.spark,
+        [
+            lambda: warehouse.facts.prepare_append(facts_to_append(warehouse.facts, valid(parsed))),
+            lambda: load_dimensions_and_rejects(warehouse, parsed),
+        ],
+    )
+    commit_facts()
 
 
 @tidy()
@@ -79,10 +84,11 @@ def catch_up(warehouse: Warehouse, raw: DataFrame, before_facts: Callable[[date]
     parsed = materialise(parse_for_loading(raw).withColumn("sync_day", sync_day), "parsed", partition_by="sync_day")
     for day, last_emitted in batches:
         batch = parsed.where(F.col("sync_day") == day)
-        prepare_for_facts(warehouse, batch)
+        load_dimensions_and_rejects(warehouse, batch)
         if before_facts:
             before_facts(day)
-        append_facts(warehouse.facts, valid(batch), {_CAUGHT_UP_TO: last_emitted.isoformat()})
+        progress = {_CAUGHT_UP_TO: last_emitted.isoformat()}
+        warehouse.facts.append(facts_to_append(warehouse.facts, valid(batch)), progress)
 
 
 def by_table(lines: Mapping[str, DataFrame]) -> DataFrame:

@@ -19,7 +19,7 @@ from meteolake.warehouse.compaction import compact
 from meteolake.warehouse.daily_summary import DailySummary
 from meteolake.warehouse.dimensions import upserted
 from meteolake.warehouse.envelopes import read_valid_envelopes
-from meteolake.warehouse.load import append_facts, by_table, catch_up, load, load_and_count, quarantine
+from meteolake.warehouse.load import by_table, catch_up, facts_to_append, load, load_and_count, quarantine
 from meteolake.warehouse.star import STAR_TABLES, Star, read_readings
 from meteolake.warehouse.store import Warehouse
 
@@ -81,7 +81,7 @@ def new_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _append_raw_readings(warehouse: Warehouse, data_dir: str) -> DataFrame:
     readings = read_valid_envelopes(warehouse.spark, data_dir).select(*READING_COLUMNS, *envelopes.EMIT_ORDER)
-    return append_facts(warehouse.facts, materialise(readings, "readings"))
+    return warehouse.facts.append(facts_to_append(warehouse.facts, materialise(readings, "readings")))
 
 
 def fact_append(spark: SparkSession, data_dir: str) -> DataFrame:

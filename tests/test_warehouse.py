@@ -65,6 +65,16 @@ def test_a_stored_reading_is_never_updated_and_a_late_one_never_refused(spark, w
     assert rows(warehouse.facts.read(), "updated_at", "temperature") == [(at(-9000), 3.0), (at(1), 1.0)]
 
 
+def test_no_fact_appears_if_a_dimension_cannot_be_written(spark, warehouse, monkeypatch):
+    def fail(_):
+        raise OSError("disk full")
+
+    monkeypatch.setattr(warehouse.cities, "replace", fail)
+    with pytest.raises(OSError):
+        load(warehouse, frame(spark, "raw_envelopes", [poll(1, 1)]))
+    assert not warehouse.facts.exists()
+
+
 def test_a_catch_up_that_stops_midway_ends_like_one_that_does_not(spark, warehouse, tmp_path):
     raw = frame(spark, "raw_envelopes", [poll(1, 5, 6, name="Newer"), poll(1, 4, 30, name="Later"), poll(2, 29, 30)])
     days = []
