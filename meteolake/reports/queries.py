@@ -100,5 +100,5 @@ def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_measure_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each city's typical and extreme values of the alert measures, to judge the fixed limits against."""
+    """Estimate each city's typical and extreme values of the alert measures, to compare with the fixed limits."""
     return distributions.measure_percentiles(read_readings(spark, data_dir))

@@ -119,7 +119,7 @@ def load_and_count(warehouse: Warehouse, raw: DataFrame | None) -> DataFrame:
 @tidy()
 def quarantine(raw: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Publish the `valid` envelopes apart from the `rejects`, each of which appears once with its `copies`."""
-    judged = materialise(parse_envelopes(raw).select(REJECTS.names), "judged")
-    rejects = rejected(judged).groupBy(REJECTS.names).agg(F.count("*").alias("copies"))
-    tables = {"valid": valid(judged).select(raw.columns), "rejects": rejects}
+    checked = materialise(parse_envelopes(raw).select(REJECTS.names), "checked")
+    rejects = rejected(checked).groupBy(REJECTS.names).agg(F.count("*").alias("copies"))
+    tables = {"valid": valid(checked).select(raw.columns), "rejects": rejects}
     return Publication(raw.sparkSession, folder).publish(tables)
