@@ -5,13 +5,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meteolake.operators.frames import unused_name
 from meteolake.sources.scratch import materialise
 
 # The largest table that is broadcast, as compressed Parquet. In memory it takes several times as much.
 BROADCAST_BYTES = 32 * 2**20
-# A join key with more rows than this is salted, for at most this many keys.
+# Join keys are hashed to this many slots, and the keys of a slot are salted if one has more rows than suit a task.
 ROWS_PER_TASK = 2_000_000
-SALTED_KEYS = 10_000
+KEY_SLOTS = 2**18
 STREAM_SALTS = 16
 
 # Less than the first is not worth a task. With more than the second for every core, Spark splits the input itself.
@@ -57,30 +58,30 @@ def spread(frame: DataFrame) -> DataFrame:
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a table that has few rows per key: `inner`, `left`, `left_semi` or `left_anti`.
 
-    A small table is broadcast. Beyond that size the join shuffles, and any key with more rows than suit one task is
+    A small table is broadcast. Beyond that size the join shuffles, and every key with more rows than suit one task is
     salted: its rows are dealt out over as many tasks as they need, each of which gets a copy of the key's table rows.
     """
     if is_small(table):
         return rows.join(F.broadcast(table), list(keys), how)
 
-    with_tasks = _task_counter(rows, keys)
-    # The partition number also parts identical rows, and unlike a random salt it is the same when a task is retried.
-    salted = with_tasks(rows).withColumn("_salt", F.spark_partition_id() % F.col("_tasks")).drop("_tasks")
-    copies = with_tasks(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_tasks") - 1))).drop("_tasks")
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    salt, tasks = unused_name("salt", rows, table), unused_name("tasks", rows, table)
+    with_tasks = _task_counter(rows, keys, tasks, unused_name("slot", rows, table))
+    # A running number also parts identical rows that lie together. A stream has none, so there the content decides.
+    row_id = F.xxhash64(*rows.columns) if rows.isStreaming else F.xxhash64(F.monotonically_increasing_id())
+    salted = with_tasks(rows).withColumn(salt, F.pmod(row_id, tasks)).drop(tasks)
+    copies = with_tasks(table).withColumn(salt, F.explode(F.sequence(F.lit(0), F.col(tasks) - 1))).drop(tasks)
+    return salted.join(copies, [*keys, salt], how).drop(salt)
 
 
-def _task_counter(rows: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    """A function that adds to either side of a join the number of `_tasks` each key needs.
+def _task_counter(rows: DataFrame, keys: Sequence[str], tasks: str, slot: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds to either side of a join the number of `tasks` each key needs.
 
-    Finding out takes one pass over the key columns of `rows`. A stream cannot be counted ahead, so there every key
-    gets the same number.
+    Finding out takes one pass over the key columns of `rows`. The needs are broadcast per slot, not per key, which
+    bounds their size however many keys are hot. A stream cannot be counted ahead, so there every key gets the same.
     """
     if rows.isStreaming:
-        return lambda side: side.withColumn("_tasks", F.lit(STREAM_SALTS))
-    key = F.struct(*keys)
-    needs = rows.groupBy(key.alias("_hot_key")).agg(F.ceil(F.count("*") / ROWS_PER_TASK).cast("int").alias("_tasks"))
-    # The limit bounds the broadcast. A key beyond it is joined whole, just without salt.
-    hot = materialise(needs.where(F.col("_tasks") > 1).orderBy(F.desc("_tasks")).limit(SALTED_KEYS), "hot-keys")
-    is_hot = key == F.col("_hot_key")
-    return lambda side: side.join(F.broadcast(hot), is_hot, "left").drop("_hot_key").fillna({"_tasks": 1})
+        return lambda side: side.withColumn(tasks, F.lit(STREAM_SALTS).cast("long"))
+    key_slot = F.pmod(F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys]), KEY_SLOTS)
+    needs = rows.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_TASK).alias(tasks)).where(F.col(tasks) > 1)
+    hot = materialise(needs.groupBy(key_slot.alias(slot)).agg(F.max(tasks).alias(tasks)), "hot-keys")
+    return lambda side: side.join(F.broadcast(hot), key_slot == F.col(slot), "left").drop(slot).fillna({tasks: 1})

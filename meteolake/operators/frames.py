@@ -12,6 +12,15 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select([F.lit(None).cast(column.dataType).alias(column.name) for column in schema]).limit(0)
 
 
+def unused_name(stem: str, *frames: DataFrame) -> str:
+    """A name for a working column that none of the frames has."""
+    taken = {name.lower() for frame in frames for name in frame.columns}
+    name = f"_{stem}"
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def row_counts(**frames: DataFrame) -> DataFrame:
     """One row with the number of rows in each frame, under its keyword."""
     counts = {name: frame.agg(F.count("*").alias(name)) for name, frame in frames.items()}

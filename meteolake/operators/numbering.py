@@ -16,6 +16,11 @@ from meteolake.sources.scratch import materialise
 _FILE_NAME = r"^part-(\d+)-.*[-.]c(\d+)\."
 
 
+def file_order(file_name: Column) -> list[Column]:
+    """Sort keys that put the files of one write into the order of their rows."""
+    return [F.regexp_extract(file_name, _FILE_NAME, part).cast("long") for part in (1, 2)]
+
+
 def number_rows(frame: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add `position`, counted from 1 within each group, and `group_size`. Null is a group value like any other.
 
@@ -35,10 +40,9 @@ def number_sorted_files(stored: DataFrame, groups: Sequence[str] = ()) -> DataFr
 
     # These windows see one row per file of a group.
     group = Window.partitionBy([F.col("_slice")[name] for name in groups])
-    file_order = [F.regexp_extract("_slice._file", _FILE_NAME, part).cast("long") for part in (1, 2)]
     offsets = slices.select(
         "_slice",
-        (F.sum("rows").over(group.orderBy(*file_order)) - F.col("last_index")).alias("_offset"),
+        (F.sum("rows").over(group.orderBy(*file_order(F.col("_slice._file")))) - F.col("last_index")).alias("_offset"),
         F.sum("rows").over(group).alias("group_size"),
     )
     numbered = rows.join(broadcast_if_small(measured(offsets, "offsets")), "_slice")

@@ -31,13 +31,15 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark)}/meteolake-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
-def materialise(frame: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
+def materialise(
+    frame: DataFrame, label: str, partition_by: str | None = None, compression: str | None = None
+) -> DataFrame:
     """Write `frame` to scratch space and read it back.
 
     This cuts its lineage, lets several consumers read just the columns they need, and gives it a known size.
     """
     folder = scratch_folder(frame.sparkSession, label)
-    frame.write.parquet(folder, partitionBy=partition_by)
+    frame.write.parquet(folder, partitionBy=partition_by, compression=compression)
     if clean_up := _clean_up.get():
         clean_up.callback(files.remove, frame.sparkSession, folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
