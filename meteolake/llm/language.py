@@ -6,6 +6,7 @@ relative frequency there, counted from the floor at which all rarer and unseen f
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 
 from meteolake.llm.chunks import Columns, map_chunks, with_computed
 from meteolake.llm.corpus import whole_text
-from meteolake.llm.ragged import owners_of, ranges
-from meteolake.llm.words import hash_strings, plain_words
+from meteolake.llm.ragged import flat_bytes, offsets_of, owners_of, ranges
+from meteolake.llm.words import group_equal, hash_spans, plain_words
 from meteolake.operators.balance import lookup, spread
 from meteolake.sources.scratch import materialise, tidy
 
@@ -38,7 +39,8 @@ class _Gains:
 
     def mean(self, hashes: np.ndarray, owners: np.ndarray, shape: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
         """Each owner's mean gain per language over its known features, and whether it has any."""
-        first, end = (np.searchsorted(self.hashes, hashes, side) for side in ("left", "right"))
+        groups, members = group_equal(hashes)
+        first, end = (np.searchsorted(self.hashes, hashes[members], side)[groups] for side in ("left", "right"))
         entries = ranges(first, end - first)
         cells = np.repeat(owners, end - first) * shape[1] + self.languages[entries]
         sums = np.bincount(cells, self.gains[entries], shape[0] * shape[1]).reshape(shape)
@@ -84,23 +86,43 @@ def _feature_counts(documents: DataFrame, longest_ngram: int) -> DataFrame:
     labelled = spread(documents.where(F.col("lang").isNotNull())).select(whole_text(), F.col("lang").cast("string"))
     words = map_chunks(labelled, _count_words, "lang string, word string, count long")
     words = words.groupBy("lang", "word").agg(F.sum("count").alias("count"))
-    words = words.select("*", F.split(F.concat(F.lit(" "), "word", F.lit(" ")), "").alias("letters"))
-    orders = words.withColumn("order", F.explode(F.sequence(F.lit(0), F.least(F.size("letters"), F.lit(longest_ngram)))))
-    order = F.col("order")
-    ngrams = F.transform(
-        F.sequence(F.lit(0), F.size("letters") - order),
-        lambda start: F.concat_ws("", *[F.when(order > at, F.get("letters", start + at)) for at in range(longest_ngram)]),
-    )
-    features = orders.withColumn("feature", F.explode(F.when(order == _WORDS, F.array("word")).otherwise(ngrams)))
-    return features.groupBy("lang", "order", F.xxhash64("feature").alias("hash")).agg(F.sum("count").alias("count"))
+    count_features = partial(_count_features, longest_ngram=longest_ngram)
+    features = map_chunks(words, count_features, "lang string, order int, hash long, count long")
+    return features.groupBy("lang", "order", "hash").agg(F.sum("count").alias("count"))
 
 
 def _count_words(chunks: Iterator[list[pa.Array]]) -> Iterator[Columns]:
     for texts, languages in chunks:
-        words, languages = plain_words(texts, digits=False), languages.dictionary_encode()
-        spoken = np.repeat(languages.indices.to_numpy().astype(np.int64), words.lengths)
-        pairs, counts = np.unique(spoken << 32 | words.codes, return_counts=True)
-        yield languages.dictionary.take(pairs >> 32), words.distinct.take(pairs & 0xFFFFFFFF), counts
+        words = plain_words(texts, digits=False)
+        owners = owners_of(words.lengths)
+        groups, members = _group_by_language(words.hashes(), languages, owners)
+        yield languages.take(owners[members]), words.spell(members), np.bincount(groups)
+
+
+def _count_features(chunks: Iterator[list[pa.Array]], longest_ngram: int) -> Iterator[Columns]:
+    for languages, words, counts in chunks:
+        for order in range(longest_ngram + 1):
+            hashes, owners = _features(words, order)
+            groups, members = _group_by_language(hashes, languages, owners)
+            totals = np.bincount(groups, counts.to_numpy()[owners]).astype(np.int64)
+            yield languages.take(owners[members]), np.full(len(members), order), hashes[members].view(np.int64), totals
+
+
+def _group_by_language(hashes: np.ndarray, languages: pa.Array, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return group_equal(hashes + languages.dictionary_encode().indices.to_numpy().astype(np.uint64)[owners])
+
+
+def _features(words: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of some words' features of one order, and the word to which each belongs."""
+    if order == _WORDS:
+        content, offsets = flat_bytes(words)
+        return hash_spans(content, offsets[:-1], offsets[1:]), np.arange(len(words))
+    content, _ = flat_bytes(pc.binary_join_element_wise("", words.cast(pa.string()), "", " "))
+    characters = np.append(np.flatnonzero(content & 0xC0 != 0x80), len(content))
+    lengths = pc.utf8_length(words).to_numpy() + 2
+    counts = np.maximum(lengths - order + 1, 0)
+    firsts = ranges(offsets_of(lengths)[:-1], counts)
+    return hash_spans(content, characters[firsts], characters[firsts + order]), owners_of(counts)
 
 
 def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -117,9 +139,10 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     def identify(texts: pa.Array) -> Columns:
         words = plain_words(texts, digits=False)
-        gains = _word_gains(words.distinct, [_Gains(*order) for order in orders.value], len(languages))
+        groups, members = group_equal(words.hashes())
+        gains = _word_gains(words.spell(members), [_Gains(*order) for order in orders.value], len(languages))
         owners = owners_of(words.lengths)
-        sums = np.stack([np.bincount(owners, column[words.codes], len(texts)) for column in gains.T.copy()], axis=1)
+        sums = np.stack([np.bincount(owners, column[groups], len(texts)) for column in gains.T.copy()], axis=1)
         chance = 1 / np.exp(sums - sums.max(axis=1, keepdims=True)).sum(axis=1)
         has_letter = pc.match_substring_regex(texts, r"\pL")
         best = pa.array(languages).take(sums.argmax(axis=1))
@@ -130,12 +153,8 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 def _word_gains(words: pa.Array, orders: list[_Gains], languages: int) -> np.ndarray:
     """Each word's gain per language: its own if any language knows it, or else that of its longest known n-grams."""
-    gains, known = orders[_WORDS].mean(hash_strings(words), np.arange(len(words)), (len(words), languages))
-    unknown = np.flatnonzero(~known)
-    for order in range(len(orders) - 1, _WORDS, -1):
-        padded = [f" {word} " for word in words.take(unknown).to_pylist()]
-        hashes = hash_strings(word[at : at + order] for word in padded for at in range(len(word) - order + 1))
-        owners = owners_of(np.array([max(len(word) - order + 1, 0) for word in padded], np.int64))
-        gains[unknown], known = orders[order].mean(hashes, owners, (len(unknown), languages))
+    gains, unknown = np.zeros((len(words), languages)), np.arange(len(words))
+    for order in (_WORDS, *range(len(orders) - 1, _WORDS, -1)):
+        gains[unknown], known = orders[order].mean(*_features(words.take(unknown), order), (len(unknown), languages))
         unknown = unknown[~known]
     return gains

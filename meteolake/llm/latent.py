@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame
 
 from meteolake.llm.chunks import sum_over_chunks
 from meteolake.llm.ragged import offsets_of, owners_of, ranges, starts_run
-from meteolake.llm.words import hash_strings, plain_words
+from meteolake.llm.words import plain_words
 
-# Words are hashed to terms below this number. Term 0 pads short passages and has no weight.
-TERMS = 2**20
+# Words are hashed to terms of this many bits. Term 0 pads short passages and has no weight.
+_TERM_BITS = 20
+TERMS = 2**_TERM_BITS
 OVERSAMPLING = 16
 # All benchmark passages together weigh this many times as much as those of the corpus, however many these are.
 BENCHMARK_WEIGHT = 4
@@ -52,7 +53,7 @@ class Vectors(NamedTuple):
 def terms_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The terms of all texts in reading order, and how many each has. Case and punctuation make no difference."""
     words = plain_words(texts, digits=True)
-    return (hash_strings(words.distinct) % np.uint64(TERMS - 1) + 1).astype(np.int32)[words.codes], words.lengths
+    return np.maximum((words.hashes() >> np.uint64(64 - _TERM_BITS)).astype(np.int32), 1), words.lengths
 
 
 def cut_passages(terms: np.ndarray, lengths: np.ndarray, width: int, stride: int) -> Passages:

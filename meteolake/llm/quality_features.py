@@ -2,8 +2,8 @@
 
 They come in families, each with its own range of feature numbers:
 
-- words and pairs of words, in lower case;
-- runs of one to three word *shapes*: a word's case, length, final mark, and whether it echoes an earlier word;
+- words and pairs of words, as they are written;
+- runs of one to three word *shapes*: a word's case, length, final mark, and whether it repeats the word before;
 - the order of magnitude of the text's length and of its number of distinct words.
 
 Each n-gram of shapes also says whether it is rare, common or dominant in the text, since one shouted word is harmless
@@ -12,10 +12,9 @@ but a text of them is not.
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from meteolake.llm.ragged import flat_bytes, owners_of, starts_run
-from meteolake.llm.words import hash_strings, split_on_space
+from meteolake.llm.ragged import owners_of, starts_run
+from meteolake.llm.words import Words, split_on_space
 
 _FAMILY_BITS = (19, 17, 10)
 FAMILY_STARTS = np.cumsum([0, *(2**bits for bits in _FAMILY_BITS)])
@@ -29,8 +28,8 @@ def indicators(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct features of all texts, as the text that has each and its feature number, sorted by both."""
     words = split_on_space(texts)
     owners = owners_of(words.lengths)
-    spellings = hash_strings(pc.utf8_lower(words.distinct)).astype(np.uint32)[words.codes]
-    shapes = _shapes(words.distinct)[words.codes]
+    spellings = words.hashes().astype(np.uint32)
+    shapes = _shapes(words)
     shapes[1:] += (spellings[1:] == spellings[:-1]) & (owners[1:] == owners[:-1])
 
     singles, pairs = (_distinct(_keys(*ngrams, family=0)) for ngrams in _ngrams(owners, spellings, 2))
@@ -46,17 +45,15 @@ def indicators(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return keys >> 32, keys.astype(np.int32)
 
 
-def _shapes(words: pa.Array) -> np.ndarray:
-    """A number for each word's look, whose lowest bit is left free."""
-    content, offsets = flat_bytes(words)
-    marks = bytes(
-        ord("0") if chr(byte) in "0123456789" else ord("a") if byte > 127 or chr(byte).isalpha() else byte
-        for byte in range(256)
-    )
-    final_mark = np.frombuffer(marks, np.uint8)[content[offsets[1:] - 1]].astype(np.uint32)
-    length = np.log2(pc.utf8_length(words).to_numpy()).astype(np.uint32)
-    upper, lower = (test(words).cast(pa.uint32()).to_numpy() for test in (pc.utf8_is_upper, pc.utf8_is_lower))
-    return length << 11 | final_mark << 3 | upper << 2 | lower << 1
+def _shapes(words: Words) -> np.ndarray:
+    """A number for each word's length and the classes of its first, middle and last byte. Its lowest bit is free."""
+    classes = np.arange(256, dtype=np.uint32)
+    for first, last in ("09", "AZ", "az"):
+        classes[ord(first) : ord(last) + 1] = ord(first)
+    classes[128:] = ord("a")
+    sizes = words.ends - words.starts
+    first, middle, last = (classes[words.content[at]] for at in (words.starts, words.starts + sizes // 2, words.ends - 1))
+    return np.log2(sizes, dtype=np.float32).astype(np.uint32) << 22 | first << 15 | middle << 8 | last << 1
 
 
 def _extend(hashes: np.ndarray, values: np.ndarray) -> np.ndarray:

@@ -37,7 +37,7 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def from_flat_bytes(content: np.ndarray | bytes, offsets: np.ndarray, text: bool = False) -> pa.Array:
+def from_flat_bytes(content: np.ndarray | bytes | bytearray, offsets: np.ndarray, text: bool = False) -> pa.Array:
     """The inverse of `flat_bytes`."""
-    buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(content)]
+    buffers = [None, pa.py_buffer(np.ascontiguousarray(offsets, np.int64)), pa.py_buffer(content)]
     return pa.Array.from_buffers(pa.large_string() if text else pa.large_binary(), len(offsets) - 1, buffers)

@@ -8,6 +8,7 @@ A fingerprint lists all anchors of a text in order, in Base64: four bytes of has
 """
 
 import base64
+import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from meteolake.llm.chunks import Columns, with_computed
 from meteolake.llm.corpus import whole_text
 from meteolake.llm.ragged import offsets_of, starts_run
-from meteolake.llm.words import hash_strings, scramble
+from meteolake.llm.words import scramble
 from meteolake.operators.balance import spread
 
 ANCHOR = np.dtype([("hash", "<u4"), ("step", "u1")])
@@ -79,7 +80,7 @@ class Syncmers:
                 found["step"][first] = positions[first] - start
                 result.append(found[first:beyond])
             else:
-                result.append(np.array([(hash_strings([text])[0] & 0xFFFFFFFF, 0)] if text else [], ANCHOR))
+                result.append(np.array([(zlib.crc32(text.encode()), 0)] if text else [], ANCHOR))
         return result
 
 

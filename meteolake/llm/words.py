@@ -1,61 +1,105 @@
-"""The words of a chunk of texts, dictionary-encoded so that costly work is done once per distinct word."""
+"""Finding and hashing the words of a chunk of texts, on its bytes and without making a string of any."""
 
-from collections.abc import Iterable
+import unicodedata
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
 
-from meteolake.llm.ragged import flat_bytes, from_flat_bytes
+from meteolake.llm.ragged import flat_bytes, from_flat_bytes, ranges
 
-# The seed of Spark's `xxhash64`.
-_SEED = 42
 # The multipliers of the SplitMix64 finaliser.
 _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
+_FIRST_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 
 class Words(NamedTuple):
-    """`codes` has all words in reading order, as positions in `distinct`. Text i owns the next `lengths[i]` of them."""
+    """All words in reading order, as `starts` and `ends` in `content`. Text i owns the next `lengths[i]` of them."""
 
-    distinct: pa.Array
-    codes: np.ndarray
+    content: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
     lengths: np.ndarray
 
+    def hashes(self) -> np.ndarray:
+        """The `hash_spans` of all words."""
+        return hash_spans(self.content, self.starts, self.ends)
+
+    def spell(self, positions: np.ndarray) -> pa.Array:
+        """Some of the words as strings."""
+        bounds = np.append(np.stack([self.starts, self.ends], axis=1), len(self.content))
+        return from_flat_bytes(self.content, bounds, text=True).take(2 * positions)
+
 
 def split_on_space(texts: pa.Array) -> Words:
-    """The runs of characters between ASCII white space, as they are written."""
-    lists = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts))
-    words, lengths = lists.flatten(), lists.value_lengths().to_numpy()
-    # Splitting a blank text leaves one empty word.
-    real = pc.binary_length(words).to_numpy() > 0
-    encoded = (words if real.all() else words.filter(real)).dictionary_encode()
-    return Words(encoded.dictionary, encoded.indices.to_numpy(), lengths * real[np.cumsum(lengths) - 1])
+    """The runs of characters between ASCII spaces and control characters, as they are written."""
+    return _split(*flat_bytes(texts))
 
 
 def plain_words(texts: pa.Array, digits: bool) -> Words:
-    """The runs of letters, combining marks and optionally `digits`, in lower case. `distinct` may repeat a word."""
-    kept = r"\pL\pM\pN" if digits else r"\pL\pM"
-    # The regular expression is slow for each match, so the frequent ASCII separators are left to a byte table.
-    content, offsets = flat_bytes(pc.replace_substring_regex(texts, rf"[^\x00-\x7f{kept}]+", " "))
-    is_kept = bytes.isalnum if digits else bytes.isalpha
-    table = bytes(byte if byte > 127 or is_kept(bytes([byte])) else ord(" ") for byte in range(256)).lower()
-    words = split_on_space(from_flat_bytes(content.tobytes().translate(table), offsets, text=True))
-    return words._replace(distinct=pc.utf8_lower(words.distinct))
+    """The runs of letters, combining marks and optionally `digits`, in lower case."""
+    content, offsets = flat_bytes(texts)
+    return _split(_fold(content, "LMN" if digits else "LM"), offsets)
+
+
+def _split(content: np.ndarray, offsets: np.ndarray) -> Words:
+    inside = np.zeros(len(content) + 2, bool)
+    np.greater(content, ord(" "), out=inside[1:-1])
+    before, after = inside[:-1], inside[1:]
+    opens, closes = after > before, before > after
+    opens[offsets], closes[offsets] = after[offsets], before[offsets]
+    starts = np.flatnonzero(opens)
+    return Words(content, starts, np.flatnonzero(closes), np.diff(starts.searchsorted(offsets)))
+
 
+def _fold(content: np.ndarray, categories: str) -> np.ndarray:
+    """Blank the characters outside some Unicode categories, and lower the rest where that keeps their size in bytes."""
 
-def hash_strings(strings: pa.Array | Iterable[str]) -> np.ndarray:
-    """What Spark's `xxhash64` gives for each string, as unsigned numbers."""
-    if isinstance(strings, pa.Array):
-        encoded = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    else:
-        encoded = map(str.encode, strings)
-    return np.array([xxhash.xxh64_intdigest(value, _SEED) for value in encoded], np.uint64)
+    def folded(character: bytes) -> bytes:
+        if unicodedata.category(character.decode())[0] not in categories:
+            return b" " * len(character)
+        lower = character.decode().lower().encode()
+        return lower if len(lower) == len(character) else character
+
+    table = b"".join(folded(bytes([byte])) for byte in range(128)) + bytes(range(128, 256))
+    result = np.frombuffer(bytearray(content).translate(table), np.uint8)
+    leads = np.flatnonzero(content >= 0xC0)
+    sizes = 2 + (content[leads] >= 0xE0) + (content[leads] >= 0xF0)
+    for size in (2, 3, 4):
+        if len(places := leads[sizes == size]):
+            characters = np.ndarray(len(result) - size + 1, f"V{size}", result, strides=(1,))
+            found = from_flat_bytes(characters[places].tobytes(), size * np.arange(len(places) + 1)).dictionary_encode()
+            replacements = np.frombuffer(b"".join(map(folded, found.dictionary.to_pylist())), characters.dtype)
+            characters[places] = replacements[found.indices.to_numpy()]
+    return result
+
+
+def hash_spans(content: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """An unsigned 64-bit hash of all bytes of each span, which are read eight at a time."""
+    eights = np.ndarray(len(content) + 1, "<u8", np.append(content, np.zeros(8, np.uint8)), strides=(1,))
+    sizes = ends - starts
+    hashes = eights[starts] & _FIRST_BYTES.take(sizes, mode="clip")
+    longer = np.flatnonzero(sizes > 8)
+    further = (sizes[longer] - 1) // 8
+    skipped, owners = 8 * ranges(1, further), np.repeat(longer, further)
+    rest = eights[starts[owners] + skipped] & _FIRST_BYTES.take(sizes[owners] - skipped, mode="clip")
+    np.add.at(hashes, owners, scramble(rest + skipped.view(np.uint64) * _MIXERS[0]))
+    return scramble(hashes)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mapping of unsigned 64-bit numbers, in which every bit of the result depends on all bits."""
-    values = (values ^ (values >> np.uint64(30))) * _MIXERS[0]
-    values = (values ^ (values >> np.uint64(27))) * _MIXERS[1]
-    return values ^ (values >> np.uint64(31))
+    values = values ^ values >> np.uint64(30)
+    values *= _MIXERS[0]
+    values ^= values >> np.uint64(27)
+    values *= _MIXERS[1]
+    values ^= values >> np.uint64(31)
+    return values
+
+
+def group_equal(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each hash's group of equals, and the position of one member of each group."""
+    encoded = pa.array(hashes).dictionary_encode()
+    groups, members = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), np.int64)
+    members[groups] = np.arange(len(groups))
+    return groups, members
