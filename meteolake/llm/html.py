@@ -209,7 +209,7 @@ def _pass_points_up(text: str, box: _Element) -> None:
     ancestor = box.parent.box if box.tag in _PARAGRAPHS else box
     for share in _ANCESTOR_SHARES:
         ancestor.points += points * share
-        if not ancestor.parent:
+        if not ancestor.parent or ancestor is box.form:
             break
         ancestor = ancestor.parent.box
 
