@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meteolake.schemas import BIGINT, STRING, schema_of
+from meteolake.schemas import STRING, schema_of
 
 _STRICT_OPTIONS = {
     "allowSingleQuotes": "false",
@@ -17,6 +17,15 @@ _STRICT_OPTIONS = {
     "columnNameOfCorruptRecord": "fault",
 }
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_FLAT = rf'{_STRING}|[^"\[\]{{}}]++'
+# Values nested up to two deep are passed over in one step; of deeper ones, the outer brackets become pieces.
+_NESTED = rf"[\[{{](?:{_FLAT}|[\[{{](?:{_FLAT})*+[\]}}])*+[\]}}]"
+_PIECE = rf'(?:{_STRING}|[^"\[\]{{}},]++|{_NESTED})++|[\[\]{{}},]'
+_SPACE = " \t\n\r"
+# Strict JSON cannot hold this character unescaped.
+_SEPARATOR = "\x01"
+
 
 def _sealed(text: Column) -> Column:
     return F.concat(F.lit('{"pair":['), text, F.lit(',{"_seal":'), F.xxhash64(text).cast("string"), F.lit("}]}"))
@@ -29,12 +38,36 @@ def parse_value(text: Column) -> Column:
     return F.when(intact, F.try_variant_get(parsed, "$.pair[0]", "variant"))
 
 
-def parse_members(text: Column) -> Column:
-    """The top-level keys and values of a JSON object; null for any other text.
+def split_members(document: Column) -> Column:
+    """The top-level members of a valid JSON object, each as its source text `"key": value`.
 
-    The values are variants, which keep an explicit JSON null apart from an absent key.
+    Nothing is converted, so numbers of any size and all escapes stay as they were written.
     """
-    return F.try_variant_get(parse_value(text), "$", "map<string, variant>")
+
+    def take(so_far: Column, piece: Column) -> Column:
+        depth = so_far["depth"] + F.when(piece.isin("{", "["), 1).when(piece.isin("}", "]"), -1).otherwise(0)
+        marked = F.when((piece == ",") & (so_far["depth"] == 0), _SEPARATOR).otherwise(F.btrim(piece, F.lit(_SPACE)))
+        return F.struct(depth.alias("depth"), F.concat(so_far["text"], marked).alias("text"))
+
+    pieces = F.regexp_extract_all(F.regexp_extract(document, r"(?s)\{\s*+(.*)\}", 1), F.lit(_PIECE), 0)
+    separated = F.aggregate(pieces, F.struct(F.lit(0).alias("depth"), F.lit("").alias("text")), take)["text"]
+    return F.array_remove(F.split(separated, _SEPARATOR), "")
+
+
+def member_key(member: Column) -> Column:
+    """The key of one of `split_members`, with its escapes resolved."""
+    quoted = F.regexp_extract(member, _STRING, 0)
+    return F.when(quoted.contains("\\"), F.parse_json(quoted).cast("string")).otherwise(F.btrim(quoted, F.lit('"')))
+
+
+def member_value(member: Column) -> Column:
+    """The value of one of `split_members`, as JSON text."""
+    return F.regexp_replace(member, rf"\A{_STRING}\s*:\s*", "")
+
+
+def join_members(members: Column) -> Column:
+    """The inverse of `split_members`."""
+    return F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
 
 
 def parse_conforming(text: Column, schema: T.StructType) -> Column:
@@ -43,9 +76,10 @@ def parse_conforming(text: Column, schema: T.StructType) -> Column:
     This skips unwanted keys and is much the fastest parser, but it cannot tell broken JSON from a sound document
     that has, say, a quoted number.
     """
-    element = T.StructType([*schema, T.StructField("_seal", BIGINT)])
+    # Any value can be read as a string, so a document may have a `_seal` of its own.
+    element = T.StructType([*schema, T.StructField("_seal", STRING)])
     parsed = F.from_json(_sealed(text), schema_of(pair=T.ArrayType(element), fault=STRING), _STRICT_OPTIONS)
-    intact = parsed["fault"].isNull() & (F.get(parsed["pair"], 1)["_seal"] == F.xxhash64(text))
+    intact = parsed["fault"].isNull() & (F.get(parsed["pair"], 1)["_seal"] == F.xxhash64(text).cast("string"))
     return F.when(intact, F.get(parsed["pair"], 0))
 
 
@@ -68,8 +102,8 @@ def with_member(document: Column, key: str, text: Column) -> Column:
 
     If the key cannot be in the document, not even behind escapes, it is put in front without parsing anything.
     """
-    member = F.create_map(F.lit(key), text.cast("variant"))
-    others = F.map_filter(parse_members(document), lambda name, _: name != key)
-    opening, rest = F.rtrim(F.to_json(member), F.lit("}")), F.substr(document, F.instr(document, "{") + 1)
+    member = F.btrim(F.to_json(F.create_map(F.lit(key), text)), F.lit("{}"))
+    in_front = F.concat(F.lit("{"), member, F.lit(","), F.substr(document, F.instr(document, "{") + 1))
+    others = F.filter(split_members(document), lambda other: member_key(other) != key)
     absent = ~document.contains(key) & ~document.contains("\\")
-    return F.when(absent, F.concat(opening, F.lit(","), rest)).otherwise(F.to_json(F.map_concat(others, member)))
+    return F.when(absent, in_front).otherwise(join_members(F.array_prepend(others, member)))

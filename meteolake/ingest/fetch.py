@@ -23,7 +23,8 @@ def fetch_outcomes(location_lists: DataFrame, geocode_responses: DataFrame, weat
     """One row per list entry with its coordinates and current document, or the step at which it failed."""
     places = measured(first_matches(geocode_responses).select("city", "lat", "lon"), "places")
     documents = measured(current_documents(weather_responses), "documents")
-    located = lookup(list_entries(location_lists), places, ["city"], "left")
+    # One list may hold a large share of all entries.
+    located = lookup(list_entries(location_lists).hint("rebalance", "list_id", "position"), places, ["city"], "left")
     outcome = (
         F.when(F.col("lat").isNull(), "geocode_failed")
         .when(F.col("updated_at").isNull(), "weather_failed")

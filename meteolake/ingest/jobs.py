@@ -12,7 +12,7 @@ from meteolake.operators.balance import lookup, measured
 from meteolake.schemas import BIGINT, DOUBLE, INT, STRING, TIME, schema_of
 from meteolake.session import run_together
 from meteolake.sources.scratch import materialise, tidy
-from meteolake.sources.tables import Publication, Table
+from meteolake.sources.tables import MergedTable, Publication, Table
 
 INGEST_INPUTS = ("location_lists", "geocode_responses", "weather_responses")
 
@@ -43,9 +43,9 @@ def route_responses(responses: DataFrame, folder: str) -> dict[str, DataFrame]:
 
 
 @tidy()
-def upsert_staging(staging: Table, accepted_responses: DataFrame) -> DataFrame:
+def upsert_staging(staging: MergedTable, accepted_responses: DataFrame) -> DataFrame:
     """Merge responses into the staging table, creating it if absent, and return it as written."""
-    return staging.replace(merge_responses(staging.read(), materialise(contenders(accepted_responses), "contenders")))
+    return staging.replace(merge_responses(staging, materialise(contenders(accepted_responses), "contenders")))
 
 
 def run_ingest(

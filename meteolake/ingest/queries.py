@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteolake.documents import with_fields
+from meteolake.functions.strict_json import member_value
 from meteolake.ingest.fetch import current_documents, fetch_outcomes
 from meteolake.ingest.jobs import INGEST_INPUTS, route_responses, run_ingest, upsert_staging
 from meteolake.ingest.locations import first_matches, list_entries, resolve_names, resolved_coordinates
@@ -53,7 +54,7 @@ def staging_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all usable responses into staging, and show which version supplied each key of each document."""
     staging = staging_table(spark, scratch_folder(spark, "lake")).start_from(table_path(data_dir, "staged_documents"))
     merged = upsert_staging(staging, accepted(screen(read_table(spark, data_dir, "weather_responses"))))
-    return staged_fields(merged).select(
+    return staged_fields(merged).withColumn("value", member_value(F.col("member"))).select(
         "id",
         "field",
         "value",

@@ -5,40 +5,45 @@ so a key that the latest poll lacks keeps its older value. At equal times a resp
 greater response id beats a lesser one.
 
 Beside each document the table keeps `suppliers`, the version each key came from. With it the outcome does not depend
-on the order in which responses arrive, or on how often.
+on the order in which responses arrive, or on how often. Of several stored rows of a city, the highest `revision` holds.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meteolake.functions.strict_json import parse_members
+from meteolake.functions.strict_json import join_members, member_key, member_value, split_members
 from meteolake.ingest.responses import RESPONSE_ORDER, stamp
+from meteolake.operators.balance import lookup
 from meteolake.operators.keyed import greatest_per_key
-from meteolake.operators.rows import fence
 from meteolake.schemas import BIGINT, STAGED_DOCUMENTS, STRING, TIME, schema_of
-from meteolake.sources.tables import Table
+from meteolake.sources.tables import MergedTable
 
 _SUPPLIER = schema_of(supplied_at=TIME, response_id=BIGINT)
 
-STAGING = T.StructType([*STAGED_DOCUMENTS, T.StructField("suppliers", T.MapType(STRING, _SUPPLIER))])
+STAGING = T.StructType([*STAGED_DOCUMENTS, *schema_of(suppliers=T.MapType(STRING, _SUPPLIER), revision=BIGINT)])
 
 
-def staging_table(spark: SparkSession, root: str) -> Table:
+def staging_table(spark: SparkSession, root: str) -> MergedTable:
     """The staging table under a root folder."""
-    return Table(spark, f"{root}/staged_documents", STAGING)
+    return MergedTable(spark, f"{root}/staged_documents", STAGING, _last_revisions)
+
+
+def _last_revisions(rows: DataFrame) -> DataFrame:
+    last = F.max_by(F.struct(*STAGING.names), F.coalesce("revision", F.lit(-1)))
+    return rows.groupBy("id").agg(last.alias("last")).select("last.*")
 
 
 def _fields(documents: DataFrame) -> DataFrame:
-    """One row per top-level key of `doc`: its name as `field`, and its `value` as JSON text."""
-    parsed = fence(documents.withColumn("doc", parse_members(F.col("doc"))))
-    return parsed.select("*", F.explode("doc").alias("field", "value")).withColumn("value", F.to_json("value"))
+    """One row per top-level key of `doc`: its name as `field`, and the source text of key and value as `member`."""
+    members = documents.withColumn("member", F.explode(split_members(F.col("doc"))))
+    return members.withColumn("field", member_key(F.col("member")))
 
 
 def response_fields(accepted_responses: DataFrame) -> DataFrame:
-    """Each `field` and `value` of each response's stamped document, by city `id`, with its supplier."""
+    """Each `field` and `member` of each response's stamped document, by city `id`, with its supplier."""
     return _fields(stamp(accepted_responses)).select(
-        F.col("city_id").alias("id"), "field", "value", F.col("updated_at").alias("supplied_at"), "response_id"
+        F.col("city_id").alias("id"), "field", "member", F.col("updated_at").alias("supplied_at"), "response_id"
     )
 
 
@@ -48,38 +53,46 @@ def staged_fields(staged: DataFrame) -> DataFrame:
     return _fields(staged.withColumn("newest", F.array_max(F.map_values("suppliers")))).select(
         "id",
         "field",
-        "value",
+        "member",
         F.coalesce(supplier["supplied_at"], "updated_at").alias("supplied_at"),
         supplier["response_id"].alias("response_id"),
         (~supplier.eqNullSafe(F.col("newest"))).alias("carried"),
     )
 
 
-def contenders(accepted_responses: DataFrame, *within: str) -> DataFrame:
+def contenders(accepted_responses: DataFrame) -> DataFrame:
     """The responses that can supply a key: of those with the same city and the same keys, only the newest.
 
     A city sends few different sets of keys, so this removes most polls before they are taken apart.
     """
-    shaped = accepted_responses.select(
-        *within, "city_id", *RESPONSE_ORDER, "body", F.array_sort(F.json_object_keys("body")).alias("keys")
-    )
-    return greatest_per_key(shaped, [*within, "city_id", "keys"], RESPONSE_ORDER).drop("keys")
+    keys = F.array_sort(F.json_object_keys("body")).alias("keys")
+    shaped = accepted_responses.select("city_id", *RESPONSE_ORDER, "body", keys)
+    return greatest_per_key(shaped, ["city_id", "keys"], RESPONSE_ORDER).drop("keys")
+
 
+def _touched(accepted_responses: DataFrame) -> DataFrame:
+    return accepted_responses.select(F.col("city_id").alias("id")).distinct()
 
-def merge_responses(staged: DataFrame, accepted_responses: DataFrame) -> DataFrame:
-    """The content of the staging table after merging responses into it. Untouched documents keep their exact text."""
-    incoming = response_fields(accepted_responses)
-    touched = accepted_responses.select(F.col("city_id").alias("id")).distinct()
-    stored = staged_fields(staged.join(touched, "id", "left_semi")).drop("carried")
-    winners = greatest_per_key(incoming.unionByName(stored), ["id", "field"], _SUPPLIER.names)
+
+def merged_documents(staging: MergedTable, accepted_responses: DataFrame) -> DataFrame:
+    """The next revision of the documents that some stored responses touch."""
+    stored = staging.merge(lookup(staging.read_parts(), _touched(accepted_responses), ["id"], "left_semi"))
+    versions = response_fields(accepted_responses).unionByName(staged_fields(stored).drop("carried"))
+    winners = greatest_per_key(versions, ["id", "field"], _SUPPLIER.names)
 
     # One entry per top-level key: this collects a single document, however often its city was polled.
-    fields = F.sort_array(F.collect_list(F.struct("field", "value", F.struct(*_SUPPLIER.names).alias("supplier"))))
+    fields = F.sort_array(F.collect_list(F.struct("field", "member", F.struct(*_SUPPLIER.names).alias("supplier"))))
     gathered = winners.groupBy("id").agg(F.max("supplied_at").alias("updated_at"), fields.alias("fields"))
-    merged = gathered.select(
+    return gathered.select(
         "id",
         "updated_at",
-        F.to_json(F.map_from_arrays("fields.field", F.transform("fields.value", F.parse_json))).alias("doc"),
+        join_members(F.col("fields.member")).alias("doc"),
         F.map_from_arrays("fields.field", "fields.supplier").alias("suppliers"),
+        F.lit(staging.head().version).cast("long").alias("revision"),
     )
-    return staged.join(touched, "id", "left_anti").unionByName(merged)
+
+
+def merge_responses(staging: MergedTable, accepted_responses: DataFrame) -> DataFrame:
+    """The whole content of the staging table after a merge. Untouched documents keep their exact text."""
+    untouched = lookup(staging.read(), _touched(accepted_responses), ["id"], "left_anti")
+    return untouched.unionByName(merged_documents(staging, accepted_responses))

@@ -10,13 +10,16 @@ Nothing is changed or deleted in place, so a DataFrame keeps showing the state i
 stops midway leaves the previous state. A table has one writer at a time.
 """
 
+import hashlib
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from functools import partial, reduce
+from itertools import pairwise
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,11 +28,14 @@ from pyspark.sql.types import StructType
 
 from meteolake.operators.balance import lookup
 from meteolake.operators.frames import distinct_days, empty_frame
-from meteolake.operators.keyed import Combiner, combine
 from meteolake.session import run_together
 from meteolake.sources import files
 
+# A merged table lets this many folders pile up, per day if it has days, before it rewrites them as one.
+PARTS_BEFORE_MERGE = 16
+
 _OWN_DATA = "data/"
+_STREAMED = f"{_OWN_DATA}streamed"
 
 
 @dataclass(frozen=True)
@@ -41,7 +47,15 @@ class Commit:
     # are given relative to it, so that it can be moved.
     paths: dict[str, str | None] = field(default_factory=dict)
     # How far each job had got. Stored with the rows, so that the two can never disagree.
-    progress: dict[str, str | int] = field(default_factory=dict)
+    progress: dict = field(default_factory=dict)
+    # Whether this state only holds the rows of the one before in fewer folders.
+    same_rows: bool = False
+
+    @property
+    def as_source(self) -> dict[str, int | str]:
+        """The progress of a table derived from this state. The digest tells it from that of a table begun anew."""
+        digest = hashlib.sha256(json.dumps(sorted(self.paths)).encode()).hexdigest()
+        return {"source_version": self.version, "source_digest": digest}
 
 
 class CommitLog:
@@ -90,8 +104,8 @@ class CommitLog:
     def _resolve(self, path: str) -> str:
         return f"{self.path}/{path}" if path.startswith(_OWN_DATA) else path
 
-    def _commit(self, parent: Commit, paths: dict[str, str | None], progress: Mapping | None = None) -> None:
-        commit = Commit(parent.version + 1, paths, {**parent.progress, **(progress or {})})
+    def _commit(self, parent: Commit, paths: dict, progress: Mapping | None = None, same_rows: bool = False) -> None:
+        commit = Commit(parent.version + 1, paths, {**parent.progress, **(progress or {})}, same_rows)
         if not parent.version or (commit.paths, commit.progress) != (parent.paths, parent.progress):
             files.create_text(self.spark, self._commit_file(commit.version), json.dumps(asdict(commit)))
 
@@ -123,7 +137,7 @@ class News:
     # Whether these are all the rows there are, so that the derived table must start afresh.
     whole: bool
     # What the derived table commits along with its change.
-    progress: dict[str, int]
+    progress: dict
 
 
 class Table(CommitLog):
@@ -152,28 +166,49 @@ class Table(CommitLog):
         head = self.head()
         return self.read(head) if head.version else None
 
-    def read_days(self, days: Collection[date]) -> DataFrame:
-        """The rows of some days. The folders of other days are not even listed."""
-        return self._scan_days(set(days).__contains__).where(self.layout.day().isin(list(days)))
+    def days(self) -> list[date]:
+        """The days that have folders."""
+        return sorted({date.fromisoformat(label) for label in self.head().paths.values() if label})
+
+    def read_days(self, days: Collection[date], adopted: bool = True) -> DataFrame:
+        """The rows of some days. The folders of other days are not even listed, but `adopted` data is read whole."""
+        return self._scan_days(set(days).__contains__, adopted).where(self.layout.day().isin(list(days)))
 
     def read_from(self, first_day: date) -> DataFrame:
         """The rows of a day and of all later ones."""
         return self._scan_days(lambda day: day >= first_day).where(self.layout.day() >= first_day)
 
+    def read_adopted(self) -> DataFrame | None:
+        """The rows that still lie where the table was started from; None if there is no such place."""
+        paths = [path for path in self.head().paths if not path.startswith(_OWN_DATA)]
+        return self._scan(paths) if paths else None
+
     def read_appended(self, since: Commit, until: Commit) -> DataFrame | None:
-        """The rows added between two states, or None if rows were also rewritten."""
-        if not since.paths.keys() <= until.paths.keys():
-            return None
-        return self._scan(until.paths.keys() - since.paths.keys())
+        """The rows added between two states, or None if they can no longer be told apart from rewritten ones."""
+        if since.paths.keys() <= until.paths.keys():
+            return self._scan(until.paths.keys() - since.paths.keys())
+        added = []
+        for before, after in pairwise(map(self.commit_at, range(since.version, until.version + 1))):
+            if not after.same_rows:
+                if not before.paths.keys() <= after.paths.keys():
+                    return None
+                added += after.paths.keys() - before.paths.keys()
+        return self._scan(added) if all(files.exists(self.spark, self._resolve(path)) for path in added) else None
+
+    def state_seen_by(self, derived: CommitLog) -> Commit | None:
+        """The state whose news a derived table took in last, if it is one of this table."""
+        progress = derived.head().progress
+        seen = self.commit_at(min(progress.get("source_version", 0), self.head().version))
+        return seen if seen.as_source.items() <= progress.items() else None
 
     def news_for(self, derived: CommitLog) -> News | None:
         """What has happened here since a derived table last took in the news; None if nothing has."""
-        head, seen = self.head(), derived.head().progress.get("source_version")
-        if seen == head.version:
+        head, seen = self.head(), self.state_seen_by(derived)
+        if seen and seen.paths == head.paths:
             return None
-        appended = None if seen is None else self.read_appended(self.commit_at(seen), head)
+        appended = self.read_appended(seen, head) if seen else None
         whole = appended is None
-        return News(self.read(head) if whole else appended, whole, {"source_version": head.version})
+        return News(self.read(head) if whole else appended, whole, head.as_source)
 
     def append(self, rows: DataFrame, progress: Mapping | None = None) -> DataFrame:
         """Add rows without touching the stored ones, and return them as written."""
@@ -192,6 +227,16 @@ class Table(CommitLog):
 
         return commit
 
+    @property
+    def stream_folder(self) -> str:
+        """Where a stream may write Parquet files for `append_streamed`."""
+        return self._resolve(_STREAMED)
+
+    def append_streamed(self, file_names: Collection[str], progress: Mapping) -> None:
+        """Add the rows of some files in the `stream_folder`, without writing them again."""
+        head = self.head()
+        self._commit(head, head.paths | {f"{_STREAMED}/{name}": None for name in file_names}, progress)
+
     def append_unseen(self, rows: DataFrame, key: str) -> DataFrame:
         """Append the rows whose key is not stored yet, so that appending them again changes nothing."""
         if not self.head().paths:
@@ -215,12 +260,17 @@ class Table(CommitLog):
         kept = {path: label for path, label in head.paths.items() if label not in labels}
         self._commit(head, kept | self._write(rows), progress)
 
-    def accumulate(
-        self, parts: DataFrame, keys: Sequence[str], combiners: Mapping[str, Combiner], progress: Mapping
-    ) -> None:
-        """Combine partial aggregates with the stored ones, rewriting only the days they touch."""
-        days = distinct_days(parts, self.layout.column)
-        self.replace_days(combine(self.read_days(days).unionByName(parts), keys, combiners), days, progress)
+    def merge_folders(self, more_than: int = 1) -> None:
+        """Rewrite as one the folders of each day that has `more_than` so many. Other days and adopted data stay."""
+        head = self.head()
+        own = {path: label for path, label in head.paths.items() if path.startswith(_OWN_DATA)}
+        folders = Counter(own.values())
+        if scattered := {path for path, label in own.items() if folders[label] > more_than}:
+            kept = {path: label for path, label in head.paths.items() if path not in scattered}
+            self._commit(head, kept | self._write(self._merged(self._scan(scattered))), same_rows=True)
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return rows
 
     def _scan(self, paths: Collection[str]) -> DataFrame:
         # An adopted source may have partition folders of its own, which Spark cannot read together with others.
@@ -231,9 +281,9 @@ class Table(CommitLog):
             return empty_frame(self.spark, self.schema)
         return reduce(DataFrame.union, [scan.select(self.schema.names) for scan in scans])
 
-    def _scan_days(self, wanted: Callable[[date], bool]) -> DataFrame:
-        paths = self.head().paths
-        return self._scan([path for path, label in paths.items() if not label or wanted(date.fromisoformat(label))])
+    def _scan_days(self, wanted: Callable[[date], bool], adopted: bool = True) -> DataFrame:
+        labels = self.head().paths.items()
+        return self._scan([path for path, day in labels if (wanted(date.fromisoformat(day)) if day else adopted)])
 
     def _write(self, rows: DataFrame) -> dict[str, str | None]:
         folder = self._new_folder()
@@ -248,6 +298,43 @@ class Table(CommitLog):
         return {f"{folder}/{name}": name.partition("=")[2] for name in day_folders}
 
 
+class MergedTable(Table):
+    """A table that takes a change by appending it, so that a change costs what it holds, not what the table holds.
+
+    `merge` reduces the rows of any number of changes to one per key. It is applied when the table is read, and stored
+    now and then. The rows of one key must fall on one day.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        merge: Callable[[DataFrame], DataFrame],
+        layout: DayLayout | None = None,
+    ):
+        super().__init__(spark, path, schema, layout)
+        self.merge = merge
+
+    def add(self, change: DataFrame, progress: Mapping | None = None) -> None:
+        """Store a change that has one row per key."""
+        self.append(change, progress)
+        self.merge_folders(more_than=PARTS_BEFORE_MERGE)
+
+    def read_parts(self) -> DataFrame:
+        """The stored rows, not yet merged."""
+        return super().read()
+
+    def read(self, at: Commit | None = None) -> DataFrame:
+        """One row per key."""
+        state = at or self.head()
+        is_scattered = len(set(state.paths.values())) < len(state.paths)
+        return self.merge(super().read(state)) if is_scattered else super().read(state)
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return self.merge(rows)
+
+
 class Publication(CommitLog):
     """A set of named tables that is replaced as a whole, so that readers never mix two editions."""
 

@@ -3,6 +3,7 @@
 import json
 import random
 from datetime import datetime, timedelta
+from decimal import Decimal
 from itertools import count
 from pathlib import Path
 
@@ -17,6 +18,12 @@ from meteolake.warehouse.star import Star
 
 NAN = float("nan")
 
+# A document whose values no binary type holds, nested deeply and full of marks that are JSON syntax outside strings.
+RARE_VALUES = (
+    '{"id": 1, "updatedAt": "old", "wind": {"gust": 1e999}, "tiny": 1e-999, "half": "\\ud83d x", "_seal": "x",\n'
+    ' "big" : 123456789012345678901234567890123456789012, "\\ud83d,": [[[[{"a\\"}": " ],"}, 2]], []], {}] }'
+)
+
 _serial = count(1)
 
 
@@ -34,6 +41,10 @@ def document(city_id, fetched_at: datetime | None = None, **members) -> str:
     return json.dumps({"id": city_id, **stamp, **members})
 
 
+def exact_json(text: str):
+    return json.loads(text, parse_float=Decimal)
+
+
 def envelope(text: str | None, emitted_at: datetime = at(12)) -> dict:
     return {ENVELOPE_ID: f"envelope-{next(_serial):06}", EMITTED_AT: emitted_at, PAYLOAD: text}
 

@@ -57,3 +57,10 @@ def test_a_deduplicating_sync_takes_any_key_and_cursor(spark, root, raw, staging
         append_deduped(raw, unkeyed_table(spark, root), staging, at(10), key="station", cursor="seen")
         assert rows(raw.read(), ENVELOPE_ID) == [(newest[ENVELOPE_ID],)]
         assert rows(unkeyed_table(spark, root).read(), PAYLOAD) == rows(staging, "doc")
+
+
+def test_no_other_key_of_a_document_keeps_it_from_being_the_newest(spark, root, raw, staging):
+    versions = [document(1, at(hour), _id="a", _seal=seal) for hour, seal in enumerate([None, [{}], "x"])]
+    raw.append(frame(spark, "raw_envelopes", list(map(envelope, versions))))
+    kept = append_deduped(raw, unkeyed_table(spark, root), staging.limit(0), at(10))
+    assert rows(kept, PAYLOAD, "versions") == [(versions[-1], 3)]

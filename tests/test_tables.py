@@ -6,10 +6,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from meteolake.schemas import BIGINT, TIME, schema_of
-from meteolake.sources import files
+from meteolake.sources import files, tables
 from meteolake.sources.envelope_files import read_envelope_files, write_envelope_files
 from meteolake.sources.scratch import materialise, materialise_all, scratch_folder, tidy
-from meteolake.sources.tables import DayLayout, Publication, Table
+from meteolake.sources.tables import DayLayout, MergedTable, Publication, Table
 from tests.comparing import rows
 from tests.samples import at, envelope, frame
 
@@ -73,6 +73,25 @@ def test_appended_rows_can_be_told_apart_until_a_rewrite(spark, table):
     assert table.read_appended(start, table.head()) is None
 
 
+def test_merging_folders_touches_only_scattered_days_and_hides_no_append(spark, table):
+    table.append(at_hours(spark, 1, 25))
+    start, second_day_files = table.head(), table.read_days([at(25).date()]).inputFiles()
+    table.append(at_hours(spark, 2))
+    table.merge_folders()
+    assert (len(table.head().paths), ids(table.read())) == (2, [1, 2, 25])
+    assert table.read_days([at(25).date()]).inputFiles() == second_day_files
+    assert ids(table.read_appended(start, table.head())) == [2]
+
+
+def test_a_merged_table_reads_the_same_before_and_after_it_merges_its_parts(spark, root, monkeypatch):
+    monkeypatch.setattr(tables, "PARTS_BEFORE_MERGE", 2)
+    table, states = MergedTable(spark, root, SCHEMA, lambda parts: parts.distinct()), []
+    for hour in (2, 3, 4):
+        table.add(at_hours(spark, 1, hour))
+        states.append((len(table.head().paths), ids(table.read())))
+    assert states == [(1, [1, 2]), (2, [1, 2, 3]), (1, [1, 2, 3, 4])]
+
+
 def test_a_copy_never_changes_its_source(spark, table, tmp_path):
     source = tmp_path / "source"
     at_hours(spark, 1, 25).write.partitionBy("id").parquet(str(source))
