@@ -1,7 +1,10 @@
 """Calling a web service from Spark tasks, one request per row."""
 
+import math
 import os
+import random
 import secrets
+import time
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -9,6 +12,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import reduce
 from http.client import HTTPException
 
 import pyarrow as pa
@@ -27,6 +31,8 @@ Transport = Callable[[str, float], tuple[int, str]]
 
 _ANSWER = schema_of(response_id=BIGINT, fetched_at=TIME, status_code=INT, body=STRING)
 _ARROW_TYPES = (pa.int64(), pa.timestamp("us"), pa.int32(), pa.string())
+# No answer, and the HTTP statuses that invite another try.
+_PASSING_FAULTS = {None, 408, 429, 500, 502, 503, 504}
 
 
 def http_get(url: str, timeout: float) -> tuple[int, str]:
@@ -48,6 +54,7 @@ def key_from_environment(variable: str) -> Callable[[], str]:
 class Client:
     """How to reach a service. At most `tasks` times `calls_per_task` requests are open at once.
 
+    A call that meets a passing fault is made up to `attempts` times, after pauses that double from about `pause`.
     `access_key` is called inside the tasks, so the key appears in no column, plan or event log.
     """
 
@@ -57,15 +64,22 @@ class Client:
     timeout: float = 10
     tasks: int = 8
     calls_per_task: int = 4
+    requests_per_task: int = 500
+    attempts: int = 3
+    pause: float = 1
 
     def get(self, url: str, parameters: Mapping[str, str]) -> tuple[int, datetime, int | None, str | None]:
         """A new response id, the fetch time, the status and the body. The last two are None without an answer."""
         key = self.access_key()
         query = urllib.parse.urlencode({**parameters, self.key_parameter: key})
-        try:
-            status, body = self.transport(f"{url}?{query}", self.timeout)
-        except (OSError, HTTPException):
-            status = body = None
+        for attempt in range(1, self.attempts + 1):
+            try:
+                status, body = self.transport(f"{url}?{query}", self.timeout)
+            except (OSError, HTTPException):
+                status = body = None
+            if status not in _PASSING_FAULTS or attempt == self.attempts:
+                break
+            time.sleep(self.pause * 2 ** (attempt - 1) * random.uniform(0.5, 1.5))
         if body and key:
             # Error pages like to quote the request.
             body = body.replace(key, "[key]").replace(urllib.parse.quote_plus(key), "[key]")
@@ -76,7 +90,7 @@ def call_for_each(requests: DataFrame, client: Client, url: str, parameters: Map
     """Add `response_id`, `fetched_at`, `status_code` and `body` to each row. A failed call affects no other.
 
     The calling tasks store their answers at once, so nothing that is computed from them, or computed again after a
-    failure, calls the service anew.
+    failure, calls the service anew. Requests go out in waves, so a lost task repeats only about `requests_per_task`.
     """
     answer_columns = _ANSWER.names
 
@@ -88,5 +102,12 @@ def call_for_each(requests: DataFrame, client: Client, url: str, parameters: Map
                 yield pa.record_batch([*batch.columns[:-1], *added], [*batch.schema.names[:-1], *answer_columns])
 
     values = F.struct([value.alias(name) for name, value in parameters.items()])
-    dealt = requests.repartition(client.tasks, *requests.columns).withColumn("_parameters", values)
-    return materialise(dealt.mapInArrow(call, T.StructType([*requests.schema, *_ANSWER])), "answers")
+    waves = max(math.ceil(requests.count() / (client.tasks * client.requests_per_task)), 1)
+    planned = materialise(requests.withColumn("wave", F.pmod(F.xxhash64(*requests.columns), waves)), "requests", "wave")
+
+    def answer(wave: int) -> DataFrame:
+        dealt = planned.where(F.col("wave") == wave).repartition(client.tasks, *requests.columns)
+        asked = dealt.select(*requests.columns, values.alias("_parameters"))
+        return materialise(asked.mapInArrow(call, T.StructType([*requests.schema, *_ANSWER])), "answers")
+
+    return reduce(DataFrame.union, map(answer, range(waves)))

@@ -5,21 +5,23 @@ import urllib.request
 from datetime import timedelta
 from urllib.parse import parse_qsl, urlsplit
 
+import pytest
+
 from meteolake.functions.times import utc_now
 from meteolake.ingest.jobs import INGEST_INPUTS, failure_log, route_responses, run_ingest, upsert_staging
 from meteolake.ingest.polling import WeatherService, landed_geocodes, landed_weather, poll_locations
-from meteolake.ingest.responses import accepted, screen
+from meteolake.ingest.responses import accepted, screen, stamp
 from meteolake.ingest.staging import staging_table
 from meteolake.sources.web import Client, http_get
 from tests.comparing import rows
-from tests.samples import at, document, frame, geocode, response
+from tests.samples import RARE_VALUES, at, document, exact_json, frame, geocode, response
 
 
 def merge(spark, root, *responses) -> dict[int, dict]:
     merged = upsert_staging(
         staging_table(spark, root), accepted(screen(frame(spark, "weather_responses", list(responses))))
     )
-    return {key: json.loads(text) for key, text in rows(merged, "id", "doc")}
+    return {key: exact_json(text) for key, text in rows(merged, "id", "doc")}
 
 
 def test_the_merge_keeps_absent_keys_and_replaces_present_ones_whole(spark, root):
@@ -35,6 +37,14 @@ def test_a_late_poll_beats_a_value_carried_from_an_even_older_one(spark, root):
     assert (merged["rain"], merged["name"]) == (2, "third")
 
 
+def test_stamping_and_merging_change_no_value(spark, root):
+    expected = {**exact_json(RARE_VALUES), "updatedAt": "2024-03-10T00:00:00.000000Z"}
+    ((stamped,),) = rows(stamp(accepted(screen(frame(spark, "weather_responses", [response(RARE_VALUES)])))), "doc")
+    assert exact_json(stamped) == expected
+    merge(spark, root, response(RARE_VALUES))
+    assert merge(spark, root, response(document(1, name="Arvo"), at(-1))) == {1: {**expected, "name": "Arvo"}}
+
+
 def test_ingest_logs_failures_carries_on_and_can_be_repeated(spark, root):
     tables = (
         [{"list_id": 1, "city_list": "Arvo, Arvo, Empty, Unasked"}],
@@ -84,9 +94,8 @@ def test_polling_lands_every_answer_once_and_keeps_the_key_out(spark, root, tmp_
         return 200, json.dumps({"id": 1, "main": {"temp": 21.5 if asked["units"] == "metric" else 294.65}})
 
     lists = frame(spark, "location_lists", [{"list_id": 1, "city_list": "A&é, A&é, Denied, Slow, Silent"}])
-    service = WeatherService(
-        "https://a.invalid/geo", "https://a.invalid/now", Client(lambda: key, transport=transport, tasks=2)
-    )
+    client = Client(lambda: key, transport=transport, tasks=2, requests_per_task=1, attempts=1)
+    service = WeatherService("https://a.invalid/geo", "https://a.invalid/now", client)
     outcomes = poll_locations(root, lists, service)
     assert rows(outcomes, "position", "outcome", "temperature") == [
         (0, "ok", 21.5),
@@ -102,6 +111,13 @@ def test_polling_lands_every_answer_once_and_keeps_the_key_out(spark, root, tmp_
     )
 
 
+@pytest.mark.parametrize(("statuses", "final", "calls"), [([429, 200], 200, 2), ([503] * 9, 503, 3), ([404], 404, 1)])
+def test_only_passing_faults_are_tried_again_and_not_for_ever(statuses, final, calls):
+    waiting = list(statuses)
+    client = Client(lambda: "", transport=lambda url, timeout: (waiting.pop(0), ""), pause=0)
+    assert (client.get("https://a.invalid/now", {})[2], len(statuses) - len(waiting)) == (final, calls)
+
+
 def test_the_default_transport_returns_error_pages_as_answers(monkeypatch):
     def refuse(url, timeout):
         raise urllib.error.HTTPError(url, 429, "Too Many Requests", {}, io.BytesIO(b"slow down"))
