@@ -1,23 +1,24 @@
 """Spreading least labels along the links of a geographic graph: shortest paths, and connected components.
 
-Advancing one link per shuffle would take as many shuffles as the longest chain has links. Instead the links are cut
+Advancing one link per shuffle would take as many shuffles as the longest chain has links. Instead the graph is cut
 into tiles of neighbours, of bounded size. In each pass every tile settles its own nodes completely, and hands what
 changed at its border to the tiles beyond. The number of passes thus follows the borders a chain crosses, not its links.
 The tiling affects only speed: passes go on until no label changes.
 """
 
 import heapq
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
+from functools import cache, partial
 from itertools import count
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteolake.functions.geo import cube
 from meteolake.operators.balance import lookup, measured
-from meteolake.operators.numbering import number_rows
+from meteolake.operators.proximity import cut_into_tiles, distances_km, in_radians, split_halos
 from meteolake.session import ship_with_tasks
 from meteolake.sources.scratch import materialise
 
@@ -27,11 +28,13 @@ ship_with_tasks(__name__)
 LINKS_PER_TILE = 100_000
 LAYERS_PER_TASK = 16
 
-# A tile never leaves a cube of the first size. Within one, links are ordered by ever finer cubes and then cut up.
-_CUBE_SIDES_KM = (4096, 1024, 256, 64, 16)
-
 PASSES_BETWEEN_MERGES = 8
 
+# From a node's position among those of its tile to the positions of its targets and the lengths of the links.
+Outgoing = Callable[[int], tuple[np.ndarray, np.ndarray]]
+# From the rows of a tile to its nodes and their links.
+GraphReader = Callable[[pa.Table], tuple[pa.Array, Outgoing]]
+
 
 def propagate(links: DataFrame, labels: DataFrame, kept_apart: Sequence[str] = ()) -> DataFrame:
     """Give each node the least sum of some node's label and the length of a chain of links from there.
@@ -41,78 +44,95 @@ def propagate(links: DataFrame, labels: DataFrame, kept_apart: Sequence[str] = (
     columns of `labels`. If some columns of `links` divide them into unconnected graphs, naming those in `kept_apart`
     gives better tiles. Both frames are read several times, so they should be cheap to compute.
     """
-    tiled = _cut_into_tiles(links, kept_apart)
+    tiled = cut_into_tiles(links, LINKS_PER_TILE, ["source", "target"], kept_apart)
     ends = tiled.select("tile", F.explode(F.array("source", "target")).alias("node"), "source")
     members = ends.groupBy("node", "tile").agg(F.max(F.col("node") == F.col("source")).alias("sends"))
-    members = measured(members, "tile-members")
+    tiles = tiled.select("tile", "source", "target", "length")
+    return _run_passes(tiles, _listed_links, measured(members, "tile-members"), labels)
+
 
-    news = labels.withColumn("origin", F.lit(None).cast("long"))
+def propagate_nearby(tiles_with_halos: DataFrame, radius_km: float, labels: DataFrame) -> DataFrame:
+    """Like `propagate`, where any two points at most `radius_km` apart are linked. The links exist only in tasks."""
+    tiles = split_halos(tiles_with_halos)
+    members = tiles.select("node", "tile", F.col("resident").alias("sends"))
+    return _run_passes(tiles, partial(_nearby_links, radius_km=radius_km), members, labels)
+
+
+def _run_passes(tiles: DataFrame, read_graph: GraphReader, members: DataFrame, labels: DataFrame) -> DataFrame:
+    news, known = labels.withColumn("origin", F.lit(None).cast("long")), None
     for passes in count(1):
         # A tile has already drawn all conclusions from the labels it produced itself.
-        offers = lookup(news, members, ["node"]).where(F.col("sends") & ~F.col("origin").eqNullSafe(F.col("tile")))
-        active = materialise(offers.select("tile", "layer").distinct(), "active-tiles")
-        if active.isEmpty():
-            return _least(labels)
-        known = lookup(lookup(labels, members, ["node"]), active, ["tile", "layer"], "left_semi")
-        news = materialise(_settle_tiles(known, tiled, active), "labels")
-        labels = labels.unionByName(news.drop("origin"))
+        fresh = F.col("sends") & ~F.col("origin").eqNullSafe(F.col("tile"))
+        sent = lookup(news, members, ["node"]).select("tile", "layer", "node", "label", fresh.cast("int").alias("fresh"))
+        # This is the only write of a pass. If nothing is fresh, finding that out reads no file.
+        sent = materialise(sent, "labels", partition_by="fresh")
+        known = sent.drop("fresh") if known is None else known.unionByName(sent.drop("fresh"))
+        if sent.where("fresh = 1").isEmpty():
+            return _least(labels.unionByName(known.drop("tile")))
         if passes % PASSES_BETWEEN_MERGES == 0:
-            labels = materialise(_least(labels), "labels")
-
+            known = materialise(_least(known, "tile"), "labels")
+        news = _settle_tiles(tiles, read_graph, known, sent.where("fresh = 1").select("tile", "layer").distinct())
 
-def _least(labels: DataFrame) -> DataFrame:
-    return labels.groupBy("layer", "node").agg(F.min("label").alias("label"))
 
+def _least(labels: DataFrame, *within: str) -> DataFrame:
+    return labels.groupBy(*within, "layer", "node").agg(F.min("label").alias("label"))
 
-def _cut_into_tiles(links: DataFrame, kept_apart: Sequence[str]) -> DataFrame:
-    area, *finer = (cube(F.col("point"), side) for side in _CUBE_SIDES_KM)
-    if links.count() <= LINKS_PER_TILE:
-        return links.select(F.xxhash64(area).alias("tile"), "source", "target", "length")
-    ordered = number_rows(links.withColumn("area", area), ["area"], [*kept_apart, *finer, "source", "target"])
-    tile = F.xxhash64("area", F.floor((F.col("position") - 1) / LINKS_PER_TILE))
-    return materialise(ordered.select(tile.alias("tile"), "source", "target", "length"), "tiles")
 
-
-def _settle_tiles(known: DataFrame, tiled: DataFrame, active: DataFrame) -> DataFrame:
+def _settle_tiles(tiles: DataFrame, read_graph: GraphReader, known: DataFrame, active: DataFrame) -> DataFrame:
     """The labels that each active tile can lower on its own, with that tile as their `origin`."""
     batch = F.floor(F.col("layer") / LAYERS_PER_TASK).alias("batch")
-    task_links = active.select("tile", batch).distinct().join(tiled, "tile")
-    task_labels = known.select("tile", batch, "layer", "node", "label")
+    task_tiles = active.select("tile", batch).distinct().join(tiles, "tile")
+    task_labels = lookup(known, active, ["tile", "layer"], "left_semi").select("tile", batch, "layer", "node", "label")
     result = known.select("layer", "node", "label", F.col("tile").alias("origin")).schema
 
-    def settle(key: tuple, labels: pa.Table, links: pa.Table) -> pa.Table:
-        outgoing, layers = defaultdict(list), defaultdict(dict)
-        for source, target, length in _rows(links, "source", "target", "length"):
-            outgoing[source].append((target, length))
-        for layer, node, label in _rows(labels, "layer", "node", "label"):
-            layers[layer][node] = min(label, layers[layer].get(node, label))
-        lowered = [
-            {"layer": layer, "node": node, "label": label, "origin": key[0].as_py()}
-            for layer, best in layers.items()
-            for node, label in _lower_labels(best, outgoing).items()
-        ]
-        columns = [*labels.select(["layer", "node", "label"]).schema, pa.field("origin", pa.int64())]
-        return pa.Table.from_pylist(lowered, pa.schema(columns))
+    def settle(key: tuple, labels: pa.Table, tile: pa.Table) -> pa.Table:
+        nodes, outgoing = read_graph(tile)
+        layers, rows = np.unique(labels["layer"].to_numpy(), return_inverse=True)
+        values = labels["label"].to_numpy()
+        unreached = np.inf if values.dtype.kind == "f" else np.iinfo(values.dtype).max
+        before = np.full((len(layers), len(nodes)), unreached, values.dtype)
+        np.minimum.at(before, (rows, pc.index_in(labels["node"], nodes).to_numpy()), values)
+        after = np.array([_lower_labels(layer.copy(), layer < unreached, outgoing) for layer in before])
+        rows, places = np.nonzero(after < before)
+        lowered = [layers[rows], nodes.take(places), after[rows, places], np.full(len(rows), key[0].as_py())]
+        return pa.table(lowered, ["layer", "node", "label", "origin"])
+
+    # Renaming makes the two sides' keys distinct columns, though both derive from the same table.
+    others = task_tiles.withColumnsRenamed({"tile": "own_tile", "batch": "own_batch"}).groupBy("own_tile", "own_batch")
+    return task_labels.groupBy("tile", "batch").cogroup(others).applyInArrow(settle, result)
+
+
+def _listed_links(links: pa.Table) -> tuple[pa.Array, Outgoing]:
+    ends = pa.concat_arrays([links[end].combine_chunks() for end in ("source", "target")]).dictionary_encode()
+    sources, targets = ends.indices.to_numpy().reshape(2, -1)
+    order = np.argsort(sources)
+    starts = sources[order].searchsorted(np.arange(len(ends.dictionary) + 1))
+    targets, lengths = targets[order], links["length"].to_numpy()[order]
+    return ends.dictionary, lambda at: (targets[starts[at] : starts[at + 1]], lengths[starts[at] : starts[at + 1]])
+
 
-    tasks = task_labels.groupBy("tile", "batch").cogroup(task_links.groupBy("tile", "batch"))
-    return tasks.applyInArrow(settle, result)
+def _nearby_links(members: pa.Table, radius_km: float) -> tuple[pa.Array, Outgoing]:
+    points = in_radians(members["point"])
 
+    @cache
+    def outgoing(at: int) -> tuple[np.ndarray, np.ndarray]:
+        (lengths,) = distances_km(points[:, [at]], points)
+        return np.flatnonzero(lengths <= radius_km), lengths[lengths <= radius_km]
 
-def _rows(table: pa.Table, *columns: str) -> Iterator[tuple]:
-    return zip(*(table[name].to_numpy().tolist() for name in columns))
+    return members["node"].combine_chunks(), outgoing
 
 
-def _lower_labels(best: dict, outgoing: dict) -> dict:
-    """Dijkstra's algorithm from all labelled nodes at once. Returns the labels that it set or lowered."""
-    queue = sorted((label, node) for node, label in best.items())
-    lowered = {}
+def _lower_labels(best: np.ndarray, labelled: np.ndarray, outgoing: Outgoing) -> np.ndarray:
+    """Dijkstra's algorithm from all labelled nodes at once."""
+    queue = sorted(zip(best[labelled].tolist(), np.flatnonzero(labelled).tolist()))
     while queue:
         label, node = heapq.heappop(queue)
         if label > best[node]:
             continue
-        for target, length in outgoing.get(node, ()):
-            offer = label + length
-            if target not in best or offer < best[target]:
-                best[target] = lowered[target] = offer
-                heapq.heappush(queue, (offer, target))
-    return lowered
+        targets, lengths = outgoing(node)
+        offers = best[node] + lengths
+        better = offers < best[targets]
+        for offer, target in zip(offers[better].tolist(), targets[better].tolist()):
+            best[target] = min(best[target], offer)
+            heapq.heappush(queue, (offer, target))
+    return best

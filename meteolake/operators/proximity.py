@@ -1,42 +1,82 @@
-"""Finding the points near each point without comparing all with all."""
+"""Bringing each point together with those near it, without comparing all with all and without listing the pairs."""
 
+from collections.abc import Sequence
 from itertools import product
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteolake.functions.geo import cube, great_circle_km, position_km
-from meteolake.operators.balance import lookup
+from meteolake.functions.geo import EARTH_RADIUS_KM, cube, great_circle_km, position_km
+from meteolake.operators.balance import lookup, measured
+from meteolake.operators.numbering import number_rows
+from meteolake.session import ship_with_tasks
+from meteolake.sources.scratch import materialise
 
-POINTS_PER_BUCKET = 256
+ship_with_tasks(__name__)
 
+POINTS_PER_TILE = 1024
+
+# A tile never leaves a cube of the first size. Within one, rows are ordered by ever finer cubes and then cut up.
+_CUBE_SIDES_KM = (4096, 1024, 256, 64, 16)
 # Widens the search just enough that rounding never hides a pair at exactly the radius.
 _SLACK = 1.000001
 
 
-def pairs_within(points: DataFrame, radius_km: float) -> DataFrame:
-    """Link each `node` to every other whose `point` is at most `radius_km` away, in both directions.
+def cut_into_tiles(rows: DataFrame, limit: int, unique: Sequence[str], kept_apart: Sequence[str] = ()) -> DataFrame:
+    """Add a `tile` that a row shares with at most `limit` rows whose `point` is near its own.
 
-    Gives `source`, `target`, the `length` in km and the source's `point`. Space is cut into cubes as wide as the
-    search, so each point visits just the eight that its search can touch. A crowded cube is split into buckets that
-    different tasks compare with its visitors.
+    The columns `unique` identify a row. Rows that differ in `kept_apart` share tiles as rarely as possible.
     """
-    side = 2 * radius_km * _SLACK
-    housed = points.withColumn("cube", cube(F.col("point"), side))
-    occupied = housed.groupBy("cube").agg(F.ceil(F.count("*") / POINTS_PER_BUCKET).alias("buckets"))
-    residents = lookup(housed, occupied, ["cube"]).select(
-        "cube",
-        F.pmod(F.xxhash64("node"), "buckets").alias("bucket"),
-        F.col("node").alias("target"),
-        F.col("point").alias("target_point"),
-    )
+    area, *finer = (cube(F.col("point"), side) for side in _CUBE_SIDES_KM)
+    if rows.count() <= limit:
+        return rows.withColumn("tile", F.xxhash64(area))
+    ordered = number_rows(rows.withColumn("area", area), ["area"], [*kept_apart, *finer, *unique])
+    tile = F.xxhash64("area", F.floor((F.col("position") - 1) / limit))
+    return materialise(ordered.select(*rows.columns, tile.alias("tile")), "tiles")
+
+
+def tiles_with_halos(points: DataFrame, radius_km: float) -> DataFrame:
+    """A stored table that makes each `node` with its `point` the `resident` of one `tile`, and a guest in others.
 
+    A tile's guests include all nodes within `radius_km` of its residents. They are found through cubes as wide as the
+    search, of which each resident's search can touch eight.
+    """
+    side, homes = 2 * radius_km * _SLACK, cut_into_tiles(points, POINTS_PER_TILE, ["node"])
     corner = F.array([F.floor(axis / side - 0.5) for axis in position_km(F.col("point"))])
     steps = F.lit([list(step) for step in product((0, 1), repeat=3)])
-    visits = points.withColumnRenamed("node", "source").withColumns({"corner": corner, "step": F.explode(steps)})
-    visitors = lookup(visits.withColumn("cube", F.zip_with("corner", "step", lambda a, b: a + b)), occupied, ["cube"])
-    in_each_bucket = visitors.withColumn("bucket", F.explode(F.sequence(F.lit(0), F.col("buckets") - 1)))
+    searches = homes.select("tile", corner.alias("corner"), F.explode(steps).alias("step"))
+    searched = searches.select("tile", F.zip_with("corner", "step", lambda a, b: a + b).alias("cube")).distinct()
+    housed = homes.withColumnRenamed("tile", "home").withColumn("cube", cube(F.col("point"), side))
+    members = lookup(housed, measured(searched, "searched-cubes"), ["cube"])
+    resident = (F.col("home") == F.col("tile")).alias("resident")
+    return materialise(members.select("tile", "node", "point", resident), "tiles-with-halos")
+
+
+def split_halos(tiles: DataFrame) -> DataFrame:
+    """Tiles of bounded size: one with many guests becomes several, each with all its residents and some guests."""
+    needs = F.greatest(F.ceil(F.count_if(~F.col("resident")) / POINTS_PER_TILE), F.lit(1))
+    counted = lookup(tiles, measured(tiles.groupBy("tile").agg(needs.alias("shares")), "shares"), ["tile"])
+    every, own = F.sequence(F.lit(0), F.col("shares") - 1), F.array(F.pmod(F.xxhash64("node"), "shares"))
+    dealt = counted.withColumn("share", F.explode(F.when(F.col("resident"), every).otherwise(own)))
+    return materialise(dealt.withColumn("tile", F.xxhash64("tile", "share")).select(tiles.columns), "split-tiles")
+
+
+def pairs_within(tiles: DataFrame, radius_km: float) -> DataFrame:
+    """Each `source` node with every `target` at most `radius_km` away, itself included, and the `length` in km."""
+    residents = tiles.where("resident").select("tile", F.col("node").alias("source"), F.col("point").alias("start"))
+    met = lookup(tiles, residents, ["tile"]).withColumn("length", great_circle_km(F.col("start"), F.col("point")))
+    return met.where(F.col("length") <= radius_km).select("source", F.col("node").alias("target"), "length")
+
+
+def in_radians(points: pa.ChunkedArray) -> np.ndarray:
+    """A column of points as two rows: latitudes and longitudes."""
+    return np.radians([axis.to_numpy() for axis in points.flatten()])
+
 
-    length = great_circle_km(F.col("point"), F.col("target_point"))
-    met = in_each_bucket.join(residents, ["cube", "bucket"]).select("source", "target", length.alias("length"), "point")
-    return met.where((F.col("source") != F.col("target")) & (F.col("length") <= radius_km))
+def distances_km(some: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The matrix of `great_circle_km` between two sets of points `in_radians`, for use inside a task."""
+    north, east = np.sin((others[:, None, :] - some[:, :, None]) / 2)
+    haversine = north * north + np.cos(some[0])[:, None] * np.cos(others[0]) * east * east
+    return 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.minimum(haversine, 1)))

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteolake.operators.balance import lookup
-from meteolake.operators.proximity import pairs_within
-from meteolake.sources.scratch import materialise, materialise_all
+from meteolake.operators.proximity import tiles_with_halos
+from meteolake.sources.scratch import materialise
 
 NEIGHBOUR_KM = 25
 
@@ -21,24 +21,25 @@ def locate(cities: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Network:
-    """Cities with usable coordinates, and the links between those that are close.
+    """Cities with usable coordinates, arranged so that a task can find the neighbours of some of them.
 
-    Cities at the very same coordinates form one site, named by their least id, and only sites are linked. However
-    many cities share a default position, they therefore add no links.
+    Cities at the very same coordinates form one site, named by their least id, and only sites are compared.
+    However many cities share a default position, they therefore add no comparisons.
     """
 
     # `city_id` and its `site`.
     cities: DataFrame
-    # `source` and `target` site, `length` in km, and the source's `point`.
-    links: DataFrame
+    # The sites as the nodes of `proximity.tiles_with_halos`.
+    tiles: DataFrame
+    radius_km: float
 
     @classmethod
     def of(cls, cities: DataFrame, radius_km: float = NEIGHBOUR_KM) -> Self:
-        """Link the rows of a city dimension that are at most `radius_km` apart."""
+        """The network in which rows of a city dimension are neighbours if at most `radius_km` apart."""
         located = locate(cities)
         sites = materialise(located.groupBy("point").agg(F.min("city_id").alias("node")), "sites")
         city_sites = lookup(located, sites, ["point"]).select("city_id", F.col("node").alias("site"))
-        return cls(*materialise_all(city_sites=city_sites, links=pairs_within(sites, radius_km)))
+        return cls(materialise(city_sites, "city-sites"), tiles_with_halos(sites, radius_km), radius_km)
 
     def with_site(self, rows: DataFrame) -> DataFrame:
         """The rows whose `city_id` is in the network, with its `site`."""

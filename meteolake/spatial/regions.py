@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from meteolake.operators.balance import lookup
 from meteolake.operators.components import close_groups
-from meteolake.operators.propagation import propagate
+from meteolake.operators.propagation import propagate_nearby
 from meteolake.rules import DEFAULT_THRESHOLDS, EXTREME_MEASURES, STATUS_MEASURES, Thresholds
 from meteolake.sources.scratch import materialise
 from meteolake.spatial.network import NEIGHBOUR_KM, Network, locate
@@ -56,7 +56,8 @@ def ways_to_green(facts: DataFrame, network: Network, thresholds: Thresholds = D
     statuses = materialise(statuses, "statuses")
     red = statuses.where("red")
     green = lookup(statuses.where(~F.col("red")), red.select("layer").distinct(), ["layer"], "left_semi")
-    distances = propagate(network.links, green.groupBy("layer", "node").agg(F.lit(0.0).alias("label")))
+    starts = green.groupBy("layer", "node").agg(F.lit(0.0).alias("label"))
+    distances = propagate_nearby(network.tiles, network.radius_km, starts)
     return lookup(red, distances, ["layer", "node"], "left").select(
         "reading_date", "city_id", F.col("label").alias("distance_km")
     )

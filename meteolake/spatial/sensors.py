@@ -1,20 +1,29 @@
 """Finding suspect sensors by comparing each city with the cities around it."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteolake.functions.times import from_epoch
 from meteolake.operators.balance import lookup
 from meteolake.operators.numbering import number_rows
+from meteolake.operators.proximity import distances_km, in_radians, pairs_within
+from meteolake.session import ship_with_tasks
 from meteolake.sources.scratch import materialise_all
 from meteolake.spatial.network import Network
 from meteolake.timeseries.observations import city_hours
 
-# The temperatures around a site are sorted in one row up to this many cities, and by a distributed sort beyond.
-CITIES_SORTED_IN_MEMORY = 10_000
+ship_with_tasks(__name__)
+
+# A tile's temperatures are ranked in one task up to this many cities, guests included, and by a distributed sort beyond.
+CITIES_SORTED_IN_MEMORY = 100_000
 
 _POOL = ["site", "hour"]
 _HOURS = 24
+_DISTANCES_AT_ONCE = 2**20
 
 
 def neighbour_check(facts: DataFrame, network: Network, tolerance: float = 5) -> DataFrame:
@@ -24,14 +33,13 @@ def neighbour_check(facts: DataFrame, network: Network, tolerance: float = 5) ->
     that pool without itself, and removing one value moves the median by at most one place.
     """
     hourly = city_hours(facts.dropna(subset="temperature"), temperature=F.avg("temperature"))
-    days, reach = materialise_all(city_days=network.with_site(_pack_days(hourly)), reach=_reach(network))
-
-    def pools(sites: DataFrame) -> DataFrame:
-        return lookup(days.withColumnRenamed("site", "source"), sites, ["source"])
-
-    middles = _middles_in_memory(pools(reach.where(~F.col("crowded"))))
-    if not reach.where("crowded").isEmpty():
-        middles = middles.unionByName(_middles_by_sort(pools(reach.where("crowded"))))
+    days, crowded = materialise_all(city_days=network.with_site(_pack_days(hourly)), crowded=_crowded_tiles(network))
+    dealt = lookup(days, network.tiles.withColumnRenamed("node", "site"), ["site"])
+    middles = _middles_in_memory(lookup(dealt, crowded, ["tile"], "left_anti"), network.radius_km)
+    if not crowded.isEmpty():
+        reach = pairs_within(lookup(network.tiles, crowded, ["tile"], "left_semi"), network.radius_km)
+        pools = lookup(days.withColumnRenamed("site", "target"), reach.withColumnRenamed("source", "site"), ["target"])
+        middles = middles.unionByName(_middles_by_sort(pools))
 
     def neighbour_at(index: Column) -> Column:
         value = F.get("middle", index)
@@ -66,27 +74,41 @@ def _unpack_days(days: DataFrame) -> DataFrame:
     return slots.select("city_id", "site", _hour_of_slot(), "temperature").dropna(subset="temperature")
 
 
-def _reach(network: Network) -> DataFrame:
-    """Each `site` with every `source` site in its reach, itself included, and whether that reach is `crowded`."""
-    population = network.cities.groupBy(F.col("site").alias("source")).count()
-    own = population.select("source", F.col("source").alias("site"))
-    reach = network.links.select("source", F.col("target").alias("site")).unionByName(own)
-    crowded = (F.sum("count") > CITIES_SORTED_IN_MEMORY).alias("crowded")
-    return reach.join(lookup(reach, population, ["source"]).groupBy("site").agg(crowded), "site")
+def _crowded_tiles(network: Network) -> DataFrame:
+    population = network.cities.groupBy(F.col("site").alias("node")).count()
+    per_tile = lookup(network.tiles, population, ["node"]).groupBy("tile").agg(F.sum("count").alias("cities"))
+    return per_tile.where(F.col("cities") > CITIES_SORTED_IN_MEMORY).select("tile")
 
 
-def _middles_in_memory(pools: DataFrame) -> DataFrame:
+def _middles_in_memory(dealt: DataFrame, radius_km: float) -> DataFrame:
     """For pools of three or more, the number `pooled` and the `middle` three values, from rank `pooled // 2` on."""
-    gathered = pools.groupBy("site", "day").agg(F.collect_list("temperatures").alias("cities"))
-
-    def sorted_values(slot: Column) -> Column:
-        return F.sort_array(F.array_compact(F.transform("cities", lambda temperatures: temperatures[slot])))
 
-    by_slot = F.transform(F.sequence(F.lit(0), F.lit(_HOURS - 1)), sorted_values)
-    slots = gathered.select("site", "day", F.posexplode(by_slot).alias("slot", "values"))
-    pooled = F.size("values").cast("long")
-    middle = F.slice("values", F.floor(pooled / 2).cast("int"), 3)
-    return slots.where(pooled >= 3).select("site", _hour_of_slot(), pooled.alias("pooled"), middle.alias("middle"))
+    def rank(cities: pa.Table) -> pa.Table:
+        return pa.concat_tables(_middles_of_residents(cities, radius_km))
+
+    tasks = dealt.drop("city_id").groupBy("tile", "day")
+    return tasks.applyInArrow(rank, "site long, hour long, pooled long, middle array<double>")
+
+
+def _middles_of_residents(cities: pa.Table, radius_km: float) -> Iterator[pa.Table]:
+    """From one day of one tile. Each hour is sorted once; a site's pool is the part of that order which is near it."""
+    sites, points = cities["site"].to_numpy(), in_radians(cities["point"])
+    by_hour = cities["temperatures"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, _HOURS).T
+    rankings = [np.argsort(values)[: np.count_nonzero(~np.isnan(values))] for values in by_hour]
+    firsts = np.unique(sites, return_index=True)[1]
+    residents, first_hour = firsts[cities["resident"].to_numpy()[firsts]], cities["day"][0].as_py() * _HOURS
+
+    for some in np.array_split(residents, len(residents) * len(sites) // _DISTANCES_AT_ONCE + 1):
+        near = distances_km(points[:, some], points) <= radius_km
+        for hour, (values, ranking) in enumerate(zip(by_hour, rankings), start=first_hour):
+            owners, ranks = np.nonzero(near.take(ranking, axis=1))
+            pooled = np.bincount(owners, minlength=len(some))
+            enough = pooled >= 3
+            lowest = (np.cumsum(pooled) - pooled + pooled // 2 - 1)[enough]
+            middle = values[ranking[ranks[lowest[:, None] + np.arange(3)]]]
+            middles = pa.ListArray.from_arrays(3 * np.arange(len(middle) + 1), middle.ravel())
+            columns = [sites[some][enough], np.full(len(middle), hour), pooled[enough], middles]
+            yield pa.table(columns, [*_POOL, "pooled", "middle"])
 
 
 def _middles_by_sort(pools: DataFrame) -> DataFrame:
