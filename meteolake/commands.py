@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meteolake.catalogue import all_queries
 from meteolake.dashboard.job import refresh_dashboard
+from meteolake.dashboard.watch import refresh_watch
 from meteolake.functions.times import utc_now
 from meteolake.ingest.jobs import run_ingest
 from meteolake.ingest.polling import WeatherService, landed_geocodes, landed_weather, poll_locations
 from meteolake.ingest.staging import staging_table
 from meteolake.plans.cycle import alert_stage, run_cycle
+from meteolake.plans.deployments import publish_deployment_alerts
 from meteolake.quality.coverage import Coverage
 from meteolake.reports.job import run_analysis
 from meteolake.rules import ALERT_MEASURES, DEFAULT_THRESHOLDS, Thresholds
@@ -32,6 +34,8 @@ from meteolake.streaming.incidents import Incidents
 from meteolake.sync import replication
 from meteolake.warehouse import compaction
 from meteolake.warehouse import load as loader
+from meteolake.warehouse.archive import archive_loaded, archive_table
+from meteolake.warehouse.current import current_star
 from meteolake.warehouse.daily_summary import DailySummary
 from meteolake.warehouse.store import Warehouse
 
@@ -45,6 +49,7 @@ _STREAM_INBOXES = {
     "staging": ["responses"],
     "raw": ["responses"],
     "load": ["envelopes"],
+    "watch": ["envelopes"],
     "current": ["readings"],
     "hourly": ["readings"],
     "incidents": ["readings"],
@@ -54,7 +59,7 @@ _STREAM_INBOXES = {
 
 def adopt(spark: SparkSession, options: Options) -> None:
     """Start a new lake from the tables of a data folder. They are referred to, not copied, and never changed."""
-    Warehouse.copy_of(spark, options.data_dir, options.lake)
+    Warehouse.copy_of(spark, options.data_dir, options.lake).index_adopted_facts()
     tables = {
         "geocode_responses": landed_geocodes,
         "weather_responses": landed_weather,
@@ -90,18 +95,24 @@ def sync(spark: SparkSession, options: Options) -> None:
 
 
 def load(spark: SparkSession, options: Options) -> None:
-    """Load the raw table, or a folder of envelope files, into the warehouse."""
-    if options.files:
-        raw = read_envelope_files(spark, options.files)
-    else:
-        raw = replication.raw_table(spark, options.lake).find()
-    run = loader.catch_up if options.by_day and raw is not None else loader.load
-    run(Warehouse(spark, options.lake), raw)
+    """Load what is new in the raw table, or a folder of envelope files, into the warehouse."""
+    raw = read_envelope_files(spark, options.files) if options.files else replication.raw_table(spark, options.lake)
+    (loader.catch_up if options.by_day else loader.load)(Warehouse(spark, options.lake), raw)
+
+
+def archive(spark: SparkSession, options: Options) -> None:
+    """Move the envelopes that no load or sync needs any more out of the raw table."""
+    lake = options.lake
+    archive_loaded(replication.raw_table(spark, lake), archive_table(spark, lake), Warehouse(spark, lake))
 
 
 def compact(spark: SparkSession, options: Options) -> None:
-    """Rewrite the fact table with one row per key and one folder per day."""
-    compaction.compact(Warehouse(spark, options.lake))
+    """Merge the folders of the fact table's days that have several."""
+    warehouse = Warehouse(spark, options.lake)
+    if options.repair:
+        compaction.compact(warehouse)
+    else:
+        warehouse.facts.merge_folders()
 
 
 def summarise(spark: SparkSession, options: Options) -> None:
@@ -126,6 +137,17 @@ def alerts(spark: SparkSession, options: Options) -> None:
     alert_stage(spark, options.lake, _thresholds(options))
 
 
+def watch(spark: SparkSession, options: Options) -> None:
+    """Publish current conditions, open alerts and their changes since the last run under <lake>/watch."""
+    refresh_watch(Warehouse(spark, options.lake), _thresholds(options))
+
+
+def deployments(spark: SparkSession, options: Options) -> None:
+    """Publish the state of every listed place under <lake>/deployments."""
+    folder, star = f"{options.lake}/deployments", current_star(Warehouse(spark, options.lake))
+    publish_deployment_alerts(folder, star, *_ingest_inputs(spark, options), _thresholds(options))
+
+
 def cycle(spark: SparkSession, options: Options) -> None:
     """Run ingest, an overwriting sync, the load and the alerts in turn."""
     run_cycle(options.lake, *_ingest_inputs(spark, options), _thresholds(options))
@@ -146,12 +168,14 @@ def stream(spark: SparkSession, options: Options) -> None:
             loading.append_to_raw(lake, *inputs, every)
         case "load":
             loading.keep_warehouse_loaded(lake, *inputs, every)
+        case "watch":
+            loading.keep_warehouse_loaded(lake, *inputs, every, _thresholds(options))
         case "current":
-            CurrentConditions(lake, warehouse.cities.read(), warehouse.conditions.read()).follow(*inputs, every)
+            CurrentConditions(warehouse).follow(*inputs, every)
         case "hourly":
-            HourlyWeather(lake, warehouse.cities.read()).follow(*inputs, every)
+            HourlyWeather(warehouse, _thresholds(options)).follow(*inputs, every)
         case "incidents":
-            Incidents(spark, lake).follow(*inputs, every)
+            Incidents(spark, lake, thresholds=_thresholds(options)).follow(*inputs, every)
         case "deliveries":
             Deliveries(spark, lake).follow(*inputs, every)
 
@@ -210,15 +234,17 @@ def build_parser() -> argparse.ArgumentParser:
     loading_options = command(load, lake)
     loading_options.add_argument("--files", help="folder of JSON-lines envelopes")
     loading_options.add_argument("--by-day", action="store_true", help="catch up in one batch per day of syncing")
-    command(compact, lake)
+    command(archive, lake)
+    command(compact, lake).add_argument("--repair", action="store_true", help="rewrite all facts, one row per key")
     command(summarise, lake)
-    for job in (analyse, dashboard, alerts):
+    for job in (analyse, dashboard, alerts, watch):
         command(job, lake, limits)
-    command(cycle, lake, lists, since, limits)
+    for job in (deployments, cycle):
+        command(job, lake, lists, since, limits)
 
     stream_jobs = command(stream).add_subparsers(dest="job", required=True)
     for name, inboxes in _STREAM_INBOXES.items():
-        stream_job = stream_jobs.add_parser(name, parents=[lake, streaming])
+        stream_job = stream_jobs.add_parser(name, parents=[lake, streaming, limits])
         for inbox in inboxes:
             stream_job.add_argument(f"--{inbox}", required=True, help=f"inbox folder of {inbox}")
 

@@ -7,7 +7,7 @@ from meteolake.rules import ALERT_MEASURES, DEFAULT_THRESHOLDS, Thresholds
 from meteolake.session import run_together
 from meteolake.sources.scratch import materialise, tidy
 from meteolake.sources.tables import Publication
-from meteolake.warehouse.newest import newest_known, values_only
+from meteolake.warehouse.newest import newest_among, possible_sources, values_only
 from meteolake.warehouse.star import Star
 
 
@@ -17,13 +17,17 @@ def refresh_dashboard(star: Star, folder: str, thresholds: Thresholds = DEFAULT_
 
     If a table is missing or no reading joins, warn, leave the previous panels in place and return none.
     """
-    if star.check_readiness() is None:
-        return {}
     spark, readings = star.facts.sparkSession, star.readings()
-    newest, trend = run_together(
+    sources, trend = run_together(
         spark,
-        [lambda: materialise(newest_known(readings, panels.CURRENT_COLUMNS), "newest"), lambda: series.trend(readings)],
+        [
+            lambda: materialise(possible_sources(readings, panels.CURRENT_COLUMNS), "sources"),
+            lambda: series.trend(readings),
+        ],
     )
+    if star.check_readiness(sources) is None:
+        return {}
+    newest = materialise(newest_among(sources, panels.CURRENT_COLUMNS), "newest")
     current = values_only(newest)
     open_alerts = alerts.open_alerts(newest.select("city_name", *ALERT_MEASURES), thresholds)
     edition = {

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from meteolake.dashboard.panels import FEED_COLUMNS
 from meteolake.operators.numbering import number_rows, number_sorted_files
+from meteolake.sources.scratch import materialise
 from meteolake.warehouse.star import READING_ORDER
 
 # A trend needs more readings than this, over all cities together.
@@ -38,9 +39,11 @@ def feed(readings: DataFrame) -> DataFrame:
 def trend(readings: DataFrame) -> DataFrame:
     """Every temperature with its `position` within its city name from the oldest on; no rows if there are too few."""
     oldest_first = [F.asc_nulls_last(name) for name in READING_ORDER]
-    numbered = number_rows(readings.select("city_name", "temperature", *READING_ORDER), ["city_name"], oldest_first)
-    enough = readings.agg(F.count("*") > TOO_FEW_FOR_A_TREND).scalar()
-    return numbered.where(enough).select("reading_id", "city_name", "position", "reading_time", "temperature")
+    points = readings.select("city_name", "temperature", *READING_ORDER)
+    stored = materialise(points.orderBy("city_name", *oldest_first), "sorted")
+    enough = len(stored.take(TOO_FEW_FOR_A_TREND + 1)) > TOO_FEW_FOR_A_TREND
+    numbered = number_sorted_files(stored, ["city_name"]).where(F.lit(enough))
+    return numbered.select("reading_id", "city_name", "position", "reading_time", "temperature")
 
 
 def thinned_trend(readings: DataFrame) -> DataFrame:

@@ -1 +1 @@
-SELECT * FROM feed
+SELECT * FROM feed(readings)

@@ -4,4 +4,4 @@ SELECT city_name, CASE WHEN temperature > 35 OR wind_speed > 10 THEN 'red' ELSE
         AS condition_label,
     humidity, wind_speed, printf('%.1f km', visibility / 1000) AS visibility_label, cloud_coverage,
     strftime(reading_time, '%Y-%m-%d %H:%M UTC') AS updated_label
-FROM current_values
+FROM current_values(readings)

@@ -5,4 +5,4 @@ SELECT reading_id,
     reading_time, updated_at, city_name, country, latitude, longitude, main AS condition_main,
     description AS condition_desc, icon, temperature, feels_like, humidity, pressure, wind_speed, wind_deg, wind_gust,
     visibility, cloud_coverage
-FROM readings
+FROM $input

@@ -8,3 +8,8 @@ def stable_id(*parts: Column) -> Column:
     """A UUID-shaped digest of some non-null values. Unlike `uuid()`, it is the same in a retried task or a rerun."""
     digest = F.md5(F.concat_ws("|", *[part.cast("string") for part in parts]))
     return F.regexp_replace(digest, r"(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5")
+
+
+def sortable_id(kind: str, number: Column) -> Column:
+    """A text id for a 64-bit number of any sign, such that ids of one kind sort like their numbers."""
+    return F.concat(F.lit(f"{kind}-"), F.lpad(F.hex(number.bitwiseXOR(-(2**63))), 16, "0"))

@@ -13,7 +13,6 @@ BROADCAST_BYTES = 32 * 2**20
 # Join keys are hashed to this many slots, and the keys of a slot are salted if one has more rows than suit a task.
 ROWS_PER_TASK = 2_000_000
 KEY_SLOTS = 2**18
-STREAM_SALTS = 16
 
 # Less than the first is not worth a task. With more than the second for every core, Spark splits the input itself.
 _LEAST_BYTES_PER_TASK = 64 * 2**10
@@ -66,8 +65,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
     salt, tasks = unused_name("salt", rows, table), unused_name("tasks", rows, table)
     with_tasks = _task_counter(rows, keys, tasks, unused_name("slot", rows, table))
-    # A running number also parts identical rows that lie together. A stream has none, so there the content decides.
-    row_id = F.xxhash64(*rows.columns) if rows.isStreaming else F.xxhash64(F.monotonically_increasing_id())
+    # A running number also parts identical rows that lie together. Spark knows that a retried task may number its
+    # rows differently, and then repeats the tasks that have read them.
+    row_id = F.xxhash64(F.monotonically_increasing_id())
     salted = with_tasks(rows).withColumn(salt, F.pmod(row_id, tasks)).drop(tasks)
     copies = with_tasks(table).withColumn(salt, F.explode(F.sequence(F.lit(0), F.col(tasks) - 1))).drop(tasks)
     return salted.join(copies, [*keys, salt], how).drop(salt)
@@ -77,10 +77,8 @@ def _task_counter(rows: DataFrame, keys: Sequence[str], tasks: str, slot: str) -
     """A function that adds to either side of a join the number of `tasks` each key needs.
 
     Finding out takes one pass over the key columns of `rows`. The needs are broadcast per slot, not per key, which
-    bounds their size however many keys are hot. A stream cannot be counted ahead, so there every key gets the same.
+    bounds their size however many keys are hot.
     """
-    if rows.isStreaming:
-        return lambda side: side.withColumn(tasks, F.lit(STREAM_SALTS).cast("long"))
     key_slot = F.pmod(F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys]), KEY_SLOTS)
     needs = rows.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_TASK).alias(tasks)).where(F.col(tasks) > 1)
     hot = materialise(needs.groupBy(key_slot.alias(slot)).agg(F.max(tasks).alias(tasks)), "hot-keys")

@@ -17,8 +17,9 @@ from meteolake.schemas import DOUBLE, INT, STRING, TIME, schema_of
 from meteolake.sources.scratch import tidy
 from meteolake.sources.tables import Table
 from meteolake.sync.replication import full_refresh, raw_table
+from meteolake.warehouse.current import current_star
 from meteolake.warehouse.load import load
-from meteolake.warehouse.newest import newest_known
+from meteolake.warehouse.newest import newest_among
 from meteolake.warehouse.store import Warehouse
 
 ALERTS = schema_of(
@@ -37,14 +38,14 @@ def sync_stage(spark: SparkSession, root: str, synced_at: datetime | None = None
 
 
 def load_stage(spark: SparkSession, root: str) -> None:
-    """Load the raw table into the warehouse."""
-    load(Warehouse(spark, root), raw_table(spark, root).find())
+    """Load what is new in the raw table into the warehouse."""
+    load(Warehouse(spark, root), raw_table(spark, root))
 
 
 @tidy()
 def alert_stage(spark: SparkSession, root: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """Store the alerts that the warehouse now gives, and return them as written."""
-    newest = newest_known(Warehouse(spark, root).star().readings(), ALERT_MEASURES)
+    """Store the alerts that the warehouse now gives, reading only its new facts, and return them as written."""
+    newest = newest_among(current_star(Warehouse(spark, root)).readings(), ALERT_MEASURES)
     return alert_table(spark, root).replace(open_alerts(newest, thresholds))
 
 

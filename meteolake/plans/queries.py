@@ -2,12 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meteolake.dashboard.watch import refresh_watch
 from meteolake.ingest.jobs import INGEST_INPUTS
 from meteolake.ingest.staging import staging_table
 from meteolake.plans.cycle import run_cycle
+from meteolake.plans.deployments import publish_deployment_alerts
 from meteolake.reports.standard import city_statistics, statistics_report
+from meteolake.rules import DEFAULT_THRESHOLDS, Thresholds
 from meteolake.sources.dataset import find_table, read_tables, table_path
+from meteolake.sources.scratch import scratch_folder
 from meteolake.warehouse.load import load
+from meteolake.warehouse.star import Star
 from meteolake.warehouse.store import Warehouse
 
 
@@ -24,3 +29,17 @@ def poll_to_alerts_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     staging_table(spark, root).start_from(table_path(data_dir, "staged_documents"))
     alerts = run_cycle(root, *read_tables(spark, data_dir, *INGEST_INPUTS))
     return alerts.select("city_name", "rule", "value", "updated_at")
+
+
+def alert_changes(spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """List the alerts that loading the raw table opens, changes or clears, so that operators hear only what is new."""
+    warehouse = Warehouse.copy_of(spark, data_dir)
+    refresh_watch(warehouse, thresholds)
+    load(warehouse, find_table(spark, data_dir, "raw_envelopes"))
+    return refresh_watch(warehouse, thresholds)["alert_changes"]
+
+
+def deployment_alerts(spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Tell each deployment which of its listed places have alerts, which are clear and which go unwatched."""
+    folder, inputs = scratch_folder(spark, "deployments"), read_tables(spark, data_dir, *INGEST_INPUTS)
+    return publish_deployment_alerts(folder, Star.read(spark, data_dir), *inputs, thresholds)

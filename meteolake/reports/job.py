@@ -1,12 +1,13 @@
 """The job that publishes all standard reports."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meteolake.reports import standard
-from meteolake.rules import DEFAULT_THRESHOLDS, Thresholds
-from meteolake.session import run_together
-from meteolake.sources.scratch import materialise, tidy
+from meteolake.rules import DEFAULT_THRESHOLDS, EXTREME_COUNTS, Thresholds
+from meteolake.sources.scratch import materialise_all, tidy
 from meteolake.sources.tables import Publication
+from meteolake.warehouse.newest import possible_sources
 from meteolake.warehouse.star import Star
 
 
@@ -14,23 +15,26 @@ from meteolake.warehouse.star import Star
 def run_analysis(star: Star, folder: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> dict[str, DataFrame]:
     """Publish the standard reports, and the size of the warehouse they cover, and return them as written.
 
-    If a table is missing or no reading joins, warn, write nothing and return no reports.
+    The facts are scanned three times: for two aggregates from which nearly all reports derive, and for the extreme
+    events. If a table is missing or no reading joins, warn, write nothing and return no reports.
     """
-    readiness = star.check_readiness()
-    if readiness is None:
-        return {}
     spark, readings = star.facts.sparkSession, star.readings()
-    statistics, latest = run_together(
-        spark,
-        [lambda: materialise(standard.city_statistics(readings), "statistics"), lambda: standard.latest(readings)],
+    figures = [F.count("*").alias("rows"), *thresholds.extreme_counts(), *standard.statistics_columns()]
+    per_name, sources = materialise_all(
+        per_name=readings.groupBy("city_name").agg(*figures),
+        sources=possible_sources(readings, standard.LATEST_COLUMNS, ["city_name", "condition_desc"]),
     )
+    readiness = star.check_readiness(per_name)
+    if readiness is None:
+        return {}
+    named = per_name.dropna(subset="city_name")
     reports = {
         "warehouse_readiness": readiness,
         "city_overview": standard.overview(star.cities),
-        **{name: standard.statistics_report(statistics, name) for name in standard.STATISTICS_REPORTS},
-        "conditions_breakdown": standard.breakdown(readings),
-        "latest_readings": latest,
-        "extreme_counts": standard.extreme_totals(star, thresholds),
+        **{name: standard.statistics_report(named, name) for name in standard.STATISTICS_REPORTS},
+        "conditions_breakdown": standard.breakdown(sources),
+        "latest_readings": standard.latest(sources),
+        "extreme_counts": per_name.agg(*[F.sum(name).alias(name) for name in EXTREME_COUNTS.values()]),
         "extreme_events": standard.extremes(star, thresholds),
     }
     return Publication(spark, folder).publish(reports)

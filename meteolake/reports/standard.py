@@ -20,6 +20,7 @@ STATISTICS_REPORTS = {
     "wind_analysis": ("avg_wind", "max_wind", "avg_gust"),
     "humidity_pressure": ("avg_humidity", "avg_pressure", "avg_visibility"),
 }
+LATEST_COLUMNS = ["temperature", "feels_like", "humidity", "condition_desc", "wind_speed", "reading_time"]
 
 
 def _statistics() -> dict[str, Column]:
@@ -38,10 +39,14 @@ def _statistics() -> dict[str, Column]:
     }
 
 
+def statistics_columns() -> list[Column]:
+    """The aggregates of `city_statistics`."""
+    return [figure.alias(name) for name, figure in _statistics().items()]
+
+
 def city_statistics(readings: DataFrame, by: Sequence[str] = ("city_name",)) -> DataFrame:
     """Temperature, wind, humidity and pressure statistics in one pass. Group `by` city_id to keep namesakes apart."""
-    figures = [figure.alias(name) for name, figure in _statistics().items()]
-    return readings.dropna(subset=list(by)).groupBy(*by).agg(*figures)
+    return readings.dropna(subset=list(by)).groupBy(*by).agg(*statistics_columns())
 
 
 def statistics_report(statistics: DataFrame, report: str) -> DataFrame:
@@ -55,17 +60,21 @@ def overview(cities: DataFrame) -> DataFrame:
 
 
 def breakdown(readings: DataFrame) -> DataFrame:
-    """How often each description occurs in each city, with its `position` from the most frequent down."""
-    described = readings.select("city_name", F.col("condition_desc").alias("weather_desc")).dropna()
+    """How often each description occurs in each city, with its `position` from the most frequent down.
+
+    If the readings have a column `rows`, each stands for that many.
+    """
+    rows = F.col("rows") if "rows" in readings.columns else F.lit(1)
+    described = readings.select("city_name", F.col("condition_desc").alias("weather_desc"), rows.alias("rows")).dropna()
+    counts = described.groupBy("city_name", "weather_desc").agg(F.sum("rows").alias("count"))
     # The window sees a city's counts, at most one per condition.
     ranking = Window.partitionBy("city_name").orderBy(F.desc("count"), "weather_desc")
-    return described.groupBy("city_name", "weather_desc").count().withColumn("position", F.row_number().over(ranking))
+    return counts.withColumn("position", F.row_number().over(ranking))
 
 
 def latest(readings: DataFrame) -> DataFrame:
     """Each city's most recent known temperature, humidity, description and wind."""
-    columns = ["temperature", "feels_like", "humidity", "condition_desc", "wind_speed", "reading_time"]
-    return current_values(readings, columns).withColumnRenamed("condition_desc", "weather_desc")
+    return current_values(readings, LATEST_COLUMNS).withColumnRenamed("condition_desc", "weather_desc")
 
 
 def _extreme_candidates(star: Star, thresholds: Thresholds, measures: Sequence[str] = EXTREME_MEASURES) -> DataFrame:

@@ -20,10 +20,10 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="meteolake-"))
-    return context.getCheckpointDir()
+    # All tasks run in this very process, so its temporary folder is shared.
+    return tempfile.gettempdir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

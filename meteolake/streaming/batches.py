@@ -1,32 +1,24 @@
 """Running a stream whose micro-batches update stored tables.
 
 No reading is ever too late here, so state cannot expire by event time, and would grow without end in Spark's state
-store. It lives in stored tables instead. The streaming query parses and pre-aggregates each micro-batch and writes the
-result, exactly once, to a journal. Each committed batch is then folded into the tables by an ordinary batch job.
+store. It lives in stored tables instead. The streaming query parses and narrows each micro-batch and writes it, exactly
+once, to a journal. The sink's own log tells which files make up which batch, and each is then folded into the tables
+by an ordinary batch job. No clock plays a part.
 """
 
-import threading
-import time
-import uuid
+import json
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from meteolake.sources import files
 from meteolake.sources.scratch import tidy
-from meteolake.sources.tables import CommitLog, Table
+from meteolake.sources.tables import CommitLog
 
-ARRIVAL = "arrived_at"
-
-_LAST_BATCH = "last_batch"
 _POLL_SECONDS = 2
-_STARTING = threading.Lock()
 
 
 def read_inbox(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -37,119 +29,65 @@ def read_inbox(spark: SparkSession, folder: str, schema: StructType, files_per_b
     return reader.parquet(folder)
 
 
-def with_arrival(stream: DataFrame) -> DataFrame:
-    """Add the start time of each row's micro-batch, and make it the watermark.
-
-    An aggregate that groups by this column is emitted and forgotten as soon as its batch is over, and no row can be
-    late for it, however old its own times are.
-    """
-    return stream.withColumn(ARRIVAL, F.current_timestamp()).withWatermark(ARRIVAL, "0 seconds")
-
-
 @dataclass(frozen=True)
 class Batch:
-    """The journalled rows of one micro-batch."""
+    """The journalled rows of one micro-batch, the names of their files, and the progress that marks it as folded."""
 
-    id: int
     rows: DataFrame
-
-    @property
-    def receipt(self) -> dict[str, int]:
-        """The progress to commit with this batch's rows."""
-        return {_LAST_BATCH: self.id}
-
-    def is_in(self, table: Table) -> bool:
-        """Whether a table took this batch, with its receipt, just before a stop."""
-        return self.receipt.items() <= table.head().progress.items()
-
-
-def start_parquet_sink(
-    rows: DataFrame, folder: str, checkpoint: str, every: timedelta | None, *partition_by: str
-) -> StreamingQuery:
-    """Append a stream to a folder exactly once: `every` so often until stopped, or else until the input runs out."""
-    writer = rows.writeStream.option("checkpointLocation", checkpoint)
+    file_names: list[str]
+    receipt: dict
+
+
+def run_stream(
+    stream: DataFrame,
+    folder: str,
+    fold: Callable[[Batch], None],
+    every: timedelta | None = None,
+    bookmark: CommitLog | None = None,
+    journal: str | None = None,
+) -> None:
+    """Hand each micro-batch to `fold`, in order and resuming from `folder`: `every` so often, or until input runs out.
+
+    After a stop, the last batch may be handed over again. A fold that is not repeatable commits the batch's receipt
+    together with its rows, and names that table as the `bookmark`.
+    """
+    spark, journal = stream.sparkSession, journal or f"{folder}/journal"
+    bookmark = bookmark or CommitLog(spark, f"{folder}/folded")
+    writer = stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
     if every:
         writer = writer.trigger(processingTime=f"{every // timedelta(milliseconds=1)} milliseconds")
     else:
         writer = writer.trigger(availableNow=True)
-    with _state_sized_for_machine(rows.sparkSession):
-        return writer.start(folder, format="parquet", partitionBy=partition_by or None)
-
-
-@contextmanager
-def _state_sized_for_machine(spark: SparkSession) -> Iterator[None]:
-    """On a single machine, start with no more state partitions than cores. Spark never coalesces them."""
-    setting, context = "spark.sql.shuffle.partitions", spark.sparkContext
-    with _STARTING:
-        configured = spark.conf.get(setting)
-        if context.master.startswith("local"):
-            spark.conf.set(setting, min(int(configured), context.defaultParallelism))
-        try:
-            yield
-        finally:
-            spark.conf.set(setting, configured)
-
-
-def run_stream(stream: DataFrame, folder: str, fold: Callable[[Batch], None], every: timedelta | None = None) -> None:
-    """Hand each micro-batch of a stream made by `with_arrival` to `fold`, in order, resuming from `folder`.
-
-    After a stop, the last batch may be handed over again. A fold that is not repeatable must check for its receipt.
-    """
-    numbered = stream.withColumn("batch", F.unix_millis(ARRIVAL)).drop(ARRIVAL)
-    journal = _Journal(stream.sparkSession, folder, numbered.schema)
-    journal.fold_pending(fold)
-    _require_rising([journal.folded_up_to(), time.time() * 1000])
 
-    prodded = _with_first_batch(numbered, f"{folder}/starts")
-    query = start_parquet_sink(prodded, journal.batches, f"{folder}/checkpoint", every, "batch")
+    query = writer.start(journal, format="parquet")
+    # The id lasts as long as the checkpoint, and with it the numbering of the batches.
+    name, finished = f"stream {query.id}", False
     try:
-        finished, seen = False, []
         while not finished:
             finished = query.awaitTermination(_POLL_SECONDS)
-            starts = [report.timestamp for report in query.recentProgress]
-            _require_rising(starts)
-            if finished or starts != seen:
-                journal.fold_pending(fold)
-            seen = starts
+            for position, names in _committed_batches(spark, journal, *bookmark.head().progress.get(name, (0, 0))):
+                if names:
+                    rows = spark.read.schema(stream.schema).parquet(*[f"{journal}/{file}" for file in names])
+                    with tidy():
+                        fold(Batch(rows, names, {name: position}))
+                bookmark.note({name: position})
     finally:
         query.stop()
 
 
-def _with_first_batch(stream: DataFrame, folder: str) -> DataFrame:
-    """The same rows, from a stream that runs a micro-batch as soon as it starts, because of a new empty file.
+def _committed_batches(
+    spark: SparkSession, journal: str, batches_done: int, files_done: int
+) -> Iterator[tuple[list[int], list[str]]]:
+    """For each further batch in the sink's log, how many batches and files are done after it, and its file names.
 
-    Spark would otherwise wait for input, and go on holding back any aggregates that a stop kept it from emitting.
+    Every few batches, Spark writes a compact entry that repeats all earlier files, and in time deletes the entries
+    before that. Batches whose entries have gone are handed over as part of the compact one.
     """
-    spark = stream.sparkSession
-    files.create_text(spark, f"{folder}/{uuid.uuid4().hex}.json", "")
-    return stream.unionByName(spark.readStream.schema(stream.schema).json(folder))
-
-
-def _require_rising(times: list) -> None:
-    if times != sorted(times):
-        raise RuntimeError("The clock has been set back, and micro-batches are told apart by their start times")
-
-
-class _Journal:
-    """The batches that a stream has committed, and a bookmark at the last one that has been folded."""
-
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType):
-        self.spark = spark
-        self.schema = schema
-        self.batches = f"{folder}/journal"
-        self.bookmark = CommitLog(spark, f"{folder}/folded")
-
-    def folded_up_to(self) -> int:
-        return self.bookmark.head().progress.get(_LAST_BATCH, 0)
-
-    def fold_pending(self, fold: Callable[[Batch], None]) -> None:
-        if not files.exists(self.spark, self.batches):
-            return
-        # Reading a sink's folder gives its committed files only, never those of a failed attempt.
-        committed = self.spark.read.schema(self.schema).parquet(self.batches)
-        pending = committed.where(F.col("batch") > self.folded_up_to()).select("batch").distinct()
-        for (batch_id,) in sorted(pending.collect()):
-            batch = Batch(batch_id, committed.where(F.col("batch") == batch_id).drop("batch"))
-            with tidy():
-                fold(batch)
-            self.bookmark.note(batch.receipt)
+    log = f"{journal}/_spark_metadata"
+    for number, entry in sorted((int(entry.partition(".")[0]), entry) for entry in files.list_names(spark, log)):
+        is_compact = entry.endswith(".compact")
+        if number == batches_done or (is_compact and number > batches_done):
+            _, *lines = files.read_text(spark, f"{log}/{entry}").splitlines()
+            names = [json.loads(line)["path"].rpartition("/")[2] for line in lines[files_done if is_compact else 0 :]]
+            batches_done, files_done = number + 1, files_done + len(names)
+            yield [batches_done, files_done], names

@@ -1,50 +1,45 @@
 """Current conditions from a stream of readings."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from meteolake.dashboard.alerts import open_alerts
 from meteolake.dashboard.panels import CURRENT_COLUMNS
-from meteolake.operators.frames import empty_frame
-from meteolake.operators.keyed import combine
 from meteolake.rules import ALERT_MEASURES, DEFAULT_THRESHOLDS, Thresholds
-from meteolake.schemas import FACTS
-from meteolake.sources.tables import Table
-from meteolake.streaming.batches import ARRIVAL, Batch, run_stream, with_arrival
-from meteolake.warehouse.newest import newest_among, possible_sources, values_only
+from meteolake.streaming.batches import Batch, run_stream
+from meteolake.warehouse.current import newest_facts, newest_facts_table
+from meteolake.warehouse.newest import newest_among, values_only
 from meteolake.warehouse.star import Star
+from meteolake.warehouse.store import Warehouse
 
 
 class CurrentConditions:
-    """A stored table of each city name's newest known values, under fixed dimensions.
+    """A stored table of the streamed readings that supply current values, so that older ones never displace them.
 
-    Every value is stored with the reading it came from, so an older reading never displaces it. After a city is
-    renamed, start again under a new root.
+    It is read with the dimensions that the warehouse has at that moment, so new and renamed cities show at once.
     """
 
-    def __init__(self, root: str, cities: DataFrame, conditions: DataFrame):
-        spark = cities.sparkSession
-        self.root = root
-        self.dimensions = (cities, conditions)
-        no_readings = Star(empty_frame(spark, FACTS), *self.dimensions).readings()
-        self.table = Table(spark, f"{root}/current_conditions", newest_among(no_readings, CURRENT_COLUMNS).schema)
+    def __init__(self, warehouse: Warehouse):
+        self.warehouse = warehouse
+        self.table = newest_facts_table(warehouse.spark, f"{warehouse.root}/current_conditions")
 
     def follow(self, facts: DataFrame, every: timedelta | None = None) -> None:
         """Refresh the table after each batch of a stream of facts."""
-        readings = with_arrival(Star(facts, *self.dimensions).readings())
-        sources = possible_sources(readings, CURRENT_COLUMNS, ARRIVAL)
-        run_stream(sources, f"{self.root}/streams/current", self._fold, every)
+        run_stream(facts, f"{self.warehouse.root}/streams/current", self._fold, every, self.table)
 
     def read(self) -> DataFrame:
         """The current values."""
-        return values_only(self.table.read())
+        return values_only(self._newest(CURRENT_COLUMNS))
 
     def alerts(self, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
         """The alerts that are open now."""
-        return open_alerts(self.table.read().select("city_name", *ALERT_MEASURES), thresholds)
+        return open_alerts(self._newest(ALERT_MEASURES), thresholds)
+
+    def _newest(self, columns: Sequence[str]) -> DataFrame:
+        star = Star(self.table.read_parts(), self.warehouse.cities.read(), self.warehouse.conditions.read())
+        return newest_among(star.readings(), columns)
 
     def _fold(self, batch: Batch) -> None:
-        candidates = self.table.read().unionByName(newest_among(batch.rows, CURRENT_COLUMNS))
-        self.table.replace(combine(candidates, ["city_name"], dict.fromkeys(CURRENT_COLUMNS, F.max)))
+        self.table.add(newest_facts(batch.rows), batch.receipt)

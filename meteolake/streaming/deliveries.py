@@ -10,13 +10,19 @@ from meteolake.operators.balance import lookup
 from meteolake.operators.frames import distinct_days
 from meteolake.operators.keyed import combine
 from meteolake.schemas import BIGINT, EMITTED_AT, TIME, schema_of
-from meteolake.sources.tables import DayLayout, Table
-from meteolake.streaming.batches import ARRIVAL, Batch, run_stream, with_arrival
+from meteolake.sources.scratch import materialise
+from meteolake.sources.tables import DayLayout, MergedTable
+from meteolake.streaming.batches import Batch, run_stream
 from meteolake.sync.replication import SYNC_INTERVAL, replicated_keys
 
 _POLL = ["city_id", "fetched_at"]
 _SCHEMA = schema_of(response_id=BIGINT, city_id=BIGINT, fetched_at=TIME, delivered_at=TIME)
 _EARLIEST = {"delivered_at": F.min}
+_LAYOUT = DayLayout("fetch_date", "fetched_at")
+
+
+def _earliest(rows: DataFrame) -> DataFrame:
+    return combine(rows, ["response_id", *_POLL], _EARLIEST)
 
 
 class Deliveries:
@@ -29,25 +35,24 @@ class Deliveries:
     def __init__(self, spark: SparkSession, root: str, within: timedelta = SYNC_INTERVAL):
         self.root = root
         self.within = within
-        self.table = Table(spark, f"{root}/deliveries", _SCHEMA, DayLayout("fetch_date", "fetched_at"))
+        self.table = MergedTable(spark, f"{root}/deliveries", _SCHEMA, _earliest, _LAYOUT)
 
     def follow(self, responses: DataFrame, envelopes: DataFrame, every: timedelta | None = None) -> None:
-        """Match each batch of the two streams with everything stored for the same days."""
+        """Match each batch of the two streams with what is stored for the same polls, and add the outcome."""
         polls = accepted(screen(responses)).select("response_id", *_POLL)
         sent = replicated_keys(envelopes).withColumnsRenamed({"updated_at": "fetched_at", EMITTED_AT: "delivered_at"})
         in_time = sent.where(F.col("delivered_at").between(F.col("fetched_at"), F.col("fetched_at") + self.within))
-        both = with_arrival(polls.unionByName(in_time, allowMissingColumns=True))
-        distinct = combine(both, [ARRIVAL, "response_id", *_POLL], _EARLIEST)
-        run_stream(distinct, f"{self.root}/streams/deliveries", self._fold, every)
+        both = polls.unionByName(in_time, allowMissingColumns=True)
+        run_stream(both, f"{self.root}/streams/deliveries", self._fold, every, self.table)
 
     def read(self) -> DataFrame:
         """Every poll so far, matched (`on_time`) or not."""
         return self.table.read().dropna(subset="response_id").withColumn("on_time", F.col("delivered_at").isNotNull())
 
     def _fold(self, batch: Batch) -> None:
-        days = distinct_days(batch.rows, "fetched_at")
-        known = self.table.read_days(days).unionByName(batch.rows)
+        stored = self.table.read_days(distinct_days(batch.rows, "fetched_at"))
+        related = lookup(stored, batch.rows.select(_POLL).distinct(), _POLL, "left_semi")
+        known = materialise(_earliest(related.unionByName(batch.rows)), "polls")
         deliveries = combine(known.dropna(subset="delivered_at"), _POLL, _EARLIEST)
-        polls = known.select("response_id", *_POLL).dropna().distinct()
-        matched = lookup(polls, deliveries, _POLL, "left")
-        self.table.replace_days(matched.unionByName(deliveries, allowMissingColumns=True), days)
+        matched = lookup(known.select("response_id", *_POLL).dropna(), deliveries, _POLL, "left")
+        self.table.add(matched.unionByName(deliveries, allowMissingColumns=True), batch.receipt)

@@ -1,17 +1,20 @@
 """Hourly figures per country from a stream of readings."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteolake.functions.times import hour_start
 from meteolake.operators.balance import lookup
+from meteolake.operators.keyed import combine
 from meteolake.operators.rows import nan_to_null
 from meteolake.rules import DEFAULT_THRESHOLDS, EXTREME_MEASURES, Thresholds
 from meteolake.schemas import BIGINT, DOUBLE, INT, STRING, TIME, schema_of
-from meteolake.sources.tables import DayLayout, Table
-from meteolake.streaming.batches import ARRIVAL, Batch, run_stream, with_arrival
+from meteolake.sources.tables import DayLayout, MergedTable
+from meteolake.streaming.batches import Batch, run_stream
+from meteolake.warehouse.store import Warehouse
 
 _KEY = ["country", "hour_start"]
 
@@ -38,25 +41,16 @@ _COMBINE = {
 class HourlyWeather:
     """A stored table of figures per country and UTC hour, in which late readings correct the hours they belong to."""
 
-    def __init__(self, root: str, cities: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS):
-        self.root = root
-        self.countries = cities.select("city_id", "country").dropna()
+    def __init__(self, warehouse: Warehouse, thresholds: Thresholds = DEFAULT_THRESHOLDS):
+        self.warehouse = warehouse
         self.thresholds = thresholds
-        self.table = Table(cities.sparkSession, f"{root}/hourly_weather", _SCHEMA, DayLayout("day", "hour_start"))
+        merge, layout = partial(combine, keys=_KEY, combiners=_COMBINE), DayLayout("day", "hour_start")
+        self.table = MergedTable(warehouse.spark, f"{warehouse.root}/hourly_weather", _SCHEMA, merge, layout)
 
     def follow(self, readings: DataFrame, every: timedelta | None = None) -> None:
-        """Add each batch of a stream of facts to the table, rewriting only the days it touches."""
-        placed = lookup(nan_to_null(readings).dropna(subset="reading_time"), self.countries, ["city_id"])
-        hours = with_arrival(placed).groupBy(ARRIVAL, "country", hour_start(F.col("reading_time")).alias("hour_start"))
-        increments = hours.agg(
-            F.count("*").alias("readings"),
-            F.count_if(self.thresholds.any_breached(EXTREME_MEASURES)).alias("extreme_readings"),
-            F.sum("temperature").alias("temp_sum"),
-            F.count("temperature").alias("temp_count"),
-            F.max("wind_speed").alias("max_wind"),
-            F.min("visibility").alias("min_visibility"),
-        )
-        run_stream(increments, f"{self.root}/streams/hourly", self._fold, every)
+        """Add each batch of a stream of facts to the table, under the countries that the warehouse has just then."""
+        timed = readings.select("city_id", "reading_time", *EXTREME_MEASURES).dropna(subset="reading_time")
+        run_stream(nan_to_null(timed), f"{self.warehouse.root}/streams/hourly", self._fold, every, self.table)
 
     def read(self) -> DataFrame:
         """The figures so far, the running hour included."""
@@ -64,5 +58,13 @@ class HourlyWeather:
         return self.table.read().select(*_KEY, "readings", "extreme_readings", avg_temp, "max_wind", "min_visibility")
 
     def _fold(self, batch: Batch) -> None:
-        if not batch.is_in(self.table):
-            self.table.accumulate(batch.rows, _KEY, _COMBINE, batch.receipt)
+        placed = lookup(batch.rows, self.warehouse.cities.read().select("city_id", "country").dropna(), ["city_id"])
+        hours = placed.groupBy("country", hour_start(F.col("reading_time")).alias("hour_start")).agg(
+            F.count("*").alias("readings"),
+            F.count_if(self.thresholds.any_breached(EXTREME_MEASURES)).alias("extreme_readings"),
+            F.sum("temperature").alias("temp_sum"),
+            F.count("temperature").alias("temp_count"),
+            F.max("wind_speed").alias("max_wind"),
+            F.min("visibility").alias("min_visibility"),
+        )
+        self.table.add(hours, batch.receipt)

@@ -1,11 +1,14 @@
 """Incidents from a stream of readings: spells of extreme weather, of which operators should be told once."""
 
-from datetime import timedelta
+import math
+from bisect import bisect_left
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meteolake.functions.times import period_number
+from meteolake.functions.times import DAY, period_number
+from meteolake.operators.balance import lookup
 from meteolake.operators.frames import distinct_days
 from meteolake.operators.keyed import combine
 from meteolake.operators.rows import nan_to_null
@@ -13,13 +16,15 @@ from meteolake.rules import DEFAULT_THRESHOLDS, EXTREME_COUNTS, EXTREME_MEASURES
 from meteolake.schemas import BIGINT, TIME, schema_of
 from meteolake.sources.scratch import materialise
 from meteolake.sources.tables import DayLayout, Table
-from meteolake.streaming.batches import ARRIVAL, Batch, run_stream, with_arrival
+from meteolake.streaming.batches import Batch, run_stream
 
 SESSION_GAP = timedelta(hours=2)
 
 _COUNTS = ["readings", *EXTREME_COUNTS.values()]
 _SCHEMA = schema_of(city_id=BIGINT, started_at=TIME, ended_at=TIME, **dict.fromkeys(_COUNTS, BIGINT))
 _COMBINE = {"started_at": F.min, "ended_at": F.max, **dict.fromkeys(_COUNTS, F.sum)}
+# Kept with the table: the most midnights that any of its sessions spans.
+_LONGEST = "longest_session_days"
 
 
 class Incidents:
@@ -38,34 +43,48 @@ class Incidents:
 
     def follow(self, readings: DataFrame, every: timedelta | None = None) -> None:
         """Merge each batch of a stream of facts into the table."""
-        timed = nan_to_null(readings).dropna(subset=["city_id", "reading_time"])
-        extreme = with_arrival(timed.where(self.thresholds.any_breached(EXTREME_MEASURES)))
-        # Readings within one period as long as the gap always share a session, so they can be merged unsorted.
-        spans = extreme.groupBy(ARRIVAL, "city_id", period_number(F.col("reading_time"), self.gap).alias("period")).agg(
-            F.min("reading_time").alias("started_at"),
-            F.max("reading_time").alias("ended_at"),
-            F.count("*").alias("readings"),
-            *self.thresholds.extreme_counts(),
-        )
-        run_stream(spans.drop("period"), f"{self.root}/streams/incidents", self._fold, every)
+        timed = readings.select("city_id", "reading_time", *EXTREME_MEASURES).dropna(subset=["city_id", "reading_time"])
+        extreme = nan_to_null(timed).where(self.thresholds.any_breached(EXTREME_MEASURES))
+        run_stream(extreme, f"{self.root}/streams/incidents", self._fold, every, self.table)
 
     def read(self) -> DataFrame:
         """The sessions so far, open ones included."""
         return self.table.read()
 
     def _fold(self, batch: Batch) -> None:
-        if batch.is_in(self.table):
-            return
-        (first_day,) = batch.rows.select((F.min("started_at") - self.gap).cast("date")).first()
-        in_reach = self.table.read_from(first_day)
-        spans = in_reach.withColumn("new", F.lit(False)).unionByName(batch.rows.withColumn("new", F.lit(True)))
-        # A session that takes in a new span changes the day of each stored session that it is made of.
-        end_day = F.col("ended_at").cast("date")
-        numbered = self._number_sessions(spans).withColumn("days", end_day)
-        combiners = {**_COMBINE, "new": F.max, "days": F.collect_set}
-        sessions = materialise(combine(numbered, ["city_id", "session"], combiners), "sessions")
-        days = distinct_days(sessions.where("new").select(F.explode("days").alias("day")), "day")
-        self.table.replace_days(sessions.where(end_day.isin(days)), days, batch.receipt)
+        longest = self.table.head().progress.get(_LONGEST, 0)
+        stored = self.table.read_days(self._days_in_reach(distinct_days(batch.rows, "reading_time"), longest))
+        in_reach = lookup(stored, batch.rows.select("city_id").distinct(), ["city_id"], "left_semi")
+        spans = in_reach.withColumn("new", F.lit(False)).unionByName(self._spans(batch.rows))
+        touched = F.max("new").over(Window.partitionBy("city_id", "session"))
+        parts = materialise(self._number_sessions(spans).withColumn("touched", touched).where("touched"), "spans")
+
+        sessions = combine(parts, ["city_id", "session"], _COMBINE).drop("session")
+        days = distinct_days(parts, "ended_at")
+        absorbed = parts.where(~F.col("new")).select("city_id", "started_at")
+        others = lookup(self.table.read_days(days), absorbed, absorbed.columns, "left_anti")
+        (spanned,) = sessions.agg(F.max(F.datediff("ended_at", "started_at"))).first()
+        progress = {**batch.receipt, _LONGEST: max(longest, spanned or 0)}
+        self.table.replace_days(others.unionByName(sessions), days, progress)
+
+    def _days_in_reach(self, new_days: list[date], longest: int) -> list[date]:
+        """The stored days on which a session can end that comes within the gap of a reading on one of `new_days`."""
+        slack, numbers = math.ceil(self.gap / DAY), [day.toordinal() for day in new_days]
+
+        def in_reach(end: int) -> bool:
+            return bisect_left(numbers, end - longest - slack) < bisect_left(numbers, end + slack + 1)
+
+        return [day for day in self.table.days() if in_reach(day.toordinal())]
+
+    def _spans(self, extreme: DataFrame) -> DataFrame:
+        # Readings within one period as long as the gap always share a session, so they can be merged unsorted.
+        spans = extreme.groupBy("city_id", period_number(F.col("reading_time"), self.gap).alias("period")).agg(
+            F.min("reading_time").alias("started_at"),
+            F.max("reading_time").alias("ended_at"),
+            F.count("*").alias("readings"),
+            *self.thresholds.extreme_counts(),
+        )
+        return spans.drop("period").withColumn("new", F.lit(True))
 
     def _number_sessions(self, spans: DataFrame) -> DataFrame:
         # However many readings a city has, it brings at most one stored and one new span per gap of time.

@@ -3,51 +3,73 @@
 A job runs until it has caught up with its input or, given `every`, at that interval until its query is stopped.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteolake.functions.times import current_time
-from meteolake.ingest.responses import accepted, screen, stamp
-from meteolake.ingest.staging import contenders, merge_responses, staging_table
-from meteolake.schemas import RAW_ENVELOPES
-from meteolake.streaming.batches import ARRIVAL, Batch, run_stream, start_parquet_sink, with_arrival
-from meteolake.sync.replication import envelope_columns
+from meteolake.dashboard.watch import refresh_watch
+from meteolake.functions.identifiers import sortable_id
+from meteolake.functions.times import current_time, time_literal
+from meteolake.ingest.responses import RESPONSE_ORDER, accepted, screen, stamp
+from meteolake.ingest.staging import contenders, merged_documents, staging_table
+from meteolake.rules import Thresholds
+from meteolake.sources.scratch import materialise
+from meteolake.streaming.batches import Batch, run_stream
+from meteolake.sync.replication import envelope_columns, raw_table
+from meteolake.warehouse.dimensions import upsert_unless_stale
 from meteolake.warehouse.envelopes import parse_for_loading
 from meteolake.warehouse.load import load_parsed
 from meteolake.warehouse.store import Warehouse
 
 
 def keep_staging_current(root: str, responses: DataFrame, every: timedelta | None = None) -> None:
-    """Merge usable responses into the staging table. Their order, their batches and any repeats make no difference."""
+    """Merge usable responses into the staging table, writing only the documents that they touch.
+
+    Their order, their batches and any repeats make no difference.
+    """
     staging = staging_table(responses.sparkSession, root)
 
     def merge(batch: Batch) -> None:
-        staging.replace(merge_responses(staging.read(), batch.rows))
+        staging.add(merged_documents(staging, materialise(contenders(batch.rows), "contenders")), batch.receipt)
 
-    run_stream(contenders(with_arrival(accepted(screen(responses))), ARRIVAL), f"{root}/streams/staging", merge, every)
+    usable = accepted(screen(responses)).select("city_id", *RESPONSE_ORDER, "body")
+    run_stream(usable, f"{root}/streams/staging", merge, every, staging)
 
 
-def streamed_raw_folder(root: str) -> str:
-    """The raw table that `append_to_raw` writes. It can be read as a table or, in turn, as a stream."""
-    return f"{root}/streamed_envelopes"
+def append_to_raw(
+    root: str, responses: DataFrame, every: timedelta | None = None, synced_at: datetime | None = None
+) -> None:
+    """Wrap every usable response in an envelope and append it to the raw table. Bypassing staging, this loses no poll.
 
+    Envelopes are emitted at `synced_at`, or else when their batch starts. Their ids sort like the response ids, so of
+    rival answers in one batch a load takes that of the earlier call.
+    """
+    raw = raw_table(responses.sparkSession, root)
 
-def read_streamed_raw(spark: SparkSession, root: str) -> DataFrame:
-    """The envelopes that `append_to_raw` has committed."""
-    return spark.read.schema(RAW_ENVELOPES).parquet(streamed_raw_folder(root))
+    def commit(batch: Batch) -> None:
+        raw.append_streamed(batch.file_names, batch.receipt)
 
+    emitted_at = time_literal(synced_at) if synced_at else current_time()
+    envelope_id = sortable_id("response", F.col("response_id"))
+    envelopes = stamp(accepted(screen(responses))).select(envelope_columns(envelope_id, emitted_at))
+    run_stream(envelopes, f"{root}/streams/raw", commit, every, raw, raw.stream_folder)
 
-def append_to_raw(root: str, responses: DataFrame, every: timedelta | None = None) -> None:
-    """Wrap every usable response in an envelope and append it. Bypassing staging, this loses no poll between syncs."""
-    documents = stamp(accepted(screen(responses)))
-    envelopes = documents.select(envelope_columns(current_time(), F.col("response_id")))
-    start_parquet_sink(envelopes, streamed_raw_folder(root), f"{root}/streams/raw/checkpoint", every).awaitTermination()
 
+def keep_warehouse_loaded(
+    root: str, envelopes: DataFrame, every: timedelta | None = None, watch: Thresholds | None = None
+) -> None:
+    """Load each batch of envelopes and, given limits to `watch`, refresh current conditions and alerts after it.
 
-def keep_warehouse_loaded(root: str, envelopes: DataFrame, every: timedelta | None = None) -> None:
-    """Load each batch of envelopes. The fact table itself is what recognises a repeat, however late that comes."""
+    The fact table itself is what recognises a repeat, however late that comes. A dimension keeps the version that was
+    fetched last in any batch, so it does not matter where batches end.
+    """
     warehouse = Warehouse(envelopes.sparkSession, root)
-    parsed = with_arrival(parse_for_loading(envelopes))
-    run_stream(parsed, f"{root}/streams/load", lambda batch: load_parsed(warehouse, batch.rows), every)
+    warehouse.index_adopted_facts()
+
+    def load(batch: Batch) -> None:
+        load_parsed(warehouse, batch.rows, apply=upsert_unless_stale)
+        if watch:
+            refresh_watch(warehouse, watch)
+
+    run_stream(parse_for_loading(envelopes), f"{root}/streams/load", load, every)

@@ -1,22 +1,28 @@
 """The streaming jobs, fed with the whole tables of a data folder in several deliveries and restarted between them."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meteolake.dashboard.watch import refresh_watch, watch_tables
 from meteolake.documents import with_fields
+from meteolake.functions.times import epoch_seconds
 from meteolake.ingest.staging import staging_table
+from meteolake.rules import DEFAULT_THRESHOLDS
 from meteolake.schemas import EMITTED_AT, ENVELOPE_ID, FACT_KEY, PAYLOAD, RAW_ENVELOPES
-from meteolake.sources.dataset import read_table, read_tables, table_path
+from meteolake.sources.dataset import read_table, table_path
 from meteolake.sources.scratch import scratch_folder
 from meteolake.streaming.current import CurrentConditions
 from meteolake.streaming.deliveries import Deliveries
 from meteolake.streaming.hourly import HourlyWeather
 from meteolake.streaming.incidents import SESSION_GAP, Incidents
-from meteolake.streaming.loading import append_to_raw, keep_staging_current, keep_warehouse_loaded, read_streamed_raw
-from meteolake.streaming.replay import Feed, in_any_order, in_time_order, replay
+from meteolake.streaming.loading import append_to_raw, keep_staging_current, keep_warehouse_loaded
+from meteolake.streaming.replay import Feed, in_any_order, in_order, replay
+from meteolake.sync.queries import SYNC_TIME
+from meteolake.sync.replication import raw_table
+from meteolake.warehouse.load import load
 from meteolake.warehouse.store import Warehouse
 
 
@@ -28,6 +34,10 @@ def _readings(spark: SparkSession, data_dir: str) -> Feed:
     return in_any_order(read_table(spark, data_dir, "fact_weather_readings"), "reading_id")
 
 
+def _envelopes_as_emitted(spark: SparkSession, data_dir: str) -> Feed:
+    return in_order(read_table(spark, data_dir, "raw_envelopes"), epoch_seconds(F.col(EMITTED_AT)))
+
+
 def stream_staging_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep staging current from responses in any order, and show each final document's keys and some of its values."""
     root = scratch_folder(spark, "lake")
@@ -42,29 +52,56 @@ def stream_raw_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append an envelope per usable response to a new raw table, and return it with each document's key."""
     root = scratch_folder(spark, "lake")
     replay(partial(append_to_raw, root), _responses(spark, data_dir))
-    return with_fields(read_streamed_raw(spark, root), PAYLOAD, FACT_KEY).select(*RAW_ENVELOPES.names, *FACT_KEY)
+    return with_fields(raw_table(spark, root).read(), PAYLOAD, FACT_KEY).select(*RAW_ENVELOPES.names, *FACT_KEY)
 
 
 def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the warehouse from envelopes in the order they were emitted, and return the facts that this appended."""
     warehouse = Warehouse.copy_of(spark, data_dir)
     start = warehouse.facts.head()
-    envelopes = in_time_order(read_table(spark, data_dir, "raw_envelopes"), EMITTED_AT)
-    replay(partial(keep_warehouse_loaded, warehouse.root), envelopes)
+    replay(partial(keep_warehouse_loaded, warehouse.root), _envelopes_as_emitted(spark, data_dir))
     return warehouse.facts.read_appended(start, warehouse.facts.head())
 
 
+def stream_sync_to_warehouse(spark: SparkSession, data_dir: str, synced_at: datetime = SYNC_TIME) -> DataFrame:
+    """Stream responses into the raw table, with a batch load of it beforehand and after each delivery.
+
+    Returns the facts that the loads appended, and whether each was `streamed`.
+    """
+    warehouse = Warehouse.copy_of(spark, data_dir)
+    facts, raw = warehouse.facts, raw_table(spark, warehouse.root).start_from(table_path(data_dir, "raw_envelopes"))
+
+    def sync_and_load(responses: DataFrame) -> None:
+        append_to_raw(warehouse.root, responses, synced_at=synced_at)
+        load(warehouse, raw)
+
+    warehouse.index_adopted_facts()
+    start = facts.head()
+    load(warehouse, raw)
+    before_stream = facts.head()
+    replay(sync_and_load, in_order(read_table(spark, data_dir, "weather_responses"), F.col("response_id")))
+    streamed = facts.read_appended(before_stream, facts.head()).withColumn("streamed", F.lit(True))
+    return facts.read_appended(start, before_stream).withColumn("streamed", F.lit(False)).unionByName(streamed)
+
+
+def stream_load_to_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a stream of envelopes, refreshing current conditions and alerts after each batch, and return the former."""
+    warehouse = Warehouse.copy_of(spark, data_dir)
+    job = partial(keep_warehouse_loaded, warehouse.root, watch=DEFAULT_THRESHOLDS)
+    replay(job, _envelopes_as_emitted(spark, data_dir))
+    return (watch_tables(warehouse).read() or refresh_watch(warehouse))["current_conditions"]
+
+
 def stream_current_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep current conditions up to date from readings in any order, and return the alerts open at the end."""
-    dimensions = read_tables(spark, data_dir, "dim_city", "dim_weather_condition")
-    current = CurrentConditions(scratch_folder(spark, "lake"), *dimensions)
+    current = CurrentConditions(Warehouse.copy_of(spark, data_dir))
     replay(current.follow, _readings(spark, data_dir))
     return current.alerts().select("city_name", "rule_order", "rule", "value", "reading_time")
 
 
 def stream_hourly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain hourly figures per country from readings in any order, and return the final ones."""
-    hourly = HourlyWeather(scratch_folder(spark, "lake"), read_table(spark, data_dir, "dim_city"))
+    hourly = HourlyWeather(Warehouse.copy_of(spark, data_dir))
     replay(hourly.follow, _readings(spark, data_dir))
     return hourly.read()
 

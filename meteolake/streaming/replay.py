@@ -7,7 +7,6 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meteolake.functions.times import epoch_seconds
 from meteolake.operators.balance import spread
 from meteolake.session import run_together
 from meteolake.sources.scratch import scratch_folder
@@ -29,24 +28,23 @@ def in_any_order(rows: DataFrame, key: str) -> Feed:
     return Feed(rows, F.pmod(F.xxhash64(key), F.lit(DELIVERIES)))
 
 
-def in_time_order(rows: DataFrame, time: str) -> Feed:
-    """Deliver rows in order of a non-null time, in parts of about equal size, with equal times together."""
-    second = epoch_seconds(F.col(time))
-    (cuts,) = rows.select(F.percentile_approx(second, [part / DELIVERIES for part in range(1, DELIVERIES)])).first()
-    return Feed(rows, sum(((second > cut).cast("int") for cut in cuts or []), F.lit(0)))
+def in_order(rows: DataFrame, number: Column) -> Feed:
+    """Deliver rows in order of a non-null number, in parts of about equal size, with equal numbers together."""
+    (cuts,) = rows.select(F.percentile_approx(number, [part / DELIVERIES for part in range(1, DELIVERIES)])).first()
+    return Feed(rows, sum(((number > cut).cast("int") for cut in cuts or []), F.lit(0)))
 
 
 def replay(job: Callable[..., None], *feeds: Feed) -> None:
-    """Deliver all rows of each feed to an inbox of its own, and run `job` on the inboxes after each delivery.
+    """Write each feed once, with a folder per delivery, and run `job` on streams that see one more folder each time.
 
     The job stops when it has caught up, so each run but the first resumes from its checkpoint.
     """
     spark = feeds[0].rows.sparkSession
-    inboxes = [scratch_folder(spark, "inbox") for _ in feeds]
+    inboxes = {scratch_folder(spark, "inbox"): feed for feed in feeds}
 
-    def deliver(feed: Feed, inbox: str, number: int) -> DataFrame:
-        spread(feed.rows.where(feed.delivery == number)).write.parquet(inbox, mode="append")
-        return read_inbox(spark, inbox, feed.rows.schema)
+    def write(inbox: str, feed: Feed) -> None:
+        spread(feed.rows).withColumn("delivery", feed.delivery).write.parquet(inbox, partitionBy="delivery")
 
+    run_together(spark, [partial(write, *entry) for entry in inboxes.items()])
     for number in range(DELIVERIES):
-        job(*run_together(spark, [partial(deliver, feed, inbox, number) for feed, inbox in zip(feeds, inboxes)]))
+        job(*[read_inbox(spark, f"{inbox}/delivery=[0-{number}]", feed.rows.schema) for inbox, feed in inboxes.items()])

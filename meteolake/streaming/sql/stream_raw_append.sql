@@ -1,4 +1,2 @@
 -- The emit time is that of the run, so it is left out.
-SELECT md5(response_id::VARCHAR)::UUID::VARCHAR AS _airbyte_ab_id, stamped AS _airbyte_data, city_id,
-    fetched_at AS updated_at
-FROM accepted_responses JOIN stamped_documents USING (response_id)
+SELECT _airbyte_ab_id, doc AS _airbyte_data, city_id, updated_at FROM document_fields(streamed_envelopes)

@@ -33,15 +33,15 @@ def unkeyed_table(spark: SparkSession, root: str) -> Table:
     return Table(spark, f"{root}/unkeyed_envelopes", RAW_ENVELOPES)
 
 
-def envelope_columns(emitted_at: Column, *identity: Column) -> list[Column]:
-    """The three columns that wrap `doc` unchanged. The id derives from `identity`, so a retried task repeats it."""
-    return [stable_id(*identity).alias(ENVELOPE_ID), emitted_at.alias(EMITTED_AT), F.col("doc").alias(PAYLOAD)]
+def envelope_columns(envelope_id: Column, emitted_at: Column) -> list[Column]:
+    """The three columns that wrap `doc` unchanged."""
+    return [envelope_id.alias(ENVELOPE_ID), emitted_at.alias(EMITTED_AT), F.col("doc").alias(PAYLOAD)]
 
 
 def wrap(staged: DataFrame, synced_at: datetime, *kept: str) -> DataFrame:
-    """One envelope per staged document, after any `kept` columns."""
+    """One envelope per staged document, after any `kept` columns. A retried task gives it the same id."""
     emitted_at = time_literal(synced_at)
-    return staged.select(*kept, *envelope_columns(emitted_at, emitted_at, F.col("id"), F.col("updated_at")))
+    return staged.select(*kept, *envelope_columns(stable_id(emitted_at, F.col("id"), F.col("updated_at")), emitted_at))
 
 
 def replicated_keys(envelopes: DataFrame) -> DataFrame:
@@ -96,8 +96,10 @@ def append_deduped(
     usable = F.col("document_id").isNotNull() & F.col("updated_at").isNotNull()
 
     candidates = materialise(keyed.drop("_document"), "keyed")
-    versions = greatest_per_key(candidates.where(usable), ["document_id", "updated_at"], [EMITTED_AT, PAYLOAD])
-    newest = greatest_per_key(versions, ["document_id"], ["updated_at"], versions=F.count("*"))
+    # Each task sends on the text of only its own winner per key; versions are counted from the two narrow columns.
+    winners = greatest_per_key(candidates.where(usable), ["document_id"], ["updated_at", EMITTED_AT, PAYLOAD])
+    versions = candidates.where(usable).groupBy("document_id").agg(F.count_distinct("updated_at").alias("versions"))
+    newest = winners.join(versions, "document_id")
     set_aside = partial(unkeyed.append_unseen, candidates.where(~usable), ENVELOPE_ID)
     kept, _ = run_together(raw.spark, [partial(materialise, newest, "kept"), set_aside])
     raw.replace(kept)

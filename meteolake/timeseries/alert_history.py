@@ -67,7 +67,7 @@ def alerts_at_midnights(readings: DataFrame, thresholds: Thresholds = DEFAULT_TH
     day's end, and that is repeated for the midnights until the name's next row.
     """
     dated = readings.withColumn("day", F.col("updated_at").cast("date")).dropna(subset="day")
-    sources = materialise(possible_sources(dated, ALERT_MEASURES, "day"), "sources-by-day")
+    sources = materialise(possible_sources(dated, ALERT_MEASURES, ["day", "city_name"]), "sources-by-day")
 
     # One row per date, so the calendar bounds both the list and the broadcast.
     polled_days = sources.agg(F.sort_array(F.collect_set("day")).alias("days"))

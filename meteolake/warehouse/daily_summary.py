@@ -1,11 +1,14 @@
 """A stored summary per city and day that follows the fact table at the cost of its new rows only."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meteolake.operators.keyed import combine
 from meteolake.operators.rows import nan_to_null
 from meteolake.schemas import BIGINT, DATE, DOUBLE, schema_of
-from meteolake.sources.tables import DayLayout, Table
+from meteolake.sources.tables import DayLayout, MergedTable
 from meteolake.warehouse.store import Warehouse
 
 _KEY = ["city_id", "reading_date"]
@@ -51,11 +54,11 @@ class DailySummary:
 
     def __init__(self, warehouse: Warehouse):
         self.facts = warehouse.facts
-        layout = DayLayout("day", "reading_date")
-        self.table = Table(warehouse.spark, f"{warehouse.root}/daily_summary", _SCHEMA, layout)
+        merge, layout = partial(combine, keys=_KEY, combiners=_COMBINE), DayLayout("day", "reading_date")
+        self.table = MergedTable(warehouse.spark, f"{warehouse.root}/daily_summary", _SCHEMA, merge, layout)
 
     def refresh(self) -> None:
-        """Add the facts appended since the last refresh, rewriting only the days they were observed on.
+        """Add the facts appended since the last refresh, writing one row per city and day that they touch.
 
         The first refresh, and the first after a compaction, summarises the whole fact table.
         """
@@ -63,7 +66,7 @@ class DailySummary:
         if news and news.whole:
             self.table.replace(_summarise(news.rows, new=False), news.progress)
         elif news:
-            self.table.accumulate(_summarise(news.rows, new=True), _KEY, _COMBINE, news.progress)
+            self.table.add(_summarise(news.rows, new=True), news.progress)
 
     def read(self) -> DataFrame:
         """The figures. `new_readings` counts those added by refreshes since the summary was last built whole."""

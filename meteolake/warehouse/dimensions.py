@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meteolake.operators.keyed import greatest_per_key
 from meteolake.sources.tables import Table
+from meteolake.warehouse.envelopes import FETCH_ORDER
 
 
 def _pair_up(stored: DataFrame, incoming: DataFrame, how: str) -> DataFrame:
@@ -30,3 +32,12 @@ def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
 def upsert(dimension: Table, incoming: DataFrame) -> None:
     """Insert or replace rows, one per key, in a stored dimension, creating it if absent."""
     dimension.replace(upserted(dimension.read(), incoming))
+
+
+def upsert_unless_stale(dimension: Table, incoming: DataFrame) -> None:
+    """Like `upsert`, but a row loses to one with a later `FETCH_ORDER` that an earlier call brought."""
+    key = dimension.schema.names[0]
+    stamps = incoming.select(key, *FETCH_ORDER)
+    seen = Table(dimension.spark, f"{dimension.path}/newest_fetches", stamps.schema)
+    newest = seen.replace(greatest_per_key(seen.read().unionByName(stamps), [key], FETCH_ORDER))
+    upsert(dimension, incoming.join(newest, stamps.columns, "left_semi"))

@@ -15,6 +15,7 @@ from meteolake.sources.scratch import materialise
 REJECTS = schema_of(**{ENVELOPE_ID: STRING, EMITTED_AT: TIME, PAYLOAD: STRING}, reason=STRING, bad_column=STRING)
 
 EMIT_ORDER = [EMITTED_AT, ENVELOPE_ID]
+FETCH_ORDER = ["updated_at", ENVELOPE_ID]
 
 
 def parse_envelopes(raw: DataFrame) -> DataFrame:
@@ -69,10 +70,10 @@ def dimension_versions(envelopes: DataFrame, dimension: StructType) -> DataFrame
 
 
 def newest_versions(envelopes: DataFrame, dimension: StructType) -> DataFrame:
-    """One row per key of a dimension, from the valid envelope that was fetched last."""
-    key, order = dimension.names[0], ["updated_at", ENVELOPE_ID]
-    versions = envelopes.where(F.col(key).isNotNull()).select(*dimension.names, *order)
-    return greatest_per_key(versions, [key], order).drop(*order)
+    """One row per key of a dimension, from the valid envelope that was fetched last, and its `FETCH_ORDER`."""
+    key = dimension.names[0]
+    versions = envelopes.where(F.col(key).isNotNull()).select(*dimension.names, *FETCH_ORDER)
+    return greatest_per_key(versions, [key], FETCH_ORDER)
 
 
 def first_deliveries(envelopes: DataFrame, columns: list[str]) -> DataFrame:

@@ -6,18 +6,17 @@ leaves readable tables, and running it again finishes it.
 
 import logging
 from collections.abc import Callable, Mapping
-from datetime import date, datetime
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteolake.functions.times import time_literal
 from meteolake.operators.frames import distinct_days, empty_frame, row_counts
 from meteolake.schemas import EMITTED_AT, ENVELOPE_ID, RAW_ENVELOPES
 from meteolake.session import run_together
 from meteolake.sources.scratch import materialise, tidy
-from meteolake.sources.tables import Publication, Table
+from meteolake.sources.tables import News, Publication, Table
 from meteolake.warehouse.dimensions import changed_rows, upsert
 from meteolake.warehouse.envelopes import (
     REJECTS,
@@ -32,63 +31,77 @@ from meteolake.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
 
-_CAUGHT_UP_TO = "caught_up_to"
+# Applies the incoming rows of a dimension to its table.
+Upsert = Callable[[Table, DataFrame], None]
 
 
-def facts_to_append(facts: Table, envelopes: DataFrame) -> DataFrame:
-    """Each reading in valid envelopes that a fact table lacks, once, however late it is."""
-    return unseen_facts(envelopes, facts.read_days(distinct_days(envelopes, "updated_at")))
+def facts_to_append(warehouse: Warehouse, envelopes: DataFrame) -> DataFrame:
+    """Each reading in valid envelopes that the fact table lacks, once, however late it is."""
+    return unseen_facts(envelopes, warehouse.fact_keys(distinct_days(envelopes, "updated_at")))
 
 
-def load_dimensions_and_rejects(warehouse: Warehouse, parsed: DataFrame) -> None:
+def load_dimensions_and_rejects(warehouse: Warehouse, parsed: DataFrame, apply: Upsert = upsert) -> None:
     """Upsert both dimensions and set the invalid envelopes aside."""
     dimensions = (warehouse.cities, warehouse.conditions)
-    upserts = [partial(upsert, table, newest_versions(valid(parsed), table.schema)) for table in dimensions]
+    upserts = [partial(apply, table, newest_versions(valid(parsed), table.schema)) for table in dimensions]
     set_aside = partial(warehouse.rejects.append_unseen, rejected(parsed), ENVELOPE_ID)
     run_together(warehouse.spark, [*upserts, set_aside])
 
 
-def load_parsed(warehouse: Warehouse, parsed: DataFrame) -> None:
+def load_parsed(warehouse: Warehouse, parsed: DataFrame, progress: Mapping | None = None, apply: Upsert = upsert) -> None:
     """Load one batch of parsed envelopes, which is read several times and so should be stored."""
     commit_facts, _ = run_together(
         warehouse.spark,
         [
-            lambda: warehouse.facts.prepare_append(facts_to_append(warehouse.facts, valid(parsed))),
-            lambda: load_dimensions_and_rejects(warehouse, parsed),
+            lambda: warehouse.facts.prepare_append(facts_to_append(warehouse, valid(parsed)), progress),
+            lambda: load_dimensions_and_rejects(warehouse, parsed, apply),
         ],
     )
     commit_facts()
 
 
-@tidy()
-def load(warehouse: Warehouse, raw: DataFrame | None) -> None:
-    """Load raw envelopes, creating whichever tables are absent. Without a raw table, warn and write nothing."""
-    if raw is None:
+def _unloaded(warehouse: Warehouse, raw: Table | DataFrame | None) -> News | None:
+    """Of a stored table, what its commits have added since the last load, whatever the emit times; else everything."""
+    if raw is None or (isinstance(raw, Table) and not raw.exists()):
         log.warning("There is no raw table to load. Run a sync first.")
-        return
-    load_parsed(warehouse, materialise(parse_for_loading(raw), "parsed"))
+        return None
+    return raw.news_for(warehouse.facts) if isinstance(raw, Table) else News(raw, whole=True, progress={})
 
 
 @tidy()
-def catch_up(warehouse: Warehouse, raw: DataFrame, before_facts: Callable[[date], None] | None = None) -> None:
-    """Load the envelopes emitted since the last catch-up, in one batch per day of syncing, oldest first.
+def load(warehouse: Warehouse, raw: Table | DataFrame | None) -> None:
+    """Load raw envelopes, creating whichever tables are absent. Without a raw table, warn and write nothing."""
+    if news := _unloaded(warehouse, raw):
+        load_parsed(warehouse, materialise(parse_for_loading(news.rows), "parsed"), news.progress)
 
-    Each batch commits its last emit time together with its facts, which is all that a restart needs to know.
-    `before_facts` is called with each batch's day once its dimensions are stored.
+
+@tidy()
+def catch_up(
+    warehouse: Warehouse, raw: Table | DataFrame | None, before_facts: Callable[[date], None] | None = None
+) -> None:
+    """Like `load`, but in one batch per day of syncing, oldest first.
+
+    Each batch commits with its facts which day of which state of the raw table it was. A restart skips those days only
+    if the table is still in that state; loading a day again is harmless. `before_facts` is called with each batch's
+    day once its dimensions are stored.
     """
-    caught_up_to = warehouse.facts.head().progress.get(_CAUGHT_UP_TO)
-    if caught_up_to:
-        raw = raw.where(F.col(EMITTED_AT) > time_literal(datetime.fromisoformat(caught_up_to)))
-    sync_day = F.col(EMITTED_AT).cast("date")
-    batches = sorted(raw.groupBy(sync_day).agg(F.max(EMITTED_AT)).collect())
-    parsed = materialise(parse_for_loading(raw).withColumn("sync_day", sync_day), "parsed", partition_by="sync_day")
-    for day, last_emitted in batches:
+    if not (news := _unloaded(warehouse, raw)):
+        return
+    warehouse.index_adopted_facts()
+    sync_day, envelopes = F.col(EMITTED_AT).cast("date"), news.rows
+    state, last_day = warehouse.facts.head().progress.get("caught_up", (None, None))
+    if state and state == news.progress:
+        envelopes = envelopes.where(sync_day > date.fromisoformat(last_day))
+
+    parsed = materialise(parse_for_loading(envelopes).withColumn("sync_day", sync_day), "parsed", "sync_day")
+    for day in distinct_days(parsed, "sync_day"):
         batch = parsed.where(F.col("sync_day") == day)
         load_dimensions_and_rejects(warehouse, batch)
         if before_facts:
             before_facts(day)
-        progress = {_CAUGHT_UP_TO: last_emitted.isoformat()}
-        warehouse.facts.append(facts_to_append(warehouse.facts, valid(batch)), progress)
+        progress = {"caught_up": [news.progress, day.isoformat()]}
+        warehouse.facts.append(facts_to_append(warehouse, valid(batch)), progress)
+    warehouse.facts.note(news.progress)
 
 
 def by_table(lines: Mapping[str, DataFrame]) -> DataFrame:

@@ -5,30 +5,26 @@ several readings, and several cities of one name.
 """
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteolake.functions.times import time_literal
-from meteolake.operators.balance import lookup
 from meteolake.operators.keyed import greatest_per_key
-from meteolake.sources.scratch import materialise
 from meteolake.warehouse.star import READING_ORDER
 
 
-def possible_sources(readings: DataFrame, columns: Sequence[str], *within: str) -> DataFrame:
-    """The readings that can supply one of `columns`: of those with one name and the same nulls, only the newest.
+def possible_sources(readings: DataFrame, columns: Sequence[str], keys: Sequence[str] = ("city_name",)) -> DataFrame:
+    """The readings that can supply one of `columns`: of those with equal `keys` and the same nulls, only the newest.
 
-    This reduces readings in one pass, as a stream needs, and to plain rows that are cheap to shuffle and to store.
+    This reduces any history in one pass to a few plain rows per key. Each has the number of `rows` it stands for.
     """
-    keys = [*within, "city_name"]
-    nulls = F.concat(*[F.when(F.col(name).isNull(), "-").otherwise("+") for name in columns]).alias("_nulls")
+    nulls = sum(F.col(name).isNull().cast("long") * 2**place for place, name in enumerate(columns)).alias("_nulls")
     marked = readings.select(*dict.fromkeys([*keys, *READING_ORDER, *columns]), nulls)
-    return greatest_per_key(marked, [*keys, "_nulls"], READING_ORDER).drop("_nulls")
+    order = [name for name in READING_ORDER if name not in keys]
+    return greatest_per_key(marked, [*keys, "_nulls"], order, rows=F.count("*")).drop("_nulls")
 
 
-def newest_among(sources: DataFrame, columns: Sequence[str], *within: str) -> DataFrame:
+def newest_among(sources: DataFrame, columns: Sequence[str], *within: str, by: str = "city_name") -> DataFrame:
     """Per name, each column as a struct of its newest known `value` and its `source`, the reading's `READING_ORDER`.
 
     Of two such structs the greater is the newer, so results over parts of the data combine with `max`.
@@ -38,27 +34,19 @@ def newest_among(sources: DataFrame, columns: Sequence[str], *within: str) -> Da
         F.max(F.when(F.col(name).isNotNull(), F.struct(source, F.col(name).alias("value")))).alias(name)
         for name in columns
     ]
-    return sources.where(F.col("city_name").isNotNull()).groupBy(*within, "city_name").agg(*newest)
+    return sources.where(F.col(by).isNotNull()).groupBy(*within, by).agg(*newest)
 
 
-def newest_known(readings: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """`newest_among` a whole history of readings.
-
-    Comparing structs means sorting. So a first pass, which needs none, finds how far back each city's readings must
-    be read for every column to have its value, and only those few are sorted.
-    """
-    time = F.coalesce("reading_time", time_literal(datetime.min))
-    last_seen = [F.max(F.when(F.col(name).isNotNull(), time)) for name in columns]
-    horizons = readings.groupBy("city_id").agg(F.least(F.max(time), *last_seen).alias("_horizon"))
-    recent = lookup(readings, materialise(horizons, "horizons"), ["city_id"]).where(time >= F.col("_horizon"))
-    return newest_among(recent, columns)
+def newest_known(readings: DataFrame, columns: Sequence[str], by: str = "city_name") -> DataFrame:
+    """`newest_among` a whole history of readings, which is read once."""
+    return newest_among(possible_sources(readings, columns, [by]), columns, by=by)
 
 
-def values_only(newest: DataFrame) -> DataFrame:
+def values_only(newest: DataFrame, by: str = "city_name") -> DataFrame:
     """Drop the sources."""
-    return newest.withColumns({name: F.col(name)["value"] for name in newest.columns if name != "city_name"})
+    return newest.withColumns({name: F.col(name)["value"] for name in newest.columns if name != by})
 
 
-def current_values(readings: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per name with the newest known value of each column."""
-    return values_only(newest_known(readings, columns))
+def current_values(readings: DataFrame, columns: Sequence[str], by: str = "city_name") -> DataFrame:
+    """One row per name with the newest known value of each column. Group `by` city_id to keep namesakes apart."""
+    return values_only(newest_known(readings, columns, by), by)

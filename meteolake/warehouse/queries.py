@@ -10,11 +10,13 @@ from meteolake.operators.balance import lookup
 from meteolake.operators.frames import distinct_days, row_counts
 from meteolake.operators.rows import nan_to_null
 from meteolake.schemas import DIM_CITY, DIM_CONDITION, EMITTED_AT, FACT_KEY, FACTS, READING_COLUMNS
-from meteolake.sources.dataset import find_table, read_table
+from meteolake.sources.dataset import find_table, read_table, table_path
 from meteolake.sources.envelope_files import read_envelope_files, write_envelope_files
 from meteolake.sources.scratch import materialise, scratch_folder
 from meteolake.sources.tables import Table
+from meteolake.sync.replication import raw_table
 from meteolake.warehouse import envelopes
+from meteolake.warehouse.archive import ARCHIVED, archive_loaded, archive_table, with_status
 from meteolake.warehouse.compaction import compact
 from meteolake.warehouse.daily_summary import DailySummary
 from meteolake.warehouse.dimensions import upserted
@@ -81,7 +83,7 @@ def new_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _append_raw_readings(warehouse: Warehouse, data_dir: str) -> DataFrame:
     readings = read_valid_envelopes(warehouse.spark, data_dir).select(*READING_COLUMNS, *envelopes.EMIT_ORDER)
-    return warehouse.facts.append(facts_to_append(warehouse.facts, materialise(readings, "readings")))
+    return warehouse.facts.append(facts_to_append(warehouse, materialise(readings, "readings")))
 
 
 def fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,14 +118,14 @@ def warehouse_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns each city's facts in all, how many of them the batches appended, and its newest fetch time.
     """
-    raw = read_table(spark, data_dir, "raw_envelopes")
-    (last_day,) = raw.select(F.max(EMITTED_AT).cast("date")).first()
+    stopped = Warehouse.copy_of(spark, data_dir)
+    raw = raw_table(spark, stopped.root).start_from(table_path(data_dir, "raw_envelopes"))
+    (last_day,) = raw.read().select(F.max(EMITTED_AT).cast("date")).first()
 
     def stop_in_last_batch(day: date) -> None:
         if day == last_day:
             raise _PlannedStop
 
-    stopped = Warehouse.copy_of(spark, data_dir)
     start = stopped.facts.head()
     with suppress(_PlannedStop):
         catch_up(stopped, raw, before_facts=stop_in_last_batch)
@@ -146,7 +148,7 @@ def fact_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the stored facts per city and day, load the raw readings, and update just the days they touch."""
+    """Summarise the stored facts per city and day, load the raw readings, and add to the city-days they touch."""
     warehouse = Warehouse.copy_of(spark, data_dir)
     summary = DailySummary(warehouse)
     summary.refresh()
@@ -155,6 +157,16 @@ def daily_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.read()
 
 
+def raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the envelopes that are loaded and hold no sync cursor, and say where each one is now stored and why."""
+    warehouse = Warehouse.copy_of(spark, data_dir)
+    raw = raw_table(spark, warehouse.root).start_from(table_path(data_dir, "raw_envelopes"))
+    archive = archive_table(spark, warehouse.root)
+    archive_loaded(raw, archive, warehouse)
+    archived = archive.read().withColumns({"status": F.lit(ARCHIVED), "stored_in": F.lit("archive")})
+    return with_status(raw.read(), warehouse).withColumn("stored_in", F.lit("raw")).unionByName(archived)
+
+
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows of the raw table and of each warehouse table as they stand."""
     names = ("raw_envelopes", *STAR_TABLES)

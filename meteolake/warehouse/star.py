@@ -71,16 +71,20 @@ class Star:
         """The facts that match both dimensions, with the columns of both and NaN as null."""
         return nan_to_null(self.with_condition(self.with_city(self.facts)))
 
-    def readiness(self) -> DataFrame:
-        """One row: how many tables are missing, how much the warehouse holds, and whether it can serve reports."""
-        served = {"readings": self.readings(), "cities": self.cities}
-        counts = row_counts(**{name: rows.where(F.lit(not self.missing)) for name, rows in served.items()})
+    def readiness(self, tally: DataFrame | None = None) -> DataFrame:
+        """One row: how many tables are missing, how much the warehouse holds, and whether it can serve reports.
+
+        A job that groups all readings anyway can pass the groups, with their numbers of `rows`, as `tally`.
+        """
+        tally = self.readings().withColumn("rows", F.lit(1)) if tally is None else tally
+        readings = tally.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("readings"))
+        cities = row_counts(cities=self.cities.where(F.lit(not self.missing))).scalar().alias("cities")
         missing_tables = F.lit(len(self.missing)).alias("missing_tables")
-        return counts.select(missing_tables, *served, (F.col("readings") > 0).alias("ready"))
+        return readings.select(missing_tables, "readings", cities, (F.col("readings") > 0).alias("ready"))
 
-    def check_readiness(self) -> DataFrame | None:
+    def check_readiness(self, tally: DataFrame) -> DataFrame | None:
         """Log the size of the warehouse and give its stored `readiness`; or warn and give None if it is not ready."""
-        readiness = materialise(self.readiness(), "readiness")
+        readiness = materialise(self.readiness(tally), "readiness")
         status = readiness.first()
         if status.ready:
             log.info("Reporting on %d readings and %d cities.", status.readings, status.cities)

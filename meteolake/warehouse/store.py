@@ -1,10 +1,12 @@
 """The stored warehouse."""
 
+from collections.abc import Collection
+from datetime import date
 from typing import Self
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from meteolake.schemas import DIM_CITY, DIM_CONDITION, EMITTED_AT, FACT_KEY, FACTS
+from meteolake.schemas import BIGINT, DIM_CITY, DIM_CONDITION, EMITTED_AT, FACT_KEY, FACTS, TIME, schema_of
 from meteolake.sources.dataset import table_path
 from meteolake.sources.scratch import scratch_folder
 from meteolake.sources.tables import DayLayout, Table
@@ -14,6 +16,7 @@ from meteolake.warehouse.star import STAR_TABLES, Star
 # The fetch time is part of the key, so a load need only look at the days that its batch touches. Within a day a
 # city's rows lie together, so the tasks of a report reduce them before the shuffle even if cities are many.
 _FACT_LAYOUT = DayLayout("update_date", "updated_at", sorted_by=tuple(FACT_KEY))
+_KEYS = schema_of(city_id=BIGINT, updated_at=TIME)
 
 
 class Warehouse:
@@ -27,6 +30,7 @@ class Warehouse:
         self.conditions = Table(spark, f"{root}/dim_weather_condition", DIM_CONDITION)
         self.rejects = Table(spark, f"{root}/rejects", REJECTS, DayLayout("sync_date", EMITTED_AT))
         self.tables = {**dict(zip(STAR_TABLES, (self.facts, self.cities, self.conditions))), "rejects": self.rejects}
+        self._adopted_keys = Table(spark, f"{self.facts.path}/adopted_keys", _KEYS, DayLayout("day", "updated_at"))
 
     @classmethod
     def copy_of(cls, spark: SparkSession, data_dir: str, root: str | None = None) -> Self:
@@ -36,6 +40,18 @@ class Warehouse:
             warehouse.tables[name].start_from(table_path(data_dir, name))
         return warehouse
 
+    def index_adopted_facts(self) -> None:
+        """Lay the keys of adopted facts out by day, once, so that no later load has to scan those facts."""
+        adopted = self.facts.read_adopted()
+        if adopted is not None and not self._adopted_keys.exists():
+            self._adopted_keys.append(adopted.select(FACT_KEY).dropna())
+
+    def fact_keys(self, days: Collection[date]) -> DataFrame:
+        """The keys of the facts fetched on some days."""
+        if not self._adopted_keys.exists() or self.facts.read_adopted() is None:
+            return self.facts.read_days(days).select(FACT_KEY)
+        return self.facts.read_days(days, adopted=False).select(FACT_KEY).union(self._adopted_keys.read_days(days))
+
     def star(self) -> Star:
         """The current state, which later loads do not change.
 

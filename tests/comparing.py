@@ -10,7 +10,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from meteolake.sources.dataset import TABLES, table_path
-from meteolake.specifications import specification_sql, with_views
+from tests.specifications import specification_sql, with_views
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 

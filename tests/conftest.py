@@ -1,10 +1,12 @@
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from meteolake.session import build_session
 from tests.samples import awkward_tables, write_dataset
+from tests.work import measure_work
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +16,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # Tests run thousands of generated classes briefly, which does not repay the optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.ui.showConsoleProgress": "false",
@@ -69,3 +73,9 @@ def many_tasks(settings):
     """Keep even tiny shuffles spread over several tasks, as large ones would be."""
     settings("spark.sql.shuffle.partitions", 7)
     settings("spark.sql.adaptive.coalescePartitions.enabled", False)
+
+
+@pytest.fixture
+def work(spark):
+    """Measure the work of the Spark jobs in a `with work() as done:` block."""
+    return partial(measure_work, spark)

@@ -8,7 +8,9 @@ expected as views under their own names.
 import re
 from pathlib import Path
 
-_PACKAGE = Path(__file__).parent
+import meteolake
+
+_PACKAGE = Path(meteolake.__file__).parent
 _USE = re.compile(r"\b(FROM|JOIN) (\w+)(?:\((\w+)\))?")
 
 

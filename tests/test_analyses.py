@@ -1,10 +1,12 @@
 """The quality, time-series and spatial analyses, on cases worked out by hand."""
 
 import json
+import math
 from datetime import timedelta
 
 import pytest
 
+from meteolake.operators import proximity
 from meteolake.quality.coverage import Coverage
 from meteolake.quality.faults import stuck_spells
 from meteolake.quality.gaps import silences
@@ -114,9 +116,9 @@ def test_an_alert_stands_until_the_reading_that_clears_it_has_been_fetched(spark
     assert rows(alerts_at_midnights(readings), "as_of", "value") == [(at(24), 36.0), (at(48), 36.0)]
 
 
-def test_cities_at_one_position_add_no_links(spark):
+def test_cities_at_one_position_are_compared_as_one(spark):
     cities = [city(key) for key in range(500)] + [city(500, longitude=0.1)]
-    assert Network.of(frame(spark, "dim_city", cities)).links.count() == 2
+    assert Network.of(frame(spark, "dim_city", cities)).tiles.count() == 2
 
 
 def test_crowded_neighbourhoods_get_the_same_exact_medians(spark, awkward_dir, many_tasks, monkeypatch):
@@ -125,6 +127,28 @@ def test_crowded_neighbourhoods_get_the_same_exact_medians(spark, awkward_dir, m
     assert_meets_specification(name, neighbour_temperature_check(spark, awkward_dir), awkward_dir)
 
 
+@pytest.mark.parametrize("query", [neighbour_temperature_check, distance_to_green_city])
+def test_neighbours_are_found_across_the_borders_of_tiles(spark, awkward_dir, monkeypatch, query):
+    monkeypatch.setattr(proximity, "POINTS_PER_TILE", 2)
+    assert_meets_specification(query.__name__, query(spark, awkward_dir), awkward_dir)
+
+
+def test_thousands_of_cities_close_together_need_no_table_of_pairs(spark, tmp_path, work):
+    # A grid of 50 by 100 cities, 111 m apart. All but the first are hot.
+    keys = range(5000)
+    data_dir = write_dataset(
+        tmp_path,
+        dim_city=[city(key, latitude=key // 100 / 1000, longitude=key % 100 / 1000) for key in keys],
+        fact_weather_readings=[fact(key, temperature=40.0 if key else 20.0) for key in keys],
+    )
+    with work() as done:
+        checks = rows(neighbour_temperature_check(spark, data_dir), "neighbours", "neighbour_median", "suspect")
+        distances = dict(rows(distance_to_green_city(spark, data_dir), "city_id", "distance_km"))
+    assert checks == [(4999, 40.0, False)] * 4999 + [(4999, 40.0, True)]
+    assert distances == pytest.approx({key: math.hypot(*divmod(key, 100)) * 0.111195 for key in keys[1:]}, rel=1e-4)
+    assert done.written("/") < len(keys) ** 2 / 10
+
+
 def test_chains_may_be_of_any_length(spark, tmp_path):
     # A city every 22 km along a quarter of the equator, all hot but the first.
     keys = range(450)

@@ -53,14 +53,26 @@ def test_each_stage_runs_alone_from_stored_tables(spark, run, root, lists):
         f"ingest --lists {lists} --since 2024-03-10",
         "sync --mode append",
         "load --by-day",
+        "archive",
         "compact",
+        "compact --repair",
+        f"deployments --lists {lists}",
         "summarise",
     ]
-    for stage in [*stages, "analyse", "dashboard"]:
+    for stage in [*stages, "analyse", "dashboard", "watch"]:
         run(f"{stage} --lake {root}")
     assert rows(DailySummary(Warehouse(spark, root)).read(), "city_id", "avg_temp") == [(1, 36.0)]
     assert rows(Publication(spark, f"{root}/reports").read()["city_overview"], "city_name") == [("Arvo",)]
     assert rows(Publication(spark, f"{root}/dashboard").read()["cards"], "status") == [("red",)]
+    assert rows(Publication(spark, f"{root}/watch").read()["alert_changes"], "change") == [("opened",)]
+    assert rows(Publication(spark, f"{root}/deployments").read()["places"]) == [(1, "Arvo", 1, "alert", "temperature")]
+
+
+def test_the_batch_load_stores_streamed_envelopes(spark, run, root, tmp_path):
+    frame(spark, "weather_responses", [response(document(7))]).write.parquet(str(tmp_path / "inbox"))
+    run(f"stream raw --lake {root} --responses {tmp_path}/inbox")
+    run(f"load --lake {root}")
+    assert rows(Warehouse(spark, root).facts.read(), "city_id") == [(7,)]
 
 
 def test_a_streaming_job_reads_its_inbox(spark, run, root, tmp_path):

@@ -5,7 +5,7 @@ import random
 import statistics
 from collections import Counter
 from datetime import timedelta
-from itertools import groupby, pairwise, permutations
+from itertools import groupby, pairwise, permutations, product
 
 import pytest
 from pyspark.sql import Window
@@ -72,6 +72,15 @@ def test_a_salted_lookup_spreads_hot_and_null_keys(lopsided, many_tasks, setting
     assert max(per_task.values()) < 1000
 
 
+def test_hot_keys_are_split_even_from_one_partition_and_when_they_share_a_slot(lopsided, many_tasks, settings, monkeypatch):
+    monkeypatch.setattr(balance, "KEY_SLOTS", 1)
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    many, table = lopsided
+    joined = balance.lookup(many.coalesce(1), table, ["key"], "left").withColumn("task", F.spark_partition_id()).collect()
+    assert len(joined) == 6000
+    assert all(len({row.task for row in joined if row.key == key}) > 4 for key in (0, None))
+
+
 def test_only_a_table_of_known_small_size_is_broadcast(spark):
     unknown_size = spark.createDataFrame([(1,)], "id long")
     assert not balance.is_small(unknown_size)
@@ -132,12 +141,13 @@ def chord_distance_km(one: tuple, other: tuple) -> float:
 
 
 def test_near_pairs_equal_all_pairs_filtered(spark, monkeypatch):
-    monkeypatch.setattr(proximity, "POINTS_PER_BUCKET", 4)
+    monkeypatch.setattr(proximity, "POINTS_PER_TILE", 4)
     chance = random.Random(5)
     places = [(90 - chance.random() * 0.4, chance.uniform(-180, 180)) for _ in range(40)]
     places += [(chance.uniform(-0.4, 0.4), (chance.uniform(-0.4, 0.4) + 360) % 360 - 180) for _ in range(80)]
-    distances = [(a, b, chord_distance_km(places[a], places[b])) for a, b in permutations(range(len(places)), 2)]
-    found = proximity.pairs_within(spark.createDataFrame(list(enumerate(places)), f"node long, {POINT}"), 25)
+    distances = [(a, b, chord_distance_km(places[a], places[b])) for a, b in product(range(len(places)), repeat=2)]
+    tiles = proximity.tiles_with_halos(spark.createDataFrame(list(enumerate(places)), f"node long, {POINT}"), 25)
+    found = proximity.pairs_within(proximity.split_halos(tiles), 25)
     assert_same_rows(rows(found, "source", "target", "length"), [pair for pair in distances if pair[2] <= 25])
 
 

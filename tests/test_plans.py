@@ -26,6 +26,22 @@ def test_a_report_reads_only_its_own_columns_and_shuffles_once(plan_of):
     assert len(re.findall(r"^\(\d+\) Exchange", found, re.MULTILINE)) == 1
 
 
+@pytest.mark.parametrize(
+    ("name", "scans"),
+    [
+        ("analysis_run", 3),
+        ("dashboard_refresh", 5),
+        ("temperature_series", 2),
+        ("operational_alerts", 1),
+        ("stream_hourly_weather", 1),
+    ],
+)
+def test_jobs_scan_the_facts_no_more_often_than_they_must(spark, awkward_dir, many_tasks, work, name, scans):
+    with work() as done:
+        all_queries()[name](spark, awkward_dir).collect()
+    assert 900 <= done.read("fact_weather_readings.parquet") <= 900 * scans
+
+
 def test_the_top_ten_is_cut_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of("worst_cities_by_day"))
 

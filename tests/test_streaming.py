@@ -1,21 +1,27 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 
+from meteolake.dashboard.watch import watch_tables
+from meteolake.ingest.staging import staging_table
 from meteolake.operators import balance
-from meteolake.sources import files
+from meteolake.rules import DEFAULT_THRESHOLDS
+from meteolake.schemas import PAYLOAD
 from meteolake.sources.dataset import TABLES
-from meteolake.streaming.batches import read_inbox, run_stream, with_arrival
+from meteolake.sources.tables import CommitLog
+from meteolake.streaming import batches
+from meteolake.streaming.batches import read_inbox, run_stream
 from meteolake.streaming.current import CurrentConditions
 from meteolake.streaming.deliveries import Deliveries
 from meteolake.streaming.hourly import HourlyWeather
 from meteolake.streaming.incidents import Incidents
-from meteolake.streaming.loading import append_to_raw, keep_warehouse_loaded, read_streamed_raw, streamed_raw_folder
+from meteolake.streaming.loading import append_to_raw, keep_staging_current, keep_warehouse_loaded
+from meteolake.sync.replication import raw_table
 from meteolake.warehouse.store import Warehouse
 from tests.comparing import rows
-from tests.samples import at, document, envelope, fact, frame, response, star
+from tests.samples import CONDITIONS, RARE_VALUES, at, city, document, envelope, exact_json, fact, frame, response
 
 
 class Inbox:
@@ -46,17 +52,23 @@ def envelopes(spark, tmp_path):
     return Inbox(spark, tmp_path / "envelopes", "raw_envelopes")
 
 
+@pytest.fixture
+def warehouse(spark, root) -> Warehouse:
+    """A warehouse with one city and no facts."""
+    created = Warehouse(spark, root)
+    created.cities.replace(frame(spark, "dim_city", [city(1)]))
+    created.conditions.replace(frame(spark, "dim_weather_condition", CONDITIONS))
+    return created
+
+
 def stop_after_fold(monkeypatch, job, *streams) -> None:
     """Run a job until it has folded a batch, and stop it before it can note that it has."""
-    create_text = files.create_text
 
-    def create_or_stop(spark, path, text):
-        if "/folded/" in path:
-            raise KeyboardInterrupt
-        create_text(spark, path, text)
+    def stop(*_):
+        raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(files, "create_text", create_or_stop)
+        patch.setattr(CommitLog, "note", stop)
         job(*streams)
 
 
@@ -67,7 +79,7 @@ def hot(hour: float) -> dict:
 def test_batches_are_folded_one_by_one_in_order_and_once(root, readings):
     seen = []
     for key in (1, 2, 3):
-        stream = with_arrival(readings.deliver(fact(key)))
+        stream = readings.deliver(fact(key))
     for _ in range(2):
         run_stream(stream, root, lambda batch: seen.append(rows(batch.rows, "city_id")))
     assert seen == [[(1,)], [(2,)], [(3,)]]
@@ -102,27 +114,90 @@ def test_a_late_reading_joins_two_incidents_and_a_replay_counts_nothing_twice(sp
     ]
 
 
-def test_late_readings_correct_their_hour_exactly_once(spark, root, readings, monkeypatch):
+def test_late_readings_correct_their_hour_exactly_once(warehouse, readings, monkeypatch):
     monkeypatch.setattr(balance, "BROADCAST_BYTES", 0)
-    hourly = HourlyWeather(root, star(spark, []).cities)
+    hourly = HourlyWeather(warehouse)
     hourly.follow(readings.deliver(fact(1, at(2), temperature=10.0), hot(5000)))
     stop_after_fold(monkeypatch, hourly.follow, readings.deliver(hot(2.5)))
     hourly.follow(readings.deliver())
     assert rows(hourly.read(), "hour_start", "readings", "avg_temp") == [(at(2), 2, 25.0), (at(5000), 1, 40.0)]
 
 
-def test_aggregates_held_back_by_a_stop_come_out_on_restart(spark, root, readings, settings):
-    # Without the empty batch that closes a run, the job is in the state of one stopped just before that batch.
+def test_no_row_waits_for_a_later_batch_or_for_the_clock(spark, root, readings, settings):
     settings("spark.sql.streaming.noDataMicroBatches.enabled", False)
     Incidents(spark, root).follow(readings.deliver(hot(0)))
-    settings("spark.sql.streaming.noDataMicroBatches.enabled", True)
-    Incidents(spark, root).follow(readings.deliver())
     assert Incidents(spark, root).read().count() == 1
 
 
-def test_an_alert_is_cleared_by_a_newer_reading_only(spark, root, readings):
-    dimensions = star(spark, [])
-    current = CurrentConditions(root, dimensions.cities, dimensions.conditions)
+@pytest.mark.parametrize("entries_expire", [False, True])
+def test_each_row_is_folded_once_when_the_sink_compacts_its_log(root, readings, settings, monkeypatch, entries_expire):
+    monkeypatch.setattr(batches, "_POLL_SECONDS", 600)
+    settings("spark.sql.streaming.fileSink.log.compactInterval", 2)
+    if entries_expire:
+        settings("spark.sql.streaming.minBatchesToRetain", 1)
+        settings("spark.sql.streaming.fileSink.log.cleanupDelay", 0)
+    seen = []
+    for keys in ([1], [2, 3, 4, 5]):
+        for key in keys:
+            stream = readings.deliver(fact(key))
+        run_stream(stream, root, lambda batch: seen.append([key for (key,) in rows(batch.rows, "city_id")]))
+    assert seen == ([[1], [2, 3, 4], [5]] if entries_expire else [[1], [2], [3], [4], [5]])
+
+
+def test_a_reading_from_1970_makes_the_fold_read_no_sessions_of_other_times(spark, root, readings, work):
+    incidents = Incidents(spark, root)
+    incidents.follow(readings.deliver(*[hot(hour) for hour in range(0, 240, 24)]))
+    with work() as done:
+        incidents.follow(readings.deliver(fact(1, datetime(1970, 1, 1), temperature=40.0), hot(2400)))
+    assert (done.read("incidents/data"), done.written("incidents/data"), incidents.read().count()) == (0, 2, 12)
+
+
+def test_streamed_conditions_show_cities_that_are_added_or_renamed_later(spark, warehouse, readings):
+    current = CurrentConditions(warehouse)
+    current.follow(readings.deliver(hot(0), fact(2, wind_speed=12.0)))
+    assert rows(current.alerts(), "city_name") == [("Arvo",)]
+    warehouse.cities.replace(frame(spark, "dim_city", [city(1, "Renamed"), city(2, "Added")]))
+    assert rows(current.alerts(), "city_name", "rule") == [("Added", "wind_speed"), ("Renamed", "temperature")]
+
+
+def test_a_watched_load_follows_renames_but_not_back_to_an_older_fetch(spark, root, envelopes):
+    def poll(hour, name):
+        return envelope(document(1, at(hour), name=name, weather=[{"id": 100}], main={"temp": 30 + hour}))
+
+    states = []
+    for delivery in (poll(2, "First"), poll(6, "Second"), poll(4, "Stale")):
+        keep_warehouse_loaded(root, envelopes.deliver(delivery), watch=DEFAULT_THRESHOLDS)
+        tables = watch_tables(Warehouse(spark, root)).read()
+        states.append((*rows(tables["current_conditions"], "city_name", "temperature"), tables["open_alerts"].count()))
+    assert states == [(("First", 32.0), 0), (("Second", 36.0), 1), (("Second", 36.0), 1)]
+
+
+def test_streamed_staging_keeps_rare_values_and_writes_only_touched_documents(spark, root, responses, work):
+    stream = responses.deliver(response(RARE_VALUES), *[response(document(key)) for key in range(2, 9)])
+    append_to_raw(root, stream)
+    keep_staging_current(root, stream)
+    with work() as done:
+        keep_staging_current(root, responses.deliver(response(document(1, name="Arvo"), at(1))))
+    assert done.written("staged_documents/data") == 1
+
+    staged = dict(rows(staging_table(spark, root).read(), "id", "doc"))
+    original = {**exact_json(RARE_VALUES), "updatedAt": "2024-03-10T00:00:00.000000Z"}
+    assert len(staged) == 8
+    assert exact_json(staged[1]) == {**original, "name": "Arvo", "updatedAt": "2024-03-10T01:00:00.000000Z"}
+    assert original in [exact_json(text) for (text,) in rows(raw_table(spark, root).read(), PAYLOAD)]
+
+
+def test_a_late_envelope_adds_its_match_without_rewriting_the_day(spark, root, responses, envelopes, work):
+    deliveries = Deliveries(spark, root)
+    deliveries.follow(responses.deliver(*[response(document(key)) for key in range(20)]), envelopes.deliver())
+    with work() as done:
+        deliveries.follow(responses.deliver(), envelopes.deliver(envelope(document(3, at()), at(1))))
+    assert done.written("deliveries/data") == 2
+    assert rows(deliveries.read().groupBy("on_time").count()) == [(False, 19), (True, 1)]
+
+
+def test_an_alert_is_cleared_by_a_newer_reading_only(warehouse, readings):
+    current = CurrentConditions(warehouse)
     states = []
     for reading in (hot(5), fact(1, at(4), temperature=20.0, humidity=50), fact(1, at(6), temperature=21.0)):
         current.follow(readings.deliver(reading))
@@ -143,7 +218,7 @@ def test_a_poll_and_its_envelope_match_whichever_comes_first(spark, root, respon
 
 def test_the_streamed_raw_table_feeds_the_load_across_restarts(spark, root, responses, monkeypatch):
     def load():
-        keep_warehouse_loaded(root, read_inbox(spark, streamed_raw_folder(root), TABLES["raw_envelopes"]))
+        keep_warehouse_loaded(root, read_inbox(spark, raw_table(spark, root).stream_folder, TABLES["raw_envelopes"]))
 
     first = response(document(1, name="Arvo", weather=[{"id": 100}]), at(1))
     append_to_raw(root, responses.deliver(first, response(None), response(document(2, visibility="far"))))
@@ -153,7 +228,7 @@ def test_the_streamed_raw_table_feeds_the_load_across_restarts(spark, root, resp
     load()
 
     warehouse = Warehouse(spark, root)
-    assert read_streamed_raw(spark, root).count() == 4
+    assert raw_table(spark, root).read().count() == 4
     assert rows(warehouse.facts.read(), "updated_at") == [(at(-9000),), (at(1),)]
     assert rows(warehouse.star().readings(), "city_name") == [("Arvo",)]
     assert rows(warehouse.rejects.read(), "bad_column") == [("visibility",)]

@@ -3,13 +3,18 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from meteolake.dashboard.watch import refresh_watch
+from meteolake.plans.cycle import alert_stage
+from meteolake.rules import Thresholds
 from meteolake.schemas import PAYLOAD
+from meteolake.sync.replication import raw_table
 from meteolake.warehouse import compaction, queries
+from meteolake.warehouse.archive import archive_loaded, archive_table, with_status
 from meteolake.warehouse.daily_summary import DailySummary
 from meteolake.warehouse.load import catch_up, load, load_and_count
 from meteolake.warehouse.store import Warehouse
 from tests.comparing import rows
-from tests.samples import at, city, document, envelope, epoch, fact, frame, star, write_dataset
+from tests.samples import CONDITIONS, at, city, document, envelope, epoch, fact, frame, star, write_dataset
 
 
 @pytest.fixture
@@ -21,6 +26,21 @@ def poll(city_id, hour, emitted=99, **members) -> dict:
     return envelope(document(city_id, at(hour), dt=epoch(at(hour)), weather=[{"id": 100}], **members), at(emitted))
 
 
+def land(warehouse: Warehouse, *envelopes: dict):
+    """Append envelopes to the raw table beside a warehouse, and give that table."""
+    raw = raw_table(warehouse.spark, warehouse.root)
+    raw.append(frame(warehouse.spark, "raw_envelopes", list(envelopes)))
+    return raw
+
+
+@pytest.fixture
+def adopted(spark, root, tmp_path) -> Warehouse:
+    """A warehouse that starts from 50 hot readings of one city, and one of a city that it does not know."""
+    facts = [fact(1, at(-hour), temperature=36.0) for hour in range(50)] + [fact(2, wind_speed=12.0)]
+    tables = {"fact_weather_readings": facts, "dim_city": [city(1)], "dim_weather_condition": CONDITIONS}
+    return Warehouse.copy_of(spark, write_dataset(tmp_path / "data", **tables), root)
+
+
 def contents(warehouse: Warehouse) -> dict:
     return {name: rows(table.read()) for name, table in warehouse.tables.items()}
 
@@ -76,7 +96,7 @@ def test_no_fact_appears_if_a_dimension_cannot_be_written(spark, warehouse, monk
 
 
 def test_a_catch_up_that_stops_midway_ends_like_one_that_does_not(spark, warehouse, tmp_path):
-    raw = frame(spark, "raw_envelopes", [poll(1, 5, 6, name="Newer"), poll(1, 4, 30, name="Later"), poll(2, 29, 30)])
+    raw = land(warehouse, poll(1, 5, 6, name="Newer"), poll(1, 4, 30, name="Later"), poll(2, 29, 30))
     days = []
 
     def stop_once_on_second_day(day):
@@ -95,6 +115,82 @@ def test_a_catch_up_that_stops_midway_ends_like_one_that_does_not(spark, warehou
     assert contents(warehouse) == contents(unbroken)
 
 
+@pytest.mark.parametrize("job", [catch_up, load])
+def test_envelopes_that_land_later_are_loaded_whenever_they_were_emitted(warehouse, work, job):
+    job(warehouse, land(warehouse, poll(1, 1, emitted=30)))
+    raw = land(warehouse, poll(2, 1, emitted=30), poll(3, 1, emitted=2), poll(1, 1, emitted=2))
+    with work() as done:
+        job(warehouse, raw)
+    assert rows(warehouse.facts.read(), "city_id") == [(1,), (2,), (3,)]
+    assert done.read("raw_envelopes/data") == 3
+
+    states = [table.head() for table in warehouse.tables.values()]
+    job(warehouse, raw)
+    assert [table.head() for table in warehouse.tables.values()] == states
+
+
+def test_a_raw_table_that_was_begun_anew_is_not_taken_for_the_loaded_one(spark, warehouse, tmp_path):
+    load(warehouse, land(warehouse, poll(1, 1)))
+    load(warehouse, land(Warehouse(spark, str(tmp_path / "anew")), poll(2, 1)))
+    assert rows(warehouse.facts.read(), "city_id") == [(1,), (2,)]
+
+
+def test_a_catch_up_scans_adopted_facts_once(adopted, work):
+    raw = land(adopted, poll(1, 0, emitted=1), poll(1, 25, emitted=25), poll(1, 49, emitted=49))
+    with work() as done:
+        catch_up(adopted, raw)
+    assert (done.read("fact_weather_readings.parquet"), adopted.facts.read().count()) == (51, 53)
+
+
+def test_later_alerts_read_only_new_facts_yet_show_new_and_renamed_cities(spark, adopted, work):
+    assert rows(alert_stage(spark, adopted.root), "city_name") == [("Arvo",)]
+    load(adopted, land(adopted, poll(1, 1, name="Renamed"), poll(2, 1, name="Added")))
+    with work() as done:
+        alerts = alert_stage(spark, adopted.root)
+    assert rows(alerts, "city_name", "rule") == [("Added", "wind_speed"), ("Renamed", "temperature")]
+    assert done.read("fact_weather_readings") == 2
+
+
+def test_only_what_is_new_about_the_alerts_is_reported(adopted):
+    def changes(**limits):
+        return rows(refresh_watch(adopted, Thresholds(**limits))["alert_changes"], "change", "old_value", "new_value")
+
+    assert [changes(), changes()] == [[("opened", None, 36.0)], []]
+    load(adopted, land(adopted, poll(1, 1, name="Arvo", main={"temp": 37})))
+    assert [changes(), changes(temperature=40)] == [[("changed", 36.0, 37.0)], [("cleared", 37.0, 37.0)]]
+
+
+def test_archiving_neither_loses_nor_adds_a_row_even_if_it_is_stopped(spark, adopted, monkeypatch):
+    # The cut document is deliberately corrupted for the test.
+    old = poll(1, -2)
+    raw, archive = land(adopted, old, old, poll(1, -1), poll(2, 5), envelope("{")), archive_table(spark, adopted.root)
+
+    def stop(_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(raw, "replace", stop)
+        archive_loaded(raw, archive, adopted)
+    land(adopted, old)
+    archive_loaded(raw, archive, adopted)
+    assert rows(archive.read(), PAYLOAD) == [(old[PAYLOAD],)] * 3
+    assert rows(with_status(raw.read(), adopted), "status") == [("cursor",), ("invalid",), ("unloaded",)]
+
+    states = raw.head(), archive.head()
+    archive_loaded(raw, archive, adopted)
+    assert (raw.head(), archive.head()) == states
+
+
+def test_the_daily_summary_writes_only_the_touched_city_days(spark, warehouse, work):
+    summary = DailySummary(warehouse)
+    warehouse.facts.append(frame(spark, "fact_weather_readings", [fact(key) for key in range(30)]))
+    summary.refresh()
+    warehouse.facts.append(frame(spark, "fact_weather_readings", [fact(1, at(1)), fact(1, at(2))]))
+    with work() as done:
+        summary.refresh()
+    assert (done.read("fact_weather"), done.read("daily_summary/"), done.written("daily_summary/")) == (2, 0, 1)
+
+
 def test_compaction_loses_no_row_even_if_it_is_stopped(spark, warehouse, monkeypatch):
     records = [fact(temperature=1.0), fact(temperature=2.0), fact(None), fact(time=None), fact(time=at(30))]
     original = rows(frame(spark, "fact_weather_readings", records))
