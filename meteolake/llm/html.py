@@ -7,6 +7,7 @@ the siblings that look like more of it.
 
 import re
 from collections import Counter
+from collections.abc import Container
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -51,6 +52,13 @@ _ARTICLE_WORDS = frozenset("article body content entry main post story text".spl
 _MODIFIER = re.compile(r"\b(?:has|with|no|without|tag|category)[-_]\S+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# What the standard parser fails on, or takes quadratic time over, and what a browser makes of it.
+_REPAIRS = [
+    (re.compile(r"<!\["), "<! ["),
+    (re.compile(r"&#0+(?=[0-9])"), "&#"),
+    (re.compile(r"&#[0-9]{8,}"), "&#65533"),
+]
+_TAG_START = re.compile(r"<[A-Za-z/!?]")
 
 # The share of a paragraph's points that its parent, grandparent and so on receive.
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
@@ -58,7 +66,9 @@ _FULL_PARAGRAPH_CHARS = 25
 _ARTICLE_BONUS = 25
 _FORM_DISCOUNT = 0.1
 _SIBLING_SHARE = 0.2
+_PROSE_CHARS = 80
 _PROSE_LINK_DENSITY = 0.25
+_MENU_LINK_DENSITY = 0.75
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
@@ -77,7 +87,10 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
 
 @dataclass(eq=False)
 class _Element:
-    """A node of the page. It holds the blocks of text from `first` up to `end`."""
+    """A node of the page. It holds the blocks of text from `first` up to `end`.
+
+    `box` is the nearest block-level element, itself included. `chars` leaves out clutter, which `all_chars` does not.
+    """
 
     tag: str
     parent: "_Element | None"
@@ -92,6 +105,8 @@ class _Element:
     points: float = 0.0
     chars: int = 0
     link_chars: int = 0
+    all_chars: int = 0
+    has_title: bool = False
 
     @property
     def link_density(self) -> float:
@@ -108,17 +123,20 @@ class _Element:
 
 
 class _Page(HTMLParser):
-    """A page's elements in order, and its blocks of visible text, each with the block-level element around it."""
+    """A page's elements in order, and its blocks of visible text, each with the block-level element around it.
+
+    The elements whose numbers are among the `wrappers` are not taken for clutter, whatever they are called.
+    """
 
-    def __init__(self, source: str):
+    def __init__(self, source: str, wrappers: Container[int] = ()):
         super().__init__()
+        self._wrappers = wrappers
         root = _Element("", None, 0)
         root.box = root
         self.elements, self.blocks = [root], []
         self._open, self._open_tags = [root], Counter()
         self._pieces, self._link_chars = [], 0
-        # The standard parser gives up on marked sections of unknown kinds; browsers read them all as comments.
-        self.feed(source.replace("<![", "<! ["))
+        self.feed(source)
         self.close()
         while self._open:
             self._pop()
@@ -140,21 +158,24 @@ class _Page(HTMLParser):
             self._end_block()
 
     def handle_data(self, data: str) -> None:
+        self._open[-1].all_chars += 0 if self.cdata_elem else len(data.strip())
         if not self._open[-1].clutter:
             self._pieces.append(data)
             self._link_chars += len(data.strip()) if self._open[-1].in_link else 0
 
     def _push(self, tag: str, attributes: dict[str, str]) -> None:
         parent = self._open[-1]
-        names = _MODIFIER.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
-        words = {word.lower() for word in _NAME_WORD.findall(names)}
+        # The id of a heading comes from its text, and the classes in program code from its syntax.
+        names = f"{attributes.get('class', '')} {'' if tag in _HEADINGS else attributes.get('id', '')}"
+        words = {word.lower() for word in _NAME_WORD.findall("" if self._open_tags["pre"] else _MODIFIER.sub("", names))}
         is_article = tag in ("article", "main") or attributes.get("role") == "main"
-        element = _Element(tag, parent, len(self.blocks))
+        element = _Element(tag, parent, len(self.blocks), has_title=tag in ("h1", "main"))
         element.box = element if tag in _BLOCKS else parent.box
         element.form = element if tag == "form" else parent.form
         element.in_link = parent.in_link or (tag == "a" and "href" in attributes)
         element.in_article = parent.in_article or tag == "article"
-        element.clutter = parent.clutter or _is_clutter(element, attributes, words)
+        is_wrapper = len(self.elements) in self._wrappers
+        element.clutter = parent.clutter or (not is_wrapper and _is_clutter(element, attributes, words))
         element.bonus = _ARTICLE_BONUS if is_article or words & _ARTICLE_WORDS else 0
         self.elements.append(element)
         self._open.append(element)
@@ -169,6 +190,8 @@ class _Page(HTMLParser):
         if element.parent:
             element.parent.chars += element.chars
             element.parent.link_chars += element.link_chars
+            element.parent.all_chars += element.all_chars
+            element.parent.has_title |= element.has_title
         return element
 
     def _end_block(self) -> None:
@@ -192,14 +215,36 @@ def _is_clutter(element: _Element, attributes: dict[str, str], words: set[str])
 
 def main_text(source: str) -> str:
     """The main text of one page."""
-    page = _Page(source)
+    page = _parse(source)
     for text, box in page.blocks:
         _pass_points_up(text, box)
     best = max((element for element in page.elements if element.points), key=lambda one: one.score, default=None)
     if best is None:
         return ""
     parts = _with_siblings(best, page.elements)
-    return "\n".join(text for part in parts for text, box in page.blocks[part.first : part.end] if box.form is best.form)
+    kept = set(parts)
+    for element in page.elements:
+        is_menu = element.tag in ("div", "ol", "section", "table", "ul") and element.link_density > _MENU_LINK_DENSITY
+        if element.parent in kept and not (is_menu or (element.tag == "form" and element is not best.form)):
+            kept.add(element)
+    blocks = (block for part in parts for block in page.blocks[part.first : part.end])
+    return "\n".join(text for text, box in blocks if box in kept)
+
+
+def _parse(source: str) -> _Page:
+    for pattern, replacement in _REPAIRS:
+        source = pattern.sub(replacement, source)
+    if unfinished := _TAG_START.search(source, source.rfind(">") + 1):
+        source = source[: unfinished.start()]
+    page = _Page(source)
+    # A division that has the title and most of the text is the layout round the article, even if named like clutter.
+    most = page.elements[0].all_chars / 2
+    wrappers = {
+        number
+        for number, element in enumerate(page.elements)
+        if element.clutter and element.tag in ("article", "div") and element.has_title and element.all_chars > most
+    }
+    return _Page(source, wrappers) if wrappers else page
 
 
 def _pass_points_up(text: str, box: _Element) -> None:
@@ -222,7 +267,9 @@ def _with_siblings(best: _Element, elements: list[_Element]) -> list[_Element]:
         whole = whole.parent
 
     def continues(sibling: _Element) -> bool:
-        is_prose = sibling.tag in _PARAGRAPHS and sibling.link_density < _PROSE_LINK_DENSITY and not best.in_article
+        is_title = sibling.tag in _HEADINGS and sibling.first < whole.first
+        is_paragraph = is_title or (sibling.tag in _PARAGRAPHS and sibling.chars > _PROSE_CHARS)
+        is_prose = is_paragraph and sibling.link_density < _PROSE_LINK_DENSITY and not best.in_article
         # An article element says where the text ends, so it takes a stronger sibling to continue it.
         bar = _SIBLING_SHARE * (best.score if best.in_article or not sibling.bonus else best.content_score)
         return is_prose or (sibling.points > 0 and sibling.content_score > bar)

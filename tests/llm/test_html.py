@@ -24,8 +24,11 @@ LINKS = "<ul>" + '<li><a href="/x">Another story, about other things, elsewhere,
         f"<table><tr><td>{LINKS}<td>{FIRST}<br><br>{SECOND}<td>Weather</table>",
         f"<body><form><div>{LINKS}</div><div>{STORY}</div></form>",
         f'<title>No</title><script>write("<p>No, no</p>")</script><style>p {{}}</style><!-- <p>No --><![odd]>{STORY}',
+        f"<body>{LINKS}<p>{FIRST}</p><div><a href='/next'>Next page</a></div><p>{SECOND}</p>",
+        f'<div class="sidebar-wrap"><main>{STORY}</main><div class="sidebar">{CHATTER}</div></div><p>Small print</p>',
         f"</div></p><div><p><b>{FIRST}<br><p><i>{SECOND}</b></span>",
     ],
+    ids=lambda page: page[:30],
 )
 def test_only_the_article_is_kept(page):
     assert main_text(page) == f"{FIRST}\n{SECOND}"
@@ -40,6 +43,7 @@ def test_every_block_of_the_article_stays_in_page_order():
 def test_neither_depth_nor_length_cuts_a_page_short():
     assert main_text("<div>" * 20_000 + FIRST) == FIRST
     assert main_text(STORY * 10_000).count("\n") == 19_999
+    assert main_text(f"<p>&#{'0' * 5000}65;&#{'9' * 5000};</p>" + "<a " * 50_000) == "A\ufffd"
 
 
 def test_odd_pages_get_a_text_and_keep_their_other_columns(spark):
