@@ -19,8 +19,11 @@ from meteolake.sources.scratch import materialise
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that the quality classifier rejects. Repeated rows stay or go together."""
-    model = recipe.quality_model(docs, read_corpus(spark, sf_dir, "labels"))
+    """Drop the rows that the quality classifier rejects. Repeated rows stay or go together.
+
+    The classifier learns from the data folder's documents, since those are the texts that its labels describe.
+    """
+    model = recipe.quality_model(read_corpus(spark, sf_dir), read_corpus(spark, sf_dir, "labels"))
     score = unused_name("score", docs)
     return score_quality(docs, model, score).where(F.col(score) >= recipe.MIN_QUALITY).drop(score)
 
