@@ -24,6 +24,7 @@ def test_each_stage_drops_what_it_should_and_keeps_the_columns(spark, data_dir):
     texts = [*map(prose, GOOD), *(prose(key).upper().replace(" ", "!! ") for key in SHOUTED), prose(0), f"{prose('x')} {ITEM}"]
     records = [{"doc_id": key, "text": text, "source": "abc"[key % 3]} for key, text in enumerate(texts)]
     docs = corpus(spark, records + odd_rows(), clashing=True)
+    docs.write.parquet(f"{data_dir}/documents.parquet")
     columns, kept = docs.columns, []
     for name, stage in corpus_pipeline.STAGES:
         assert docs.columns == columns
