@@ -44,7 +44,7 @@ class Recogniser:
     """One kind of personal data.
 
     A match of `pattern` that `confirms` accepts starts with `score`, and gains if one of the `context` words is near.
-    A `certain` kind is reported whatever its score. Texts without the `marker` are not searched at all.
+    A `certain` kind is reported whatever its score. Texts in which the cheap pattern `marker` is not found are skipped.
     """
 
     kind: str
@@ -53,7 +53,7 @@ class Recogniser:
     score: float
     context: str
     certain: bool = False
-    marker: str = ""
+    marker: str = "[0-9]"
 
 
 def _digits(value: Column) -> Column:
@@ -130,7 +130,6 @@ RECOGNISERS = (
         score=0.6,
         context="call|cell|fax|mobile|phone|tel|telefon|telephone",
         certain=True,
-        marker="+",
     ),
     Recogniser("iban", _iban_pattern(), passes_mod_97, score=0.85, context="account|bank|compte|cuenta|iban|konto"),
     Recogniser(
@@ -139,7 +138,6 @@ RECOGNISERS = (
         _is_issued_ssn,
         score=0.5,
         context="social security|ssn|taxpayer",
-        marker="-",
     ),
     Recogniser(
         "routing",
@@ -154,7 +152,6 @@ RECOGNISERS = (
         lambda value: _digits(value)[0] >= 2,
         score=0.3,
         context="call|cell|fax|mobile|phone|tel|telephone",
-        marker="-",
     ),
 )
 
@@ -168,9 +165,14 @@ def find_personal_data(
     none. Rows are handled one by one without a shuffle, so repeated rows get equal spans and an empty table stays
     empty. An input column `personal_data` is replaced.
     """
+    markers = sorted({recogniser.marker for recogniser in recognisers})
 
     def find_all(text: Column) -> Column:
-        return F.concat(*[_find(text, recogniser, min_score) for recogniser in recognisers])
+        def where_marked(marked: Column) -> Column:
+            found = [F.when(marked[markers.index(one.marker)], _find(text, one, min_score)) for one in recognisers]
+            return F.flatten(F.array_compact(F.array(found)))
+
+        return let(F.array([text.rlike(marker) for marker in markers]), where_marked)
 
     return spread(documents).withColumn("personal_data", let(whole_text(), find_all))
 
@@ -183,6 +185,4 @@ def _find(text: Column, recogniser: Recogniser, min_score: float) -> Column:
 
     proposed = matches(text, recogniser.pattern, CONTEXT_CHARS)
     found = F.transform(F.filter(proposed, lambda match: recogniser.confirms(match["value"])), scored)
-    if not recogniser.certain:
-        found = F.filter(found, lambda one: one["score"] >= min_score)
-    return F.when(text.contains(recogniser.marker), found).otherwise(F.array())
+    return found if recogniser.certain else F.filter(found, lambda one: one["score"] >= min_score)

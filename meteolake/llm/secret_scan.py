@@ -19,6 +19,8 @@ PATTERNS = {
 }
 MIN_ASSIGNED_CHARS = 12
 
+# A text is searched for a pattern only if it has one of these.
+_MARKERS = {"assign": [":", "="], "access": ["AKIA"], "hex": [""]}
 # A plain number, or words of one case each, are not in any encoding of keys.
 _UNENCODED = r"^(?:[0-9+/_-]++|(?:[A-Z]?[a-z]++|[A-Z]++)?(?:[+/_-]++(?:[A-Z]?[a-z]++|[A-Z]++)?)*+)$"
 
@@ -48,7 +50,8 @@ def _pattern_spans(text: Column, kind: str) -> Column:
         found = F.filter(
             found, lambda match: F.length(F.regexp_extract(match["value"], PATTERNS[kind], 2)) >= MIN_ASSIGNED_CHARS
         )
-    return F.transform(found, lambda match: span(kind, match, F.lit(1.0)))
+    spans = F.transform(found, lambda match: span(kind, match, F.lit(1.0)))
+    return F.when(F.exists(F.lit(_MARKERS[kind]), lambda marker: text.contains(marker)), spans).otherwise(F.array())
 
 
 def _tested_tokens(text: Column, min_chars: int) -> Column:
