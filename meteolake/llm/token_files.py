@@ -84,15 +84,17 @@ def write_token_files(
 
 
 def _tokenise(documents: DataFrame, definition: str, end_id: int) -> DataFrame:
-    shared = documents.sparkSession.sparkContext.broadcast(definition)
+    shared = documents.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def task(chunks: Iterator[list[pa.Array]]) -> Iterator[Columns]:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokeniser = None
+        # A worker keeps a broadcast value from task to task, and with it the pieces that the tokeniser has learnt.
+        kept = shared.value
         for doc_ids, texts in chunks:
-            tokeniser = tokeniser or PieceTokeniser(shared.value)
-            ids, sizes = tokeniser.encode(texts)
+            if "tokeniser" not in kept:
+                kept["tokeniser"] = PieceTokeniser(kept["definition"])
+            ids, sizes = kept["tokeniser"].encode(texts)
             ended = np.insert(ids, np.cumsum(sizes), end_id)
             yield doc_ids, from_flat_bytes(ended.view(np.uint8), offsets_of(sizes + 1) * ids.itemsize)
 

@@ -1,26 +1,55 @@
-"""Token ids from the `tokenizers` library, which is asked about each distinct piece of text only once.
+"""Token ids from the `tokenizers` library, which is asked about each recurring piece of text only once.
 
-Byte-level BPE first splits a text by a fixed pattern and never merges across the splits. Cutting texts at places where
-that pattern is sure to split therefore leaves their ids as they are, and most of the pieces recur.
+Byte-level BPE first splits a text by a fixed pattern and never merges across the splits. Cutting texts, or joining
+them, at places where that pattern is sure to split therefore leaves their ids as they are.
 """
 
+from array import array
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
-from meteolake.llm.ragged import flat_bytes, from_flat_bytes
+from meteolake.llm.ragged import flat_bytes, from_flat_bytes, offsets_of
+from meteolake.llm.words import hash_spans
 
-# A task forgets the pieces it has seen when they and their ids take about this much memory.
-CACHE_BYTES = 64 * 2**20
+# The known pieces are forgotten when they and their ids take this much memory.
+CACHE_BYTES = 96 * 2**20
 
-_BYTES_PER_CACHE_ENTRY = 150
+_SLOT_BITS = 23
+_PIECES_PER_CALL = 64
 _SPACES = b" \n"
 _PUNCTUATION = b".,:;!?"
 # The last byte but one of every white space character beyond ASCII.
 _IN_WIDE_SPACE = b"\x80\x81\x9a\xa0\xc2"
 
 
+class _Shelf:
+    """A binary column that can grow without being copied each time."""
+
+    def __init__(self):
+        self._content, self._offsets = bytearray(), array("q", [0, 0])
+
+    def __len__(self) -> int:
+        return len(self._offsets) - 1
+
+    @property
+    def nbytes(self) -> int:
+        return len(self._content) + self._offsets.itemsize * len(self._offsets)
+
+    def extend(self, values: pa.Array) -> None:
+        content, offsets = flat_bytes(values)
+        self._offsets.frombytes((offsets[1:] + len(self._content)).tobytes())
+        self._content += content.data
+
+    def take(self, positions: np.ndarray) -> pa.Array:
+        return from_flat_bytes(self._content, np.frombuffer(self._offsets, np.int64)).take(positions)
+
+
 class PieceTokeniser:
     """A tokenizer, given by the content of its JSON file. One that is not byte-level BPE is given whole texts."""
 
@@ -28,44 +57,85 @@ class PieceTokeniser:
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self.vocabulary_size = max(tokenizer.get_vocab().values()) + 1
+        vocabulary = tokenizer.get_vocab()
+        self.vocabulary_size = max(vocabulary.values()) + 1
         self.id_type = np.dtype("<u2" if self.vocabulary_size <= 2**16 else "<u4")
-        self._cuts_between = _safe_cuts(tokenizer)
-        self._cache, self._cached_bytes = {}, 0
+
+        # The vocabulary spells each byte with one character, except in added tokens.
+        self._token_bytes = np.zeros(self.vocabulary_size, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        for number, token in tokenizer.get_added_tokens_decoder().items():
+            self._token_bytes[number] = len(token.content.encode())
+        self._splits_between = _sure_splits(tokenizer)
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other and without special tokens added, and how many each text has."""
+        if not self._splits_between.any():
+            return self._ask_library(texts)
         content, offsets = flat_bytes(texts)
-        is_cut = np.zeros(len(content) + 1, bool)
-        is_cut[1:-1] = self._cuts_between[content[:-1].astype(np.uint16) << 8 | content[1:]]
-        for byte in _IN_WIDE_SPACE:
-            is_cut[2:] &= content[:-1] != byte
+        is_cut = self._splits(content)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        pieces = from_flat_bytes(content, cuts, text=True).dictionary_encode()
-        ids, id_offsets = flat_bytes(self._ids_of(pieces.dictionary).take(pieces.indices))
+        entries = self._look_up(content, cuts)
+        ids, id_offsets = flat_bytes(self._ids.take(entries))
         return ids.view(self.id_type), np.diff(id_offsets[cuts.searchsorted(offsets)]) // self.id_type.itemsize
 
-    def _ids_of(self, distinct: pa.Array) -> pa.Array:
-        if self._cached_bytes > CACHE_BYTES:
-            self._cache, self._cached_bytes = {}, 0
-        pieces, cache = distinct.to_numpy(zero_copy_only=False), self._cache
-        unseen = [piece for piece in pieces if piece not in cache]
-        for piece, encoding in zip(unseen, self._tokenizer.encode_batch_fast(unseen, add_special_tokens=False)):
-            cache[piece] = ids = np.array(encoding.ids, self.id_type).tobytes()
-            self._cached_bytes += _BYTES_PER_CACHE_ENTRY + len(piece) + len(ids)
-        return pa.array(list(map(cache.__getitem__, pieces)), pa.large_binary())
-
-
-def _safe_cuts(tokenizer: Tokenizer) -> np.ndarray:
-    """For each pair of bytes, whether a text may be cut between them."""
-    cuts = np.zeros((256, 256), bool)
-    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-    is_plain = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-    is_bound = any(token.lstrip or token.rstrip or token.single_word for token in added)
-    if is_plain and not is_bound and tokenizer.normalizer is None:
-        cuts[ord(" ") + 1 :, list(_SPACES)] = True
-        cuts[np.ix_([byte for byte in range(128) if chr(byte).isalpha()], list(_PUNCTUATION))] = True
+    def _splits(self, content: np.ndarray) -> np.ndarray:
+        """For each place from before the first byte to after the last, whether the pattern is sure to split there."""
+        splits = np.zeros(len(content) + 1, bool)
+        splits[1:-1] = self._splits_between[content[:-1].astype(np.uint16) << 8 | content[1:]]
+        for byte in _IN_WIDE_SPACE:
+            splits[2:] &= content[:-1] != byte
+        return splits
+
+    def _forget(self) -> None:
+        self._slots = np.zeros(2**_SLOT_BITS, np.int32)
+        # Unused slots point to the empty piece, with which both shelves begin.
+        self._pieces, self._ids = _Shelf(), _Shelf()
+
+    def _look_up(self, content: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+        """Each piece's position among the known ones. Its hash only suggests one; the bytes decide."""
+        if self._pieces.nbytes + self._ids.nbytes > CACHE_BYTES:
+            self._forget()
+        pieces = from_flat_bytes(content, cuts)
+        slots = (hash_spans(content, cuts[:-1], cuts[1:]) >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
+        entries = self._slots[slots]
+        missed = np.flatnonzero(pc.not_equal(self._pieces.take(entries), pieces).to_numpy(zero_copy_only=False))
+        new = pieces.take(missed).dictionary_encode()
+        entries[missed] = self._slots[slots[missed]] = len(self._pieces) + new.indices.to_numpy()
+        self._ids.extend(self._learn(new.dictionary))
+        self._pieces.extend(new.dictionary)
+        return entries
+
+    def _learn(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each piece. Calls are costly, so pieces are joined, and the ids divided by the bytes they spell."""
+        content, offsets = flat_bytes(pieces)
+        opens_call = ~self._splits(content)[offsets]
+        opens_call[::_PIECES_PER_CALL] = True
+        ids, _ = self._ask_library(from_flat_bytes(content, offsets[opens_call], text=True))
+        firsts = offsets_of(self._token_bytes[ids]).searchsorted(offsets)
+        return from_flat_bytes(ids.view(np.uint8), firsts * ids.itemsize)
+
+    def _ask_library(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), self.id_type)
+        return ids, np.array([len(encoding) for encoding in encodings], np.int64)
+
+
+def _sure_splits(tokenizer: Tokenizer) -> np.ndarray:
+    """For each pair of bytes, whether no token can span them and neither side affects the other."""
+    splits = np.zeros((256, 256), bool)
+    model, splitter, added = tokenizer.model, tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    by_pattern = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
+    spells_bytes = (
+        isinstance(model, BPE)
+        and not (tokenizer.normalizer or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and None not in map(tokenizer.token_to_id, ByteLevel.alphabet())
+    )
+    if by_pattern and spells_bytes and not any(token.lstrip or token.rstrip or token.single_word for token in added):
+        splits[ord(" ") + 1 :, list(_SPACES)] = True
+        splits[np.ix_([byte for byte in range(128) if chr(byte).isalpha()], list(_PUNCTUATION))] = True
         for spelling in (list(token.content.encode()) for token in added):
-            cuts[spelling[:-1], spelling[1:]] = False
-    return cuts.ravel()
+            splits[spelling[:-1], spelling[1:]] = False
+    return splits.ravel()
