@@ -1,8 +1,9 @@
 """Choices of physical strategy that depend on how large, or how lopsided, the data is."""
 
+import re
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteolake.operators.frames import unused_name
@@ -65,14 +66,20 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
     salt, tasks = unused_name("salt", rows, table), unused_name("tasks", rows, table)
     with_tasks = _task_counter(rows, keys, tasks, unused_name("slot", rows, table))
-    # A running number also parts identical rows that lie together. Spark knows that a retried task may number its
-    # rows differently, and then repeats the tasks that have read them.
-    row_id = F.xxhash64(F.monotonically_increasing_id())
-    salted = with_tasks(rows).withColumn(salt, F.pmod(row_id, tasks)).drop(tasks)
+    salted = with_tasks(rows).withColumn(salt, F.pmod(_row_hash(rows), tasks)).drop(tasks)
     copies = with_tasks(table).withColumn(salt, F.explode(F.sequence(F.lit(0), F.col(tasks) - 1))).drop(tasks)
     return salted.join(copies, [*keys, salt], how).drop(salt)
 
 
+def _row_hash(rows: DataFrame) -> Column:
+    """Differs between rows of different content or partition, and unlike a random salt is the same in a retried task.
+
+    Maps and variants cannot be hashed, and a fraction may be summed in another order the second time.
+    """
+    exact = [f"`{name}`" for name, kind in rows.dtypes if not re.search(r"\b(map|variant|double|float)\b(?!:)", kind)]
+    return F.xxhash64(F.spark_partition_id(), *exact)
+
+
 def _task_counter(rows: DataFrame, keys: Sequence[str], tasks: str, slot: str) -> Callable[[DataFrame], DataFrame]:
     """A function that adds to either side of a join the number of `tasks` each key needs.
 

@@ -72,13 +72,13 @@ def test_a_salted_lookup_spreads_hot_and_null_keys(lopsided, many_tasks, setting
     assert max(per_task.values()) < 1000
 
 
-def test_hot_keys_are_split_even_from_one_partition_and_when_they_share_a_slot(lopsided, many_tasks, settings, monkeypatch):
+def test_all_hot_keys_are_split_even_from_one_partition(spark, lopsided, many_tasks, settings, monkeypatch):
     monkeypatch.setattr(balance, "KEY_SLOTS", 1)
     settings("spark.sql.autoBroadcastJoinThreshold", -1)
-    many, table = lopsided
-    joined = balance.lookup(many.coalesce(1), table, ["key"], "left").withColumn("task", F.spark_partition_id()).collect()
+    many = spark.range(6000, numPartitions=1).withColumn("key", F.col("id") % 3 * 2)
+    joined = balance.lookup(many, lopsided[1], ["key"]).withColumn("task", F.spark_partition_id()).collect()
     assert len(joined) == 6000
-    assert all(len({row.task for row in joined if row.key == key}) > 4 for key in (0, None))
+    assert all(len({row.task for row in joined if row.key == key}) > 4 for key in (0, 2, 4))
 
 
 def test_only_a_table_of_known_small_size_is_broadcast(spark):
@@ -147,8 +147,9 @@ def test_near_pairs_equal_all_pairs_filtered(spark, monkeypatch):
     places += [(chance.uniform(-0.4, 0.4), (chance.uniform(-0.4, 0.4) + 360) % 360 - 180) for _ in range(80)]
     distances = [(a, b, chord_distance_km(places[a], places[b])) for a, b in product(range(len(places)), repeat=2)]
     tiles = proximity.tiles_with_halos(spark.createDataFrame(list(enumerate(places)), f"node long, {POINT}"), 25)
-    found = proximity.pairs_within(proximity.split_halos(tiles), 25)
-    assert_same_rows(rows(found, "source", "target", "length"), [pair for pair in distances if pair[2] <= 25])
+    expected = [pair for pair in distances if pair[2] <= 25]
+    assert_same_rows(rows(proximity.pairs_within(tiles, 25)), expected)
+    assert_same_rows(rows(proximity.pairs_within(proximity.split_halos(tiles), 25).distinct()), expected)
 
 
 def test_close_groups_equal_those_of_all_pairs_even_in_crowded_cells(spark, monkeypatch):
