@@ -45,7 +45,9 @@ def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
-def with_computed(frame: DataFrame, inputs: Sequence[Column], compute: Callable[..., Columns], schema: str) -> DataFrame:
+def with_computed(
+    frame: DataFrame, inputs: Sequence[Column], compute: Callable[..., Columns], schema: str
+) -> DataFrame:
     """Add the columns in `schema`, which `compute` makes row for row from a chunk of each of the `inputs`."""
     result_type = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(result_type)
@@ -63,7 +65,9 @@ def with_computed(frame: DataFrame, inputs: Sequence[Column], compute: Callable[
     return computed.withColumns({name: F.col(result)[name] for name in result_type.names}).drop(result)
 
 
-def map_chunks(frame: DataFrame, task: Callable[[Iterator[list[pa.Array]]], Iterable[Columns]], schema: str) -> DataFrame:
+def map_chunks(
+    frame: DataFrame, task: Callable[[Iterator[list[pa.Array]]], Iterable[Columns]], schema: str
+) -> DataFrame:
     """Like `mapInArrow`, for a `task` that takes a partition's chunks and yields the columns in `schema`."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 

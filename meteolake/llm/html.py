@@ -167,7 +167,8 @@ class _Page(HTMLParser):
         parent = self._open[-1]
         # The id of a heading comes from its text, and the classes in program code from its syntax.
         names = f"{attributes.get('class', '')} {'' if tag in _HEADINGS else attributes.get('id', '')}"
-        words = {word.lower() for word in _NAME_WORD.findall("" if self._open_tags["pre"] else _MODIFIER.sub("", names))}
+        names = "" if self._open_tags["pre"] else _MODIFIER.sub("", names)
+        words = {word.lower() for word in _NAME_WORD.findall(names)}
         is_article = tag in ("article", "main") or attributes.get("role") == "main"
         element = _Element(tag, parent, len(self.blocks), has_title=tag in ("h1", "main"))
         element.box = element if tag in _BLOCKS else parent.box

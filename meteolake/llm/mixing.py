@@ -33,8 +33,8 @@ def _lot(seed: int) -> Column:
 
 def measure_documents(documents: DataFrame, seed: int = 0) -> DataFrame:
     """A stored table with each row's `doc_id`, `source`, `size` in words (0 for a null text) and `lot`."""
-    size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
-    return materialise(spread(documents).select("doc_id", "source", size.alias("size"), _lot(seed).alias("lot")), "sizes")
+    size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size")
+    return materialise(spread(documents).select("doc_id", "source", size, _lot(seed).alias("lot")), "sizes")
 
 
 def repeating_weights(sizes: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -52,8 +52,8 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, budgets: Sequence[float], max
     weight gets nothing. No target exceeds `max_repeats` times its source's size: the excess goes to the other sources.
     """
     bucket = F.shiftright("lot", LOT_BITS - BUCKET_BITS).alias("bucket")
-    keyed = sizes.select(_source_key().alias("key"), "size", "lot").where(F.col("size") > 0)
-    histogram = materialise(_histogram(sizes.select(_source_key().alias("key"), "size", "lot"), bucket), "histogram")
+    keyed = sizes.select(_source_key().alias("key"), "size", "lot")
+    histogram = materialise(_histogram(keyed, bucket), "histogram")
     weights = weights.groupBy(_source_key().alias("key")).agg(F.greatest(F.sum("weight"), F.lit(0.0)).alias("weight"))
     sources = histogram.groupBy("key").agg(F.sum("size").alias("source_size")).join(weights, "key", "left")
     sources = materialise(sources.fillna({"weight": 0.0}), "sources")
@@ -102,7 +102,7 @@ def _thresholds(rows: DataFrame, histogram: DataFrame, searches: DataFrame) -> D
         # A bucket with a single lot cannot be divided, and is taken if at least half of it is wanted.
         threshold = F.col("lowest") + (2 * F.col("wanted") >= F.col("size")).cast("long")
         settled.append(boundaries.where("lowest = highest").select("budget", "key", threshold.alias("threshold")))
-        searches = boundaries.where("lowest < highest").select("budget", "key", "wanted", F.col("bucket").alias("prefix"))
+        searches = boundaries.where("lowest < highest").selectExpr("budget", "key", "wanted", "bucket AS prefix")
         if searches.isEmpty():
             return reduce(DataFrame.unionByName, settled)
         inside = lookup(rows.withColumn("prefix", F.shiftright("lot", shift)), searches, ["key", "prefix"], "left_semi")

@@ -72,7 +72,8 @@ def passes_mod_97(value: Column) -> Column:
     """Whether an account number leaves 1 when divided by 97, with its head moved to the end and A to Z as 10 to 35."""
     symbols = F.regexp_extract_all(F.concat(F.substr(value, F.lit(5)), F.left(value, F.lit(4))), F.lit("[0-9A-Z]"), 0)
     numbers = F.transform(symbols, lambda symbol: F.conv(symbol, 36, 10).cast("int"))
-    return F.aggregate(numbers, F.lit(0), lambda rest, new: (rest * F.when(new < 10, 10).otherwise(100) + new) % 97) == 1
+    left = F.aggregate(numbers, F.lit(0), lambda rest, new: (rest * F.when(new < 10, 10).otherwise(100) + new) % 97)
+    return left == 1
 
 
 def _is_card_number(value: Column) -> Column:

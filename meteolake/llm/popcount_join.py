@@ -84,7 +84,7 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, points_per_bucket
     tiled = visits.withColumn("tile", F.xxhash64("cell", F.least(own, "visited"), F.greatest(own, "visited")))
 
     def link(rows: pa.Table) -> pa.Table:
-        columns = (column.to_numpy() for column in rows.select(["tile", "point", "fingerprint"]).sort_by("tile").columns)
+        columns = (column.to_numpy() for column in rows.drop_columns("task").sort_by("tile").columns)
         nodes, roots = reduce_to_stars(_close_pairs(*columns, max_distance))
         return pa.table({"one": roots[nodes != roots], "other": nodes[nodes != roots]})
 
@@ -96,7 +96,7 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, points_per_bucket
 
 
 def _close_pairs(tiles: np.ndarray, points: np.ndarray, fingerprints: np.ndarray, limit: int) -> Iterator[np.ndarray]:
-    """The close pairs within each run of equal `tiles`: first those of adjacent rows, then those two apart, and so on."""
+    """The close pairs within each run of equal `tiles`: of adjacent rows, then of rows two apart, and so on."""
     points, bits, rows = points.view(np.uint64), fingerprints.view(np.uint64), np.arange(len(tiles))
     for apart in count(1):
         rows = rows[rows + apart < len(tiles)]

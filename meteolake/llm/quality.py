@@ -67,7 +67,7 @@ def log_count_ratios(counts: np.ndarray) -> np.ndarray:
 
 
 def scaled_values(owners: np.ndarray, numbers: np.ndarray, ratios: np.ndarray) -> np.ndarray:
-    """The value of each indicator: its ratio, divided by the root of the number of its text's features in its family."""
+    """Each indicator's ratio, divided by the root of the number of its text's features in the same family."""
     families = np.searchsorted(FAMILY_STARTS, numbers, "right") - 1
     groups = owners * len(_FAMILY_LENGTHS) + families
     return (ratios[numbers] * _FAMILY_LENGTHS[families] / np.sqrt(np.bincount(groups))[groups]).astype(np.float32)
@@ -94,7 +94,8 @@ def _fit(sample: DataFrame, ratios: np.ndarray, cost: float) -> tuple[np.ndarray
         yield [weights.astype(np.float32).tobytes()], [bias]
 
     together = sample.select("lot", "quality", "features").repartition(1)
-    ((weights, bias),) = map_chunks(together, task, "weights binary, bias double").collect() or [(bytes(4 * FEATURES), 0.0)]
+    fitted = map_chunks(together, task, "weights binary, bias double").collect()
+    weights, bias = fitted[0] if fitted else (bytes(4 * FEATURES), 0.0)
     return np.frombuffer(weights, np.float32), bias
 
 

@@ -52,7 +52,7 @@ def _shapes(words: Words) -> np.ndarray:
         classes[ord(first) : ord(last) + 1] = ord(first)
     classes[128:] = ord("a")
     sizes = words.ends - words.starts
-    first, middle, last = (classes[words.content[at]] for at in (words.starts, words.starts + sizes // 2, words.ends - 1))
+    first, middle, last = (classes[words.content[words.starts + place]] for place in (0, sizes // 2, sizes - 1))
     return np.log2(sizes, dtype=np.float32).astype(np.uint32) << 22 | first << 15 | middle << 8 | last << 1
 
 

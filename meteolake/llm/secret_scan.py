@@ -63,7 +63,7 @@ def _tested_tokens(text: Column, min_chars: int) -> Column:
 def _discoveries(candidates: Column, rate: float) -> Column:
     """The step-up rule of Sun and Cai: take the best candidates while their mean chance of being false is in bounds.
 
-    Among equal scores the earlier token comes first. Sure finds never carry along one that is more likely false than not.
+    Of equal scores the earlier comes first. Sure finds never carry along one that is more likely false than not.
     """
 
     def step_up(ranked: Column) -> Column:

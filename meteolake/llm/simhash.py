@@ -37,6 +37,7 @@ def with_simhash(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
     """Add the 64-bit `fingerprint` of the whole `text`, with A to Z in lower case and repeated shingles counted.
 
     A text with fewer words than a shingle is one shingle. One that is null or has no words has the fingerprint 0.
+    Repeated rows get equal fingerprints, an empty table stays empty, and an input column `fingerprint` is replaced.
     """
 
     def compute(texts: pa.Array) -> Columns:
@@ -90,6 +91,5 @@ def _members(documents: DataFrame, shingle_words: int, max_distance: int) -> Dat
     shared = shared.withColumn("root", F.coalesce("root", "fingerprint"))
     leaders = materialise(shared.groupBy("root").agg(F.min("first").alias("leader")), "leaders")
     leaders = materialise(lookup(shared, leaders, ["root"]).select("fingerprint", "leader"), "leaders")
-    return lookup(rows, leaders, ["fingerprint"], "left").select(
-        "key", "fingerprint", F.col("leader").isNotNull().alias("has_copies"), F.coalesce("leader", "key").alias("leader")
-    )
+    members = lookup(rows, leaders, ["fingerprint"], "left")
+    return members.withColumns({"has_copies": F.col("leader").isNotNull(), "leader": F.coalesce("leader", "key")})

@@ -85,7 +85,7 @@ def span(kind: str, match: Column, score: Column) -> Column:
 
 def sorted_by(items: Column, key: Callable[[Column], Column]) -> Column:
     """An array in ascending order of `key`. Items that tie keep their order."""
-    keyed = F.transform(items, lambda item, index: F.struct(key(item).alias("key"), index.alias("at"), item.alias("item")))
+    keyed = F.transform(items, lambda item, at: F.struct(key(item).alias("key"), at.alias("at"), item.alias("item")))
     return F.sort_array(keyed)["item"]
 
 

@@ -1,7 +1,7 @@
 """Document fingerprints made of closed syncmers (Edgar, 2021).
 
-A k-mer, here `k` consecutive code points, is a closed syncmer if the least of its inner substrings of length `s` lies at
-its start or its end. That depends on the k-mer alone, so a passage has the same anchors in whatever text it stands.
+A k-mer, here `k` consecutive code points, is a closed syncmer if the least of its inner substrings of length `s` lies
+at its start or its end. That depends on the k-mer alone, so a passage has the same anchors in whatever text it stands.
 Consecutive anchors are at most `k - s` apart, so two texts that share `2k - s - 1` code points share an anchor.
 
 A fingerprint lists all anchors of a text in order, in Base64: four bytes of hash and one for the step from the last.
@@ -139,7 +139,8 @@ def fingerprint_texts(documents: DataFrame, against: Sequence[str] = (), scheme:
 
     fields = ["fingerprint string", *(f"`{name}_fingerprint` string" for name in against)]
     fields += [f"`near_{name}` double" for name in against]
-    return with_computed(spread(documents), [whole_text(name) for name in ("text", *against)], compute, ",".join(fields))
+    texts = [whole_text(name) for name in ("text", *against)]
+    return with_computed(spread(documents), texts, compute, ",".join(fields))
 
 
 def compare_fingerprints(pairs: DataFrame, one: str, other: str) -> DataFrame:

@@ -120,7 +120,7 @@ def _in_order(coded: DataFrame, shards: int) -> DataFrame:
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's `doc_id`, `n_tokens`, `shard`, `row` in it, and `ids` as little-endian unsigned 32-bit numbers."""
+    """Each document's `doc_id`, `n_tokens`, `shard`, `row`, and `ids` as little-endian unsigned 32-bit numbers."""
     code = _Code(**json.loads(files.read_text(spark, f"{folder}/code.json")))
 
     def decode(coded: pa.Array, checkpoints: pa.Array, sizes: pa.Array) -> Columns:
@@ -134,13 +134,13 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 def verify_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Decode everything, and give each document's `doc_id`, `start` among all ids, `n_tokens` and `ids_crc32`."""
     decoded = read_token_files(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    ids_before = F.sum("n_tokens")
+    ids_so_far = F.sum("n_tokens")
     # The first window sees one row per shard, the second the rows of one shard.
     shards = _shards(spark, folder).groupBy("shard").agg(F.sum("n_tokens").alias("n_tokens"))
-    offset = ids_before.over(Window.orderBy(*file_order(F.col("shard")))) - F.col("n_tokens")
+    offset = ids_so_far.over(Window.orderBy(*file_order(F.col("shard")))) - F.col("n_tokens")
     offsets = materialise(shards.select("shard", offset.alias("offset")), "shard-offsets")
-    within = decoded.withColumn("start", ids_before.over(Window.partitionBy("shard").orderBy("row")) - F.col("n_tokens"))
-    start = (F.col("offset") + F.col("start")).alias("start")
+    within = decoded.withColumn("end", ids_so_far.over(Window.partitionBy("shard").orderBy("row")))
+    start = (F.col("offset") + F.col("end") - F.col("n_tokens")).alias("start")
     return lookup(within, offsets, ["shard"]).select("doc_id", start, "n_tokens", "ids_crc32")
 
 

@@ -109,7 +109,7 @@ class PieceTokeniser:
         return entries
 
     def _learn(self, pieces: pa.Array) -> pa.Array:
-        """The ids of each piece. Calls are costly, so pieces are joined, and the ids divided by the bytes they spell."""
+        """Each piece's ids. Calls are costly, so pieces are joined, and the ids divided by the bytes they spell."""
         content, offsets = flat_bytes(pieces)
         opens_call = ~self._splits(content)[offsets]
         opens_call[::_PIECES_PER_CALL] = True

@@ -34,11 +34,12 @@ def test_the_randomised_axes_keep_nearly_as_much_as_the_exact_ones(spark):
     texts, items = [prose(seed, 100) for seed in range(40)], [prose(f"item {seed}", 25) for seed in range(30)]
     column = corpus(spark, texts).select("text")
     idf, passages = latent.inverse_frequencies(column, 32)
-    ours, theirs = (latent.tf_idf(latent.cut_passages(*latent.terms_of(pa.array(some)), 32, 32), idf) for some in (texts, items))
+    cut = [latent.cut_passages(*latent.terms_of(pa.array(some)), 32, 32) for some in (texts, items)]
+    ours, theirs = (latent.tf_idf(some, idf) for some in cut)
     columns, axes = latent.latent_axes(column, 32, idf, passages, theirs, rank=20, passes=2)
 
     identity = np.eye(len(axes), dtype=np.float32)
-    dense = [latent.sparse_product(*vectors.entries_in(columns), identity, len(vectors.lengths)) for vectors in (ours, theirs)]
+    dense = [latent.sparse_product(*one.entries_in(columns), identity, len(one.lengths)) for one in (ours, theirs)]
     matrix = np.vstack([dense[0], dense[1] * np.sqrt(latent.BENCHMARK_WEIGHT * passages / len(items))])
     assert passages == 40 * 4
     assert np.sum((matrix @ axes) ** 2) == pytest.approx(np.sum(np.linalg.svdvals(matrix)[:20] ** 2), rel=0.01)
@@ -67,7 +68,8 @@ def test_copied_and_reworded_items_are_found_and_clean_documents_are_not(spark):
 def test_a_loose_paraphrase_counts_only_with_the_answer_in_any_block_of_the_benchmark(spark):
     question = "Which narrow northern strait separates the frozen island of Varn from mainland Ostrel today?"
     loose = "Name the narrow strait that separates icy Varn from the mainland of Ostrel:"
-    items = [(7, question, "Kelm Sound"), (5, question, "Kelm Sound"), (8, None, None), (9, "ka ri", ""), (None, prose(3), "")]
+    items = [(7, question, "Kelm Sound"), (5, question, "Kelm Sound")]
+    items += [(8, None, None), (9, "ka ri", ""), (None, prose(3), "")]
     texts = [f"{prose(1)} {loose} Kelm Sound. {prose(2)}", f"{prose(1)} {loose} {prose(2)}", "ka ri", None, prose(3)]
     flagged = flag_contamination(corpus(spark, texts), benchmark(spark, items), Settings(block_bytes=400))
     assert rows(flagged.where("contaminated"), "doc_id", "item_id", "answer_found") == [(0, 5, True), (4, None, True)]

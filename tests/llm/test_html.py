@@ -17,7 +17,7 @@ LINKS = "<ul>" + '<li><a href="/x">Another story, about other things, elsewhere,
     [
         f"<header>{CHATTER}</header><nav>{LINKS}</nav><article>{STORY}</article><aside>{CHATTER}</aside><footer>Legal",
         f"<div><div>{LINKS}</div><div>{STORY}</div><div>Small print</div></div>",
-        f'<div class="layout has-sidebar"><div id="storyBody">{STORY}</div><div id="userComments">{CHATTER}</div></div>',
+        f'<div class="has-sidebar"><div id="storyBody">{STORY}</div><div id="userComments">{CHATTER}</div></div>',
         f'<article><p>{FIRST}</p><div class="ad-slot">Buy, now</div><form><p>Sign up</p></form><p>{SECOND}</article>',
         f'<div class="cookie-banner">{CHATTER}</div><main>{STORY}<p hidden>No</p><p style="display: none">No</main>',
         f"<div><div><p>{FIRST}</p></div></div><div><p>{SECOND}</p></div><div>{LINKS}</div>",

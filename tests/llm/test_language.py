@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 
 from meteolake.llm.language import identify_language, train_language_model
-from tests.comparing import assert_same_rows, rows
+from tests.comparing import rows
 from tests.llm.texts import SYLLABLES, corpus, prose
 
 FLOOR = 1e-4
@@ -31,7 +31,7 @@ def test_scores_equal_those_of_backing_off_word_by_word(spark, model):
         for order in range(4):
             counts = Counter(feature for word in words for feature in features(word, order))
             shares = {feature: count / counts.total() for feature, count in counts.items()}
-            gains[name, order] = {feature: math.log(share / FLOOR) for feature, share in shares.items() if share > FLOOR}
+            gains[name, order] = {one: math.log(share / FLOOR) for one, share in shares.items() if share > FLOOR}
 
     def verdict(word: str) -> tuple:
         for order in (0, 3, 2, 1):
@@ -53,4 +53,4 @@ def test_without_a_letter_or_a_model_the_language_is_undetermined(spark, model):
 
 def test_the_first_of_tied_languages_wins(spark):
     twins = corpus(spark, [{"text": "ka ri", "lang": name} for name in "ba"])
-    assert_same_rows(rows(identify_language(twins, train_language_model(twins)), "lang_pred", "score"), [("a", 0.5)] * 2)
+    assert rows(identify_language(twins, train_language_model(twins)), "lang_pred", "score") == [("a", 0.5)] * 2

@@ -21,7 +21,7 @@ OPERATORS = {
     "near_source": lambda docs: fingerprint_texts(docs, against=["source"]),
     "fingerprint": with_simhash,
     "score": lambda docs: score_quality(docs, train_quality_model(docs.withColumn("quality", F.col("doc_id") % 2))),
-    "contaminated": lambda docs: flag_contamination(docs, docs.where("doc_id = 907").selectExpr("1L AS item_id", "text")),
+    "contaminated": lambda docs: flag_contamination(docs, docs.where("doc_id = 907").selectExpr("1L item_id", "text")),
 }
 
 

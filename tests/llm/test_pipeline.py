@@ -21,7 +21,8 @@ def data_dir(spark, tmp_path) -> str:
 
 def test_each_stage_drops_what_it_should_and_keeps_the_columns(spark, data_dir):
     # The shouted texts are deliberately spoilt for the test.
-    texts = [*map(prose, GOOD), *(prose(key).upper().replace(" ", "!! ") for key in SHOUTED), prose(0), f"{prose('x')} {ITEM}"]
+    shouted = [prose(key).upper().replace(" ", "!! ") for key in SHOUTED]
+    texts = [*map(prose, GOOD), *shouted, prose(0), f"{prose('x')} {ITEM}"]
     records = [{"doc_id": key, "text": text, "source": "abc"[key % 3]} for key, text in enumerate(texts)]
     docs = corpus(spark, records + odd_rows(), clashing=True)
     docs.write.parquet(f"{data_dir}/documents.parquet")

@@ -9,7 +9,11 @@ from meteolake.llm.quality import log_count_ratios, score_quality, train_quality
 from tests.comparing import rows
 from tests.llm.texts import corpus, prose
 
-SPOILERS = [lambda text: text.upper().replace(" ", "!! "), lambda text: f"{text.split()[0]} " * 50, "cheap pills {}".format]
+SPOILERS = [
+    lambda text: text.upper().replace(" ", "!! "),
+    lambda text: f"{text.split()[0]} " * 50,
+    lambda text: f"cheap pills {text}",
+]
 
 
 def test_held_out_documents_are_judged_rightly(spark):

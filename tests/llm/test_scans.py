@@ -17,12 +17,16 @@ from tests.llm.texts import corpus, prose
 
 def luhn(value: str) -> bool:
     digits = re.findall(r"\d", value)[::-1]
-    return 13 <= len(digits) <= 19 and sum(sum(divmod(int(d) * (1 + at % 2), 10)) for at, d in enumerate(digits)) % 10 == 0
+    total = sum(sum(divmod(int(digit) * (1 + at % 2), 10)) for at, digit in enumerate(digits))
+    return 13 <= len(digits) <= 19 and total % 10 == 0
 
 
 # The plain patterns, with no regard for speed, and the conditions on their matches.
 SECRETS = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", lambda m: len(m[2]) > 11),
+    "assign": (
+        r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""",
+        lambda m: len(m[2]) >= 12,
+    ),
     "access": (r"AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 18),
     "hex": (r"[0-9a-f]+", lambda m: len(m[0]) >= 16),
 }
@@ -46,7 +50,7 @@ def jumbles() -> list[str]:
 
 
 def by_brute_force(text: str, kinds: dict) -> list[tuple]:
-    return [(kind, *m.span()) for kind, (pattern, holds) in kinds.items() for m in re.finditer(pattern, text) if holds(m)]
+    return [(kind, *m.span()) for kind, (form, holds) in kinds.items() for m in re.finditer(form, text) if holds(m)]
 
 
 def spans_in(found) -> list[list]:
@@ -75,7 +79,8 @@ def test_the_battery_passes_keys_of_every_encoding_and_rejects_text(spark):
         "weather_report_for_2024_03_10_final Donaudampfschifffahrtsgesellschaft 314159265358979323846264338",
         f"{string.ascii_lowercase}0123456789 {'a1' * 20} {'deadbeef00' * 4} {prose(1, 2000)}",
     ]
-    found = [[span for span in spans if span.kind == "random"] for spans in spans_in(find_secrets(corpus(spark, keys + texts)))]
+    scanned = spans_in(find_secrets(corpus(spark, keys + texts)))
+    found = [[span for span in spans if span.kind == "random"] for spans in scanned]
     assert sum(map(len, found[: len(keys)])) >= 0.93 * len(keys)
     assert found[len(keys) :] == [[]] * len(texts)
 

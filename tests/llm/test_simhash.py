@@ -52,7 +52,8 @@ def test_the_range_join_loses_no_link_even_in_crowded_cells(spark, distance):
     chance, points = random.Random(6), set()
     for centre in (0, 2**64 - 1, *(chance.getrandbits(64) for _ in range(12))):
         loose = chance.sample(range(64), 16)
-        points |= {signed(centre ^ sum(1 << bit for bit in chance.sample(loose, chance.randint(2, 6)))) for _ in range(40)}
+        flips = [chance.sample(loose, chance.randint(2, 6)) for _ in range(40)]
+        points |= {signed(centre ^ sum(1 << bit for bit in bits)) for bits in flips}
     stored = materialise(spark.createDataFrame([(point,) for point in points], "fingerprint long"), "points")
     expected = groups_of(pair for pair in combinations(points, 2) if apart(*pair) <= distance)
     assert groups_of(rows(spanning_links(stored, distance, points_per_bucket=4))) == expected
@@ -63,7 +64,8 @@ def test_larger_corpora_get_finer_grids():
 
 
 def test_contraction_finds_the_components_of_chains_and_stars(spark):
-    links = [(node, node + 1) for node in range(60) if node != 40] + [(100, leaf) for leaf in range(101, 140)] + [(-1, -2)]
+    links = [(node, node + 1) for node in range(60) if node != 40]
+    links += [(100, leaf) for leaf in range(101, 140)] + [(-1, -2)]
     found = rows(connected_components(spark.createDataFrame(links, "one long, other long"), links_per_task=10))
     assert len(found) == len(dict(found))
     assert {frozenset(node for node, own in found if own == root) for _, root in found} == groups_of(links)

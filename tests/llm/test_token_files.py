@@ -15,6 +15,8 @@ from tests.comparing import assert_same_rows
 from tests.llm.texts import corpus, odd_rows, prose
 
 AWKWARD = [*"ab.,!' \n\t1é😀\xa0\x85\x1c\x00 　 ", "  ", "'s", "'ll", " the", "<|endoftext|>"]
+SEQUENCES = st.lists(st.lists(st.integers(0, 29), max_size=70), min_size=1, max_size=5)
+REPEATS = [{"doc_id": -3, "text": "again"}] * 30
 
 
 @pytest.fixture(scope="module")
@@ -69,18 +71,19 @@ def test_codes_are_canonical_and_each_block_has_a_checkpoint():
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.lists(st.integers(0, 29), max_size=70), min_size=1, max_size=5), st.integers(1, 20), st.integers(5, 18))
+@given(SEQUENCES, st.integers(1, 20), st.integers(5, 18))
 def test_ids_survive_a_round_trip(sequences, block_ids, limit):
     code = HuffmanCode(code_lengths(2 ** np.arange(30), limit), block_ids)
     ids, sizes = np.array(sum(sequences, []), np.uint16), np.array(list(map(len, sequences)))
     assert code.decode(*code.encode(ids, sizes), sizes).tolist() == ids.tolist()
 
 
-@pytest.mark.parametrize("records", [[*odd_rows(), *[{"doc_id": -3, "text": "again"}] * 30], [{"doc_id": 1, "text": None}]])
+@pytest.mark.parametrize("records", [odd_rows() + REPEATS, [{"doc_id": 1, "text": None}]])
 def test_the_files_give_back_every_row_in_order_of_id(spark, root, library, records):
     write_token_files(corpus(spark, records, clashing=True), root, default_tokenizer())
     found = verify_token_files(spark, root).orderBy("start").collect()
-    encoded = [np.array([*library.encode(row["text"] or "", add_special_tokens=False).ids, 0], "<u4") for row in records]
+    encodings = library.encode_batch([row["text"] or "" for row in records], add_special_tokens=False)
+    encoded = [np.array([*encoding.ids, 0], "<u4") for encoding in encodings]
     expected = [(row["doc_id"], len(ids), zlib.crc32(ids)) for row, ids in zip(records, encoded)]
     assert_same_rows([(row.doc_id, row.n_tokens, row.ids_crc32) for row in found], expected)
     assert [row.start for row in found] == list(accumulate((row.n_tokens for row in found[:-1]), initial=0))

@@ -19,7 +19,8 @@ _TYPES = {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "sourc
 
 def _vocabulary(language: str) -> list[str]:
     chance = random.Random(language)
-    return ["".join(chance.choices(SYLLABLES[language], k=1 + min(rank // 8, chance.randint(1, 4)))) for rank in range(4000)]
+    lengths = (1 + min(rank // 8, chance.randint(1, 4)) for rank in range(4000))
+    return ["".join(chance.choices(SYLLABLES[language], k=length)) for length in lengths]
 
 
 _WORDS = {language: _vocabulary(language) for language in SYLLABLES}
