@@ -37,8 +37,8 @@ def refresh_watch(warehouse: Warehouse, thresholds: Thresholds = DEFAULT_THRESHO
 
 def _checks(edition: dict[str, DataFrame], age: str) -> DataFrame:
     """Per name and rule, the `<age>_value`, and in `<age>` whether it raised an alert under the limits of its time."""
-    per_rule = one_row_each({"rule": F.lit(name), f"{age}_value": F.col(name).cast("double")} for name in ALERT_MEASURES)
-    values = edition["current_conditions"].select("city_name", per_rule)
+    per_rule = [{"rule": F.lit(name), f"{age}_value": F.col(name).cast("double")} for name in ALERT_MEASURES]
+    values = edition["current_conditions"].select("city_name", one_row_each(per_rule))
     raised = edition["open_alerts"].select("city_name", "rule", F.lit(True).alias(age))
     return values.join(raised, ["city_name", "rule"], "left")
 

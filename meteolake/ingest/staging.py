@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meteolake.functions.strict_json import join_members, member_key, member_value, split_members
+from meteolake.functions.strict_json import join_members, member_key, split_members
 from meteolake.ingest.responses import RESPONSE_ORDER, stamp
 from meteolake.operators.balance import lookup
 from meteolake.operators.keyed import greatest_per_key

@@ -62,8 +62,8 @@ def _run_passes(tiles: DataFrame, read_graph: GraphReader, members: DataFrame, l
     news, known = labels.withColumn("origin", F.lit(None).cast("long")), None
     for passes in count(1):
         # A tile has already drawn all conclusions from the labels it produced itself.
-        fresh = F.col("sends") & ~F.col("origin").eqNullSafe(F.col("tile"))
-        sent = lookup(news, members, ["node"]).select("tile", "layer", "node", "label", fresh.cast("int").alias("fresh"))
+        fresh = (F.col("sends") & ~F.col("origin").eqNullSafe(F.col("tile"))).cast("int")
+        sent = lookup(news, members, ["node"]).select("tile", "layer", "node", "label", fresh.alias("fresh"))
         # This is the only write of a pass. If nothing is fresh, finding that out reads no file.
         sent = materialise(sent, "labels", partition_by="fresh")
         known = sent.drop("fresh") if known is None else known.unionByName(sent.drop("fresh"))

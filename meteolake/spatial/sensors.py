@@ -18,7 +18,7 @@ from meteolake.timeseries.observations import city_hours
 
 ship_with_tasks(__name__)
 
-# A tile's temperatures are ranked in one task up to this many cities, guests included, and by a distributed sort beyond.
+# A tile with up to this many cities, guests included, is ranked in one task, and a larger one by a distributed sort.
 CITIES_SORTED_IN_MEMORY = 100_000
 
 _POOL = ["site", "hour"]

@@ -27,7 +27,8 @@ def with_status(envelopes: DataFrame, warehouse: Warehouse) -> DataFrame:
     parsed = materialise(parse_envelopes(envelopes).select(*RAW_ENVELOPES.names, *FACT_KEY, "reason"), "parsed")
     keys = valid(parsed).select(FACT_KEY).distinct()
     cursors = measured(keys.groupBy("city_id").agg(F.max("updated_at").alias("cursor")), "cursors")
-    loaded = keys.join(warehouse.fact_keys(distinct_days(valid(parsed), "updated_at")).distinct(), FACT_KEY, "left_semi")
+    stored_keys = warehouse.fact_keys(distinct_days(valid(parsed), "updated_at"))
+    loaded = keys.join(stored_keys.distinct(), FACT_KEY, "left_semi")
     known = lookup(parsed, materialise(lookup(loaded, cursors, ["city_id"]), "loaded-keys"), FACT_KEY, "left")
     status = (
         F.when(F.col("reason").isNotNull(), "invalid")

@@ -48,7 +48,9 @@ def load_dimensions_and_rejects(warehouse: Warehouse, parsed: DataFrame, apply:
     run_together(warehouse.spark, [*upserts, set_aside])
 
 
-def load_parsed(warehouse: Warehouse, parsed: DataFrame, progress: Mapping | None = None, apply: Upsert = upsert) -> None:
+def load_parsed(
+    warehouse: Warehouse, parsed: DataFrame, progress: Mapping | None = None, apply: Upsert = upsert
+) -> None:
     """Load one batch of parsed envelopes, which is read several times and so should be stored."""
     commit_facts, _ = run_together(
         warehouse.spark,

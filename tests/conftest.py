@@ -17,7 +17,7 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             # Tests run thousands of generated classes briefly, which does not repay the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.ui.showConsoleProgress": "false",

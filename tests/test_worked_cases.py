@@ -90,7 +90,8 @@ def test_a_city_with_few_gusts_gets_the_line_of_all(result):
     # At speeds 2 and 4, the gusts of all cities have the means (5 * 5 + 11) / 6 = 6 and (5 * 9 + 27) / 6 = 12.
     pairs = [(1, 2.0, 5.0), (1, 4.0, 9.0)] * 5 + [(2, 2.0, 11.0), (2, 4.0, 27.0), (1, 10.0, None), (2, 10.0, NAN)]
     found = result("gust_imputation", [fact(key, wind_speed=speed, wind_gust=gust) for key, speed, gust in pairs])
-    assert_same_rows([row[1:] for row in found], [(1, 10.0, "city", 1.0, 2.0, 21.0), (2, 10.0, "global", 0.0, 3.0, 30.0)])
+    expected = [(1, 10.0, "city", 1.0, 2.0, 21.0), (2, 10.0, "global", 0.0, 3.0, 30.0)]
+    assert_same_rows([row[1:] for row in found], expected)
 
 
 def test_only_impossible_values_beyond_a_limit_are_false_alarms(result):

@@ -43,5 +43,5 @@ def measure_work(spark: SparkSession) -> Iterator[Work]:
         values = dict(re.findall(r"(\d+) -> ([\d,]+)", store.executionMetrics(execution).mkString(";")))
         for node in as_list(store.planGraph(execution).allNodes()):
             if node.name().startswith(("Scan", "Execute")):
-                counters = [one.accumulatorId() for one in as_list(node.metrics()) if one.name().endswith("output rows")]
+                counters = [one.accumulatorId() for one in as_list(node.metrics()) if "output rows" in one.name()]
                 work.nodes += [(node.desc(), int(values.pop(str(key), "0").replace(",", ""))) for key in counters]
