@@ -112,7 +112,9 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
         yield table.sort_by([("text", "ascending"), ("answer", "ascending")])
 
 
-def _build_index(items: pa.Table, texts: DataFrame, idf: np.ndarray, corpus_size: int, settings: Settings) -> _Index | None:
+def _build_index(
+    items: pa.Table, texts: DataFrame, idf: np.ndarray, corpus_size: int, settings: Settings
+) -> _Index | None:
     width = settings.window_words
     terms, lengths = latent.terms_of(items["text"].combine_chunks())
     passages = latent.cut_passages(terms, lengths, 2 * width, width)
@@ -161,27 +163,30 @@ def _leaks(texts: pa.Array, index: _Index, settings: Settings) -> Iterator[tuple
     """The row and evidence of each candidate in a chunk that passes the checks."""
     terms, lengths = latent.terms_of(texts)
     windows = latent.cut_passages(terms, lengths, settings.window_words, settings.window_words // 2)
-    bounds, copied = offsets_of(lengths), set()
-    for window, passage, cosine in _candidates(windows, index, settings):
-        row, start, wanted = windows.owners[window], windows.starts[window], index.words[passage]
-        if (row, index.item_ids[passage]) in copied:
+    bounds, copied = offsets_of(lengths).tolist(), set()
+    for row, start, passage, cosine in _candidates(windows, index, settings):
+        item_id, wanted, answer = index.item_ids[passage], index.words[passage], index.answers[passage]
+        if (row, item_id) in copied:
             continue
         stretch = math.ceil(settings.max_stretch * len(wanted))
-        first, end = max(start - stretch, bounds[row]), start + settings.window_words + stretch
-        answer = index.answers[passage]
-        around = terms[first : min(end + len(answer), bounds[row + 1])].tolist()
+        first, end = start - stretch, start + settings.window_words + stretch + len(answer)
+        around = terms[max(first, bounds[row]) : min(end, bounds[row + 1])].tolist()
+        present = set(around)
 
-        answered = any(around[at : at + len(answer)] == answer for at, term in enumerate(around) if term == answer[0])
+        answered = present.issuperset(answer) and _has_run(around, answer)
         share = settings.leak_share_with_answer if answered else settings.leak_share
         needed = max(share * len(wanted), settings.min_common_words)
-        if common_subsequence(wanted, around) >= needed and (common := _best_stretch(wanted, around, stretch)) >= needed:
+        # Few candidates have enough of the words in any order, and counting these costs far less than aligning them.
+        if sum(map(present.__contains__, wanted)) < needed:
+            continue
+        if (common := _best_stretch(wanted, around, stretch)) >= needed:
             if common == len(wanted):
-                copied.add((row, index.item_ids[passage]))
-            yield row, index.item_ids[passage], cosine, common / len(wanted), answered
+                copied.add((row, item_id))
+            yield row, item_id, cosine, common / len(wanted), answered
 
 
-def _candidates(windows: latent.Passages, index: _Index, settings: Settings) -> Iterator[tuple[int, int, float]]:
-    """Each window and passage that are close in the latent space, and also by their exact cosine."""
+def _candidates(windows: latent.Passages, index: _Index, settings: Settings) -> Iterator[tuple]:
+    """A window's row and start, a passage, and their exact cosine, if both that and the latent one are high enough."""
     vectors = latent.tf_idf(windows, index.idf)
     points = latent.sparse_product(*vectors.entries_in(index.columns), index.axes, len(windows.owners))
     points[windows.sizes < settings.min_common_words] = 0
@@ -201,7 +206,12 @@ def _candidates(windows: latent.Passages, index: _Index, settings: Settings) ->
         products = vectors.values[entries] * index.entry_values[places] * (index.entry_keys[places] == keys)
         cosines = np.bincount(pairs, products, len(near))
         confirmed = cosines >= bars.ravel()[close]
-        yield from zip(near[confirmed].tolist(), passages[confirmed].tolist(), cosines[confirmed].tolist())
+        columns = windows.owners[near], windows.starts[near], passages, cosines
+        yield from zip(*(column[confirmed].tolist() for column in columns))
+
+
+def _has_run(terms: list[int], run: list[int]) -> bool:
+    return any(terms[at : at + len(run)] == run for at, term in enumerate(terms) if term == run[0])
 
 
 def common_subsequence(one: Sequence[int], other: Sequence[int]) -> int:

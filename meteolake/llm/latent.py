@@ -23,7 +23,7 @@ OVERSAMPLING = 16
 BENCHMARK_WEIGHT = 4
 
 # A sparse product gathers the dense rows of this many entries at a time, so that they stay in the processor's cache.
-_GATHERED = 2048
+_GATHERED = 1024
 
 
 class Passages(NamedTuple):
@@ -45,9 +45,9 @@ class Vectors(NamedTuple):
 
     def entries_in(self, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The row, column and value of the entries whose term has one of `columns`; -1 marks those that do not."""
-        found = columns[self.terms]
+        found = columns.take(self.terms)
         kept = np.flatnonzero(found >= 0)
-        return self.rows[kept], found[kept], self.values[kept]
+        return self.rows.take(kept), found.take(kept), self.values.take(kept)
 
 
 def terms_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -62,7 +62,7 @@ def cut_passages(terms: np.ndarray, lengths: np.ndarray, width: int, stride: int
     owners = owners_of(counts)
     sizes = np.minimum(lengths, width)[owners]
     starts = offsets_of(lengths)[owners] + np.minimum(ranges(0, counts) * stride, lengths[owners] - sizes)
-    rows = np.lib.stride_tricks.sliding_window_view(np.concatenate([terms, np.zeros(width, terms.dtype)]), width)[starts]
+    rows = np.lib.stride_tricks.sliding_window_view(np.pad(terms, (0, width)), width)[starts]
     short = np.flatnonzero(sizes < width)
     rows[short] *= np.arange(width) < sizes[short, None]
     return Passages(owners, starts, sizes, rows)
@@ -72,10 +72,10 @@ def tf_idf(passages: Passages, idf: np.ndarray) -> Vectors:
     """Weigh each term of a passage by `(1 + log count) * idf`."""
     ordered = np.sort(passages.terms, axis=1)
     firsts = np.flatnonzero(starts_run(ordered))
-    rows, terms = firsts // ordered.shape[1], ordered.ravel()[firsts]
-    values = (1 + np.log(np.diff(firsts, append=ordered.size), dtype=np.float32)) * idf[terms]
-    lengths = np.sqrt(np.bincount(rows, values * values, len(ordered))).astype(np.float32)
-    return Vectors(rows, terms, values / lengths[rows], lengths)
+    rows, terms = firsts // ordered.shape[1], ordered.take(firsts)
+    values = (1 + np.log(np.diff(firsts, append=ordered.size), dtype=np.float32)) * idf.take(terms)
+    lengths = np.sqrt(np.add.reduceat(values * values, rows.searchsorted(np.arange(len(ordered)))))
+    return Vectors(rows, terms, values / lengths.take(rows), lengths)
 
 
 def inverse_frequencies(texts: DataFrame, width: int) -> tuple[np.ndarray, int]:
@@ -92,7 +92,9 @@ def inverse_frequencies(texts: DataFrame, width: int) -> tuple[np.ndarray, int]:
     return idf, int(counts[TERMS])
 
 
-def sparse_product(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, dense: np.ndarray, height: int) -> np.ndarray:
+def sparse_product(
+    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, dense: np.ndarray, height: int
+) -> np.ndarray:
     """A sparse matrix, with entries sorted by row, times a dense one. Rows of similar length are done together."""
     lengths = np.bincount(rows, minlength=height)
     firsts, result = offsets_of(lengths), np.zeros((height, dense.shape[1]), np.float32)
