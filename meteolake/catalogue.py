@@ -3,6 +3,7 @@
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,12 +24,16 @@ _PACKAGES = (
 )
 
 
-def all_queries() -> dict[str, Query]:
-    """Every query, by the name of its function."""
-    modules = [import_module(f"meteolake.{package}.queries") for package in _PACKAGES]
+def queries_in(module: ModuleType) -> dict[str, Query]:
+    """The queries of one module, by the names of their functions."""
     return {
         name: function
-        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def all_queries() -> dict[str, Query]:
+    """Every weather query."""
+    modules = [import_module(f"meteolake.{package}.queries") for package in _PACKAGES]
+    return {name: query for module in modules for name, query in queries_in(module).items()}

@@ -76,6 +76,8 @@ def many_tasks(settings):
 
 
 @pytest.fixture
-def work(spark):
+def work(spark, settings, tmp_path):
     """Measure the work of the Spark jobs in a `with work() as done:` block."""
-    return partial(measure_work, spark)
+    # Plans would otherwise cut long paths short.
+    settings("spark.sql.maxMetadataStringLength", 2000)
+    return partial(measure_work, spark, tmp_path)

@@ -1,47 +1,67 @@
-"""How much Spark reads and writes, from the metrics that a session keeps of its recent SQL executions."""
+"""How much Spark reads and writes, from an event log that is kept just while some code runs."""
 
-import re
+import json
+import uuid
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 
-@dataclass
 class Work:
-    """The description of each plan node that ran, and the number of rows that it put out."""
+    """The rows that plan nodes put out."""
 
-    nodes: list[tuple[str, int]] = field(default_factory=list)
+    def __init__(self):
+        self._descriptions, self._totals = {}, Counter()
 
     def read(self, path: str) -> int:
         """The rows scanned from files whose path has this part."""
-        return sum(rows for node, rows in self.nodes if node.startswith("FileScan") and path in node)
+        return self._rows("FileScan", path)
 
     def written(self, path: str) -> int:
         """The rows written to folders whose path has this part."""
-        return sum(rows for node, rows in self.nodes if "InsertInto" in node and path in node)
+        return self._rows("Execute InsertInto", path)
 
+    def note(self, event: dict) -> None:
+        """Take in one event of the log."""
+        if "sparkPlanInfo" in event:
+            self._note_plan(event["sparkPlanInfo"])
+        for update in event.get("Task Info", {}).get("Accumulables", []):
+            if update["ID"] in self._descriptions:
+                self._totals[update["ID"]] += int(update["Update"])
+        for counter, value in event.get("accumUpdates", []):
+            self._totals[counter] = value
 
-@contextmanager
-def measure_work(spark: SparkSession) -> Iterator[Work]:
-    store, setting = spark._jsparkSession.sharedState().statusStore(), "spark.sql.maxMetadataStringLength"
-    as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    def _note_plan(self, node: dict) -> None:
+        for metric in node["metrics"]:
+            if metric["name"] == "number of output rows":
+                self._descriptions[metric["accumulatorId"]] = node["simpleString"]
+        for child in node["children"]:
+            self._note_plan(child)
+
+    def _rows(self, kind: str, path: str) -> int:
+        nodes = self._descriptions.items()
+        return sum(self._totals[counter] for counter, text in nodes if text.startswith(kind) and path in text)
 
-    def next_execution() -> int:
-        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-        return store.executionsList().last().executionId() + 1 if store.executionsCount() else 0
 
-    work, first = Work(), next_execution()
-    # Descriptions would otherwise cut long paths short.
-    spark.conf.set(setting, 2000)
+@contextmanager
+def measure_work(spark: SparkSession, folder: Path) -> Iterator[Work]:
+    context, java, name, work = spark.sparkContext._jsc.sc(), spark._jvm, f"events-{uuid.uuid4().hex}", Work()
+    options = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    logger = java.org.apache.spark.scheduler.EventLoggingListener(
+        name, java.scala.Option.empty(), java.java.net.URI(folder.as_uri()), options
+    )
+    logger.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(logger)
     try:
         yield work
     finally:
-        spark.conf.unset(setting)
-    for execution in range(first, next_execution()):
-        values = dict(re.findall(r"(\d+) -> ([\d,]+)", store.executionMetrics(execution).mkString(";")))
-        for node in as_list(store.planGraph(execution).allNodes()):
-            if node.name().startswith(("Scan", "Execute")):
-                counters = [one.accumulatorId() for one in as_list(node.metrics()) if "output rows" in one.name()]
-                work.nodes += [(node.desc(), int(values.pop(str(key), "0").replace(",", ""))) for key in counters]
+        context.listenerBus().waitUntilEmpty(60_000)
+        context.removeSparkListener(logger)
+        logger.stop()
+    with (folder / name).open(encoding="utf-8") as events:
+        for line in events:
+            work.note(json.loads(line))
