@@ -44,6 +44,8 @@ class Settings:
     leak_share: float = 0.6
     leak_share_with_answer: float = 0.4
     max_stretch: float = 1.5
+    # So many consecutive words of a passage are a leak, however long the passage is.
+    quoted_words: int = 13
     # Fewer common words prove nothing, so shorter items match no document.
     min_common_words: int = 6
     # An item without an `answer` is taken to end in it, with this many words.
@@ -171,20 +173,29 @@ def _leaks(texts: pa.Array, index: _Index, settings: Settings) -> Iterator[tuple
         stretch = math.ceil(settings.max_stretch * len(wanted))
         first, end = start - stretch, start + settings.window_words + stretch + len(answer)
         around = terms[max(first, bounds[row]) : min(end, bounds[row + 1])].tolist()
-        present = set(around)
-
-        answered = present.issuperset(answer) and _has_run(around, answer)
-        share = settings.leak_share_with_answer if answered else settings.leak_share
-        needed = max(share * len(wanted), settings.min_common_words)
-        # Few candidates have enough of the words in any order, and counting these costs far less than aligning them.
-        if sum(map(present.__contains__, wanted)) < needed:
-            continue
-        if (common := _best_stretch(wanted, around, stretch)) >= needed:
-            if common == len(wanted):
-                copied.add((row, item_id))
+        common, answered = _check(wanted, answer, around, stretch, settings)
+        if common == len(wanted):
+            copied.add((row, item_id))
+        if common:
             yield row, item_id, cosine, common / len(wanted), answered
 
 
+def _check(wanted: list, answer: list, around: list, stretch: int, settings: Settings) -> tuple[int, bool]:
+    """How many `wanted` words are in order `around` a window (0 if too few for a leak), and whether the answer is."""
+    present = set(around)
+    answered = present.issuperset(answer) and _has_run(around, answer)
+    share = settings.leak_share_with_answer if answered else settings.leak_share
+    needed, quoted = max(share * len(wanted), settings.min_common_words), settings.quoted_words
+
+    # Few candidates have enough of the words in any order, and finding that out costs far less than aligning them.
+    marks = bytes(map(present.__contains__, wanted))
+    quotations = (wanted[at : at + quoted] for at in range(len(wanted) - quoted + 1))
+    if bytes([True]) * quoted in marks and any(_has_run(around, quotation) for quotation in quotations):
+        needed = min(needed, quoted)
+    common = _best_stretch(wanted, around, stretch) if sum(marks) >= needed else 0
+    return common if common >= needed else 0, answered
+
+
 def _candidates(windows: latent.Passages, index: _Index, settings: Settings) -> Iterator[tuple]:
     """A window's row and start, a passage, and their exact cosine, if both that and the latent one are high enough."""
     vectors = latent.tf_idf(windows, index.idf)

@@ -65,11 +65,13 @@ def test_copied_and_reworded_items_are_found_and_clean_documents_are_not(spark):
     assert len(found) >= 120 + 0.95 * 120
 
 
-def test_a_loose_paraphrase_counts_only_with_the_answer_in_any_block_of_the_benchmark(spark):
+def test_a_loose_paraphrase_needs_the_answer_and_a_quotation_enough_words(spark):
     question = "Which narrow northern strait separates the frozen island of Varn from mainland Ostrel today?"
     loose = "Name the narrow strait that separates icy Varn from the mainland of Ostrel:"
     items = [(7, question, "Kelm Sound"), (5, question, "Kelm Sound")]
     items += [(8, None, None), (9, "ka ri", ""), (None, prose(3), "")]
     texts = [f"{prose(1)} {loose} Kelm Sound. {prose(2)}", f"{prose(1)} {loose} {prose(2)}", "ka ri", None, prose(3)]
+    texts += [" ".join([prose(4), *prose(3).split()[20 : 20 + quoted], prose(5)]) for quoted in (8, 18)]
     flagged = flag_contamination(corpus(spark, texts), benchmark(spark, items), Settings(block_bytes=400))
-    assert rows(flagged.where("contaminated"), "doc_id", "item_id", "answer_found") == [(0, 5, True), (4, None, True)]
+    found = rows(flagged.where("contaminated"), "doc_id", "item_id", "answer_found")
+    assert found == [(0, 5, True), (4, None, True), (6, None, False)]
