@@ -28,7 +28,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         if links.count() <= links_per_task:
             break
         moves.append(materialise(_lowest_neighbours(links, number), "moves"))
-        links = materialise(_contract(links, moves[-1]), "links")
+        links = materialise(_merge_nodes(links, moves[-1]), "links")
 
     roots = materialise(map_chunks(links.repartition(1), _finish, "node long, root long"), "roots")
     for moved in reversed(moves):
@@ -43,7 +43,7 @@ def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("offer")["to"].alias("to"))
 
 
-def _contract(links: DataFrame, moves: DataFrame) -> DataFrame:
+def _merge_nodes(links: DataFrame, moves: DataFrame) -> DataFrame:
     for end in ("one", "other"):
         links = lookup(links, moves.toDF(end, f"{end}_to"), [end])
     merged = links.select(F.least("one_to", "other_to").alias("one"), F.greatest("one_to", "other_to").alias("other"))

@@ -238,7 +238,7 @@ def _parse(source: str) -> _Page:
     if unfinished := _TAG_START.search(source, source.rfind(">") + 1):
         source = source[: unfinished.start()]
     page = _Page(source)
-    # A division that has the title and most of the text is the layout round the article, even if named like clutter.
+    # A division that has the title and most of the text is the layout of the page, even if it is named like clutter.
     most = page.elements[0].all_chars / 2
     wrappers = {
         number

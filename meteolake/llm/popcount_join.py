@@ -21,7 +21,7 @@ from meteolake.llm.components import reduce_to_stars
 from meteolake.operators.balance import lookup
 from meteolake.sources.scratch import materialise
 
-# Bit counts of wider segments crowd round their mean, and would put too many unrelated points into one cell.
+# Bit counts of wider segments crowd around their mean, and would put too many unrelated points into one cell.
 SEGMENTS = 32
 POINTS_PER_BUCKET = 1024
 POINTS_PER_TASK = 100_000

@@ -1,4 +1,4 @@
-"""The hashed n-gram indicators by which the quality of a text is judged.
+"""The hashed n-gram indicators by which the quality of a text is scored.
 
 They come in families, each with its own range of feature numbers:
 

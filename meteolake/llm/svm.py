@@ -45,7 +45,7 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 def platt_scaling(margins: np.ndarray, signs: np.ndarray, prior_slope: float = 2.0) -> tuple[float, float]:
     """The slope and intercept that turn margins on unseen examples into log-odds (Platt, 1999).
 
-    A unit normal prior round `prior_slope` and 0 keeps the fit sensible with few examples or none.
+    A unit normal prior around `prior_slope` and 0 keeps the fit sensible with few examples or none.
     """
     design, prior = np.stack([margins, np.ones(len(margins))], axis=1), np.array([prior_slope, 0.0])
     # This bounds the curvature of the loss everywhere, so every step lowers it.

@@ -33,7 +33,7 @@ def test_scores_equal_those_of_backing_off_word_by_word(spark, model):
             shares = {feature: count / counts.total() for feature, count in counts.items()}
             gains[name, order] = {one: math.log(share / FLOOR) for one, share in shares.items() if share > FLOOR}
 
-    def verdict(word: str) -> tuple:
+    def expected(word: str) -> tuple:
         for order in (0, 3, 2, 1):
             if known := [one for one in features(word, order) if any(one in gains[name, order] for name in names)]:
                 odds = [math.exp(sum(gains[name, order].get(one, 0) for one in known) / len(known)) for name in names]
@@ -41,7 +41,7 @@ def test_scores_equal_those_of_backing_off_word_by_word(spark, model):
 
     words = ["ka", "berberberberber", "qkq", "qяq", "東京"]
     found = rows(identify_language(corpus(spark, words), model), "text", "lang_pred", "score")
-    assert found == [pytest.approx(verdict(word), abs=1e-5) for word in sorted(words)]
+    assert found == [pytest.approx(expected(word), abs=1e-5) for word in sorted(words)]
 
 
 def test_without_a_letter_or_a_model_the_language_is_undetermined(spark, model):

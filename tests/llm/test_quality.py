@@ -16,13 +16,13 @@ SPOILERS = [
 ]
 
 
-def test_held_out_documents_are_judged_rightly(spark):
+def test_held_out_documents_are_classified_rightly(spark):
     texts = [prose(seed, 20 + seed % 30) for seed in range(900)]
     spoilt = corpus(spark, [text if at % 4 else SPOILERS[at % 3](text) for at, text in enumerate(texts)])
     labelled = spoilt.withColumn("quality", F.when(F.col("doc_id") < 700, F.least(F.col("doc_id") % 4, F.lit(1))))
     scored = score_quality(labelled.where("quality IS NULL"), train_quality_model(labelled, max_fitted_rows=500))
-    verdicts = [(score >= 0.5) == (doc_id % 4 > 0) for doc_id, score in rows(scored, "doc_id", "score")]
-    assert len(verdicts) == 200 and sum(verdicts) >= 196
+    hits = [(score >= 0.5) == (doc_id % 4 > 0) for doc_id, score in rows(scored, "doc_id", "score")]
+    assert len(hits) == 200 and sum(hits) >= 196
 
 
 def test_without_labels_every_text_scores_a_half(spark):
