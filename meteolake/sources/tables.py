@@ -85,10 +85,16 @@ class CommitLog:
         return self.commit_at(bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=missing) - 1)
 
     def superseded(self) -> list[str]:
-        """The data folders that the current state does not use, which may expire once their readers are done."""
-        live = {path.split("/")[1] for path in self.head().paths if path.startswith(_OWN_DATA)}
-        writes = files.list_names(self.spark, self._resolve(_OWN_DATA))
-        return [self._resolve(_OWN_DATA + name) for name in writes if name not in live]
+        """The data that the current state does not use, which may expire once its readers are done.
+
+        A stream goes on writing to its folder, so there only files that an earlier state had are listed.
+        """
+        head = self.head()
+        live = {_OWN_DATA + path.split("/")[1] for path in head.paths if path.startswith(_OWN_DATA)}
+        writes = {_OWN_DATA + name for name in files.list_names(self.spark, self._resolve(_OWN_DATA))}
+        earlier = map(self.commit_at, range(head.version if _STREAMED in writes else 0))
+        streamed = {path for state in earlier for path in state.paths if path.startswith(_STREAMED)}
+        return sorted(map(self._resolve, (writes - live - {_STREAMED}) | (streamed - head.paths.keys())))
 
     def note(self, progress: Mapping) -> None:
         """Commit progress alone."""

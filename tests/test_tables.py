@@ -110,6 +110,15 @@ def test_superseded_folders_are_listed_but_kept(spark, table):
     assert folder in old_file and files.exists(spark, old_file)
 
 
+def test_streamed_files_are_superseded_one_by_one_and_only_once_they_have_been_used(spark, table):
+    for hour in (1, 2):
+        at_hours(spark, hour).coalesce(1).write.parquet(table.stream_folder, mode="append")
+    used, _ = files.list_names(spark, table.stream_folder)
+    table.append_streamed([used], {})
+    table.replace(table.read())
+    assert table.superseded() == [f"{table.stream_folder}/{used}"]
+
+
 def test_a_table_can_be_moved(spark, table, tmp_path):
     table.append(at_hours(spark, 1))
     moved = Path(table.path).rename(tmp_path / "moved")
