@@ -15,7 +15,8 @@ from meteolake.llm.mixing import take_mix
 from meteolake.llm.quality import score_quality
 from meteolake.llm.simhash import drop_near_duplicates
 from meteolake.operators.frames import unused_name
-from meteolake.sources.scratch import materialise
+from meteolake.sources.scratch import scratch_folder, tidy
+from meteolake.sources.tables import Publication
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,9 +59,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each result is written as Parquet to shared scratch space and read back."""
-    docs = read_corpus(spark, sf_dir)
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to `documents`. Each result is written as Parquet under `folder` and read back by the next.
+
+    The folder is new scratch space by default. Given that of a run which stopped, this resumes after its last stage.
+    """
+    docs, folder = read_corpus(spark, sf_dir), folder or scratch_folder(spark, "corpus")
     for name, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir), name)
+        result = Publication(spark, f"{folder}/{name}")
+        with tidy():
+            docs = (result.read() or result.publish({name: stage(spark, docs, sf_dir)}))[name]
     return docs
