@@ -86,7 +86,9 @@ def _task_counter(rows: DataFrame, keys: Sequence[str], tasks: str, slot: str) -
     Finding out takes one pass over the key columns of `rows`. The needs are broadcast per slot, not per key, which
     bounds their size however many keys are hot.
     """
-    key_slot = F.pmod(F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys]), KEY_SLOTS)
+    # Equal keys hash alike only if both sides have them in one type.
+    types = rows.schema.toNullable()
+    key_slot = F.pmod(F.xxhash64(*[F.col(key).try_cast(types[key].dataType) for key in keys]), KEY_SLOTS)
     needs = rows.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_TASK).alias(tasks)).where(F.col(tasks) > 1)
     hot = materialise(needs.groupBy(key_slot.alias(slot)).agg(F.max(tasks).alias(tasks)), "hot-keys")
     return lambda side: side.join(F.broadcast(hot), key_slot == F.col(slot), "left").drop(slot).fillna({tasks: 1})

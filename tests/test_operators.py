@@ -81,6 +81,12 @@ def test_all_hot_keys_are_split_even_from_one_partition(spark, lopsided, many_ta
     assert all(len({row.task for row in joined if row.key == key}) > 4 for key in (0, 2, 4))
 
 
+def test_a_salted_lookup_takes_keys_that_differ_in_width_and_nullability(spark, lopsided):
+    many = spark.range(500).select(F.struct((F.col("id") % 2).alias("n")).alias("key"), F.lit(7).alias("other"))
+    table = materialise(many.distinct().withColumn("other", F.lit(7).cast("long")), "table")
+    assert balance.lookup(many.withColumn("key", F.struct(F.expr("0L AS n"))), table, table.columns).count() == 500
+
+
 def test_only_a_table_of_known_small_size_is_broadcast(spark):
     unknown_size = spark.createDataFrame([(1,)], "id long")
     assert not balance.is_small(unknown_size)

@@ -73,6 +73,9 @@ def test_no_window_holds_a_whole_city(plan_of, name):
         "fact_append",
         "distinct_conditions",
         "dashboard_feed",
+        "raw_archive",
+        "staging_upsert",
+        "neighbour_temperature_check",
     ],
 )
 def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(
