@@ -11,7 +11,12 @@ from meteolake.llm.secret_scan import find_secrets
 from meteolake.llm.simhash import with_simhash
 from meteolake.llm.syncmers import fingerprint_texts
 from tests.comparing import assert_same_rows, rows
-from tests.llm.texts import corpus, odd_rows
+from tests.llm.texts import corpus, odd_rows, prose
+
+
+def benchmark_of(spark, text: str):
+    return corpus(spark, [text, None], clashing=True).withColumnRenamed("doc_id", "item_id")
+
 
 # Each operator, by a column that it adds.
 OPERATORS = {
@@ -21,7 +26,7 @@ OPERATORS = {
     "near_source": lambda docs: fingerprint_texts(docs, against=["source"]),
     "fingerprint": with_simhash,
     "score": lambda docs: score_quality(docs, train_quality_model(docs.withColumn("quality", F.col("doc_id") % 2))),
-    "contaminated": lambda docs: flag_contamination(docs, docs.where("doc_id = 907").selectExpr("1L item_id", "text")),
+    "contaminated": lambda docs: flag_contamination(docs, benchmark_of(docs.sparkSession, prose("twice"))),
 }
 
 
@@ -36,6 +41,12 @@ def test_every_odd_row_comes_back_whole_with_a_result(spark, added):
         assert by_text.setdefault(row.text or "", row[0]) == row[0]
 
 
+@pytest.mark.parametrize("added", OPERATORS)
+def test_a_table_without_a_single_word_gets_results_too(spark, added):
+    (one,), (other,) = OPERATORS[added](corpus(spark, [None, ""])).select(added).collect()
+    assert one == other is not None
+
+
 @pytest.mark.parametrize("added", OPERATORS)
 def test_an_empty_table_stays_empty(spark, added):
     assert OPERATORS[added](corpus(spark, [])).select(added).collect() == []

@@ -3,7 +3,9 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from meteolake.operators import balance
 from meteolake.sources.scratch import materialise
+from tests.comparing import rows
 from tests.llm.texts import corpus, odd_rows, prose
 
 ITEM = prose("item", 30)
@@ -38,6 +40,34 @@ def test_each_stage_drops_what_it_should_and_keeps_the_columns(spark, data_dir):
     assert encoded == mixed
 
 
-def test_an_empty_table_passes_through_all_stages(spark, data_dir):
-    corpus(spark, []).write.parquet(f"{data_dir}/documents.parquet")
+@pytest.mark.parametrize("records", [[], [{}, {}]], ids=["no rows", "only nulls"])
+def test_a_table_without_words_passes_through_all_stages_and_leaves_nothing(spark, data_dir, records):
+    corpus(spark, records).write.parquet(f"{data_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, data_dir).collect() == []
+
+
+def test_a_run_resumes_after_its_last_finished_stage(spark, data_dir, root, monkeypatch):
+    corpus(spark, ["a", "b", "c"]).write.parquet(f"{data_dir}/documents.parquet")
+    calls = []
+
+    def drop_one(_, docs, __):
+        calls.append(docs.count())
+        if len(calls) == 2:
+            raise KeyboardInterrupt
+        return docs.limit(calls[-1] - 1)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", drop_one), ("second", drop_one)])
+    with pytest.raises(KeyboardInterrupt):
+        corpus_pipeline.run(spark, data_dir, root)
+    assert (corpus_pipeline.run(spark, data_dir, root).count(), calls) == (1, [3, 2, 2])
+
+
+def test_stages_keep_the_same_rows_when_nothing_is_small_enough_to_broadcast(spark, data_dir, monkeypatch, settings):
+    texts = [*map(prose, range(20)), *[prose(0)] * 20, *[ITEM] * 5]
+    docs = corpus(spark, [{"doc_id": key // 2, "text": text} for key, text in enumerate(texts)], clashing=True)
+    stages = [stage for _, stage in corpus_pipeline.STAGES[1:4]]
+    expected = [rows(stage(spark, docs, data_dir)) for stage in stages]
+    monkeypatch.setattr(balance, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(balance, "ROWS_PER_TASK", 1)
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert [rows(stage(spark, docs, data_dir)) for stage in stages] == expected
