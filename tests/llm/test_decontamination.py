@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from meteolake.llm import latent
@@ -18,7 +18,6 @@ def benchmark(spark, items: list[tuple]):
     return spark.createDataFrame(items, "item_id long, text string, answer string").coalesce(1)
 
 
-@settings(deadline=None, database=None)
 @given(st.lists(st.integers(0, 4), max_size=80), st.lists(st.integers(0, 5), max_size=30))
 def test_the_bit_vector_subsequence_equals_that_of_the_full_table(one, other):
     above = [0] * (len(other) + 1)

@@ -35,7 +35,7 @@ def assert_encodes_alike(tokeniser, library: Tokenizer, texts: list[str]) -> Non
     assert (ids.tolist(), sizes.tolist()) == (sum(expected, []), list(map(len, expected)))
 
 
-@settings(deadline=None, database=None, max_examples=400)
+@settings(max_examples=400)
 @given(st.lists(st.lists(st.sampled_from(AWKWARD), max_size=30).map("".join), max_size=5))
 def test_cutting_and_joining_texts_changes_no_id(tokeniser, library, texts):
     assert_encodes_alike(tokeniser, library, texts)
@@ -52,7 +52,7 @@ def test_other_kinds_of_tokenizer_get_whole_texts():
     assert_encodes_alike(tokenising.PieceTokeniser(other.to_str()), other, ["", "Two  Words. " + prose(1)])
 
 
-@settings(deadline=None, database=None, max_examples=25)
+@settings(max_examples=25)
 @given(st.lists(st.integers(1, 60), min_size=2, max_size=6), st.integers(3, 4))
 def test_no_prefix_code_within_the_limit_is_shorter(counts, limit):
     codes = [one for one in product(range(1, limit + 1), repeat=len(counts)) if sum(2.0**-bits for bits in one) <= 1]
@@ -70,7 +70,6 @@ def test_codes_are_canonical_and_each_block_has_a_checkpoint():
     assert code.decode(coded[:1], pa.array([[4]]), np.array([2])).tolist() == [0, 2]
 
 
-@settings(deadline=None, database=None)
 @given(SEQUENCES, st.integers(1, 20), st.integers(5, 18))
 def test_ids_survive_a_round_trip(sequences, block_ids, limit):
     code = HuffmanCode(code_lengths(2 ** np.arange(30), limit), block_ids)

@@ -1,6 +1,6 @@
 import numpy as np
 import pyarrow as pa
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -14,7 +14,6 @@ def spelt(words) -> list[str]:
     return words.spell(np.arange(len(words.starts))).to_pylist()
 
 
-@settings(deadline=None, database=None)
 @given(st.lists(st.text("ab \né😀", max_size=40), max_size=6))
 def test_words_are_split_per_text_and_hashed_alike_only_if_equal(texts):
     words = split_on_space(pa.array(["skipped", *texts])[1:])
