@@ -1,13 +1,13 @@
 """Extracting the main text of web pages by scoring their trees.
 
-Each paragraph earns points for its length and commas, and passes them up to its nearest ancestors. An ancestor's points
-are discounted by the share of its text that lies in links. The best ancestor is the article; it is kept together with
-the siblings that look like more of it.
+Each paragraph earns points for its length and commas, and passes them up to the nearest ancestors that could hold an
+article. An ancestor's points are discounted by the share of its text that lies in links. The best ancestor is the
+article; it is kept together with the siblings that look like more of it.
 """
 
 import re
 from collections import Counter
-from collections.abc import Container
+from collections.abc import Container, Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -26,6 +26,9 @@ _BLOCKS = _PARAGRAPHS | frozenset(
     "article aside blockquote body center details dialog div dl fieldset figure footer form header hgroup hr main menu "
     "nav ol section table tbody td tfoot th thead tr ul".split()
 )
+# Blocks that are part of an article, however much of its text they hold.
+_PARTS = _PARAGRAPHS | frozenset("blockquote details dl figure hgroup ol ul".split())
+_TABLE_PARTS = frozenset("table tbody td tfoot th thead tr".split())
 # The open elements that a start tag ends, as their own end tags are optional.
 _ENDED_BY = {
     "li": {"li"},
@@ -43,13 +46,20 @@ _CLUTTER_TAGS = frozenset(
 )
 _CLUTTER_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 _CLUTTER_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
-    "discussion footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    "ad adbox ads adslot banner consent copyright discussion gdpr masthead menu modal nav navbar navigation notice "
+    "pager pagination popup promo recommended related replies reply respond share sharing signup social sponsor "
+    "sponsored subscribe toolbar widget".split()
+)
+# These also count inside a longer word, as in "commentlist".
+_CLUTTER_STEMS = re.compile("adsby|advert|breadcrumb|comment(?!ary)|cookie|disqus|footer|newsletter|sidebar")
+_COMMENTS_HEADING = re.compile(
+    r"(?:\d+ )?(?:reader |user )?(?:comments?|replies|kommentare|commentaires|comentarios)(?: \(\d+\))?:?"
+    r"|leave a (?:comment|reply)",
+    re.IGNORECASE,
 )
 _ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
 # Class names such as "has-sidebar" describe the surroundings of an element, not the element.
-_MODIFIER = re.compile(r"\b(?:has|with|no|without|tag|category)[-_]\S+")
+_MODIFIER = re.compile(r"\b(?:(?:has|with|no|without|tag|category)[-_]\S+|comments[-_](?:open|closed))")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # What the standard parser fails on, or takes quadratic time over, and what a browser makes of it.
@@ -89,7 +99,8 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
 class _Element:
     """A node of the page. It holds the blocks of text from `first` up to `end`.
 
-    `box` is the nearest block-level element, itself included. `chars` leaves out clutter, which `all_chars` does not.
+    `box` is the nearest block-level element and `container` the nearest that could hold an article, itself included.
+    `chars` leaves out clutter, which `all_chars` does not. `marks` are its own reasons to be taken for clutter.
     """
 
     tag: str
@@ -97,7 +108,10 @@ class _Element:
     first: int
     end: int = 0
     box: "_Element | None" = None
+    container: "_Element | None" = None
     form: "_Element | None" = None
+    table: "_Element | None" = None
+    marks: frozenset[str] = frozenset()
     clutter: bool = False
     in_link: bool = False
     in_article: bool = False
@@ -125,12 +139,12 @@ class _Element:
 class _Page(HTMLParser):
     """A page's elements in order, and its blocks of visible text, each with the block-level element around it.
 
-    The elements whose numbers are among the `wrappers` are not taken for clutter, whatever they are called.
+    Whatever they are called, elements whose numbers are among the `threads` are clutter, and `wrappers` are not.
     """
 
-    def __init__(self, source: str, wrappers: Container[int] = ()):
+    def __init__(self, source: str, wrappers: Container[int] = (), threads: Container[int] = ()):
         super().__init__()
-        self._wrappers = wrappers
+        self._wrappers, self._threads = wrappers, threads
         root = _Element("", None, 0)
         root.box = root
         self.elements, self.blocks = [root], []
@@ -173,10 +187,12 @@ class _Page(HTMLParser):
         element = _Element(tag, parent, len(self.blocks), has_title=tag in ("h1", "main"))
         element.box = element if tag in _BLOCKS else parent.box
         element.form = element if tag == "form" else parent.form
+        element.table = element if tag == "table" else parent.table
         element.in_link = parent.in_link or (tag == "a" and "href" in attributes)
         element.in_article = parent.in_article or tag == "article"
-        is_wrapper = len(self.elements) in self._wrappers
-        element.clutter = parent.clutter or (not is_wrapper and _is_clutter(element, attributes, words))
+        if len(self.elements) not in self._wrappers:
+            element.marks = _clutter_marks(element, attributes, words, in_main=self._open_tags["main"] > 0)
+        element.clutter = parent.clutter or bool(element.marks) or len(self.elements) in self._threads
         element.bonus = _ARTICLE_BONUS if is_article or words & _ARTICLE_WORDS else 0
         self.elements.append(element)
         self._open.append(element)
@@ -204,19 +220,24 @@ class _Page(HTMLParser):
         self._pieces, self._link_chars = [], 0
 
 
-def _is_clutter(element: _Element, attributes: dict[str, str], words: set[str]) -> bool:
+def _clutter_marks(element: _Element, attributes: dict[str, str], words: set[str], in_main: bool) -> frozenset[str]:
     if element.tag in ("html", "body", "main"):
-        return False
+        return frozenset()
+    marks = [*_CLUTTER_TAGS & {element.tag}, *_CLUTTER_ROLES & {attributes.get("role")}, *_CLUTTER_WORDS & words]
+    marks += _CLUTTER_STEMS.findall(" ".join(words))
     # An article's own header holds its title.
-    is_page_header = "header" in {element.tag, *words} and not (element.in_article or words & _ARTICLE_WORDS)
-    is_hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style", ""))
-    is_marked = element.tag in _CLUTTER_TAGS or attributes.get("role") in _CLUTTER_ROLES or words & _CLUTTER_WORDS
-    return bool(is_page_header or is_hidden or is_marked)
+    if "header" in {element.tag, *words} and not (element.in_article or in_main or words & _ARTICLE_WORDS):
+        marks.append("header")
+    is_hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
+    if is_hidden or _INVISIBLE.search(attributes.get("style", "")):
+        marks.append("hidden")
+    return frozenset(marks)
 
 
 def main_text(source: str) -> str:
     """The main text of one page."""
     page = _parse(source)
+    _find_containers(page)
     for text, box in page.blocks:
         _pass_points_up(text, box)
     best = max((element for element in page.elements if element.points), key=lambda one: one.score, default=None)
@@ -238,26 +259,68 @@ def _parse(source: str) -> _Page:
     if unfinished := _TAG_START.search(source, source.rfind(">") + 1):
         source = source[: unfinished.start()]
     page = _Page(source)
-    # A division that has the title and most of the text is the layout of the page, even if it is named like clutter.
+    if wrappers := set(_wrappers(page)):
+        page = _Page(source, wrappers)
+    threads = set(_comment_threads(page))
+    return _Page(source, wrappers, threads) if threads else page
+
+
+def _wrappers(page: _Page) -> Iterator[int]:
+    """The divisions that are named like clutter but lay out the page: they have most of its text, and the article."""
     most = page.elements[0].all_chars / 2
-    wrappers = {
-        number
-        for number, element in enumerate(page.elements)
-        if element.clutter and element.tag in ("article", "div") and element.has_title and element.all_chars > most
-    }
-    return _Page(source, wrappers) if wrappers else page
+    is_found = any(element.bonus and element.chars for element in page.elements)
+    with_article = {element.parent for element in page.elements if element.bonus and not element.marks}
+    with_sidebar = {element.parent for element in page.elements if element.marks & {"aside", "sidebar"}}
+    layouts = set() if is_found else with_article & with_sidebar
+    for number, element in enumerate(page.elements):
+        has_article = element.has_title or (element in layouts and element.marks == {"sidebar"})
+        if element.clutter and element.tag in ("article", "div") and has_article and element.all_chars > most:
+            yield number
+
+
+def _comment_threads(page: _Page) -> Iterator[int]:
+    """The comments that no name gives away: under a heading that announces them, or as articles that follow prose."""
+    has_prose = [box.tag not in _HEADINGS and box.in_article for _, box in page.blocks]
+    first_prose = has_prose.index(True) if any(has_prose) else len(page.blocks)
+    for number, element in enumerate(page.elements):
+        if element.has_title or not element.chars or not element.parent:
+            continue
+        is_announced = element.tag in ("div", "section") and _COMMENTS_HEADING.fullmatch(_subheading(element, page))
+        if is_announced or (element.tag == "article" and element.parent.in_article and first_prose < element.first):
+            yield number
+
+
+def _subheading(element: _Element, page: _Page) -> str:
+    """The text of the heading below the first level with which an element opens, if any."""
+    if element.first == element.end:
+        return ""
+    text, box = page.blocks[element.first]
+    return text if box.tag in _HEADINGS and box.tag != "h1" else ""
+
+
+def _find_containers(page: _Page) -> None:
+    """Set each element's `container`, which is never a list, a quotation, a table of data or a chapter."""
+    # A table with several blocks in one cell lays out the page.
+    layouts = {cell.table for cell in page.elements if cell.tag == "td" and cell.end - cell.first > 1}
+    for element in page.elements:
+        is_data = element.tag in _TABLE_PARTS and element.table not in layouts
+        is_chapter = element.tag == "section" and element.parent.tag not in ("", "body") and _subheading(element, page)
+        is_part = element.tag in _PARTS or ((is_data or is_chapter) and not element.bonus)
+        element.container = element.parent.container if is_part or element.box is not element else element
 
 
 def _pass_points_up(text: str, box: _Element) -> None:
     commas = sum(map(text.count, ",，、،"))
     points = (1 + commas + min(len(text) / 100, 3)) * min(len(text) / _FULL_PARAGRAPH_CHARS, 1)
     # Text that stands directly in a container is a paragraph of that container.
-    ancestor = box.parent.box if box.tag in _PARAGRAPHS else box
+    ancestor = box.container
+    if box is not ancestor:
+        points *= 1 - box.link_density
     for share in _ANCESTOR_SHARES:
         ancestor.points += points * share
         if not ancestor.parent or ancestor is box.form:
             break
-        ancestor = ancestor.parent.box
+        ancestor = ancestor.parent.container
 
 
 def _with_siblings(best: _Element, elements: list[_Element]) -> list[_Element]:
@@ -269,10 +332,16 @@ def _with_siblings(best: _Element, elements: list[_Element]) -> list[_Element]:
 
     def continues(sibling: _Element) -> bool:
         is_title = sibling.tag in _HEADINGS and sibling.first < whole.first
-        is_paragraph = is_title or (sibling.tag in _PARAGRAPHS and sibling.chars > _PROSE_CHARS)
+        is_paragraph = is_title or (sibling.container is not sibling and sibling.chars > _PROSE_CHARS)
         is_prose = is_paragraph and sibling.link_density < _PROSE_LINK_DENSITY and not best.in_article
         # An article element says where the text ends, so it takes a stronger sibling to continue it.
         bar = _SIBLING_SHARE * (best.score if best.in_article or not sibling.bonus else best.content_score)
         return is_prose or (sibling.points > 0 and sibling.content_score > bar)
 
-    return [one for one in elements if one is whole or (one.parent is whole.parent and continues(one))]
+    def is_plain(sibling: _Element) -> bool:
+        return sibling.tag != "form" and sibling.link_density < _PROSE_LINK_DENSITY
+
+    siblings = [one for one in elements if one.parent is whole.parent]
+    sure = {at for at, one in enumerate(siblings) if one is whole or continues(one)}
+    # Text between two parts of the article belongs to it, however short it is.
+    return [siblings[at] for at in range(min(sure), max(sure) + 1) if at in sure or is_plain(siblings[at])]

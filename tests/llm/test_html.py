@@ -27,6 +27,15 @@ LINKS = "<ul>" + '<li><a href="/x">Another story, about other things, elsewhere,
         f"<body>{LINKS}<p>{FIRST}</p><div><a href='/next'>Next page</a></div><p>{SECOND}</p>",
         f'<div class="sidebar-wrap"><main>{STORY}</main><div class="sidebar">{CHATTER}</div></div><p>Small print</p>',
         f"</div></p><div><p><b>{FIRST}<br><p><i>{SECOND}</b></span>",
+        f"<article>{STORY}<section><h2>Comments (2)</h2>{CHATTER}</section></article>",
+        f"<article>{STORY}<article>{CHATTER}</article></article>",
+        f"<article><article>{STORY}</article></article>",
+        f"<div>{STORY}</div><div><div><h3>12 Comments</h3></div>{CHATTER}</div>",
+        f'<div class="post">{STORY}</div><ol class="commentlist"><li>{CHATTER}</ol><div id="disqus_thread">{CHATTER}',
+        f'<div class="commentary">{STORY}<ins class="adslot">Buy, now</ins><p aria-hidden="true">No</div>',
+        f'<article class="post comments-open">{STORY}</article>',
+        f'<div class="content-sidebar-wrap"><div class="entry">{STORY}</div><div class="sidebar">{CHATTER}</div></div>',
+        f'<article>{STORY}</article><div class="sidebar"><div class="post">{CHATTER}</div><div class="sidebar-box">',
     ],
     ids=lambda page: page[:30],
 )
@@ -40,6 +49,37 @@ def test_every_block_of_the_article_stays_in_page_order():
     assert main_text(page).split("\n") == ["Fog & wind", FIRST, SECOND, "No.", "one", "two", "A link, €5 <p>"]
 
 
+@pytest.mark.parametrize(
+    "part",
+    [
+        f"<ul><li>{FIRST}<li>{SECOND}</ul>",
+        f"<ol><li><p>{FIRST}</p><ul><li>{SECOND}</ul></ol>",
+        f"<blockquote>{STORY}</blockquote>",
+        f"<table><tbody><tr><td>{FIRST}<tr><td>{SECOND}</table>",
+        f"<section><h2>{FIRST}</h2><p>{SECOND}</p></section>",
+    ],
+    ids=lambda part: part[:12],
+)
+def test_a_part_with_most_of_the_text_does_not_displace_its_article(part):
+    page = f"<div>{LINKS}</div><div><p>Before.</p>{part}<p>After.</p></div><div>Small print</div>"
+    assert main_text(page).split("\n") == ["Before.", FIRST, SECOND, "After."]
+
+
+def test_short_blocks_between_kept_ones_stay_unless_they_are_links_or_forms():
+    between = "<div>No.</div><div><a href='/next'>Next</a></div><form>Sign up</form>"
+    page = f"{LINKS}<div>{FIRST}</div>{between}<div>{SECOND}</div><div>Legal</div>"
+    assert main_text(page).split("\n") == [FIRST, "No.", SECOND]
+
+
+def test_the_header_of_the_main_element_holds_the_title():
+    page = f"<header><h1>Site</h1></header><main><header><h1>Comments</h1></header>{STORY}</main>"
+    assert main_text(page).split("\n") == ["Comments", FIRST, SECOND]
+
+
+def test_comments_do_not_stand_in_for_a_missing_article():
+    assert main_text(f'<article></article><div id="comments"><div class="content">{CHATTER}</div></div>') == ""
+
+
 def test_neither_depth_nor_length_cuts_a_page_short():
     assert main_text("<div>" * 20_000 + FIRST) == FIRST
     assert main_text(STORY * 10_000).count("\n") == 19_999
