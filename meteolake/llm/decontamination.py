@@ -37,6 +37,8 @@ class Settings:
     # Windows overlap by half. Items are cut into passages of two windows, which overlap by one.
     window_words: int = 32
     rank: int = 128
+    # With many more passages than axes, a space keeps little but common words, and most windows become candidates.
+    passages_per_space: int = 256
     svd_passes: int = 2
     # A candidate reaches this share of the cosine that a copy would, given the lengths of the two vectors.
     candidate_share: float = 0.3
@@ -44,7 +46,7 @@ class Settings:
     leak_share: float = 0.6
     leak_share_with_answer: float = 0.4
     max_stretch: float = 1.5
-    # So many consecutive words of a passage are a leak, however long the passage is.
+    # So many consecutive words of a passage make a candidate a leak, however long the passage is.
     quoted_words: int = 13
     # Fewer common words prove nothing, so shorter items match no document.
     min_common_words: int = 6
@@ -55,11 +57,9 @@ class Settings:
 
 
 class _Index(NamedTuple):
-    """One block of the benchmark. It has an entry per passage, but for `idf`, `columns` and `axes`."""
+    """The benchmark passages that share a `space`. The other fields describe them in one order."""
 
-    idf: np.ndarray
-    columns: np.ndarray
-    axes: np.ndarray
+    space: latent.Space
     points: np.ndarray
     lengths: np.ndarray
     entry_keys: np.ndarray
@@ -69,6 +69,15 @@ class _Index(NamedTuple):
     answers: list[list[int]]
 
 
+class _Chunk(NamedTuple):
+    """The `terms` of some texts, the `bounds` between these, and all their `windows` with their `vectors`."""
+
+    terms: np.ndarray
+    bounds: list[int]
+    windows: latent.Passages
+    vectors: latent.Vectors
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """A stored table with the `key` (see `corpus.document_key`) of each document that leaks an item, and the evidence.
 
@@ -83,8 +92,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, settings: Settings =
     idf, passages = latent.inverse_frequencies(texts, settings.window_words)
     matches = [empty_frame(documents.sparkSession, StructType.fromDDL(_MATCHES))]
     for items in _blocks(benchmark, settings.block_bytes):
-        if index := _build_index(items, texts, idf, passages, settings):
-            matches.append(_search(keyed, index, settings))
+        if indexes := list(_build_indexes(items, texts, idf, passages, settings)):
+            matches.append(_search(keyed, idf, indexes, settings))
 
     found = reduce(DataFrame.unionByName, matches)
     evidence = F.struct(*found.drop("key").columns).alias("evidence")
@@ -114,45 +123,50 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
         yield table.sort_by([("text", "ascending"), ("answer", "ascending")])
 
 
-def _build_index(
+def _build_indexes(
     items: pa.Table, texts: DataFrame, idf: np.ndarray, corpus_size: int, settings: Settings
-) -> _Index | None:
+) -> Iterator[_Index]:
     width = settings.window_words
     terms, lengths = latent.terms_of(items["text"].combine_chunks())
     passages = latent.cut_passages(terms, lengths, 2 * width, width)
-    if not len(passages.owners):
-        return None
-    vectors = latent.tf_idf(passages, idf)
-    columns, axes = latent.latent_axes(texts, width, idf, corpus_size, vectors, settings.rank, settings.svd_passes)
-    points = latent.sparse_product(*vectors.entries_in(columns), axes, len(passages.owners))
-    # The space keeps only part of each vector. Making up for that gives a passage the cosine 1 with itself.
-    points /= np.maximum((points * points).sum(axis=1, keepdims=True), 1e-9)
+    if not (count := math.ceil(len(passages.owners) / settings.passages_per_space)):
+        return
+    groups = [latent.Passages(*fields) for fields in zip(*(np.array_split(field, count) for field in passages))]
+    weighted = [latent.tf_idf(group, idf) for group in groups]
+    spaces = latent.latent_spaces(texts, width, idf, corpus_size, weighted, settings.rank, settings.svd_passes)
 
     stated, stated_lengths = latent.terms_of(items["answer"].combine_chunks())
     answers = [
         (answer if len(answer) else item[-settings.closing_words :]).tolist()
         for item, answer in zip(np.split(terms, np.cumsum(lengths)), np.split(stated, np.cumsum(stated_lengths)))
     ]
-    return _Index(
-        idf=idf,
-        columns=columns,
-        axes=axes,
-        points=points,
-        lengths=vectors.lengths,
-        entry_keys=vectors.rows * latent.TERMS + vectors.terms,
-        entry_values=vectors.values,
-        item_ids=items["item_id"].take(passages.owners).to_pylist(),
-        words=[row[:size].tolist() for row, size in zip(passages.terms, passages.sizes)],
-        answers=[answers[item] for item in passages.owners],
-    )
-
-
-def _search(keyed: DataFrame, index: _Index, settings: Settings) -> DataFrame:
-    shared = keyed.sparkSession.sparkContext.broadcast(tuple(index))
+    for group, vectors, space in zip(groups, weighted, spaces):
+        points = space.project(vectors)
+        yield _Index(
+            space=space,
+            # The space keeps only part of each vector. Making up for that gives a passage the cosine 1 with itself.
+            points=points / np.maximum((points * points).sum(axis=1, keepdims=True), 1e-9),
+            lengths=vectors.lengths,
+            entry_keys=vectors.rows * latent.TERMS + vectors.terms,
+            entry_values=vectors.values,
+            item_ids=items["item_id"].take(group.owners).to_pylist(),
+            words=[row[:size].tolist() for row, size in zip(group.terms, group.sizes)],
+            answers=[answers[item] for item in group.owners],
+        )
+
+
+def _search(keyed: DataFrame, idf: np.ndarray, indexes: list[_Index], settings: Settings) -> DataFrame:
+    # As plain tuples, which an executor can unpickle without having this package.
+    shared = keyed.sparkSession.sparkContext.broadcast((idf, [(tuple(space), *rest) for space, *rest in indexes]))
 
     def task(chunks: Iterator[list[pa.Array]]) -> Iterator[Columns]:
+        weights, plain = shared.value
+        rebuilt = [_Index(latent.Space(*space), *rest) for space, *rest in plain]
         for keys, texts in chunks:
-            if leaks := list(_leaks(texts, _Index(*shared.value), settings)):
+            terms, lengths = latent.terms_of(texts)
+            windows = latent.cut_passages(terms, lengths, settings.window_words, settings.window_words // 2)
+            chunk = _Chunk(terms, offsets_of(lengths).tolist(), windows, latent.tf_idf(windows, weights))
+            if leaks := [leak for index in rebuilt for leak in _leaks(chunk, index, settings)]:
                 rows, *evidence = zip(*leaks)
                 yield keys.take(list(rows)), *evidence
 
@@ -161,18 +175,16 @@ def _search(keyed: DataFrame, index: _Index, settings: Settings) -> DataFrame:
     return matches
 
 
-def _leaks(texts: pa.Array, index: _Index, settings: Settings) -> Iterator[tuple]:
+def _leaks(chunk: _Chunk, index: _Index, settings: Settings) -> Iterator[tuple]:
     """The row and evidence of each candidate in a chunk that passes the checks."""
-    terms, lengths = latent.terms_of(texts)
-    windows = latent.cut_passages(terms, lengths, settings.window_words, settings.window_words // 2)
-    bounds, copied = offsets_of(lengths).tolist(), set()
-    for row, start, passage, cosine in _candidates(windows, index, settings):
+    copied = set()
+    for row, start, passage, cosine in _candidates(chunk, index, settings):
         item_id, wanted, answer = index.item_ids[passage], index.words[passage], index.answers[passage]
         if (row, item_id) in copied:
             continue
         stretch = math.ceil(settings.max_stretch * len(wanted))
         first, end = start - stretch, start + settings.window_words + stretch + len(answer)
-        around = terms[max(first, bounds[row]) : min(end, bounds[row + 1])].tolist()
+        around = chunk.terms[max(first, chunk.bounds[row]) : min(end, chunk.bounds[row + 1])].tolist()
         common, answered = _check(wanted, answer, around, stretch, settings)
         if common == len(wanted):
             copied.add((row, item_id))
@@ -196,10 +208,10 @@ def _check(wanted: list, answer: list, around: list, stretch: int, settings: Set
     return common if common >= needed else 0, answered
 
 
-def _candidates(windows: latent.Passages, index: _Index, settings: Settings) -> Iterator[tuple]:
+def _candidates(chunk: _Chunk, index: _Index, settings: Settings) -> Iterator[tuple]:
     """A window's row and start, a passage, and their exact cosine, if both that and the latent one are high enough."""
-    vectors = latent.tf_idf(windows, index.idf)
-    points = latent.sparse_product(*vectors.entries_in(index.columns), index.axes, len(windows.owners))
+    windows, vectors = chunk.windows, chunk.vectors
+    points = index.space.project(vectors)
     points[windows.sizes < settings.min_common_words] = 0
     entry_offsets = offsets_of(np.bincount(vectors.rows))
 

@@ -1,10 +1,12 @@
-"""A latent semantic space for passages: TF-IDF vectors, reduced by a randomised SVD that runs on the executors.
+"""Latent semantic spaces for passages: TF-IDF vectors, reduced by a randomised SVD that runs on the executors.
 
-The matrix has a row for every passage of the corpus and of the benchmark, and is never stored: each pass over the
-corpus rebuilds its rows chunk by chunk. Only the benchmark's terms are columns, as no other term can add to a cosine
-with a benchmark passage; the others count in a row's length.
+A space of fixed rank can tell only so many passages apart, so each group of benchmark passages gets its own. Its matrix
+has a row for every passage of the corpus and of the group, and is never stored: each pass over the corpus rebuilds the
+rows chunk by chunk, once for all spaces. Only the group's terms are columns, as no other term can add to a cosine with
+one of its passages; the others count in a row's length.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +21,7 @@ from meteolake.llm.words import plain_words
 _TERM_BITS = 20
 TERMS = 2**_TERM_BITS
 OVERSAMPLING = 16
-# All benchmark passages together weigh this many times as much as those of the corpus, however many these are.
+# A group's passages together weigh this many times as much as those of the corpus, however many these are.
 BENCHMARK_WEIGHT = 4
 
 # A sparse product gathers the dense rows of this many entries at a time, so that they stay in the processor's cache.
@@ -50,6 +52,17 @@ class Vectors(NamedTuple):
         return self.rows.take(kept), found.take(kept), self.values.take(kept)
 
 
+class Space(NamedTuple):
+    """The row of `axes` that belongs to each term, or -1, and the leading right singular vectors as its columns."""
+
+    columns: np.ndarray
+    axes: np.ndarray
+
+    def project(self, vectors: Vectors) -> np.ndarray:
+        """The point of each vector."""
+        return sparse_product(*vectors.entries_in(self.columns), self.axes, len(vectors.lengths))
+
+
 def terms_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The terms of all texts in reading order, and how many each has. Case and punctuation make no difference."""
     words = plain_words(texts, digits=True)
@@ -118,35 +131,49 @@ def gram_product(vectors: Vectors, columns: np.ndarray, basis: np.ndarray) -> np
     return sparse_product(found[by_column], rows[by_column], values[by_column], projected, len(basis))
 
 
-def latent_axes(
-    texts: DataFrame, width: int, idf: np.ndarray, passages: int, benchmark: Vectors, rank: int, passes: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The column of each term, and the leading right singular vectors as columns (Halko, Martinsson and Tropp, 2011).
+def latent_spaces(
+    texts: DataFrame, width: int, idf: np.ndarray, passages: int, groups: Sequence[Vectors], rank: int, passes: int
+) -> list[Space]:
+    """A space for each of the `groups` of benchmark vectors, by the SVD of Halko, Martinsson and Tropp (2011).
 
     A random basis is multiplied by `AᵀA` once per pass over the texts, and the Nyström method extracts the vectors from
     the last product. Only matrices of columns by rank are broadcast or collected.
     """
-    vocabulary = np.setdiff1d(benchmark.terms, [0])
-    columns = np.full(TERMS, -1, np.int32)
-    columns[vocabulary] = np.arange(len(vocabulary))
-    context, weight = texts.sparkSession.sparkContext, BENCHMARK_WEIGHT * max(passages, 1) / len(benchmark.lengths)
+    vocabularies = [np.setdiff1d(group.terms, [0]) for group in groups]
+    columns = np.full((len(groups), TERMS), -1, np.min_scalar_type(-max(map(len, vocabularies))))
+    for own, vocabulary in zip(columns, vocabularies):
+        own[vocabulary] = np.arange(len(vocabulary))
 
-    def multiply(basis: np.ndarray) -> np.ndarray:
-        shared = context.broadcast((idf, columns, basis))
+    chance = np.random.default_rng(0)
+    products = [chance.standard_normal((len(vocabulary), rank + OVERSAMPLING)) for vocabulary in vocabularies]
+    for _ in range(passes):
+        bases = [np.ascontiguousarray(np.linalg.qr(product)[0], np.float32) for product in products]
+        products = _corpus_products(texts, width, idf, columns, bases)
+        for product, group, own, basis in zip(products, groups, columns, bases):
+            product += BENCHMARK_WEIGHT * max(passages, 1) / len(group.lengths) * gram_product(group, own, basis)
+    return [Space(own, _leading_axes(basis, product, rank)) for own, basis, product in zip(columns, bases, products)]
 
-        def add(total: np.ndarray, chunk: pa.Array) -> None:
-            weights, *factors = shared.value
-            total += gram_product(tf_idf(cut_passages(*terms_of(chunk), width, width), weights), *factors)
 
-        from_corpus = sum_over_chunks(texts, add, basis.shape)
-        shared.destroy()
-        return from_corpus + weight * gram_product(benchmark, columns, basis)
+def _corpus_products(
+    texts: DataFrame, width: int, idf: np.ndarray, columns: np.ndarray, bases: list[np.ndarray]
+) -> list[np.ndarray]:
+    """The `gram_product` of all passages of the texts with each basis, from one pass."""
+    shared = texts.sparkSession.sparkContext.broadcast((idf, columns, bases))
+    bounds = offsets_of([basis.size for basis in bases])
 
-    product = np.random.default_rng(0).standard_normal((len(vocabulary), rank + OVERSAMPLING))
-    for _ in range(passes):
-        basis = np.ascontiguousarray(np.linalg.qr(product)[0], np.float32)
-        product = multiply(basis)
+    def add(total: np.ndarray, chunk: pa.Array) -> None:
+        weights, *factors = shared.value
+        vectors = tf_idf(cut_passages(*terms_of(chunk), width, width), weights)
+        for part, own, basis in zip(np.split(total, bounds[1:-1]), *factors):
+            part += gram_product(vectors, own, basis).ravel()
+
+    totals = np.split(sum_over_chunks(texts, add, (bounds[-1],)), bounds[1:-1])
+    shared.destroy()
+    return [total.reshape(basis.shape) for total, basis in zip(totals, bases)]
+
+
+def _leading_axes(basis: np.ndarray, product: np.ndarray, rank: int) -> np.ndarray:
     strengths, directions = np.linalg.eigh(basis.T @ product)
     significant = strengths > 1e-5 * strengths[-1]
     axes = np.linalg.svd(product @ directions[:, significant] / np.sqrt(strengths[significant]), full_matrices=False)[0]
-    return columns, np.ascontiguousarray(axes[:, :rank], np.float32)
+    return np.ascontiguousarray(axes[:, :rank], np.float32)

@@ -9,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from meteolake.llm import latent
-from meteolake.llm.decontamination import Settings, common_subsequence, flag_contamination
+from meteolake.llm.decontamination import Settings, common_subsequence, find_leaks, flag_contamination
 from tests.comparing import rows
 from tests.llm.texts import corpus, prose
 
@@ -35,7 +35,8 @@ def test_the_randomised_axes_keep_nearly_as_much_as_the_exact_ones(spark):
     idf, passages = latent.inverse_frequencies(column, 32)
     cut = [latent.cut_passages(*latent.terms_of(pa.array(some)), 32, 32) for some in (texts, items)]
     ours, theirs = (latent.tf_idf(some, idf) for some in cut)
-    columns, axes = latent.latent_axes(column, 32, idf, passages, theirs, rank=20, passes=2)
+    tiny = latent.tf_idf(latent.cut_passages(*latent.terms_of(pa.array(["ka ri"])), 32, 32), idf)
+    _, (columns, axes) = latent.latent_spaces(column, 32, idf, passages, [tiny, theirs], rank=20, passes=2)
 
     identity = np.eye(len(axes), dtype=np.float32)
     dense = [latent.sparse_product(*one.entries_in(columns), identity, len(one.lengths)) for one in (ours, theirs)]
@@ -64,6 +65,19 @@ def test_copied_and_reworded_items_are_found_and_clean_documents_are_not(spark):
     assert len(found) >= 120 + 0.95 * 120
 
 
+def test_a_large_benchmark_costs_neither_recall_nor_further_scans(spark, tmp_path, work):
+    items = [prose(f"item {at}", 50) for at in range(2000)]
+    quoting = [" ".join([prose(at, at % 40), *items[at * 10].split()[20:35], prose(-at, 40)]) for at in range(200)]
+    corpus(spark, quoting + [prose(f"clean {at}") for at in range(100)]).write.parquet(f"{tmp_path}/searched")
+    with work() as done:
+        documents = spark.read.parquet(f"{tmp_path}/searched")
+        leaks = find_leaks(documents, benchmark(spark, [(at, item, None) for at, item in enumerate(items)]))
+    found = rows(leaks, "key.doc_id", "item_id")
+    assert all(item_id == 10 * doc_id for doc_id, item_id in found)
+    assert len(found) >= 0.9 * len(quoting)
+    assert done.read("searched") == 4 * 300
+
+
 def test_a_loose_paraphrase_needs_the_answer_and_a_quotation_enough_words(spark):
     question = "Which narrow northern strait separates the frozen island of Varn from mainland Ostrel today?"
     loose = "Name the narrow strait that separates icy Varn from the mainland of Ostrel:"
