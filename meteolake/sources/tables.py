@@ -48,8 +48,8 @@ class Commit:
     paths: dict[str, str | None] = field(default_factory=dict)
     # How far each job had got. Stored with the rows, so that the two can never disagree.
     progress: dict = field(default_factory=dict)
-    # Whether this state only holds the rows of the one before in fewer folders.
-    same_rows: bool = False
+    # Whether this state is no news to derived tables: it only merges folders, or drops rows that they do not need.
+    no_news: bool = False
 
     @property
     def as_source(self) -> dict[str, int | str]:
@@ -110,8 +110,8 @@ class CommitLog:
     def _resolve(self, path: str) -> str:
         return f"{self.path}/{path}" if path.startswith(_OWN_DATA) else path
 
-    def _commit(self, parent: Commit, paths: dict, progress: Mapping | None = None, same_rows: bool = False) -> None:
-        commit = Commit(parent.version + 1, paths, {**parent.progress, **(progress or {})}, same_rows)
+    def _commit(self, parent: Commit, paths: dict, progress: Mapping | None = None, no_news: bool = False) -> None:
+        commit = Commit(parent.version + 1, paths, {**parent.progress, **(progress or {})}, no_news)
         if not parent.version or (commit.paths, commit.progress) != (parent.paths, parent.progress):
             files.create_text(self.spark, self._commit_file(commit.version), json.dumps(asdict(commit)))
 
@@ -195,7 +195,7 @@ class Table(CommitLog):
             return self._scan(until.paths.keys() - since.paths.keys())
         added = []
         for before, after in pairwise(map(self.commit_at, range(since.version, until.version + 1))):
-            if not after.same_rows:
+            if not after.no_news:
                 if not before.paths.keys() <= after.paths.keys():
                     return None
                 added += after.paths.keys() - before.paths.keys()
@@ -257,6 +257,10 @@ class Table(CommitLog):
         self._commit(head, written, progress)
         return self._scan(written)
 
+    def thin(self, kept: DataFrame, progress: Mapping | None = None) -> None:
+        """Keep only some of the stored rows. Unlike after a `replace`, derived tables go on from where they were."""
+        self._commit(self.head(), self._write(kept), progress, no_news=True)
+
     def replace_days(self, rows: DataFrame, days: Collection[date], progress: Mapping | None = None) -> None:
         """Put `rows` in place of the stored rows of some days."""
         head = self.head()
@@ -273,7 +277,7 @@ class Table(CommitLog):
         folders = Counter(own.values())
         if scattered := {path for path, label in own.items() if folders[label] > more_than}:
             kept = {path: label for path, label in head.paths.items() if path not in scattered}
-            self._commit(head, kept | self._write(self._merged(self._scan(scattered))), same_rows=True)
+            self._commit(head, kept | self._write(self._merged(self._scan(scattered))), no_news=True)
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         return rows

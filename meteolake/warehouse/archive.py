@@ -13,6 +13,8 @@ from meteolake.warehouse.store import Warehouse
 
 ARCHIVED = "archived"
 
+_MOVED_FROM = "archived_version"
+
 
 def archive_table(spark: SparkSession, root: str) -> Table:
     """The archived envelopes under a root folder."""
@@ -43,8 +45,11 @@ def with_status(envelopes: DataFrame, warehouse: Warehouse) -> DataFrame:
 def archive_loaded(raw: Table, archive: Table, warehouse: Warehouse) -> None:
     """Move the envelopes that are no longer needed, with all their repeats, from the raw table to the archive.
 
-    The archive commits first, and notes the state of the raw table that it took them from. If that state's rows are all
-    still there at the next run, the move was stopped halfway, and is finished before anything else.
+    The archive commits first, and both tables note the state of the raw table that the envelopes were taken from. If
+    only the archive has done so, the move was stopped halfway, and the next run finishes it before anything else.
+
+    Loads and syncs do not see the move, so they neither read the remaining envelopes again nor fall back to the older
+    cities and conditions in them.
     """
     _finish_stopped_move(raw, archive)
     state = raw.head()
@@ -54,12 +59,15 @@ def archive_loaded(raw: Table, archive: Table, warehouse: Warehouse) -> None:
         archive.note({})
     else:
         archive.append(moving, state.as_source)
-        raw.replace(envelopes.where(F.col("status") != ARCHIVED))
+        raw.thin(envelopes.where(F.col("status") != ARCHIVED), {_MOVED_FROM: state.version})
 
 
 def _finish_stopped_move(raw: Table, archive: Table) -> None:
     source, now = raw.state_seen_by(archive), raw.head()
-    if source and (arrived := raw.read_appended(source, now)) is not None:
+    if not source or now.progress.get(_MOVED_FROM) == source.version:
+        return
+    if (arrived := raw.read_appended(source, now)) is not None:
         last = archive.head()
         moved = archive.read_appended(archive.commit_at(last.version - 1), last).select(ENVELOPE_ID).distinct()
-        raw.replace(lookup(raw.read(source), moved, [ENVELOPE_ID], "left_anti").unionByName(arrived))
+        kept = lookup(raw.read(source), moved, [ENVELOPE_ID], "left_anti").unionByName(arrived)
+        raw.thin(kept, {_MOVED_FROM: source.version})

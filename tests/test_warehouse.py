@@ -165,11 +165,11 @@ def test_archiving_neither_loses_nor_adds_a_row_even_if_it_is_stopped(spark, ado
     old = poll(1, -2)
     raw, archive = land(adopted, old, old, poll(1, -1), poll(2, 5), envelope("{")), archive_table(spark, adopted.root)
 
-    def stop(_):
+    def stop(*_):
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(raw, "replace", stop)
+        patch.setattr(raw, "thin", stop)
         archive_loaded(raw, archive, adopted)
     land(adopted, old)
     archive_loaded(raw, archive, adopted)
@@ -181,6 +181,20 @@ def test_archiving_neither_loses_nor_adds_a_row_even_if_it_is_stopped(spark, ado
     assert (raw.head(), archive.head()) == states
 
 
+def test_a_load_after_archiving_reads_only_new_envelopes_and_keeps_the_newest_condition(spark, warehouse, work):
+    def seen(city_id: int, hour: int, condition_id: int, icon: str) -> dict:
+        return envelope(document(city_id, at(hour), weather=[{"id": condition_id, "icon": icon}]))
+
+    raw = land(warehouse, seen(1, 1, 100, "old"), seen(2, 2, 100, "new"), seen(2, 3, 131, "rain"))
+    load(warehouse, raw)
+    archive_loaded(raw, archive_table(spark, warehouse.root), warehouse)
+    land(warehouse, seen(3, 4, 131, "rain"))
+    with work() as done:
+        load(warehouse, raw)
+    assert rows(warehouse.conditions.read(), "condition_id", "icon") == [(100, "new"), (131, "rain")]
+    assert (raw.read().count(), warehouse.facts.read().count(), done.read("raw_envelopes")) == (3, 4, 1)
+
+
 def test_the_daily_summary_writes_only_the_touched_city_days(spark, warehouse, work):
     summary = DailySummary(warehouse)
     warehouse.facts.append(frame(spark, "fact_weather_readings", [fact(key) for key in range(30)]))
