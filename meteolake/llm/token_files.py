@@ -5,7 +5,8 @@ A token folder holds
 - `shards/`: uncompressed Parquet files which, taken by name, list the documents in ascending `doc_id` order. A row has
   `doc_id`, `n_tokens`, the document's bit stream as `coded`, and the bit offset of each block as `checkpoints`. Parquet
   is only the envelope; it lets Spark's commit protocol write the shards safely on any file system.
-- `code.json`: the code length of every id, and the number of ids in a block. It is written last.
+- `index/`: for each `shard` that has documents, the `offset` of its first id among all ids, and its `size` in ids.
+- `code.json`: the code length of every id, the number of ids in a block, and that of shard files. It is written last.
 """
 
 import json
@@ -17,7 +18,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meteolake.llm.chunks import Columns, map_chunks, sum_over_chunks, with_computed
@@ -33,6 +34,7 @@ from meteolake.sources.scratch import materialise, tidy
 SHARD_BYTES = 32 * 2**20
 
 _SHARD_SCHEMA = "doc_id long, n_tokens long, coded binary, checkpoints array<long>"
+_INDEX_SCHEMA = "shard string, offset long, size long"
 
 
 def default_tokenizer() -> Path:
@@ -44,11 +46,11 @@ class _Code:
     """The description of a code, which is small enough to travel with each task; its tables are built there."""
 
     def __init__(self, lengths: list[int], block_ids: int):
-        self._lengths, self._block_ids = np.array(lengths, np.uint8), block_ids
+        self._lengths, self.block_ids = np.array(lengths, np.uint8), block_ids
 
     @cached_property
     def tables(self) -> HuffmanCode:
-        return HuffmanCode(self._lengths, self._block_ids)
+        return HuffmanCode(self._lengths, self.block_ids)
 
 
 def write_token_files(
@@ -80,7 +82,9 @@ def write_token_files(
         coded = _encode(tokenised, _Code(**description), id_type)
         ordered = _in_order(coded, max(shards, spark.sparkContext.defaultParallelism))
         ordered.write.parquet(f"{folder}/shards", compression="uncompressed")
-    files.create_text(spark, f"{folder}/code.json", json.dumps(description))
+    written = _shards(spark, folder)
+    _index_of(written).write.parquet(f"{folder}/index")
+    files.create_text(spark, f"{folder}/code.json", json.dumps({**description, "shards": len(written.inputFiles())}))
 
 
 def _tokenise(documents: DataFrame, definition: str, end_id: int) -> DataFrame:
@@ -119,31 +123,74 @@ def _in_order(coded: DataFrame, shards: int) -> DataFrame:
     return keyed.repartitionByRange(shards, *order).sortWithinPartitions(*order).drop("content", "number")
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's `doc_id`, `n_tokens`, `shard`, `row`, and `ids` as little-endian unsigned 32-bit numbers."""
-    code = _Code(**json.loads(files.read_text(spark, f"{folder}/code.json")))
+def _index_of(shards: DataFrame) -> DataFrame:
+    sizes = shards.groupBy("shard").agg(F.sum("n_tokens").alias("size"))
+    # This window sees one row per shard.
+    end = F.sum("size").over(Window.orderBy(*file_order(F.col("shard"))))
+    return sizes.select("shard", (end - F.col("size")).alias("offset"), "size")
 
-    def decode(coded: pa.Array, checkpoints: pa.Array, sizes: pa.Array) -> Columns:
-        ids = code.tables.decode(coded, checkpoints, sizes.to_numpy()).astype("<u4")
-        return [from_flat_bytes(ids.view(np.uint8), 4 * offsets_of(sizes.to_numpy()))]
 
-    inputs = [F.col(name) for name in ("coded", "checkpoints", "n_tokens")]
-    return with_computed(_shards(spark, folder), inputs, decode, "ids binary").drop("coded", "checkpoints")
+def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's `doc_id`, `n_tokens`, `shard`, `row`, and `ids` as little-endian unsigned 32-bit numbers.
+
+    Like the other readers, this refuses a folder that has lost or gained a shard.
+    """
+    code, rows, _ = _open(spark, folder)
+    return _decode(rows, code)
 
 
 def verify_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Decode everything, and give each document's `doc_id`, `start` among all ids, `n_tokens` and `ids_crc32`."""
-    decoded = read_token_files(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    ids_so_far = F.sum("n_tokens")
-    # The first window sees one row per shard, the second the rows of one shard.
-    shards = _shards(spark, folder).groupBy("shard").agg(F.sum("n_tokens").alias("n_tokens"))
-    offset = ids_so_far.over(Window.orderBy(*file_order(F.col("shard")))) - F.col("n_tokens")
-    offsets = materialise(shards.select("shard", offset.alias("offset")), "shard-offsets")
-    within = decoded.withColumn("end", ids_so_far.over(Window.partitionBy("shard").orderBy("row")))
-    start = (F.col("offset") + F.col("end") - F.col("n_tokens")).alias("start")
-    return lookup(within, offsets, ["shard"]).select("doc_id", start, "n_tokens", "ids_crc32")
+    code, rows, index = _open(spark, folder)
+    summed = _decode(rows, code).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return _with_start(summed, index).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def read_token_range(spark: SparkSession, folder: str, start: int, stop: int) -> DataFrame:
+    """The ids from position `start` up to `stop` among all ids, such as those with which a training run resumes.
+
+    Each document in the range has a row with its `doc_id`, and the `start` and `ids` of its part of the range. Only the
+    shards that the range touches are read, and only its blocks decoded. A range without ids gives no rows.
+    """
+    code, rows, index = _open(spark, folder)
+
+    def overlaps(first: str, size: str) -> Column:
+        return F.greatest(first, F.lit(start)) < F.least(F.col(first) + F.col(size), F.lit(stop))
+
+    names = [name for (name,) in index.where(overlaps("offset", "size")).select("shard").collect()]
+    touched = _with_start(rows.where(F.col("shard").isin(names)), index).where(overlaps("start", "n_tokens"))
+    skipped = F.greatest(start - F.col("start"), F.lit(0))
+    lead = skipped % code.block_ids
+    count = F.least(stop - F.col("start"), "n_tokens") - skipped + lead
+    first_block, blocks = F.floor(skipped / code.block_ids).cast("int"), F.ceil(count / code.block_ids).cast("int")
+    cut = touched.withColumns({"checkpoints": F.slice("checkpoints", first_block + 1, blocks), "n_tokens": count})
+    ids = F.substr("ids", 4 * lead.cast("int") + 1).alias("ids")
+    return _decode(cut, code).select("doc_id", (F.col("start") + skipped).alias("start"), ids)
+
+
+def _open(spark: SparkSession, folder: str) -> tuple[_Code, DataFrame, DataFrame]:
+    """The code of a token folder, the rows of its shards, and its index."""
+    description, rows = json.loads(files.read_text(spark, f"{folder}/code.json")), _shards(spark, folder)
+    if (found := len(rows.inputFiles())) != (expected := description.pop("shards")):
+        raise ValueError(f"{folder} has {found} shards, but was written with {expected}")
+    return _Code(**description), rows, spark.read.schema(_INDEX_SCHEMA).parquet(f"{folder}/index")
 
 
 def _shards(spark: SparkSession, folder: str) -> DataFrame:
     rows = spark.read.schema(_SHARD_SCHEMA).parquet(f"{folder}/shards")
     return rows.select("*", F.col("_metadata.file_name").alias("shard"), F.col("_metadata.row_index").alias("row"))
+
+
+def _decode(rows: DataFrame, code: _Code) -> DataFrame:
+    def decode(coded: pa.Array, checkpoints: pa.Array, sizes: pa.Array) -> Columns:
+        ids = code.tables.decode(coded, checkpoints, sizes.to_numpy()).astype("<u4")
+        return [from_flat_bytes(ids.view(np.uint8), 4 * offsets_of(sizes.to_numpy()))]
+
+    inputs = [F.col(name) for name in ("coded", "checkpoints", "n_tokens")]
+    return with_computed(rows, inputs, decode, "ids binary").drop("coded", "checkpoints")
+
+
+def _with_start(rows: DataFrame, index: DataFrame) -> DataFrame:
+    # This window sees the rows of one shard.
+    within = rows.withColumn("end", F.sum("n_tokens").over(Window.partitionBy("shard").orderBy("row")))
+    return lookup(within, index, ["shard"]).withColumn("start", F.col("offset") + F.col("end") - F.col("n_tokens"))

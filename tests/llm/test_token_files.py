@@ -1,5 +1,6 @@
 import zlib
 from itertools import accumulate, product
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from tokenizers import Tokenizer
 
 from meteolake.llm import tokenising
 from meteolake.llm.huffman import HuffmanCode, code_lengths
-from meteolake.llm.token_files import default_tokenizer, verify_token_files, write_token_files
+from meteolake.llm.token_files import default_tokenizer, read_token_range, verify_token_files, write_token_files
 from tests.comparing import assert_same_rows
 from tests.llm.texts import corpus, odd_rows, prose
 
@@ -87,3 +88,23 @@ def test_the_files_give_back_every_row_in_order_of_id(spark, root, library, reco
     assert_same_rows([(row.doc_id, row.n_tokens, row.ids_crc32) for row in found], expected)
     assert [row.start for row in found] == list(accumulate((row.n_tokens for row in found[:-1]), initial=0))
     assert found == sorted(found, key=lambda row: (row.doc_id is not None, row.doc_id))
+
+
+def test_a_range_gives_its_ids_from_only_the_shards_that_it_touches(spark, root, library, work):
+    texts = [prose(seed, 30) for seed in range(40)]
+    write_token_files(corpus(spark, texts), root, default_tokenizer(), block_ids=16)
+    stream = [token for one in library.encode_batch(texts, add_special_tokens=False) for token in (*one.ids, 0)]
+    for start, stop in [(-5, 10**12), (16, 32), (500, 2001), (20, 20), (len(stream), len(stream) + 9), (37, 38)]:
+        with work() as done:
+            parts = sorted(read_token_range(spark, root, start, stop).collect())
+        ids = [np.frombuffer(part.ids, "<u4").tolist() for part in parts]
+        assert sum(ids, []) == stream[max(start, 0) : stop]
+        assert [part.start for part in parts] == list(accumulate(map(len, ids), initial=max(start, 0)))[:-1]
+    assert 0 < done.read("shards") < len(texts)
+
+
+def test_a_folder_that_has_lost_a_shard_is_refused(spark, root):
+    write_token_files(corpus(spark, ["one", "two"]), root, default_tokenizer())
+    max(Path(root, "shards").glob("part-*")).unlink()
+    with pytest.raises(ValueError, match="was written with"):
+        verify_token_files(spark, root)
