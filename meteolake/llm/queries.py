@@ -14,6 +14,7 @@ from meteolake.llm.recipe import MIN_QUALITY, MIX_BUDGET, export_tokens, mix_pla
 from meteolake.llm.secret_scan import find_secrets
 from meteolake.llm.simhash import near_duplicate_groups
 from meteolake.llm.spans import listed
+from meteolake.llm.syncmers import fingerprint_texts
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +54,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's syncmer fingerprint, to be stored and compared in place of its text."""
+    return fingerprint_texts(read_corpus(spark, data_dir)).select("doc_id", "fingerprint")
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the least id in its group of near duplicates."""
     groups = near_duplicate_groups(read_corpus(spark, data_dir))

@@ -124,6 +124,17 @@ def likeness(one: np.ndarray, other: np.ndarray) -> float:
     return 2 * len(matching_anchors(one, other)[0]) / anchors if anchors else 1.0
 
 
+def shared_passages(one: np.ndarray, other: np.ndarray, k: int) -> list[tuple[int, int, int]]:
+    """The start in each text and the length of each chain of two or more overlapping k-mers matched at one shift."""
+    here, there = matching_anchors(one, other)
+    order = np.lexsort((here, there - here))
+    here, there = here[order], there[order]
+    firsts = np.flatnonzero(starts_run(there - here) | (np.diff(here, prepend=0) > k))
+    lasts = firsts + np.diff(firsts, append=len(here)) - 1
+    firsts, lasts = firsts[firsts < lasts], lasts[firsts < lasts]
+    return sorted(zip(here[firsts].tolist(), there[firsts].tolist(), (here[lasts] + k - here[firsts]).tolist()))
+
+
 def fingerprint_texts(documents: DataFrame, against: Sequence[str] = (), scheme: Syncmers = Syncmers()) -> DataFrame:
     """Add the `fingerprint` of the whole `text`. Equal texts have equal fingerprints, and a null or empty text has "".
 
@@ -143,10 +154,17 @@ def fingerprint_texts(documents: DataFrame, against: Sequence[str] = (), scheme:
     return with_computed(spread(documents), texts, compute, ",".join(fields))
 
 
-def compare_fingerprints(pairs: DataFrame, one: str, other: str) -> DataFrame:
-    """Add the `likeness` of two columns of stored fingerprints, in which null stands for the empty text."""
+def compare_fingerprints(pairs: DataFrame, one: str, other: str, scheme: Syncmers = Syncmers()) -> DataFrame:
+    """Add the `likeness` of two columns of fingerprints made with `scheme`, and the `passages` that their texts share.
+
+    A passage has its `start`, `other_start` and `length` in code points, found without the texts. Where its k-mers
+    occur once in each text, it falls short of the true one by less than `k - s` at either end. A null fingerprint
+    stands for the empty text, which has no passages. Input columns with the results' names are replaced.
+    """
 
     def compute(*columns: pa.Array) -> Columns:
-        return [list(map(likeness, *(map(decode_anchors, column.to_pylist()) for column in columns)))]
+        anchors = list(zip(*(map(decode_anchors, column.to_pylist()) for column in columns)))
+        return [likeness(*pair) for pair in anchors], [shared_passages(*pair, scheme.k) for pair in anchors]
 
-    return with_computed(pairs, [F.coalesce(name, F.lit("")) for name in (one, other)], compute, "likeness double")
+    schema = "likeness double, passages array<struct<start: long, other_start: long, length: long>>"
+    return with_computed(pairs, [F.coalesce(name, F.lit("")) for name in (one, other)], compute, schema)

@@ -17,6 +17,7 @@ LEADING_COLUMNS = {
     "secret_findings": f"doc_id bigint, n_assign bigint, n_access bigint, n_hex bigint, {SPANS}",
     "personal_data_findings": f"doc_id bigint, n_email bigint, n_ip bigint, n_card bigint, n_phone bigint, {SPANS}",
     "document_languages": "doc_id bigint, held_out boolean, lang_pred string, score double",
+    "document_fingerprints": "doc_id bigint, fingerprint string",
     "near_duplicates": "doc_id bigint, fingerprint string, component_id bigint",
     "source_mix": "doc_id bigint, size bigint, source_size bigint, target double, taken bigint",
     "benchmark_leaks": "doc_id bigint, contaminated boolean",

@@ -37,3 +37,16 @@ def test_stored_fingerprints_compare_like_their_texts(spark):
     pairs = corpus(spark, [None, "short", "Short", "ab" * 500, prose(1)]).withColumn("lower", F.lower("text"))
     compared = compare_fingerprints(fingerprint_texts(pairs, against=["lower"]), "fingerprint", "lower_fingerprint")
     assert rows(compared, "doc_id", "near_lower", "likeness") == [(at, at != 2, at != 2) for at in range(5)]
+
+
+def test_moved_passages_are_located_from_the_fingerprints_alone(spark):
+    first, second = prose(1, 60, "east"), "😀" + prose(2, 40)
+    text, moved = f"{first}#{prose(3)}#{second}", f"{second}|{prose(4, 25)}|{first}"
+    records = [{"doc_id": at, "text": own, "source": moved} for at, own in enumerate([text, None, "short", prose(5)])]
+    stored = fingerprint_texts(corpus(spark, records), against=["source"]).drop("text", "source")
+    compared = compare_fingerprints(stored, "fingerprint", "source_fingerprint")
+    found, *others = (row.passages for row in compared.orderBy("doc_id").collect())
+    assert others == [[]] * 3
+    for (start, other_start, length), passage in zip(found, [first, second], strict=True):
+        assert text[start : start + length] == moved[other_start : other_start + length] in passage
+        assert length > len(passage) - 2 * (SCHEME.k - SCHEME.s)
