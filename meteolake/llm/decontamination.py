@@ -83,6 +83,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, settings: Settings =
 
     `benchmark` has `item_id`, `text` and optionally `answer`. The evidence is that of the best item: its `item_id`, the
     `cosine` of the window, the `common_share` of the passage's words, and `answer_found`. The least id wins a tie.
+    `item_ids` lists all items that the document leaks and that have an id; equal items go by the least of theirs.
 
     Whole texts are searched and never shuffled. Null and empty texts or items match nothing, and repeated rows count
     once. If either table is empty there are no leaks. Other columns are ignored.
@@ -98,7 +99,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, settings: Settings =
     found = reduce(DataFrame.unionByName, matches)
     evidence = F.struct(*found.drop("key").columns).alias("evidence")
     best = F.min(F.struct(-F.col("common_share"), evidence))["evidence"]
-    return materialise(found.groupBy("key").agg(best.alias("best")).select("key", "best.*"), "leaks")
+    leaks = found.groupBy("key").agg(best.alias("best"), F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    return materialise(leaks.select("key", "best.*", "item_ids"), "leaks")
 
 
 def flag_contamination(documents: DataFrame, benchmark: DataFrame, settings: Settings = Settings()) -> DataFrame:

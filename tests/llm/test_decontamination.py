@@ -88,3 +88,11 @@ def test_a_loose_paraphrase_needs_the_answer_and_a_quotation_enough_words(spark)
     flagged = flag_contamination(corpus(spark, texts), benchmark(spark, items), Settings(block_bytes=400))
     found = rows(flagged.where("contaminated"), "doc_id", "item_id", "answer_found")
     assert found == [(0, 5, True), (4, None, True), (6, None, False)]
+
+
+def test_every_item_in_a_document_is_listed_whichever_block_it_is_in(spark):
+    items = [prose(f"item {at}", 30) for at in range(5)]
+    texts = [" ".join([items[3], prose(1), items[0], prose(2), items[4], items[3]]), prose(3)]
+    listed = benchmark(spark, [(at, item, None) for at, item in enumerate(items)])
+    flagged = flag_contamination(corpus(spark, texts), listed, Settings(block_bytes=600))
+    assert [row.item_ids for row in flagged.orderBy("doc_id").collect()] == [[0, 3, 4], None]
