@@ -36,11 +36,14 @@ class QualityModel:
     bias: float
 
 
-def train_quality_model(labelled: DataFrame, max_fitted_rows: int = 10_000, cost: float = 0.1) -> QualityModel:
+def train_quality_model(
+    labelled: DataFrame, max_fitted_rows: int = 10_000, cost: float = 0.1, max_fitted_bytes: int = 128 * 2**20
+) -> QualityModel:
     """Learn from each row's whole `text` and its `quality`, 1 or 0. Rows with any other label, or none, are left out.
 
-    The ratios are counted over all rows. The hinge-loss model is fitted to at most `max_fitted_rows` distinct examples,
-    chosen by their hash, in one task. With no rows every text scores 0.5, and with one class all lean towards it.
+    The ratios are counted over all rows. The hinge-loss model is fitted in one task to distinct examples chosen by
+    their hash: at most `max_fitted_rows`, and none after their texts have reached `max_fitted_bytes`. With no rows
+    every text scores 0.5, and with one class all lean towards it.
     """
 
     def count(total: np.ndarray, texts: pa.Array, labels: pa.Array) -> None:
@@ -50,9 +53,10 @@ def train_quality_model(labelled: DataFrame, max_fitted_rows: int = 10_000, cost
 
     rows = labelled.where(F.col("quality").isin(0, 1)).select(whole_text().alias("text"), F.col("quality").cast("int"))
     with tidy():
-        rows = materialise(rows.withColumn("lot", F.xxhash64("text", "quality")), "labelled", compression="zstd")
+        rows = rows.withColumns({"lot": F.xxhash64("text", "quality"), "bytes": F.octet_length("text")})
+        rows = materialise(rows, "labelled", compression="zstd")
         ratios = log_count_ratios(sum_over_chunks(spread(rows).select("text", "quality"), count, (2, FEATURES + 1)))
-        weights, bias = _fit(_sample(rows, max_fitted_rows), ratios, cost)
+        weights, bias = _fit(_sample(rows, max_fitted_rows, max_fitted_bytes), ratios, cost)
     return QualityModel(ratios, weights, bias)
 
 
@@ -73,14 +77,16 @@ def scaled_values(owners: np.ndarray, numbers: np.ndarray, ratios: np.ndarray) -
     return (ratios[numbers] * _FAMILY_LENGTHS[families] / np.sqrt(np.bincount(groups))[groups]).astype(np.float32)
 
 
-def _sample(rows: DataFrame, limit: int) -> DataFrame:
+def _sample(rows: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
     """The `lot`, `quality` and `features` of the distinct examples with the lowest lots."""
 
     def features(texts: pa.Array) -> Columns:
         owners, numbers = indicators(texts)
         return [from_flat_bytes(numbers.view(np.uint8), 4 * offsets_of(np.bincount(owners, minlength=len(texts))))]
 
-    highest = rows.select("lot").distinct().orderBy("lot").limit(limit).agg(F.max("lot")).first()[0]
+    lowest = rows.select("lot", "bytes").distinct().orderBy("lot").limit(max_rows).collect()
+    bytes_before = offsets_of([row.bytes for row in lowest])
+    highest = max((row.lot for row, before in zip(lowest, bytes_before) if before < max_bytes), default=None)
     chosen = spread(rows).where(F.col("lot") <= F.lit(highest))
     return with_computed(chosen, [F.col("text")], features, "features binary").drop("text").dropDuplicates(["lot"])
 

@@ -25,6 +25,15 @@ def test_held_out_documents_are_classified_rightly(spark):
     assert len(hits) == 200 and sum(hits) >= 196
 
 
+def test_long_texts_shrink_the_fitted_sample_but_not_the_counts(spark):
+    texts = [prose(seed, 400)[:1000] for seed in range(30)]
+    labelled = corpus(spark, texts).withColumn("quality", F.col("doc_id") % 2)
+    limits = [{"max_fitted_bytes": 9500}, {"max_fitted_rows": 10}, {}]
+    by_bytes, by_rows, whole = (train_quality_model(labelled, **limit) for limit in limits)
+    assert np.array_equal(by_bytes.weights, by_rows.weights) and not np.array_equal(by_bytes.weights, whole.weights)
+    assert np.array_equal(by_bytes.ratios, whole.ratios)
+
+
 def test_without_labels_every_text_scores_a_half(spark):
     documents = corpus(spark, [None, prose(1)]).withColumn("quality", F.lit(7))
     assert rows(score_quality(documents, train_quality_model(documents)), "score") == [(0.5,), (0.5,)]
