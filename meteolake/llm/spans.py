@@ -95,17 +95,29 @@ def listed(spans: Column) -> Column:
 
 
 def redact(text: Column, spans: Column) -> Column:
-    """`text` with each span replaced by `[kind]`. Spans that overlap are replaced as one, of the first one's kind."""
+    """`text` with each span replaced by `[kind]`. Spans that overlap are replaced as one, of the first one's kind.
 
-    def rewrite(ordered: Column, covered: Column) -> Column:
+    Spark finds a position by counting from the start of a text, so the text is cut into blocks first. That keeps the
+    time linear however many spans there are.
+    """
+
+    def rewrite(ordered: Column, covered: Column, blocks: Column) -> Column:
         def up_to(one: Column, index: Column) -> Column:
-            kept = F.substring(text, covered[index] + 1, (one["start"] - covered[index]).cast("int"))
+            kept = _stretch(blocks, covered[index], (one["start"] - covered[index]).cast("int"))
             return F.when(one["start"] >= covered[index], F.concat(kept, F.lit("["), one["kind"], F.lit("]")))
 
         return F.concat(F.array_join(F.transform(ordered, up_to), ""), F.substr(text, F.element_at(covered, -1) + 1))
 
     def with_cover(ordered: Column) -> Column:
         ends = running(ordered["end"], lambda one, other: F.greatest(one, other)).cast("array<int>")
-        return let(F.array_prepend(ends, 0), lambda covered: rewrite(ordered, covered))
+        blocks = F.when(F.size(ordered) > 0, F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK}}}"), 0))
+        parts = F.struct(F.array_prepend(ends, 0).alias("covered"), blocks.alias("blocks"))
+        return let(parts, lambda known: rewrite(ordered, known["covered"], known["blocks"]))
 
     return let(sorted_by(spans, lambda one: one["start"]), with_cover)
+
+
+def _stretch(blocks: Column, start: Column, length: Column) -> Column:
+    """Part of a text that is held in blocks of `_BLOCK` code points."""
+    around = F.slice(blocks, (start / _BLOCK).cast("int") + 1, (length / _BLOCK).cast("int") + 2)
+    return F.substring(F.array_join(around, ""), start % _BLOCK + 1, length)

@@ -3,6 +3,7 @@
 import random
 import re
 import string
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -121,3 +122,12 @@ def test_overlapping_spans_are_masked_as_one(spark):
     schema = "text string, spans array<struct<kind: string, start: long, end: long>>"
     frame = spark.createDataFrame([("😀1234567", spans), ("none", [])], schema)
     assert rows(frame.select(redact(F.col("text"), F.col("spans")))) == [("none",), ("😀[a][d]7",)]
+
+
+def test_a_long_text_with_very_many_spans_is_masked_whole(spark):
+    gaps = ["é😀\n" * size for size in [0, 1, 85, 86, 300, *[9] * 50_000]]
+    spans = [("x", end - 3, end) for end in accumulate(len(gap) + 3 for gap in gaps)]
+    schema = "text string, spans array<struct<kind: string, start: long, end: long>>"
+    frame = spark.createDataFrame([("123".join([*gaps, "end"]), spans), (None, [])], schema)
+    masked = [text for (text,) in frame.select(redact(F.col("text"), F.col("spans"))).collect()]
+    assert masked == ["[x]".join([*gaps, "end"]), None]
